@@ -1,0 +1,49 @@
+"""The Hodrick-Prescott trend of many short sequences."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The task functions below travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SECOND_DIFFERENCE = (1.0, -2.0, 1.0)
+
+
+def hodrick_prescott(sequences: Column | str, smoothing: float) -> Column:
+    """For each array ``y``, the ``t`` that minimises ``|y - t|² + smoothing · |second differences of t|²``."""
+    return F.arrow_udf(lambda batch: _trends(batch, smoothing), "array<double>")(sequences)
+
+
+def _trends(sequences: pa.Array, smoothing: float) -> pa.Array:
+    """Solve ``(I + smoothing · DᵀD) t = y`` by banded elimination, in linear time and for all sequences at once.
+
+    The sequences lie end to end in flat arrays. Their bands are zero across the seams, so they do not interact.
+    """
+    lengths = sequences.value_lengths().to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    values = np.append(sequences.flatten().to_numpy(), [0.0, 0.0])
+    steps = [offsets[:-1][lengths > step] + step for step in range(lengths.max(initial=0))]
+
+    bands = np.zeros((3, len(values)))
+    bands[0] = 1.0
+    differences = np.flatnonzero(np.arange(offsets[-1]) + 2 < np.repeat(offsets[1:], lengths))
+    for row, left in enumerate(SECOND_DIFFERENCE):
+        for band, right in enumerate(SECOND_DIFFERENCE[row:]):
+            bands[band, differences + row] += smoothing * left * right
+
+    diagonal, first, second = bands
+    for at in steps:
+        near, far = first[at] / diagonal[at], second[at] / diagonal[at]
+        diagonal[at + 1] -= near * first[at]
+        first[at + 1] -= near * second[at]
+        diagonal[at + 2] -= far * second[at]
+        values[at + 1] -= near * values[at]
+        values[at + 2] -= far * values[at]
+    for at in reversed(steps):
+        values[at] = (values[at] - first[at] * values[at + 1] - second[at] * values[at + 2]) / diagonal[at]
+    return pa.ListArray.from_arrays(offsets, values[:-2])
