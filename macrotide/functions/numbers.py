@@ -65,3 +65,9 @@ def count_labels(value: Column | str, labels: Mapping[str, str]) -> list[Column]
 def varies(value: Column | str) -> Column:
     """Whether a group holds two different values. Unlike a variance above zero, this has no rounding."""
     return F.min(value) < F.max(value)
+
+
+def correlation(left: Column | str, right: Column | str) -> Column:
+    """The Pearson correlation of rows that have both values; null, where ``corr`` would fail, if one is constant."""
+    spread = F.sqrt(F.var_pop(left) * F.var_pop(right))
+    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))

@@ -16,8 +16,8 @@ PLACES = ("country_code", "state_code", "region", "city")
 
 QUANTILES = {"p25_usd": 0.25, "p50_usd": 0.5, "p75_usd": 0.75, "p99_usd": 0.99}
 
-# The rank of a reported quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact for smaller groups, and off by about 0.1 percent in rank for larger ones.
+SKETCH_SIZE = 4_096
 
 
 def concentration(companies: DataFrame) -> DataFrame:
@@ -46,14 +46,17 @@ def concentration(companies: DataFrame) -> DataFrame:
 
 
 def funding_quantiles(companies: DataFrame) -> DataFrame:
-    """Approximate quartiles and the top percentile of funding by sector and year, with subtotals."""
+    """Approximate quartiles and the top percentile of funding by sector and year, with subtotals.
+
+    The sketch keeps amounts as integers, so each quantile is an amount that some company raised.
+    """
+    sketch = F.kll_sketch_agg_bigint("funding_total_usd", SKETCH_SIZE)
     sketched = companies.rollup("gics_sector", "funding_year").agg(
         sector_year_row_type(),
         F.count("*").alias("company_count"),
-        F.percentile_approx("funding_total_usd", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+        *(F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name) for name, share in QUANTILES.items()),
     )
-    quantiles = [F.col("found")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return sketched.select("row_type", "gics_sector", "funding_year", "company_count", *quantiles)
+    return sketched.select("row_type", "gics_sector", "funding_year", "company_count", *QUANTILES)
 
 
 def funding_waits(companies: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.numbers import log_return, positive_ratio, varies
+from macrotide.functions.numbers import correlation, log_return, positive_ratio, varies
 from macrotide.indicators import ASSETS, CPI, DEBT, DOLLAR, INTEREST_PAYMENTS, YIELD
 from macrotide.operators.ordering import before, so_far
 from macrotide.operators.rows import stacked
@@ -95,9 +95,8 @@ def lead_lag(panel: DataFrame, assets: Sequence[str] = ASSETS, max_lag: int = 12
         .select("*", stacked("lag_months", "move", {lag: F.col(f"lag_{lag}") for lag in lags}))
         .where(F.col("gain").isNotNull() & F.col("move").isNotNull())
     )
-    correlation = F.when(varies("move") & varies("gain"), F.corr("move", "gain"))
     results = pairs.groupBy("area_code", "asset", "lag_months").agg(
-        F.count("*").alias("pairs"), correlation.alias("correlation")
+        F.count("*").alias("pairs"), correlation("move", "gain").alias("correlation")
     )
     return results.where(F.col("pairs") >= MIN_MONTHS)
 

@@ -91,7 +91,9 @@ def load_health_job() -> StreamJob:
     """Keeps ``hourly_health`` in ``LOAD_HEALTH``. Spark's state holds one small row per procedure and hour."""
 
     def apply(warehouse: Warehouse, changed_hours: DataFrame, label: str) -> None:
-        warehouse.table(LOAD_HEALTH).upsert(changed_hours, label)
+        # Not labelled: a replayed batch must be computed for Spark to commit its state, and its rows are whole
+        # totals, so writing them twice does no harm.
+        warehouse.table(LOAD_HEALTH).upsert(changed_hours)
 
     return StreamJob("load_log", LOAD_HEALTH, hourly_health, apply)
 
