@@ -4,8 +4,6 @@ Spark's casts are forgiving: they read ``2020-1`` as a date and ``1d`` or ``NaN`
 checks the exact shape first, so that junk becomes null instead of a plausible value.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -42,8 +40,9 @@ def parse_mixed_date(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """A finite number in decimal or exponent notation, possibly padded with spaces, else null."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when((F.abs(number) <= sys.float_info.max) & text.rlike(NUMBER), number)
+    number = F.when(text.rlike(NUMBER), text).try_cast("double")
+    is_finite = number - number == 0
+    return F.when(is_finite, number)
 
 
 def parse_integer(text: Column | str, data_type: DataType | str) -> Column:

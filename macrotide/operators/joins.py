@@ -16,7 +16,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     The size comes from the files behind it, so a lookup that multiplies its input should be materialized first.
     """
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if _estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_spread(facts, lookup, keys, how)
 
@@ -54,6 +54,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, same_group, how).drop(*(f"_{key}" for key in keys))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -19,8 +19,13 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def stacked(label: str, value: str, columns: Mapping[str | int, Column]) -> Column:
-    """A generator of one ``(label, value)`` row per column. Unlike ``unpivot`` it keeps the partitioning."""
+def stacked(label: str, value: str, columns: Sequence[str] | Mapping[str | int, Column]) -> Column:
+    """A generator of one ``(label, value)`` row per column, given by name or by label.
+
+    Unlike ``unpivot`` it keeps the partitioning, so a following window or aggregate needs no new shuffle.
+    """
+    if not isinstance(columns, Mapping):
+        columns = {name: F.col(name) for name in columns}
     pairs = [F.struct(F.lit(name).alias(label), column.alias(value)) for name, column in columns.items()]
     return F.inline(F.array(*pairs))
 

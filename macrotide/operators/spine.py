@@ -28,39 +28,22 @@ class Spine:
     """
 
     def __init__(self, months: DataFrame):
-        ordered = months.agg(F.sort_array(F.collect_set("month_date")).alias("months"))
-        self._length = ordered.select(F.size("months")).scalar()
-        self.months = ordered.select("months", F.posexplode("months").alias("slot", "month_date")).select(
-            "month_date",
-            "slot",
-            F.size("months").alias("slots"),
-            F.get("months", F.col("slot") - 1).alias("previous_month"),
-        )
-
-    def place(self, rows: DataFrame, day: str, by_quarter: Column | bool = False) -> DataFrame:
-        """Place rows dated exactly on a spine month, and drop the others.
-
-        Where ``by_quarter`` holds, a row goes to the first spine month of its calendar quarter instead.
+        self._ordered = months.agg(F.sort_array(F.collect_set("month_date")).alias("months"))
+        self._slots = self._ordered.select("months", F.posexplode("months").alias("slot", "month_date"))
+
+    def place(self, rows: DataFrame, first_month_number: Column) -> DataFrame:
+        """Place each row on the first spine month, its ``month_date``, at or after a ``month_number``.
+
+        Rows from after the spine's end are dropped.
         """
-        quarter = F.trunc("month_date", "quarter")
-        opens_quarter = ~quarter.eqNullSafe(F.trunc("previous_month", "quarter"))
-        anchors = F.create_map(F.lit(False), F.col("month_date"), F.lit(True), F.when(opens_quarter, quarter))
-        targets = self.months.select("slot", "slots", F.explode(anchors).alias("_by_quarter", "_anchor"))
-        by_quarter = F.lit(by_quarter)
-        anchor = F.when(by_quarter, F.trunc(day, "quarter")).otherwise(F.col(day))
-        anchored = rows.withColumns({"_by_quarter": by_quarter, "_anchor": anchor})
-        return anchored.join(F.broadcast(targets), ["_by_quarter", "_anchor"]).drop("_by_quarter", "_anchor")
-
-    def place_from(self, rows: DataFrame, first_month_number: Column) -> DataFrame:
-        """Place each row on the first spine month at or after a ``month_number``, if there is one."""
-        start = F.coalesce(month_number("previous_month") + 1, F.lit(0))
-        covered = F.explode(F.sequence(start, month_number("month_date"))).alias("_month_number")
-        targets = F.broadcast(self.months.select("slot", "slots", covered))
-        return rows.join(targets, first_month_number == F.col("_month_number")).drop("_month_number")
+        after_previous = F.zeroifnull(month_number(F.get("months", F.col("slot") - 1)) + 1)
+        covered = F.explode(F.sequence(after_previous, month_number("month_date"))).alias("_month_number")
+        targets = self._slots.select("month_date", "slot", F.size("months").alias("slots"), covered)
+        return rows.join(F.broadcast(targets), first_month_number == F.col("_month_number")).drop("_month_number")
 
     def place_first(self, rows: DataFrame) -> DataFrame:
         """Place every row on the spine's first month."""
-        return rows.withColumns({"slot": F.lit(0), "slots": self._length})
+        return rows.withColumns({"slot": F.lit(0), "slots": self._ordered.select(F.size("months")).scalar()})
 
     def carry_forward(self, placed: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
         """Repeat each placed row for every ``month_date`` until its key's next row, or to the spine's end.
@@ -74,19 +57,24 @@ class Spine:
         """Repeat each placed row for every ``month_date`` before ``end_slot``; null means the spine's end."""
         end = F.coalesce(end_slot, "slots")
         held = F.when(F.col("slot") < end, F.sequence("slot", end - 1))
-        repeated = placed.withColumn("slot", F.explode(held)).drop("slots", end_slot)
-        return repeated.join(F.broadcast(self.months.select("slot", "month_date")), "slot").drop("slot")
+        repeated = placed.withColumn("slot", F.explode(held)).drop("slots", "month_date", end_slot)
+        return repeated.join(F.broadcast(self._slots.select("slot", "month_date")), "slot").drop("slot")
 
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], order: str) -> DataFrame:
+def forward_fill(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Replace nulls by the last earlier value of the same column and key. Leading nulls stay."""
-    earlier = so_far(Window.partitionBy(*keys).orderBy(order))
+    earlier = so_far(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in columns})
 
 
+def with_month_no(rows: DataFrame) -> DataFrame:
+    """Add the ``month_no`` of ``observation_date``. Windows ordered by one real column share a single sort."""
+    return rows.withColumn("month_no", month_number("observation_date"))
+
+
 def by_month(*keys: str) -> WindowSpec:
-    """Each key's monthly rows in the order of their ``observation_date``."""
-    return Window.partitionBy(*keys).orderBy(month_number("observation_date"))
+    """Each key's monthly rows in the order of their ``month_no``."""
+    return Window.partitionBy(*keys).orderBy("month_no")
 
 
 def months_earlier(value: Column | str, months: int, window: WindowSpec) -> Column:

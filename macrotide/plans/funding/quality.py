@@ -54,7 +54,7 @@ def check_companies(warehouse: Warehouse, companies: DataFrame) -> DataFrame:
     failing.replace(failing_companies(companies))
     rules = list(rule_failures())
     counts = failing.read().agg(*(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules))
-    report = counts.select(stacked("rule_name", "failed_rows", {name: F.col(name) for name in rules}))
+    report = counts.select(stacked("rule_name", "failed_rows", rules))
     return report.withColumn("total_rows", companies.groupBy().count().scalar())
 
 

@@ -9,10 +9,10 @@ from macrotide.indicators import CPI, SP500, YIELD
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.measures import period_aggregates, time_calculations
 from macrotide.operators.ordering import whole
-from macrotide.operators.spine import by_month, months_earlier
+from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.events import with_event_count
 from macrotide.plans.funding.companies import HOME_COUNTRY, funded_from
-from macrotide.plans.series.levels import areas_of, level_readings, monthly_panel, panel_from
+from macrotide.plans.series.levels import areas_of, monthly_panel, panel_from
 from macrotide.plans.series.periods import calendar_span
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import materialize
@@ -96,7 +96,8 @@ def funding_by_direction(companies: DataFrame, panel: DataFrame, area: str = HOM
     """Funding per sector, by how one area's 10-year yield moved in the year before the first funding."""
     rate, year_ago = F.col(YIELD), months_earlier(YIELD, 12, by_month("area_code"))
     direction = F.when(rate > year_ago, "rising").when(rate < year_ago, "falling").when(rate == year_ago, "flat")
-    months = panel.where(F.col("area_code") == area).select("observation_date", direction.alias("rate_direction"))
+    local = with_month_no(panel.where(F.col("area_code") == area))
+    months = local.select("observation_date", direction.alias("rate_direction"))
     dated = companies.withColumn("observation_date", F.trunc("first_funded_on", "month"))
     # One area has at most one row per spine month, which bounds the broadcast.
     tagged = dated.join(F.broadcast(months), "observation_date", "left").fillna("unknown", ["rate_direction"])
@@ -125,7 +126,7 @@ def economic_context(companies: DataFrame, areas: DataFrame, panel: DataFrame) -
         located = join_lookup(located, matches, [place], "left")
     located = located.withColumn("area_code", F.coalesce("region_area", "country_code_area"))
 
-    latest_cpi = F.last(CPI).over(whole(by_month("area_code")))
+    latest_cpi = F.max_by(CPI, "observation_date").over(Window.partitionBy("area_code"))
     levels = panel.withColumn("inflation_since", positive_ratio(latest_cpi, CPI))
     levels = materialize(levels.withColumnRenamed("observation_date", "funding_month"))
     return join_lookup(located, levels, ["area_code", "funding_month"], "left").select(
@@ -161,7 +162,7 @@ def funding_by_rate_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sectors that draw capital when debt gets dearer, and when it gets cheaper."""
     tables = SourceTables(spark, data_dir)
     home = tables["series_observations"].where(F.col("area_code") == HOME_COUNTRY)
-    panel = monthly_panel(level_readings(home, [YIELD]), tables.months(), [YIELD])
+    panel = monthly_panel(home, tables.months(), [YIELD])
     return funding_by_direction(funded_from(tables), panel)
 
 

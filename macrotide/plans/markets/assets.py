@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import month_number
 from macrotide.functions.numbers import positive_ratio
 from macrotide.indicators import ASSETS, CPI, DOLLAR, GOLD, TRADED
 from macrotide.operators.ordering import so_far
 from macrotide.operators.rows import stacked
-from macrotide.operators.spine import by_month, months_earlier
+from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.events import episode_years, join_by_year
-from macrotide.plans.series.levels import levels_from, panel_from
+from macrotide.plans.series.levels import panel_from
 from macrotide.sources.tables import SourceTables
 
 
-def episode_performance(levels: DataFrame, events: DataFrame) -> DataFrame:
+def episode_performance(panel: DataFrame, events: DataFrame, assets: Sequence[str] = TRADED) -> DataFrame:
     """Each asset's return and worst fall within every crisis episode, ranked per area and episode."""
     level, month = F.col("level"), F.col("observation_date")
-    assets = levels.where(level > 0).withColumnRenamed("indicator", "asset")
     holding = ["area_code", "crisis_event", "first_year", "asset", "last_year"]
     high = F.max(level).over(so_far(Window.partitionBy(*holding).orderBy(month)))
     results = (
-        join_by_year(assets, episode_years(events), F.year(month))
+        join_by_year(panel, episode_years(events), F.year(month))
+        .select("*", stacked("asset", "level", assets))
+        .where(level > 0)
         .withColumn("drawdown", 1 - level / high)
         .groupBy(*holding)
         .agg(
@@ -40,7 +40,7 @@ def episode_performance(levels: DataFrame, events: DataFrame) -> DataFrame:
 def rebased_indexes(panel: DataFrame, assets: Sequence[str] = ASSETS) -> DataFrame:
     """Each asset rebased to 100 at its first month with a price level, before and after inflation."""
     level, prices = F.col("level"), F.col(CPI)
-    held = panel.select("*", stacked("asset", "level", {name: F.col(name) for name in assets}))
+    held = panel.select("*", stacked("asset", "level", assets))
     history = so_far(Window.partitionBy("area_code", "asset").orderBy("observation_date"))
     nominal = 100 * (level / F.first(level).over(history))
     return held.where((level > 0) & (prices > 0)).select(
@@ -55,11 +55,13 @@ def rebased_indexes(panel: DataFrame, assets: Sequence[str] = ASSETS) -> DataFra
 
 def gold_against_currency(panel: DataFrame) -> DataFrame:
     """Yearly moves of gold and the currency, and for how many months in a row gold has risen as it fell."""
-    area, month = by_month("area_code"), month_number("observation_date")
+    area, month = by_month("area_code"), F.col("month_no")
     moves = (
-        panel.withColumns({"gold_ago": months_earlier(GOLD, 12, area), "dollar_ago": months_earlier(DOLLAR, 12, area)})
+        with_month_no(panel)
+        .withColumns({"gold_ago": months_earlier(GOLD, 12, area), "dollar_ago": months_earlier(DOLLAR, 12, area)})
         .select(
             "area_code",
+            month,
             "observation_date",
             (positive_ratio(GOLD, "gold_ago") - 1).alias("gold_yoy"),
             (positive_ratio(DOLLAR, "dollar_ago") - 1).alias("dollar_yoy"),
@@ -73,14 +75,14 @@ def gold_against_currency(panel: DataFrame) -> DataFrame:
     return (
         moves.withColumn("starts", starts)
         .withColumn("streak_months", F.when(diverging, streak).otherwise(0))
-        .drop("starts")
+        .drop("starts", "month_no")
     )
 
 
 def crisis_asset_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and worst fall of shares, gold and the currency in each crisis."""
     tables = SourceTables(spark, data_dir)
-    return episode_performance(levels_from(tables, TRADED), tables["economic_events"])
+    return episode_performance(panel_from(tables, TRADED), tables["economic_events"])
 
 
 def real_asset_index(spark: SparkSession, data_dir: str) -> DataFrame:

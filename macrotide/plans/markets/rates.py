@@ -9,9 +9,9 @@ from macrotide.functions.numbers import correlation, log_return, positive_ratio,
 from macrotide.indicators import ASSETS, CPI, DEBT, DOLLAR, INTEREST_PAYMENTS, YIELD
 from macrotide.operators.ordering import before, so_far
 from macrotide.operators.rows import stacked
-from macrotide.operators.spine import by_month, months_earlier
+from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.series.levels import panel_from
-from macrotide.plans.series.readings import readings_of, year_end_values
+from macrotide.plans.series.readings import year_end_values
 from macrotide.sources.tables import SourceTables
 
 # Correlations and fits over fewer months than this are not reported.
@@ -31,7 +31,8 @@ def rate_phases(panel: DataFrame, *more_aggregates: Column) -> DataFrame:
     move = F.when(rate > F.col("year_ago"), "rising").when(rate < F.col("year_ago"), "falling")
     turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(area))
     months = (
-        panel.withColumn("year_ago", months_earlier(rate, 12, area))
+        with_month_no(panel)
+        .withColumn("year_ago", months_earlier(rate, 12, area))
         .withColumn("direction", F.last(move, ignorenulls=True).over(so_far(area)))
         .where(F.col("direction").isNotNull())
         .withColumn("turns", turns)
@@ -57,7 +58,7 @@ def phase_returns(panel: DataFrame, assets: Sequence[str] = ASSETS) -> DataFrame
     ]
     phases = rate_phases(panel, *growths).where(F.col("end_month") > F.col("start_month"))
     growth = F.col("growth")
-    held = phases.select("*", stacked("asset", "growth", {name: F.col(name) for name in assets}))
+    held = phases.select("*", stacked("asset", "growth", assets))
     phase = Window.partitionBy("area_code", "start_month").orderBy(growth.desc(), "asset")
     return held.where(growth.isNotNull()).select(
         "area_code",
@@ -75,9 +76,10 @@ def monthly_changes(panel: DataFrame, prices: Sequence[str]) -> DataFrame:
     """The panel as changes on the calendar month before: a difference for the yield, log returns for prices."""
     area = by_month("area_code")
     previous = months_earlier(F.struct(YIELD, *prices), 1, area)
-    return panel.withColumn("previous", previous).select(
+    paired = with_month_no(panel).withColumn("previous", previous)
+    return paired.select(
         "area_code",
-        "observation_date",
+        "month_no",
         (F.col(YIELD) - F.col(f"previous.{YIELD}")).alias(YIELD),
         *(log_return(name, f"previous.{name}").alias(name) for name in prices),
     )
@@ -91,7 +93,7 @@ def lead_lag(panel: DataFrame, assets: Sequence[str] = ASSETS, max_lag: int = 12
         {f"lag_{lag}": months_earlier(YIELD, lag, area) for lag in lags}
     )
     pairs = (
-        lagged.select("*", stacked("asset", "gain", {name: F.col(name) for name in assets}))
+        lagged.select("*", stacked("asset", "gain", assets))
         .select("*", stacked("lag_months", "move", {lag: F.col(f"lag_{lag}") for lag in lags}))
         .where(F.col("gain").isNotNull() & F.col("move").isNotNull())
     )
@@ -110,7 +112,7 @@ def rate_sensitivities(panel: DataFrame, assets: Sequence[str] = ASSETS) -> Data
         "area_code",
         F.col(YIELD).alias("rate"),
         F.col(DOLLAR).alias("dollar"),
-        stacked("asset", "gain", {name: F.col(name) for name in assets}),
+        stacked("asset", "gain", assets),
     )
     rate_variance, dollar_variance = F.var_pop("rate"), F.var_pop("dollar")
     shared = F.covar_pop("rate", "dollar")
@@ -139,10 +141,10 @@ def rate_sensitivities(panel: DataFrame, assets: Sequence[str] = ASSETS) -> Data
     return fits.where(F.col("identifiable") & (F.col("months") >= MIN_MONTHS)).drop("identifiable")
 
 
-def interest_burden(readings: DataFrame) -> DataFrame:
+def interest_burden(observations: DataFrame) -> DataFrame:
     """Each area's yearly interest payments, their nominal and real growth, and the debt and yield beside them."""
     payments = F.col(INTEREST_PAYMENTS)
-    years = year_end_values(readings, [INTEREST_PAYMENTS, DEBT, YIELD, CPI]).where(payments.isNotNull())
+    years = year_end_values(observations, [INTEREST_PAYMENTS, DEBT, YIELD, CPI]).where(payments.isNotNull())
     area = Window.partitionBy("area_code").orderBy("year")
 
     def growth(amount: Column) -> Column:
@@ -182,5 +184,4 @@ def rate_sensitivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_burden_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public interest costs year by year, beside debt, yields and inflation."""
-    observations = SourceTables(spark, data_dir)["series_observations"]
-    return interest_burden(readings_of(observations, [INTEREST_PAYMENTS, DEBT, YIELD, CPI]))
+    return interest_burden(SourceTables(spark, data_dir)["series_observations"])

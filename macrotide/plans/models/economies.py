@@ -17,7 +17,7 @@ from macrotide.operators.neighbours import nearest_earlier
 from macrotide.operators.rows import small_table
 from macrotide.plans.events import with_event_count
 from macrotide.plans.models.registry import report_score, save_and_load
-from macrotide.plans.series.readings import readings_of, year_end_values
+from macrotide.plans.series.readings import year_end_values
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import materialize
 from macrotide.storage.warehouse import MART, TableSpec, Warehouse
@@ -35,10 +35,10 @@ ECONOMIC_REGIMES = TableSpec(
 )
 
 
-def yearly_moves(readings: DataFrame) -> DataFrame:
+def yearly_moves(observations: DataFrame) -> DataFrame:
     """Per area and year, the change in each of ``MOVES`` since the end of the year before. All five must exist."""
     year_before = Window.partitionBy("area_code").orderBy("year").rangeBetween(-1, -1)
-    years = year_end_values(readings, MOVES).withColumn("before", F.first(F.struct(*MOVES)).over(year_before))
+    years = year_end_values(observations, MOVES).withColumn("before", F.first(F.struct(*MOVES)).over(year_before))
     changes = {name: log_return(name, f"before.{name}") for name in MOVES}
     changes[YIELD] = F.col(YIELD) - F.col(f"before.{YIELD}")
     return years.withColumns(changes).drop("before").dropna()
@@ -129,7 +129,7 @@ def common_factors(moves: DataFrame) -> DataFrame:
 
 def moves_from(tables: SourceTables) -> DataFrame:
     """``yearly_moves`` of a data folder."""
-    return yearly_moves(readings_of(tables["series_observations"], MOVES))
+    return yearly_moves(tables["series_observations"])
 
 
 def similar_economic_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from macrotide.functions.numbers import clip
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
 from macrotide.operators.smoothing import hodrick_prescott
-from macrotide.operators.spine import by_month, months_earlier
+from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.models.registry import report_score
 from macrotide.plans.series.levels import level_readings, levels_from
 from macrotide.sources.tables import SourceTables
@@ -38,7 +38,7 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     origin month. An example counts from the month in which its outcome was observed.
     """
     area, price = by_month("area_code"), F.col("value")
-    monthly = readings.where((price > 0) & (F.dayofmonth("observation_date") == 1))
+    monthly = with_month_no(readings.where((price > 0) & (F.dayofmonth("observation_date") == 1)))
     history = materialize(
         monthly.select(
             "area_code",

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from macrotide.functions.dates import first_month_number_from, month_number
 from macrotide.indicators import MATCHED_BY_QUARTER, SERIES
 from macrotide.operators.ordering import before
-from macrotide.operators.versions import latest_per_key
 from macrotide.operators.spine import Spine, forward_fill
-from macrotide.plans.series.readings import FETCH_ORDER, READING_KEY, readings_of, typed_observations
+from macrotide.operators.versions import latest_per_key
+from macrotide.plans.series.readings import FETCH_ORDER, READING_KEY, readings_of, typed_observations, wide_readings
 from macrotide.sources.tables import SourceTables
 
 
 def level_readings(observations: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:
-    """The readings that can become levels. Mid-month days are dropped at the scan, before any shuffle."""
-    return readings_of(observations.where(F.col("obs_date").endswith("-01") | _by_quarter()), indicators)
+    """The readings that can become levels."""
+    return readings_of(_level_candidates(observations), indicators)
 
 
 def monthly_levels(readings: DataFrame, months: DataFrame) -> DataFrame:
     """One row per series and spine month that has a ``level``, with the date it comes from and its age."""
     spine = Spine(months)
-    placed = spine.place(readings, "observation_date", _by_quarter())
+    placed = _matches(readings, spine, _by_quarter())
     return spine.carry_forward(placed, SERIES, ties=["observation_date"]).select(
         *SERIES,
         F.col("month_date").alias("observation_date"),
@@ -38,22 +38,21 @@ def monthly_levels(readings: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def monthly_panel(
-    readings: DataFrame, months: DataFrame, indicators: Sequence[str], areas: DataFrame | None = None
+    observations: DataFrame, months: DataFrame, indicators: Sequence[str], areas: DataFrame | None = None
 ) -> DataFrame:
     """One row per area and spine month, with each indicator's level as a column.
 
-    An area's rows begin with its first level. Those listed in ``areas`` get every spine month, levels or not.
-    One shuffle by area serves the pivot, the fill and any later window over an area.
+    An area's rows begin with its first observation on the spine; those in ``areas`` get every spine month. The
+    result is partitioned by area, so later windows over an area need no shuffle.
     """
     spine = Spine(months)
-    placed = spine.place(readings, "observation_date", _by_quarter())
+    readings = wide_readings(_level_candidates(observations), indicators, _by_quarter().alias("by_quarter"))
+    placed = _matches(readings, spine, F.col("by_quarter"))
     if areas is not None:
         placed = placed.unionByName(spine.place_first(areas), allowMissingColumns=True)
-    day = F.col("observation_date")
-    latest = [F.max_by("value", F.when(F.col("indicator") == name, day)).alias(name) for name in indicators]
-    matched = placed.repartition("area_code").groupBy("area_code", "slot", "slots").agg(*latest)
-    filled = spine.carry_forward(forward_fill(matched, indicators, ["area_code"], "slot"), ["area_code"])
-    return filled.select("area_code", F.col("month_date").alias("observation_date"), *indicators)
+    filled = forward_fill(placed, indicators, ["area_code"], ["slot", "observation_date"])
+    monthly = spine.carry_forward(filled, ["area_code"], ties=["observation_date"])
+    return monthly.select("area_code", F.col("month_date").alias("observation_date"), *indicators)
 
 
 def areas_of(observations: DataFrame) -> DataFrame:
@@ -68,25 +67,23 @@ def asof_levels(readings: DataFrame, months: DataFrame) -> DataFrame:
     """
     spine = Spine(months)
     day, value = F.col("observation_date"), F.col("value")
-    known = spine.place_from(readings, first_month_number_from(day)).withColumn("is_level", F.lit(False))
-    levels = spine.place(readings, "observation_date", _by_quarter()).withColumn("is_level", F.lit(True))
-    asof_day, level_day = F.when(~F.col("is_level"), day), F.when(F.col("is_level"), day)
-    news = (
-        known.unionByName(levels)
-        .repartition(*SERIES)
-        .groupBy(*SERIES, "slot", "slots")
-        .agg(
-            F.max(asof_day).alias("asof_date"),
-            F.max_by(value, asof_day).alias("asof_value"),
-            F.max_by(value, level_day).alias("panel_level"),
-        )
-    )
-    columns = ["asof_date", "asof_value", "panel_level"]
-    filled = spine.carry_forward(forward_fill(news, columns, SERIES, "slot"), SERIES)
+    start = _match_start(day, _by_quarter())
+    # A reading that is matched by quarter counts as a level before it is known, so it is placed twice.
+    twice = readings.withColumn("counts_from", F.explode(F.array_distinct(F.array(day, start))))
+    is_known = F.col("counts_from") == day
+    is_level = (F.col("counts_from") == start) & (start == _match_start(F.col("month_date"), _by_quarter()))
+    news = {
+        "asof_date": F.when(is_known, day),
+        "asof_value": F.when(is_known, value),
+        "panel_level": F.when(is_level, value),
+    }
+    placed = spine.place(twice, first_month_number_from("counts_from")).withColumns(news)
+    filled = forward_fill(placed, list(news), SERIES, ["slot", "observation_date"])
+    filled = spine.carry_forward(filled, SERIES, ties=["observation_date"])
     return filled.where(F.col("asof_date").isNotNull()).select(
         *SERIES,
         F.col("month_date").alias("observation_date"),
-        *columns,
+        *news,
         (~F.col("panel_level").eqNullSafe(F.col("asof_value"))).alias("differs"),
     )
 
@@ -100,7 +97,7 @@ def known_at_month_start(observations: DataFrame, months: DataFrame) -> DataFram
     spine = Spine(months)
     day, slot = F.col("observation_date"), F.col("slot")
     known_from = F.greatest(month_number("fetched_at") + 1, first_month_number_from(day))
-    placed = spine.place_from(typed_observations(observations), known_from)
+    placed = spine.place(typed_observations(observations), known_from)
     versions = latest_per_key(placed, [*READING_KEY, "slot"], FETCH_ORDER)
 
     newest_first = Window.partitionBy(*SERIES).orderBy(day.desc(), slot.desc())
@@ -123,7 +120,7 @@ def levels_from(tables: SourceTables, indicators: Sequence[str] | None = None) -
 
 def panel_from(tables: SourceTables, indicators: Sequence[str]) -> DataFrame:
     """``monthly_panel`` of a data folder."""
-    return monthly_panel(level_readings(tables["series_observations"], indicators), tables.months(), indicators)
+    return monthly_panel(tables["series_observations"], tables.months(), indicators)
 
 
 def series_monthly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +140,21 @@ def series_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_at_month_start(tables["series_observations"], tables.months())
 
 
+def _level_candidates(observations: DataFrame) -> DataFrame:
+    """Drop the mid-month days at the scan, before any parsing or shuffle."""
+    return observations.where(F.col("obs_date").endswith("-01") | _by_quarter())
+
+
+def _matches(readings: DataFrame, spine: Spine, by_quarter: Column) -> DataFrame:
+    """The readings that match a spine month, placed on the first one that they match."""
+    start = _match_start(F.col("observation_date"), by_quarter)
+    return spine.place(readings, month_number(start)).where(start == _match_start(F.col("month_date"), by_quarter))
+
+
+def _match_start(day: Column, by_quarter: Column) -> Column:
+    """A reading matches the spine months for which this is the same as for its own date."""
+    return F.when(by_quarter, F.trunc(day, "quarter")).otherwise(day)
+
+
 def _by_quarter() -> Column:
     return F.col("indicator").isin(*MATCHED_BY_QUARTER)

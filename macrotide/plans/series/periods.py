@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from macrotide.functions.text import parse_date
 from macrotide.indicators import CPI, GOLD, NASDAQ, SERIES, SP500
 from macrotide.operators.measures import GRAINS, period_end, time_calculations, with_periods
+from macrotide.operators.rows import stacked
 from macrotide.plans.events import with_event_count
-from macrotide.plans.series.levels import levels_from
+from macrotide.plans.series.levels import panel_from
 from macrotide.plans.series.readings import readings_of
 from macrotide.sources.tables import SourceTables
 
@@ -59,18 +60,17 @@ def period_bars(readings: DataFrame, grains: Sequence[str] = GRAINS) -> DataFram
     )
 
 
-def level_measures(levels: DataFrame, events: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+def level_measures(
+    panel: DataFrame, events: DataFrame, measures: Sequence[str] = LEVEL_MEASURES, grains: Sequence[str] = GRAINS
+) -> DataFrame:
     """Each indicator's last date and value per area and period, as a report over the indicator mart shows them.
 
     The mart repeats a month once per event of its year and a measure sums the rows of a date, so a level counts
     that many times. Multiplying gives the same value without making the rows.
     """
-    weighted = with_event_count(levels, events, F.year("observation_date")).select(
-        "area_code",
-        F.col("indicator").alias("measure"),
-        "observation_date",
-        (F.col("level") * F.greatest("event_count", F.lit(1))).alias("value"),
-    )
+    sums = {name: F.col(name) * F.greatest("event_count", F.lit(1)) for name in measures}
+    counted = with_event_count(panel, events, F.year("observation_date"))
+    weighted = counted.select("area_code", "observation_date", stacked("measure", "value", sums))
     ends = period_end(weighted, ["area_code", "measure"], "observation_date", grains)
     return ends.select("area_code", "grain", "period", "measure", "last_date", "value")
 
@@ -88,7 +88,7 @@ def series_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last date and value of prices, gold and shares in every month, quarter and year."""
     tables = SourceTables(spark, data_dir)
-    return level_measures(levels_from(tables, LEVEL_MEASURES), tables["economic_events"])
+    return level_measures(panel_from(tables, LEVEL_MEASURES), tables["economic_events"])
 
 
 def indicator_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """One current value per series and date.
 
 Fetches overlap without limit, so raw observations are only ever filtered and aggregated. Once reduced to
-readings, a series has at most one row per calendar day, which bounds every window over a series or an area.
+readings, a series has at most one row per calendar day, which bounds every window over a series.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.text import ISO_DATE, parse_number
@@ -46,6 +46,18 @@ def readings_of(observations: DataFrame, indicators: Sequence[str] | None = None
     return numbers_only(current_values(observations))
 
 
+def wide_readings(observations: DataFrame, indicators: Sequence[str], *more_keys: Column) -> DataFrame:
+    """One row per area and date, with each indicator's reading as a column.
+
+    One aggregate picks the newest observations and pivots them, so indicators that share a date also share a row
+    in the shuffle.
+    """
+    typed = typed_observations(observations.where(F.col("indicator").isin(*indicators)))
+    version = F.struct(*FETCH_ORDER, "value")
+    newest = [F.max(F.when(F.col("indicator") == name, version))["value"].alias(name) for name in indicators]
+    return typed.groupBy("area_code", "observation_date", *more_keys).agg(*newest)
+
+
 def numbers_only(values: DataFrame) -> DataFrame:
     """Narrow current values to readings."""
     return values.where(F.col("value").isNotNull()).select(*READING_KEY, "value")
@@ -56,11 +68,12 @@ def by_date() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("observation_date")
 
 
-def year_end_values(readings: DataFrame, indicators: Sequence[str]) -> DataFrame:
+def year_end_values(observations: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """One row per area and ``year``, with each indicator's last reading of that year as a column."""
     day = F.col("observation_date")
-    last = [F.max_by("value", F.when(F.col("indicator") == name, day)).alias(name) for name in indicators]
-    return readings.groupBy("area_code", F.year(day).alias("year")).agg(*last)
+    last = [F.max_by(name, F.when(F.col(name).isNotNull(), day)).alias(name) for name in indicators]
+    by_area = wide_readings(observations, indicators).repartition("area_code")
+    return by_area.groupBy("area_code", F.year(day).alias("year")).agg(*last)
 
 
 def readings_with_fallback(observations: DataFrame, static_files: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def readings_with_fallback(observations: DataFrame, static_files: DataFrame) ->
     The choice is per whole series and is named in ``source``. Only the files that are needed get parsed.
     """
     needed = static_files.join(observations.select(*SERIES).distinct(), list(SERIES), "left_anti")
-    live = readings_of(observations).withColumn("source", F.lit("live"))
+    live = numbers_only(current_values(observations)).withColumn("source", F.lit("live"))
     static = numbers_only(static_values(parse_static_files(needed))).withColumn("source", F.lit("static"))
     return live.unionByName(static)
 

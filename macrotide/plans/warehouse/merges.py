@@ -62,25 +62,28 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame) -> DataFrame:
-    """Merge a batch of responses, refill only the series it touches, and return the restated levels.
+    """Merge a batch of responses, bring the stored levels up to date, and return the restated ones.
 
-    A series counts as touched even if the merge changed nothing, so a rerun completes a run that stopped
-    between the two tables.
+    Only the touched series are refilled, each from the quarter of its earliest touched date; the stored level
+    before that stands for all older readings. A date counts as touched even if the merge left its value as it
+    was, so a rerun completes a run that stopped between the two tables.
     """
-    touched = merge_responses(warehouse, responses).select(*SERIES).distinct()
-    stored = warehouse.table(MONTHLY_LEVELS)
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, list(SERIES), "left_semi")
-
-    old = of_touched(stored.read()).select(
+    day, stored = F.col("observation_date"), warehouse.table(MONTHLY_LEVELS)
+    taken = merge_responses(warehouse, responses)
+    touched = materialize(taken.groupBy(*SERIES).agg(F.trunc(F.min(day), "quarter").alias("since")))
+    levels, values = (join_lookup(rows, touched, SERIES) for rows in (stored.read(), warehouse.read(CURRENT_SERIES)))
+    refilled = day >= F.col("since")
+
+    seeds = levels.where(~refilled).groupBy(*SERIES).agg(F.max("source_date"), F.max_by("level", day))
+    filled = monthly_levels(numbers_only(values.where(refilled)).union(seeds), months)
+    new = join_lookup(filled, touched, SERIES).where(refilled)
+    old = levels.where(refilled).select(
         *READING_KEY, F.col("level").alias("old_level"), F.col("source_date").alias("old_source_date")
     )
-    new = monthly_levels(numbers_only(of_touched(warehouse.read(CURRENT_SERIES))), months)
     restated = ~F.col("level").eqNullSafe(F.col("old_level"))
-    resourced = ~F.col("source_date").eqNullSafe(F.col("old_source_date"))
-    changes = materialize(old.join(new, list(READING_KEY), "full").where(restated | resourced))
-    stored.upsert(changes.withColumn("withdrawn", F.col("level").isNull()), removed="withdrawn")
+    has_other_source = ~F.col("source_date").eqNullSafe(F.col("old_source_date"))
+    changes = materialize(old.join(new, list(READING_KEY), "full").where(restated | has_other_source))
+    stored.upsert(changes, removed=F.col("level").isNull())
     return changes.where(restated).select(*READING_KEY, "old_level", F.col("level").alias("new_level"))
 
 

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.indicators import CPI, GOLD, NASDAQ, PANEL, SP500, YIELD
 from macrotide.functions.text import parse_date
+from macrotide.indicators import CPI, GOLD, NASDAQ, PANEL, SP500, YIELD
 from macrotide.plans.events import tag_events
 from macrotide.plans.funding.companies import sectored_from
 from macrotide.plans.funding.crises import crisis_funding, funding_summary
-from macrotide.plans.series.levels import areas_of, level_readings, monthly_panel
+from macrotide.plans.series.levels import areas_of, monthly_panel
 from macrotide.plans.warehouse.staging import STAGING
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.warehouse import INTERMEDIATE, MART, Warehouse
@@ -25,7 +25,7 @@ RATE_CYCLE_INDICATORS = (CPI, YIELD, SP500, GOLD, NASDAQ)
 
 def full_panel(observations: DataFrame, months: DataFrame, indicators: Sequence[str] = PANEL) -> DataFrame:
     """The levels of ``indicators`` for every area and every spine month."""
-    return monthly_panel(level_readings(observations, indicators), months, indicators, areas_of(observations))
+    return monthly_panel(observations, months, indicators, areas_of(observations))
 
 
 def rate_cycle_panel(observations: DataFrame, months: DataFrame) -> DataFrame:

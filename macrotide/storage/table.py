@@ -7,17 +7,20 @@ deleted, so readers keep a consistent snapshot. One writer at a time is assumed.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrotide.operators.versions import latest_per_key
 from macrotide.storage.folders import Folder
 
 FULL, PART = "full", "part"
 WRITE_NAME = re.compile(rf"(?P<number>\d{{10}})-(?P<kind>{FULL}|{PART})(?:-(?P<label>[\w.-]+))?")
 
+MAX_UPSERTS = 16
+
 
 class Table:
     """A table that is replaced as a whole or appended to.
@@ -50,9 +53,9 @@ class Table:
         labelled = [write for write in self._writes() if write["label"] == label and self._finished(write)]
         return self._scan(labelled, self.schema)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+    def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = 0) -> int:
         """Make ``rows`` the whole table and return their count. They may be derived from the table itself."""
-        return self._write(self._conform(rows), FULL, label)
+        return self._write(self._conform(rows), FULL, label, rows_per_file)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add ``rows`` and return their count."""
@@ -75,18 +78,22 @@ class Table:
     def _paths(self, writes: Sequence[re.Match]) -> list[str]:
         return [f"{self.path}/{write[0]}" for write in writes]
 
+    def _compact_if_due(self) -> None:
+        if len(self._current_writes()) > MAX_UPSERTS:
+            self.compact()
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, rows_per_file: int = 0) -> int:
         name = f"{self.next_number():010d}-{kind}" + (f"-{label}" if label else "")
         if not WRITE_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if label and self.has_write(label):
             return 0
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "maxRecordsPerFile": rows_per_file}
+        rows.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(f"{self.path}/{name}")
         return written.get["rows"]
 
     def _writes(self) -> list[re.Match]:
@@ -116,12 +123,10 @@ class KeyedTable(Table):
     reads stay cheap however long a stream runs. Null keys equal each other.
     """
 
-    MAX_UPSERTS = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._upsert_schema = StructType.fromDDL(f"{schema}, _removed boolean, _write bigint")
+        self._upsert_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
 
     def read(self) -> DataFrame:
         writes = self._current_writes()
@@ -137,19 +142,34 @@ class KeyedTable(Table):
         return untouched.unionByName(changes.where(~F.col("_removed")).select(*self.schema.names))
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        return self.upsert(rows, label=label)
+        return self.upsert(rows, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, removed: str | None = None) -> int:
+    def upsert(self, rows: DataFrame, label: str | None = None, removed: Column | bool = False) -> int:
         """Let ``rows`` replace all stored rows with their keys, and return how many were written.
 
-        ``removed`` names a boolean column of ``rows``; where it is true the key is deleted instead.
+        Where the condition ``removed`` holds, the row's key is deleted instead.
         """
-        is_removed = F.col(removed) if removed else F.lit(False)
-        writes = self._current_writes()
-        if not writes:
-            return self.replace(rows.where(~is_removed), label)
-        marks = [is_removed.alias("_removed"), F.lit(self.next_number()).alias("_write")]
-        written = self._write(rows.select(*self.schema.names, *marks).to(self._upsert_schema), PART, label)
-        if len(writes) >= self.MAX_UPSERTS:
-            self.compact()
-        return written
+        if not self.exists():
+            return self.replace(rows.where(~F.lit(removed)), label)
+        self._compact_if_due()
+        marks = [F.lit(removed).alias("_removed"), F.lit(self.next_number()).alias("_write")]
+        return self._write(rows.select(*self.schema.names, *marks).to(self._upsert_schema), PART, label)
+
+
+class NewestTable(Table):
+    """A table in which the row with the greatest ``order`` wins its key, whenever it was written.
+
+    An upsert therefore reads nothing and costs only its own size. Readers and compaction drop the losers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys, self.order = keys, order
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The winning rows. ``narrow`` may select whole keys first, so that only those are shuffled."""
+        return latest_per_key(narrow(super().read()), self.keys, self.order)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> int:
+        self._compact_if_due()
+        return self.append(rows, label)

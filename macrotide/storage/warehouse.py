@@ -1,17 +1,20 @@
 """The warehouse: four layers of tables under one location, and the log of every load attempt."""
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macrotide import schemas
+from macrotide.operators.rows import small_table
 from macrotide.storage.folders import Folder
+from macrotide.storage.parallel import in_parallel
 from macrotide.storage.scratch import scratch_path
-from macrotide.storage.table import KeyedTable, Table
+from macrotide.storage.table import KeyedTable, NewestTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -21,12 +24,16 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives and what it holds. Only tables with ``keys`` take upserts."""
+    """Where a table lives and what it holds.
+
+    Tables with ``keys`` take upserts. The last one wins, or the row with the greatest ``order`` if that is given.
+    """
 
     layer: str
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 LOAD_LOG = TableSpec(SERIES_STAGING, "load_log", schemas.LOAD_LOG)
@@ -59,13 +66,16 @@ class Warehouse:
         self.spark = spark
         self.location = str(location or scratch_path(spark, "warehouse")).rstrip("/")
         self.clock = clock
+        self._log_lock = threading.Lock()
 
     def create_layers(self) -> None:
         for layer in LAYERS:
             Folder(self.spark, f"{self.location}/{layer}").create()
 
-    def table(self, spec: TableSpec) -> Table | KeyedTable:
+    def table(self, spec: TableSpec) -> Table | KeyedTable | NewestTable:
         path = f"{self.location}/{spec.layer}/{spec.name}"
+        if spec.order:
+            return NewestTable(self.spark, path, spec.schema, spec.keys, spec.order)
         if spec.keys:
             return KeyedTable(self.spark, path, spec.schema, spec.keys)
         return Table(self.spark, path, spec.schema)
@@ -75,10 +85,8 @@ class Warehouse:
 
     def create_missing(self, first_loads: Mapping[TableSpec, DataFrame]) -> None:
         """Give each table that does not exist yet its first rows, and leave the others alone."""
-        for spec, rows in first_loads.items():
-            table = self.table(spec)
-            if not table.exists():
-                table.replace(rows)
+        tables = [(self.table(spec), rows) for spec, rows in first_loads.items()]
+        in_parallel(self.spark, [partial(table.replace, rows) for table, rows in tables if not table.exists()])
 
     def audited(
         self, procedure_name: str, table_name: str, load: Callable[[], int], label: str | None = None
@@ -97,15 +105,11 @@ class Warehouse:
         except Exception as error:
             outcome = (FAILED, 0, _describe(error))
             logger.warning("%s failed on %s: %s", procedure_name, table_name, outcome[-1])
-        result = LoadResult(log.next_number(), *outcome)
-        entry = {
-            **vars(result),
-            "procedure_name": procedure_name,
-            "table_name": table_name,
-            "executed_at": self.clock().isoformat(timespec="seconds"),
-        }
-        columns = [F.lit(entry[field.name]).cast(field.dataType).alias(field.name) for field in log.schema]
-        log.append(self.spark.range(1, numPartitions=1).select(*columns), label)
+        with self._log_lock:
+            result = LoadResult(log.next_number(), *outcome)
+            entry = (procedure_name, table_name, result.status, result.error_message, result.rows_loaded)
+            row = (result.log_id, *entry, self.clock().replace(microsecond=0))
+            log.append(small_table(self.spark, [row], LOAD_LOG.schema), label)
         return result
 
 

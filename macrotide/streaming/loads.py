@@ -106,7 +106,7 @@ def retry_sessions_job() -> StreamJob:
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         sessions = warehouse.table(RETRY_SESSIONS)
-        sessions.upsert(session_changes(sessions.read(), batch), label, removed="absorbed")
+        sessions.upsert(session_changes(sessions.read(), batch), label, removed=F.col("absorbed"))
 
     return StreamJob("load_log", RETRY_SESSIONS, single_attempt_sessions, apply)
 

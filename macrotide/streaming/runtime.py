@@ -54,11 +54,10 @@ class StreamJob:
         """
         rows, folder = tables[self.source], tables.path(self.source)
         if len(rows.inputFiles()) < batches:
-            inbox = TableSpec("inbox", self.source, schemas.DELIVERED[self.source])
-            files = batches * max(1, rows.rdd.getNumPartitions())
-            warehouse.create_missing({inbox: rows.repartition(files)})
-            rows = warehouse.read(inbox)
-            (folder,) = warehouse.table(inbox).current_paths()
+            inbox = warehouse.table(TableSpec("inbox", self.source, schemas.DELIVERED[self.source]))
+            if not inbox.exists():
+                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / batches / max(rows.rdd.getNumPartitions(), 1)))
+            rows, (folder,) = inbox.read(), inbox.current_paths()
         stream = self.watch(warehouse.spark, folder, math.ceil(len(rows.inputFiles()) / batches))
         self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)

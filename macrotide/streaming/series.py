@@ -11,22 +11,32 @@ from macrotide.functions.dates import month_number
 from macrotide.functions.numbers import relative_change
 from macrotide.indicators import SERIES
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.versions import latest_per_key, superseding
 from macrotide.plans.series.readings import FETCH_ORDER, READING_KEY, typed_observations
 from macrotide.plans.warehouse.landing import quarantine_responses
 from macrotide.sources.responses import newest_values, parse_responses
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.scratch import cached
+from macrotide.storage.scratch import cached, materialize
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
 READING = "area_code string, indicator string, observation_date date, value double"
 
+# How far before its latest date a series is looked at first: a year to the prior value, and two to spare.
+RECENT_MONTHS = 36
+
 SERVED_VALUES = TableSpec(
-    INTERMEDIATE, "served_values", f"{READING}, response_id bigint, fetched_at timestamp_ntz", keys=READING_KEY
+    INTERMEDIATE,
+    "served_values",
+    f"{READING}, response_id bigint, fetched_at timestamp_ntz",
+    keys=READING_KEY,
+    order=("fetched_at", "response_id"),
 )
 OBSERVED_VALUES = TableSpec(
-    INTERMEDIATE, "observed_values", f"{READING}, fetch_id bigint, fetched_at timestamp_ntz", keys=READING_KEY
+    INTERMEDIATE,
+    "observed_values",
+    f"{READING}, fetch_id bigint, fetched_at timestamp_ntz",
+    keys=READING_KEY,
+    order=FETCH_ORDER,
 )
 LATEST_CHANGES = TableSpec(
     MART,
@@ -39,6 +49,7 @@ RESPONSE_VERDICTS = TableSpec(
     "response_verdicts",
     "response_id bigint, area_code string, indicator string, fetched_at timestamp_ntz, good boolean",
     keys=("response_id",),
+    order=("fetched_at",),
 )
 FEED_STATUS = TableSpec(
     MART,
@@ -96,25 +107,32 @@ def readings_job() -> StreamJob:
     """Upserts each batch of responses into ``SERVED_VALUES``. An older response only adds dates."""
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-        values = warehouse.table(SERVED_VALUES)
         with cached(batch) as parsed:
             quarantine_responses(warehouse, parsed)
-            newer = superseding(newest_values(parsed), values.read(), READING_KEY, ["fetched_at", "response_id"])
-            values.upsert(newer, label)
+            warehouse.table(SERVED_VALUES).upsert(newest_values(parsed), label)
 
     return StreamJob("api_responses", SERVED_VALUES, parse_responses, apply)
 
 
 def latest_changes_job() -> StreamJob:
-    """Keeps ``latest_changes`` of every series in ``LATEST_CHANGES``."""
+    """Keeps ``latest_changes`` of every series in ``LATEST_CHANGES``.
+
+    The last ``RECENT_MONTHS`` of a touched series nearly always settle its result. Its whole history is shuffled
+    only if junk has withdrawn so much that the prior value could lie before them.
+    """
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-        values = warehouse.table(OBSERVED_VALUES)
-        newest = latest_per_key(batch, READING_KEY, FETCH_ORDER)
-        values.upsert(superseding(newest, values.read(), READING_KEY, FETCH_ORDER), label)
-        changes = latest_changes(_of_series(values.read(), values.read_write(label)))
-        withdrawn = changes.withColumn("withdrawn", F.col("latest_date").isNull())
-        warehouse.table(LATEST_CHANGES).upsert(withdrawn, label, removed="withdrawn")
+        values, results = warehouse.table(OBSERVED_VALUES), warehouse.table(LATEST_CHANGES)
+        values.upsert(batch, label)
+        horizons = materialize(_horizons(values.read_write(label), results.read()))
+        recent = values.read(lambda rows: join_lookup(rows, horizons, SERIES).where("observation_date >= horizon"))
+        tried = materialize(horizons.join(latest_changes(recent), list(SERIES), "left"))
+
+        settled = (F.add_months("horizon", 12) <= F.col("latest_date")).eqNullSafe(True)
+        changes, unsettled = tried.where(settled).drop("horizon"), tried.where(~settled)
+        if not unsettled.isEmpty():
+            changes = changes.unionByName(latest_changes(values.read(lambda rows: _of_series(rows, unsettled))))
+        results.upsert(changes, label, removed=F.col("latest_date").isNull())
 
     return StreamJob("series_observations", LATEST_CHANGES, typed_observations, apply)
 
@@ -124,8 +142,8 @@ def feed_status_job(static_files: DataFrame) -> StreamJob:
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         verdicts = warehouse.table(RESPONSE_VERDICTS)
-        verdicts.upsert(batch.distinct(), label)
-        history = _of_series(verdicts.read(), verdicts.read_write(label))
+        verdicts.upsert(batch, label)
+        history = verdicts.read(lambda rows: _of_series(rows, verdicts.read_write(label)))
         warehouse.table(FEED_STATUS).upsert(feed_status(history, static_files), label)
 
     return StreamJob("api_responses", FEED_STATUS, response_verdicts, apply)
@@ -147,5 +165,12 @@ def stream_fallback_switch(spark: SparkSession, data_dir: str, location: str | N
     return feed_status_job(tables["static_series_files"]).backfill(Warehouse(spark, location), tables)
 
 
+def _horizons(arrived: DataFrame, results: DataFrame) -> DataFrame:
+    """For each series in ``arrived``, the month ``RECENT_MONTHS`` before the latest date known for it."""
+    touched = arrived.groupBy(*SERIES).agg(F.max("observation_date").alias("arrived_date"))
+    horizon = F.trunc(F.add_months(F.greatest("arrived_date", "latest_date"), -RECENT_MONTHS), "month")
+    return touched.join(results, list(SERIES), "left").select(*SERIES, horizon.alias("horizon"))
+
+
 def _of_series(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return join_lookup(rows, touched.select(*SERIES).distinct(), SERIES, "left_semi")

@@ -5,7 +5,7 @@ import pytest
 
 from macrotide.operators import components, joins, neighbours, ordering
 from macrotide.session import local_session
-from macrotide.storage.table import KeyedTable
+from macrotide.storage import table
 from macrotide.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
 from tests.support import write_folder
@@ -60,7 +60,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 16)
     monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 60)
-    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(table, "MAX_UPSERTS", 1)
 
 
 @pytest.fixture

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from macrotide.operators.rows import small_table
 from macrotide.plans.funding.companies import OUTCOMES
-from macrotide.plans.models.companies import company_outcome_model, company_sector_model, predict_outcomes, predict_sectors
+from macrotide.plans.models.companies import (
+    company_outcome_model,
+    company_sector_model,
+    predict_outcomes,
+    predict_sectors,
+)
 from macrotide.plans.models.economies import (
     ECONOMIC_REGIMES,
     MOVES,

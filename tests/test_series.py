@@ -24,9 +24,9 @@ def test_the_spine_invents_no_month(spark):
 
 def test_forward_fill_keeps_leading_nulls_and_stays_within_a_key(spark):
     values = [("a", step, value) for step, value in enumerate([None, 5, None, 7, None])] + [("b", 9, None)]
-    filled = forward_fill(small_table(spark, values, "key string, step int, value int"), ["value"], ["key"], "step")
+    filled = forward_fill(small_table(spark, values, "key string, step int, value int"), ["value"], ["key"], ["step"])
     assert [value for *_, value in rows_of(filled)] == [None, 5, 5, 7, 7, None]
-    assert rows_of(forward_fill(filled, ["value"], ["key"], "step")) == rows_of(filled)
+    assert rows_of(forward_fill(filled, ["value"], ["key"], ["step"])) == rows_of(filled)
 
 
 def test_only_the_first_of_a_month_sets_a_level(spark):

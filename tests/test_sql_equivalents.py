@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "load_failure_streaks",
     "load_volume_anomalies",
     "mart_funding_summary",
+    "panel_incremental_refresh",
     "series_revisions",
     "stream_crisis_funding",
     "stream_fallback_switch",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrotide.operators.rows import small_table
 from macrotide.storage.scratch import materialize, scratch_path
-from macrotide.storage.table import KeyedTable, Table
+from macrotide.storage.table import KeyedTable, NewestTable, Table
 from macrotide.storage.warehouse import LOAD_LOG, Warehouse
 from tests.support import moment, rows_of
 
@@ -63,15 +63,25 @@ def test_a_labelled_write_happens_once(plain, rows):
         plain.append(rows(), "../elsewhere")
 
 
-@pytest.mark.parametrize("max_upserts", [2, 16])
+@pytest.mark.parametrize("max_upserts", [1, 16])
 def test_upserts_replace_and_remove_whole_keys(keyed, rows, monkeypatch, max_upserts):
-    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS", max_upserts)
+    monkeypatch.setattr("macrotide.storage.table.MAX_UPSERTS", max_upserts)
     keyed.upsert(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1), ("kept", 1)))
     keyed.upsert(rows(("a", 3), (None, 2), ("d", 1), ("d", 2)))
-    keyed.upsert(rows(("b", 0), ("c", 0), ("a", 4)).withColumn("gone", F.col("amount") == 0), removed="gone")
+    keyed.upsert(rows(("b", 0), ("c", 0), ("a", 4)), removed=F.col("amount") == 0)
     keyed.upsert(rows(("c", 5)))
     assert rows_of(keyed.read()) == [(None, 2), ("a", 4), ("c", 5), ("d", 1), ("d", 2), ("kept", 1)]
-    assert len(keyed.current_paths()) <= max_upserts
+    assert len(keyed.current_paths()) <= 1 + max_upserts
+
+
+@pytest.mark.parametrize("max_upserts", [1, 16])
+def test_the_greatest_order_wins_whenever_it_is_written(spark, tmp_path, rows, monkeypatch, max_upserts):
+    monkeypatch.setattr("macrotide.storage.table.MAX_UPSERTS", max_upserts)
+    newest = NewestTable(spark, str(tmp_path), SCHEMA, ["key"], ["amount"])
+    for batch in ([("a", 2), ("a", 2)], [("a", 3), ("b", 1)], [("a", 1)], [("c", 1)]):
+        newest.upsert(rows(*batch))
+    assert rows_of(newest.read()) == [("a", 3), ("b", 1), ("c", 1)]
+    assert len(newest.current_paths()) <= 1 + max_upserts
 
 
 def test_every_attempt_is_logged_with_a_new_id_and_the_time(spark, tmp_path):
