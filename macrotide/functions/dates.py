@@ -11,8 +11,8 @@ from macrotide.functions.text import as_column
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# The month_number just after December 9999.
-END_OF_CALENDAR = 10_000 * 12
+# Valid dates have four-digit years.
+LAST_YEAR = 9999
 
 
 def month_number(day: Column | str) -> Column:

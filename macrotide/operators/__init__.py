@@ -1 +1,8 @@
 """DataFrame operators that know nothing about particular tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with their job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,22 +1,17 @@
 """Connected components of a graph of any size and diameter."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize
 
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EDGES_PER_TASK = 500_000
 
 

@@ -6,25 +6,22 @@ something earlier, compares it with their points, and merges the cells' answers.
 """
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.storage.scratch import materialize
 
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-POINTS_PER_CELL = 512
-SAMPLES_PER_CELL = 64
+POINTS_PER_CELL = 1_024
+SAMPLES_PER_CELL = 256
 MAX_SAMPLE = 2_000_000
 MAX_DEPTH = 18
 VISITS_PER_TASK = 50_000
-DISTANCES_AT_ONCE = 500_000
+
+# Blocks of this size stay in the processor's cache.
+DISTANCES_AT_ONCE = 32_000
 
 # Widens a radius enough that rounding cannot shut out a point that lies exactly on it.
 SLACK = 1 + 1e-9
@@ -177,9 +174,10 @@ def _search_cell(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Tabl
 def _distances(vectors: np.ndarray, times: np.ndarray, others: np.ndarray, other_times: np.ndarray) -> np.ndarray:
     """Euclidean distances, infinite where the other point is not earlier."""
     squares = np.where(other_times < times[:, None], 0.0, np.inf)
-    for axis in range(vectors.shape[1]):
-        squares += (vectors[:, axis, None] - others[:, axis]) ** 2
-    return np.sqrt(squares)
+    for own, other in zip(vectors.T, np.ascontiguousarray(others.T)):
+        offsets = own[:, None] - other
+        squares += np.square(offsets, out=offsets)
+    return np.sqrt(squares, out=squares)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

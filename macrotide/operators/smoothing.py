@@ -1,16 +1,10 @@
 """The Hodrick-Prescott trend of many short sequences."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SECOND_DIFFERENCE = (1.0, -2.0, 1.0)
 
 

@@ -1,7 +1,5 @@
 """What companies share: homepages that reveal duplicates, and terms that carry a sector to other terms."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from macrotide.functions.numbers import varies
 from macrotide.functions.text import split_tags, trimmed_or_null
 from macrotide.operators.components import connected_components
 from macrotide.operators.joins import join_lookup
-from macrotide.plans.funding.companies import sector_lookup
+from macrotide.operators.labels import spread_labels
+from macrotide.plans.funding.companies import first_funded, sector_lookup, with_money
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import materialize
 
@@ -48,31 +47,47 @@ def resolve_entities(companies: DataFrame) -> DataFrame:
     )
 
 
+def funding_counted_once(funded: DataFrame, entities: DataFrame) -> DataFrame:
+    """Yearly funding as listed, against counting each entity once, at its greatest amount.
+
+    All of an entity's rows are filed under its earliest funding year. A row without a permalink stands alone.
+    """
+    funding, permalink = F.col("funding_total_usd"), F.col("permalink")
+    per_permalink = funded.groupBy(permalink, F.when(permalink.isNull(), F.col("funding_year")).alias("lone_year")).agg(
+        F.min("funding_year").alias("funding_year"),
+        F.count("*").alias("listings"),
+        F.sum(funding).alias("listed"),
+        F.max(funding).alias("greatest"),
+    )
+    alone = F.col("entity").isNull()
+    per_entity = (
+        per_permalink.join(entities, "permalink", "left")
+        .groupBy("entity", "lone_year")
+        .agg(
+            F.min("funding_year").alias("funding_year"),
+            F.sum("listings").alias("listings"),
+            F.when(alone, F.sum("listings")).otherwise(1).alias("companies"),
+            F.sum("listed").alias("listed_funding_usd"),
+            F.when(alone, F.sum("listed")).otherwise(F.max("greatest")).alias("distinct_funding_usd"),
+        )
+    )
+    totals = [F.sum(name).alias(name) for name in per_entity.columns[3:]]
+    overstatement = F.col("listed_funding_usd") / F.col("distinct_funding_usd") - 1
+    return per_entity.groupBy("funding_year").agg(*totals).withColumn("overstatement", overstatement)
+
+
 def propagate_sectors(companies: DataFrame, market_gics: DataFrame) -> DataFrame:
     """Spread sectors from the lookup's markets to the other markets and tags, wave by wave.
 
     A term takes the sector that the already labelled terms beside it hold most often, counted over company rows.
     ``round_no`` is the wave that reached it, 0 for the lookup itself.
-
-    Votes are counted per distinct set of terms and sector, so pairs of terms are never formed. Once a set has
-    voted all its terms are labelled, and it drops out; each wave works only on the sets still untouched.
     """
     terms = F.array_union(split_tags("category_list"), F.array_compact(F.array(trimmed_or_null("market"))))
-    distinct_sets = companies.groupBy(F.sort_array(terms).alias("terms")).agg(F.count("*").alias("rows"))
+    distinct_sets = companies.groupBy(F.sort_array(terms).alias("terms")).agg(F.count("*").alias("weight"))
     term_sets = materialize(distinct_sets.withColumn("set_id", F.monotonically_increasing_id()))
-
-    frontier = sector_lookup(market_gics).toDF("term", "gics_sector").dropna()
-    labelled = frontier.withColumn("round_no", F.lit(0))
-    waiting = term_sets.where(F.size("terms") > 1)
-    for wave in itertools.count(1):
-        marked = materialize(_take_out_labelled(waiting, frontier))
-        voting = marked.where(F.size("sectors") > 0)
-        if voting.isEmpty():
-            break
-        frontier = materialize(_elect_sectors(voting))
-        labelled = labelled.unionByName(frontier.withColumn("round_no", F.lit(wave)))
-        waiting = marked.where(F.size("sectors") == 0)
-    return term_sets.select(F.explode("terms").alias("term")).distinct().join(labelled, "term", "left")
+    labelled = spread_labels(term_sets, sector_lookup(market_gics).toDF("term", "label").dropna())
+    all_terms = term_sets.select(F.explode("terms").alias("term")).distinct()
+    return all_terms.join(labelled.toDF("term", "gics_sector", "round_no"), "term", "left")
 
 
 def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,34 +95,13 @@ def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_entities(SourceTables(spark, data_dir)["companies"])
 
 
+def deduplicated_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated and renamed listings overstate each year's funding."""
+    companies = SourceTables(spark, data_dir)["companies"]
+    return funding_counted_once(with_money(first_funded(companies)), resolve_entities(companies))
+
+
 def market_sector_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector lookup extended to unmapped markets and tags."""
     tables = SourceTables(spark, data_dir)
     return propagate_sectors(tables["companies"], tables["market_gics"])
-
-
-def _take_out_labelled(term_sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Split each set into its unlabelled ``terms`` and the ``sectors`` of the others; drop it if none is left."""
-    members = term_sets.select("set_id", "rows", F.explode("terms").alias("term"))
-    regrouped = (
-        join_lookup(members, labels, ["term"], "left")
-        .groupBy("set_id", "rows")
-        .agg(
-            F.collect_list(F.when(F.col("gics_sector").isNull(), F.col("term"))).alias("terms"),
-            F.collect_list("gics_sector").alias("sectors"),
-        )
-    )
-    return regrouped.where(F.size("terms") > 0)
-
-
-def _elect_sectors(voting: DataFrame) -> DataFrame:
-    sector = F.col("gics_sector")
-    holders = F.size("sectors") - F.size(F.array_remove("sectors", sector))
-    votes = (
-        voting.withColumn("gics_sector", F.explode(F.array_distinct("sectors")))
-        .withColumn("votes", F.col("rows") * holders)
-        .withColumn("term", F.explode("terms"))
-        .groupBy("term", sector)
-        .agg(F.sum("votes").alias("votes"))
-    )
-    return votes.groupBy("term").agg(F.min_by(sector, F.struct(-F.col("votes"), sector)).alias("gics_sector"))

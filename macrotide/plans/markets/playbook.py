@@ -8,14 +8,15 @@ held long and the worst short. Nothing from the year itself enters the stance, s
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrotide.functions.dates import LAST_YEAR
 from macrotide.indicators import DOLLAR, GOLD, INTEREST_PAYMENTS, YIELD
-from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import before, whole
-from macrotide.plans.events import with_event_count
+from macrotide.plans.events import join_by_year, with_event_count
 from macrotide.plans.funding.companies import funded_from
 from macrotide.plans.funding.rotation import curated_returns, leading_sectors
 from macrotide.plans.series.levels import panel_from
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.scratch import materialize
 
 # Each signal is the direction of an indicator over a year: 1 up, -1 down, 0 flat or unknown.
 SIGNALS = {"rate_signal": YIELD, "burden_signal": INTEREST_PAYMENTS, "dollar_signal": DOLLAR, "gold_signal": GOLD}
@@ -35,52 +36,69 @@ def opening_signals(panel: DataFrame) -> DataFrame:
     return signals.dropna(how="all", subset=list(SIGNALS)).fillna(0)
 
 
-def sector_stances(signals: DataFrame, performance: DataFrame, positions: int = 2) -> DataFrame:
-    """Each sector's ``stance`` per area and year, with up to ``positions`` long and as many short.
+def expected_returns(signals: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per area, year and sector with ``precedents``: its ``expected_return_pct`` and its ``realised_return_pct``.
 
-    ``position_return_pct`` is what the position earned in a year with a curated return, and
-    ``cumulative_return_pct`` the sum of all the area's positions up to that year.
+    A precedent weighs 5 plus its agreeing signals minus its opposing ones, so from 1 to 9. That is linear in its
+    signals, so running sums give the weighted mean without pairing up years.
     """
-    returns = curated_returns(performance).groupBy("year", "sector").agg(F.avg("return_pct").alias("return_pct"))
-    sectors = returns.agg(F.collect_set("sector")).scalar()
-    grid = signals.withColumn("sectors", sectors).withColumn("sector", F.explode("sectors")).drop("sectors")
-    history = join_lookup(grid, returns, ["year", "sector"], "left").repartition("area_code")
-
-    # A precedent weighs 5 + (agreeing signals - opposing signals), from 1 to 9. That is linear in its signals,
-    # so running sums give the weighted mean without pairing up years.
+    gain = F.col("realised_return_pct")
+    returns = curated_returns(performance).groupBy("year", "sector").avg("return_pct")
+    returns = returns.toDF("year", "sector", "realised_return_pct")
+    since = returns.groupBy("sector").agg(F.greatest(F.min("year"), F.lit(1)).alias("since"))
+    sector_years = since.where(F.col("since") <= LAST_YEAR + 1).select(
+        "sector", F.explode(F.sequence("since", F.lit(LAST_YEAR + 1))).alias("year")
+    )
+    history = join_by_year(signals, materialize(sector_years.join(returns, ["year", "sector"], "left")), "year")
     earlier = before(Window.partitionBy("area_code", "sector").orderBy("year"))
-    gain = F.col("return_pct")
 
     def weighted_sum(value: Column) -> Column:
         agreement = sum(F.col(signal) * F.sum(value * F.col(signal)).over(earlier) for signal in SIGNALS)
         return (len(SIGNALS) + 1) * F.sum(value).over(earlier) + agreement
 
-    expected = history.withColumns(
-        {
-            "precedents": F.count(gain).over(earlier),
-            "expected_return_pct": weighted_sum(gain) / weighted_sum(F.when(gain.isNotNull(), 1)),
-        }
-    ).where(F.col("precedents") > 0)
+    expected = history.select(
+        "area_code",
+        "year",
+        "sector",
+        *SIGNALS,
+        F.count(gain).over(earlier).alias("precedents"),
+        (weighted_sum(gain) / weighted_sum(F.when(gain.isNotNull(), 1))).alias("expected_return_pct"),
+        gain,
+    )
+    return expected.where(F.col("precedents") > 0)
+
+
+def sector_stances(signals: DataFrame, performance: DataFrame, positions: int = 2) -> DataFrame:
+    """Each sector's ``stance`` per area and year, with up to ``positions`` long and as many short.
 
-    table = Window.partitionBy("area_code", "year").orderBy(F.desc("expected_return_pct"), "sector")
-    rank, ranked = F.row_number().over(table), F.count("*").over(whole(table))
+    ``position_return_pct`` is what the position earned in a year with a curated return, and
+    ``cumulative_return_pct`` the sum of all the area's positions up to that year.
+    """
+    gain, stance = F.col("realised_return_pct"), F.col("stance")
+    league = Window.partitionBy("area_code", "year").orderBy(F.desc("expected_return_pct"), "sector")
+    rank, ranked = F.row_number().over(league), F.count("*").over(whole(league))
     held = F.least(F.lit(positions), F.floor(ranked / 2))
-    stance = F.when(rank <= held, "long").when(rank > ranked - held, "short").otherwise("neutral")
-    earned = F.when(F.col("stance") == "long", gain).when(F.col("stance") == "short", -gain)
+    up_to_this_year = Window.partitionBy("area_code").orderBy("year")
+    return (
+        expected_returns(signals, performance)
+        .withColumn("stance", F.when(rank <= held, "long").when(rank > ranked - held, "short").otherwise("neutral"))
+        .withColumn("position_return_pct", F.when(stance == "long", gain).when(stance == "short", -gain))
+        .withColumn("cumulative_return_pct", F.sum("position_return_pct").over(up_to_this_year))
+    )
+
+
+def track_record(stances: DataFrame) -> DataFrame:
+    """Per year with curated returns: the positions of all areas, how many gained, and their mean by side."""
+    earned, stance = F.col("position_return_pct"), F.col("stance")
     return (
-        expected.withColumn("stance", stance)
-        .withColumn("position_return_pct", earned)
-        .select(
-            "area_code",
-            "year",
-            "sector",
-            *SIGNALS,
-            "precedents",
-            "expected_return_pct",
-            "stance",
-            gain.alias("realised_return_pct"),
-            "position_return_pct",
-            F.sum("position_return_pct").over(Window.partitionBy("area_code").orderBy("year")).alias("cumulative_return_pct"),
+        stances.where(earned.isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_if(earned > 0).alias("winning_positions"),
+            F.avg(F.when(stance == "long", earned)).alias("long_return_pct"),
+            F.avg(F.when(stance == "short", earned)).alias("short_return_pct"),
+            F.avg(earned).alias("mean_return_pct"),
         )
     )
 
@@ -101,3 +119,10 @@ def sector_long_short_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     panel = panel_from(tables, list(SIGNALS.values()))
     return playbook(panel, tables["sector_performance"], tables["economic_events"], funded_from(tables))
+
+
+def playbook_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the playbook's stances paid, year by year over all areas."""
+    tables = SourceTables(spark, data_dir)
+    signals = opening_signals(panel_from(tables, list(SIGNALS.values())))
+    return track_record(sector_stances(signals, tables["sector_performance"]))

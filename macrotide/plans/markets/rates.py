@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import correlation, log_return, positive_ratio, varies
-from macrotide.indicators import ASSETS, CPI, DEBT, DOLLAR, INTEREST_PAYMENTS, YIELD
+from macrotide.indicators import ASSETS, CPI, DEBT, DOLLAR, INTEREST_PAYMENTS, POLICY_RATE, SP500, YIELD
 from macrotide.operators.ordering import before, so_far
 from macrotide.operators.rows import stacked
 from macrotide.operators.spine import by_month, months_earlier, with_month_no
+from macrotide.plans.events import with_event_count
 from macrotide.plans.series.levels import panel_from
 from macrotide.plans.series.readings import year_end_values
 from macrotide.sources.tables import SourceTables
@@ -162,6 +163,32 @@ def interest_burden(observations: DataFrame) -> DataFrame:
     )
 
 
+def curve_inversions(panel: DataFrame, events: DataFrame) -> DataFrame:
+    """Every run of spine months in which an area's policy rate was above its 10-year yield, and what followed.
+
+    ``share_return`` covers the twelve months from the start, and ``event_next_year`` says whether the crisis
+    calendar has the year after it.
+    """
+    area, month, spread = by_month("area_code"), F.col("observation_date"), F.col(YIELD) - F.col(POLICY_RATE)
+    inverted = (spread < 0).eqNullSafe(True)
+    months = with_month_no(panel).withColumns(
+        {"run": F.count_if(~inverted).over(so_far(area)), "shares_later": months_earlier(SP500, -12, area)}
+    )
+    runs = (
+        months.where(inverted)
+        .groupBy("area_code", "run")
+        .agg(
+            F.min(month).alias("start_month"),
+            F.max(month).alias("end_month"),
+            F.count("*").cast("int").alias("months"),
+            F.min(spread).alias("deepest_spread"),
+            F.min_by(positive_ratio("shares_later", SP500) - 1, month).alias("share_return"),
+        )
+    )
+    followed = with_event_count(runs, events, F.year("start_month") + 1)
+    return followed.drop("run", "event_count").withColumnRenamed("is_event_year", "event_next_year")
+
+
 def rate_cycle_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's phases of rising and falling 10-year yields."""
     return rate_phases(panel_from(SourceTables(spark, data_dir), [YIELD]))
@@ -185,3 +212,9 @@ def rate_sensitivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_burden_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public interest costs year by year, beside debt, yields and inflation."""
     return interest_burden(SourceTables(spark, data_dir)["series_observations"])
+
+
+def yield_curve_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of short rates above long ones, the classic warning of a downturn, with what came next."""
+    tables = SourceTables(spark, data_dir)
+    return curve_inversions(panel_from(tables, [YIELD, POLICY_RATE, SP500]), tables["economic_events"])

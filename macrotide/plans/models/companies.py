@@ -1,6 +1,6 @@
 """Models of companies: what becomes of them, and which sector their tags suggest."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,43 +20,34 @@ from macrotide.storage.warehouse import Warehouse
 # No outcome is ever ruled out entirely.
 MIN_PROBABILITY = 1e-6
 
+# The pull of coefficients towards zero, in rows' worth of evidence. It fades as the training set grows.
+PRIOR_STRENGTH = 20.0
+
 
 def predict_outcomes(
     warehouse: Warehouse, companies: DataFrame, market_gics: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Fit a multinomial logistic model of status, and give every dated company a probability per outcome."""
-    dated = with_computed(companies, funded_on=parse_date("first_funding_at")).where(F.col("funded_on").isNotNull())
-    described = with_event_count(with_lookup_sector(dated, market_gics), events, F.year("funded_on"))
     measures = _outcome_measures()
-    label = F.array_position(F.lit(list(OUTCOMES)), F.col("status")) - 1
-    rows = materialize(
-        described.select(
-            "permalink",
-            "first_funding_at",
-            "status",
-            _split(F.col("status").isin(*OUTCOMES)),
-            label.cast("int").alias("label"),
-            "lookup_sector",
-            *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in measures.items()),
-        )
-    )
-
-    def with_features(frame: DataFrame) -> DataFrame:
-        sectors = FeatureHasher(inputCols=["lookup_sector"], outputCol="sector", numFeatures=256)
-        return VectorAssembler(inputCols=[*measures, "sector"], outputCol="features").transform(sectors.transform(frame))
-
+    rows = materialize(_outcome_examples(companies, market_gics, events, measures))
     # One featureless row per outcome is a Laplace prior, so the model is defined however few rows there are.
     prior = small_table(warehouse.spark, [(index,) for index in range(len(OUTCOMES))], "label int")
     train = rows.where("split = 'train'").unionByName(prior, allowMissingColumns=True).fillna(0.0, list(measures))
-    learner = LogisticRegression(family="multinomial", regParam=0.003, maxIter=50, tol=1e-4)
-    model = save_and_load(warehouse, "company_outcome", learner.fit(with_features(train)))
+    counts = [count for _, count in sorted(train.groupBy("label").count().collect())]
 
-    scored = model.transform(with_features(rows)).withColumn("chances", vector_to_array("probability"))
+    features = PipelineModel(
+        [
+            FeatureHasher(inputCols=["lookup_sector"], outputCol="sector", numFeatures=256),
+            VectorAssembler(inputCols=[*measures, "sector"], outputCol="features"),
+        ]
+    )
+    learner = LogisticRegression(family="multinomial", regParam=PRIOR_STRENGTH / sum(counts), maxIter=50, tol=1e-4)
+    model = save_and_load(warehouse, "company_outcome", learner.fit(features.transform(train)))
+    scored = model.transform(features.transform(rows)).withColumn("chances", vector_to_array("probability"))
 
     def chance(index: Column | int) -> Column:
         return MIN_PROBABILITY + (1 - len(OUTCOMES) * MIN_PROBABILITY) * F.get("chances", index)
 
-    counts = [count for _, count in sorted(train.groupBy("label").count().collect())]
     train_share = F.get(F.lit([count / sum(counts) for count in counts]), "label")
     losses = F.count("*"), F.avg(-F.log(chance(F.col("label")))), F.avg(-F.log(train_share))
     report_score(warehouse, "company_outcome", "log_loss", *scored.where("split = 'test'").agg(*losses).first())
@@ -68,8 +59,8 @@ def predict_sectors(warehouse: Warehouse, companies: DataFrame, market_gics: Dat
     """Learn the lookup's sector from category tags by naive Bayes, and predict one for every tagged company."""
     tagged = with_computed(companies, tags=split_tags("category_list")).where(F.size("tags") > 0)
     described = ["permalink", "category_list", "lookup_sector", "split"]
-    labelled = with_lookup_sector(tagged, market_gics).withColumn("split", _split(F.col("lookup_sector").isNotNull()))
-    rows = materialize(labelled.select(*described, "tags"))
+    split = _split(F.col("lookup_sector").isNotNull())
+    rows = materialize(with_lookup_sector(tagged, market_gics).withColumn("split", split).select(*described, "tags"))
     train = rows.where("split = 'train'")
     if train.isEmpty():
         unknown = F.lit(None)
@@ -82,7 +73,8 @@ def predict_sectors(warehouse: Warehouse, companies: DataFrame, market_gics: Dat
         CountVectorizer(inputCol="tags", outputCol="features", binary=True),
         NaiveBayes(smoothing=0.3),
     ]
-    indexer, vectorizer, classifier = save_and_load(warehouse, "company_sector", Pipeline(stages=stages).fit(train)).stages
+    model = save_and_load(warehouse, "company_sector", Pipeline(stages=stages).fit(train))
+    indexer, vectorizer, classifier = model.stages
     sectors = list(indexer.labels)
     scored = classifier.transform(vectorizer.transform(rows)).select(
         *described,
@@ -116,6 +108,22 @@ def _split(labelled: Column) -> Column:
     return F.when(labelled, F.when(held_out, "test").otherwise("train")).otherwise("unlabelled").alias("split")
 
 
+def _outcome_examples(
+    companies: DataFrame, market_gics: DataFrame, events: DataFrame, measures: dict[str, Column]
+) -> DataFrame:
+    """The companies with a valid first funding date, with their split, label, sector and ``measures``."""
+    dated = with_computed(companies, funded_on=parse_date("first_funding_at")).where(F.col("funded_on").isNotNull())
+    return with_event_count(with_lookup_sector(dated, market_gics), events, F.year("funded_on")).select(
+        "permalink",
+        "first_funding_at",
+        "status",
+        _split(F.col("status").isin(*OUTCOMES)),
+        (F.array_position(F.lit(list(OUTCOMES)), F.col("status")) - 1).cast("int").alias("label"),
+        "lookup_sector",
+        *(F.zeroifnull(value.cast("double")).alias(name) for name, value in measures.items()),
+    )
+
+
 def _outcome_measures() -> dict[str, Column]:
     """Numeric inputs, centred on a typical company so that zero can stand for unknown, and clipped against junk."""
     funding = positive("funding_total_usd")

@@ -157,7 +157,8 @@ def indicator_common_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_centres(vectors: DataFrame, count: int) -> list[list[float]]:
     if vectors.isEmpty():
         return [[0.0] * len(MOVES)]
-    model = KMeans(k=count, seed=1, maxIter=100, tol=0.003).fit(vectors.select(array_to_vector("vector").alias("features")))
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    model = KMeans(k=count, seed=1, maxIter=100, tol=0.003).fit(features)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import END_OF_CALENDAR, month_number
+from macrotide.functions.dates import LAST_YEAR, month_number
 from macrotide.functions.numbers import clip
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
@@ -67,7 +67,8 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     errors = [
         F.percentile_approx(F.abs(F.col(name) / F.col("actual_cpi") - 1), 0.5) for name in ("forecast_cpi", "naive_cpi")
     ]
-    report_score(warehouse, "inflation_forecast", "median_error", *forecasts.agg(F.count("actual_cpi"), *errors).first())
+    scores = forecasts.agg(F.count("actual_cpi"), *errors).first()
+    report_score(warehouse, "inflation_forecast", "median_error", *scores)
     return forecasts
 
 
@@ -110,7 +111,7 @@ def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column],
     products = [F.expr(f"sum(x{row} * x{column})") for row, column in itertools.product(range(size), range(size + 1))]
     monthly = {month: np.reshape(sums, (size, -1)) for month, *sums in terms.groupBy("month").agg(*products).collect()}
     system, fits = RIDGE * np.eye(size, size + 1), []
-    for month, following in itertools.pairwise([*sorted(monthly), END_OF_CALENDAR]):
+    for month, following in itertools.pairwise([*sorted(monthly), 12 * (LAST_YEAR + 1)]):
         system += monthly[month]
         fits.append((month, following - 1, np.linalg.solve(system[:, :size], system[:, size]).tolist()))
     spans = small_table(examples.sparkSession, fits, "first int, last int, weights array<double>")

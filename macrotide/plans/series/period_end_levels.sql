@@ -1,10 +1,6 @@
--- uses: mart_economic_indicators, grains
-WITH per_date AS (
-    SELECT area_code, observation_date, measure, sum(level) AS total
-    FROM mart_economic_indicators UNPIVOT (level FOR measure IN (cpi, gold, sp500, nasdaq))
-    GROUP BY ALL
-)
+-- uses: measure_per_date_sum, grains
 SELECT area_code, grain, date_trunc(grain, observation_date)::DATE AS period, measure,
-    max(observation_date) AS last_date, arg_max(total, observation_date) AS value
-FROM per_date, grains
+    max(observation_date) AS last_date, arg_max(value, observation_date) AS value
+FROM measure_per_date_sum, grains
+WHERE measure IN ('cpi', 'gold', 'sp500', 'nasdaq')
 GROUP BY ALL

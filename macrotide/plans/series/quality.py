@@ -15,9 +15,11 @@ from macrotide.plans.series.readings import (
     READING_KEY,
     by_date,
     current_values,
+    numbers_only,
     readings_of,
     typed_observations,
 )
+from macrotide.sources.static_series import parse_static_files, static_values
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import materialize
 
@@ -120,6 +122,26 @@ def spikes(readings: DataFrame, reach: int = 5, deviations: float = 10.0) -> Dat
     return judged.where((mad > 0) & (F.abs(value - median) > deviations * mad)).drop(*neighbours)
 
 
+def copy_drift(static: DataFrame, live: DataFrame) -> DataFrame:
+    """Per series with static readings: how far they are from the live ones of the same dates, and how much older."""
+    day = F.col("observation_date")
+    difference = F.abs(F.try_divide(F.col("value") - F.col("live"), "live"))
+    last_static, last_live = (F.max(F.when(F.col(name).isNotNull(), day)) for name in ("value", "live"))
+    return (
+        static.join(live.withColumnRenamed("value", "live"), list(READING_KEY), "full")
+        .groupBy(*SERIES)
+        .agg(
+            F.count("value").alias("static_readings"),
+            F.count(difference).alias("compared_readings"),
+            F.avg(difference).alias("mean_difference"),
+            F.max(difference).alias("max_difference"),
+            last_static.alias("last_static_date"),
+            F.datediff(last_live, last_static).alias("days_behind"),
+        )
+        .where(F.col("static_readings") > 0)
+    )
+
+
 def series_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality profile of every landed series."""
     return quality_profile(SourceTables(spark, data_dir)["series_observations"])
@@ -140,6 +162,14 @@ def series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(readings_of(SourceTables(spark, data_dir)["series_observations"]))
 
 
+def static_copy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each static copy is still fit to stand in for its live feed."""
+    tables = SourceTables(spark, data_dir)
+    static = materialize(numbers_only(static_values(parse_static_files(tables["static_series_files"]))))
+    copied = materialize(static.select(*SERIES).distinct())
+    return copy_drift(static, readings_of(join_lookup(tables["series_observations"], copied, SERIES, "left_semi")))
+
+
 def _period_number(day: str) -> Column:
     lengths = [F.when(F.col("indicator") == name, months) for name, months in PERIOD_MONTHS.items()]
     return whole_quotient(month_number(day), F.coalesce(*lengths, F.lit(1)))

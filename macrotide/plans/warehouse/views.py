@@ -4,7 +4,7 @@ Views are lazy and belong to the Spark session. Each is bound to the staging tab
 published, so a refresh ends by publishing them again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ from macrotide.plans.events import tag_events
 from macrotide.plans.funding.companies import sectored_from
 from macrotide.plans.funding.crises import crisis_funding, funding_summary
 from macrotide.plans.series.levels import areas_of, monthly_panel
-from macrotide.plans.warehouse.staging import STAGING
+from macrotide.plans.warehouse.landing import served_observations
+from macrotide.plans.warehouse.staging import SERIES_OBSERVATIONS, STAGING
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.warehouse import INTERMEDIATE, MART, Warehouse
+from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 
 RATE_CYCLE_INDICATORS = (CPI, YIELD, SP500, GOLD, NASDAQ)
 
@@ -81,11 +82,31 @@ def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     if missing := [spec.name for spec in STAGING if not warehouse.table(spec).exists()]:
         raise LookupError(f"cannot publish views before these tables are loaded: {', '.join(missing)}")
     bound = {spec.name: warehouse.read(spec) for spec in STAGING}
+    bound[SERIES_OBSERVATIONS.name] = served_observations(warehouse)
     for name in VIEWS:
         bound[name] = _publish(name, bound.__getitem__)
     return {name: bound[name] for name in VIEWS}
 
 
+def export_views(warehouse: Warehouse, views: Mapping[str, DataFrame]) -> None:
+    """Store published views in their layers and list them in Spark's catalog as ``<layer>.<name>``.
+
+    Report tools in other sessions can then read them through a shared metastore. Each catalog entry is switched
+    to its new files only once they are complete.
+    """
+    spark = warehouse.spark
+    for name, rows in views.items():
+        layer = VIEWS[name].layer
+        stored = warehouse.table(TableSpec(layer, name, rows.schema.toNullable().toDDL()))
+        stored.replace(rows)
+        (path,) = stored.current_paths()
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        if spark.catalog.tableExists(f"`{layer}`.{name}"):
+            spark.sql(f"ALTER TABLE `{layer}`.{name} SET LOCATION {{path}}", path=path)
+        else:
+            spark.catalog.createTable(f"`{layer}`.{name}", path, "parquet", stored.schema)
+
+
 def publish_from_folder(tables: SourceTables, name: str, **options) -> DataFrame:
     """Publish one view, and those it rests on, over a data folder that stands in for staging without a copy."""
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the delivered tables, as Spark DDL. No reader infers a schema."""
+"""Declared schemas of the delivered tables, as Spark DDL."""
 
 SERIES_OBSERVATIONS = """
     fetch_id bigint, area_code string, indicator string, obs_date string, obs_value string,

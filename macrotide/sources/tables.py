@@ -19,6 +19,10 @@ class SourceTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.DELIVERED[name]).parquet(self.path(name))
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have, for loads that check the width themselves."""
+        return self.spark.read.parquet(self.path(name))
+
     def months(self) -> DataFrame:
         """The month spine of the folder's calendar."""
         return month_spine(self["calendar_days"])

@@ -1,17 +1,24 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+import contextlib
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
+@contextlib.contextmanager
+def queues(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give ``submit(queue, action, *arguments)``, and wait for all that was submitted on leaving.
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run all ``actions`` to their end under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    Each queue runs its actions in order, and all queues run at once, under the caller's job group.
+    """
+    with contextlib.ExitStack() as stack:
+        workers = defaultdict(lambda: stack.enter_context(ThreadPoolExecutor(1)))
+
+        def submit(queue: Hashable, action: Callable, *arguments) -> Future:
+            return workers[queue].submit(inheritable_thread_target(spark)(action), *arguments)
+
+        yield submit

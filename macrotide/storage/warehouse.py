@@ -1,18 +1,16 @@
 """The warehouse: four layers of tables under one location, and the log of every load attempt."""
 
 import logging
-import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide import schemas
 from macrotide.operators.rows import small_table
 from macrotide.storage.folders import Folder
-from macrotide.storage.parallel import in_parallel
+from macrotide.storage.parallel import queues
 from macrotide.storage.scratch import scratch_path
 from macrotide.storage.table import KeyedTable, NewestTable, Table
 
@@ -66,7 +64,6 @@ class Warehouse:
         self.spark = spark
         self.location = str(location or scratch_path(spark, "warehouse")).rstrip("/")
         self.clock = clock
-        self._log_lock = threading.Lock()
 
     def create_layers(self) -> None:
         for layer in LAYERS:
@@ -86,7 +83,10 @@ class Warehouse:
     def create_missing(self, first_loads: Mapping[TableSpec, DataFrame]) -> None:
         """Give each table that does not exist yet its first rows, and leave the others alone."""
         tables = [(self.table(spec), rows) for spec, rows in first_loads.items()]
-        in_parallel(self.spark, [partial(table.replace, rows) for table, rows in tables if not table.exists()])
+        with queues(self.spark) as submit:
+            loads = [submit(table.path, table.replace, rows) for table, rows in tables if not table.exists()]
+        for load in loads:
+            load.result()
 
     def audited(
         self, procedure_name: str, table_name: str, load: Callable[[], int], label: str | None = None
@@ -101,16 +101,14 @@ class Warehouse:
             logged = log.read_write(label).first()
             return LoadResult(logged.log_id, logged.status, logged.rows_loaded, logged.error_message)
         try:
-            outcome = (SUCCESS, load(), None)
+            status, rows_loaded, message = SUCCESS, load(), None
         except Exception as error:
-            outcome = (FAILED, 0, _describe(error))
-            logger.warning("%s failed on %s: %s", procedure_name, table_name, outcome[-1])
-        with self._log_lock:
-            result = LoadResult(log.next_number(), *outcome)
-            entry = (procedure_name, table_name, result.status, result.error_message, result.rows_loaded)
-            row = (result.log_id, *entry, self.clock().replace(microsecond=0))
-            log.append(small_table(self.spark, [row], LOAD_LOG.schema), label)
-        return result
+            status, rows_loaded, message = FAILED, 0, _describe(error)
+            logger.warning("%s failed on %s: %s", procedure_name, table_name, message)
+        log_id, now = log.next_number(), self.clock().replace(microsecond=0)
+        entry = (log_id, procedure_name, table_name, status, message, rows_loaded, now)
+        log.append(small_table(self.spark, [entry], LOAD_LOG.schema), label)
+        return LoadResult(log_id, status, rows_loaded, message)
 
 
 def _describe(error: Exception) -> str:

@@ -31,7 +31,9 @@ class StreamJob:
         """Run a batch at the interval ``every``, such as ``"1 minute"``, or else stop once the stream is caught up."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            self.apply(warehouse, batch, f"batch{batch_id}")
+            # The query id belongs to the checkpoint, so a new checkpoint's batches are not taken for replays.
+            query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.apply(warehouse, batch, f"{query_id}.batch{batch_id}")
 
         return (
             self.prepare(stream)
@@ -56,7 +58,8 @@ class StreamJob:
         if len(rows.inputFiles()) < batches:
             inbox = warehouse.table(TableSpec("inbox", self.source, schemas.DELIVERED[self.source]))
             if not inbox.exists():
-                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / batches / max(rows.rdd.getNumPartitions(), 1)))
+                files = batches * max(rows.rdd.getNumPartitions(), 1)
+                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / files))
             rows, (folder,) = inbox.read(), inbox.current_paths()
         stream = self.watch(warehouse.spark, folder, math.ceil(len(rows.inputFiles()) / batches))
         self.start(warehouse, stream).awaitTermination()

@@ -10,9 +10,11 @@ from datetime import date, datetime, timedelta
 from macrotide.indicators import DEBT, INTEREST_PAYMENTS, PANEL, POLICY_RATE
 from tests.support import write_folder
 
-BAD_DATES = [None, "", "soon", "2021-02-30", "2021-1-01", " 2021-03-01", "2021-03-01 ", "2021-03-1T", "20210301", "2021-03"]
+MISSHAPEN_DATES = ["2021-1-01", " 2021-03-01", "2021-03-01 ", "2021-03-1T", "20210301", "2021-03"]
+BAD_DATES = [None, "", "soon", "2021-02-30", *MISSHAPEN_DATES]
 ODD_VALUES = [None, "", ".", "NaN", "inf", "1d", "1,000", "\t5", "1e999", "0x10", " 7 ", "+.5", "2.", "1e2", "0", "-3"]
-MARKETS = [None, "", "  ", "Apps", " Apps ", "apps", "Apps\t", "Bio", "Cars", "Éclairs", "éclairs", "Hulls", "Ice Rinks"]
+SPELLINGS = ["Apps", " Apps ", "apps", "Apps\t"]
+MARKETS = [None, "", "  ", *SPELLINGS, "Bio", "Cars", "Éclairs", "éclairs", "Hulls", "Ice Rinks"]
 STATUSES = [None, "operating", "operating", "acquired", "closed", "Closed", "ipo"]
 AREAS = ["USA", "usa", "Nord"]
 
@@ -31,12 +33,25 @@ def write_awkward_folder(folder, seed):
         company_export_lines=_with_repeats(dice, _export_lines(dice)),
         load_log=_log(dice),
         market_gics=[
-            ("Apps  ", "Tech"), ("Apps", "Media"), ("Apps", None), ("Bio", None), (" Cars", "Autos"),
-            ("ÉCLAIRS", "Food"), ("IceRinks", "Fun"), (None, "Lost"), ("", "Blank"),
+            ("Apps  ", "Tech"),
+            ("Apps", "Media"),
+            ("Apps", None),
+            ("Bio", None),
+            (" Cars", "Autos"),
+            ("ÉCLAIRS", "Food"),
+            ("IceRinks", "Fun"),
+            (None, "Lost"),
+            ("", "Blank"),
         ],
         economic_events=[
-            (2019, "Slump", "a"), (2020, "Slump", None), (2020, "Slump", None), (2020, "Strike", "b"),
-            (2022, "Slump", "c"), (2023, None, "d"), (None, "Rumour", "e"), (2031, "Later", "f"),
+            (2019, "Slump", "a"),
+            (2020, "Slump", None),
+            (2020, "Slump", None),
+            (2020, "Strike", "b"),
+            (2022, "Slump", "c"),
+            (2023, None, "d"),
+            (None, "Rumour", "e"),
+            (2031, "Later", "f"),
         ],
         sector_performance=[
             (dice.choice([None, 1999, 2019, 2020, 2022, 2023]), "x", dice.choice([None, *"ABCDE"]), value, None)
@@ -80,7 +95,8 @@ def _fetch_time(dice):
 
 
 def _observations(dice):
-    rows = [(-1, "Void", "gold", "soon", "1", _fetch_time(dice)), (-2, "Flat", "gold", "2020-01-01", ".", _fetch_time(dice))]
+    rows = [(-1, "Void", "gold", "soon", "1", _fetch_time(dice))]
+    rows += [(-2, "Flat", "gold", "2020-01-01", ".", _fetch_time(dice))]
     rows += [(-3, "Flat", "interest_rate_10yr", "2018-06-01", "2", datetime(2022, 1, 1))]
     rows += [(-4, "Flat", "sp500", str(day), str(day.month), datetime(2022, 1, 1)) for day in _month_starts()]
     for area in AREAS:
@@ -96,9 +112,11 @@ def _responses(dice):
     for response_id in dice.sample(range(10**6), 90):
         indicator = dice.choice(["gold", "cpi", INTEREST_PAYMENTS])
         elements = [{"date": text, "value": value} for _ in range(2) for text, value in _points(dice, indicator, 0.1)]
-        elements += dice.choice([[], [], [None, {}], [7, "x", [{"date": "2020-01-01"}]], [{"date": "2020-01-01", "value": 5}]])
+        stray = {"date": "2020-01-01"}
+        elements += dice.choice([[], [], [None, {}], [7, "x", [stray]], [stray | {"value": 5}]])
         body = json.dumps({"units": "u", "extra": [{}], "observations": elements}, indent=dice.choice([None, 1]))
-        spoiled = [None, "", "<html>", body[:-1], body + "}", f"[{body}]", '{"observations": {}}', '{"observations": []}', "null"]
+        hollow = ['{"observations": {}}', '{"observations": []}', "null"]
+        spoiled = [None, "", "<html>", body[:-1], body + "}", f"[{body}]", *hollow]
         status = dice.choice([200] * 8 + [500, None])
         body = dice.choice(spoiled) if dice.random() < 0.4 else body
         rows.append((response_id, dice.choice([*AREAS, "New"]), indicator, _fetch_time(dice), status, body))
@@ -106,10 +124,9 @@ def _responses(dice):
 
 
 def _static_files(dice):
-    lines = [
-        "2020-01-01,1", "2020-01-01,2", '"01/01/2020"," 3 "', '02/01/2020,"1,000"', "2020-03-01,", "", "2020-04-01",
-        "2020-05-01,1,2", "13/01/2020,1", "1/1/2020,1", '2020-06-01,"4', '2020-07-01,4"', " 2020-08-01,5", "2020-09-01,.",
-    ]
+    lines = ["2020-01-01,1", "2020-01-01,2", '"01/01/2020"," 3 "', '02/01/2020,"1,000"', "2020-03-01,", ""]
+    lines += ["2020-04-01", "2020-05-01,1,2", "13/01/2020,1", "1/1/2020,1", '2020-06-01,"4', '2020-07-01,4"']
+    lines += [" 2020-08-01,5", "2020-09-01,."]
     rows = [("empty.csv", "Empty", "gold", "date,value")]
     for area in ["USA", "Void", "New", "Old"]:
         end = dice.choice(["\n", "\r\n"])
@@ -125,10 +142,11 @@ def _company(dice):
         return str(date(dice.randrange(2017, 2025), dice.choice([2, 8]), dice.choice([1, 5, 20])))
 
     site = f"site{dice.randrange(500)}.example"
+    addresses = [site, f" HTTPS://WWW.{site}// ", f"www.www.{site}", f"{site}/a"]
     return {
         "permalink": dice.choice([None, "", "/é", "/\U0001f600", "/Ａ", *[f"/{dice.randrange(300)}"] * 40]),
         "name": dice.choice([None, 'Say "hi", Inc', "Plain", "back\\slash"]),
-        "homepage_url": dice.choice([None, "", "http://", site, f" HTTPS://WWW.{site}// ", f"www.www.{site}", f"{site}/a"]),
+        "homepage_url": dice.choice([None, "", "http://", *addresses]),
         "category_list": dice.choice([None, "", "||", *["|".join(dice.choices([*MARKETS[1:], *"uvwxyz"], k=3))] * 5]),
         "market": dice.choice(MARKETS),
         "funding_total_usd": dice.choice([None, 0, -5, 7, 7, 10, 2**53 + 1, *[dice.randrange(1, 1000)] * 4]),

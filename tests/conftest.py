@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from macrotide.operators import components, joins, neighbours, ordering
+from macrotide.operators import components, joins, labels, neighbours, ordering
 from macrotide.session import local_session
 from macrotide.storage import table
 from macrotide.storage.warehouse import Warehouse
@@ -57,6 +57,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
+    monkeypatch.setattr(labels, "TERMS_PER_TASK", 0)
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 16)
     monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 60)

@@ -26,7 +26,8 @@ def check(spark, function, cases, data_type="string"):
 
 def test_a_date_must_be_real_and_exactly_iso(spark):
     junk = [None, "", "2023-02-29", "2020-1-01", "2020-01", " 2020-01-01", "2020-01-01\n", "2020-01-1T", "0000-01-01"]
-    check(spark, text.parse_date, {"2020-02-29": day("2020-02-29"), "0001-01-01": day("0001-01-01")} | dict.fromkeys(junk))
+    real = {written: day(written) for written in ("2020-02-29", "0001-01-01")}
+    check(spark, text.parse_date, real | dict.fromkeys(junk))
 
 
 def test_a_strict_date_fails_on_junk_but_not_on_blanks(spark):

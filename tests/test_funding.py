@@ -71,20 +71,26 @@ def test_companies_without_money_stay_out_of_the_summary_only(spark, events):
 
 
 def test_the_drillthrough_narrows_to_an_event_name_across_its_years(spark, events):
-    staged = companies(
-        spark, {"gics_sector": "Tech"}, {"gics_sector": "Tech", "first_funding_at": "2015-01-01"}, {"gics_sector": "Food"}, {}
-    )
+    tech = {"gics_sector": "Tech"}
+    staged = companies(spark, tech, tech | {"first_funding_at": "2015-01-01"}, {"gics_sector": "Food"}, {})
     narrowed = drillthrough(crisis_funding(staged, events), "Crunch", ["Tech", None])
     assert rows_of(narrowed) == [("Crunch", None, None, 1, 1), ("Crunch", "Tech", None, 2, 2)]
 
 
-def test_sectors_spread_along_a_chain_one_term_per_wave(spark):
-    staged = companies(spark, *({"market": f"t{n}", "category_list": f"|t{n + 1}|"} for n in range(6)), {"market": "alone"})
+@pytest.fixture(params=["tail in one task", "every wave in Spark"])
+def either_way_to_spread(request):
+    if request.param == "every wave in Spark":
+        request.getfixturevalue("tiny_limits")
+
+
+def test_sectors_spread_along_a_chain_one_term_per_wave(spark, either_way_to_spread):
+    chain = [{"market": f"t{n}", "category_list": f"|t{n + 1}|"} for n in range(6)]
+    staged = companies(spark, *chain, {"market": "alone"})
     found = propagate_sectors(staged, table(spark, "market_gics", [("t0", "Tech"), ("unused", "Food")]))
     assert rows_of(found) == [("alone", None, None), *((f"t{n}", "Tech", n) for n in range(7))]
 
 
-def test_sector_propagation_matches_counting_pairs(spark, any_dir):
+def test_sector_propagation_matches_counting_pairs(spark, any_dir, either_way_to_spread):
     tables = SourceTables(spark, any_dir)
     terms, weights = set(), Counter()
     for market, tags in tables["companies"].select("market", "category_list").collect():
@@ -140,5 +146,6 @@ def test_reach_estimates_are_within_five_percent(spark, any_dir):
 
 def test_stored_summaries_answer_for_any_years(spark, awkward_dir, warehouse):
     approx_crisis_reach(spark, awkward_dir, warehouse.location)
-    exact = run_sql(awkward_dir, "home_companies", "count(*), count(DISTINCT permalink)", "WHERE funding_year IN (2017, 2024)")
-    assert reach_of_years(warehouse.read(YEARLY_REACH), [2017, 2024]).first()[:2] == tuple(exact.to_pylist()[0].values())
+    rows = run_sql(awkward_dir, "home_companies", rest="WHERE funding_year IN (2017, 2024)")
+    exact = len(rows), len(rows["permalink"].drop_null().unique())
+    assert reach_of_years(warehouse.read(YEARLY_REACH), [2017, 2024]).first()[:2] == exact

@@ -8,7 +8,7 @@ import pytest
 
 from macrotide.indicators import SHARES
 from macrotide.operators.rows import small_table
-from macrotide.plans.markets.playbook import SIGNALS, sector_long_short_playbook, sector_stances
+from macrotide.plans.markets.playbook import SIGNALS, playbook_track_record, sector_long_short_playbook, sector_stances
 from macrotide.plans.markets.risk import TAILS, approx_return_tails, bull_bear_turns, drawdowns, market_turns
 from macrotide.plans.series.readings import readings_of
 from tests.support import day, observations, rows_of, run_sql, table
@@ -40,7 +40,8 @@ def test_turns_match_a_plain_walk(spark, any_dir):
             value, mark = row["value"], extreme["value"]
             if value <= 0.8 * mark if bull else value >= 1.2 * mark:
                 kind = "peak" if bull else "trough"
-                expected.append((*series, next(numbers), kind, extreme["observation_date"], mark, row["observation_date"]))
+                turn = kind, extreme["observation_date"], mark, row["observation_date"]
+                expected.append((*series, next(numbers), *turn))
                 extreme, bull = row, not bull
             elif value > mark if bull else value < mark:
                 extreme = row
@@ -71,7 +72,8 @@ def test_a_stance_follows_the_most_similar_precedent_and_never_its_own_year(spar
     schema = "area_code string, year int, " + ", ".join(f"{name} int" for name in SIGNALS)
     signals = small_table(spark, [("A", 2000, *up), ("A", 2001, *down), ("A", 2002, *up)], schema)
     gains = {2000: (10, -10), 2001: (-20, 20), 2002: (-99, 1)}
-    returns = [(year, None, sector, str(gain), None) for year in gains for sector, gain in zip(("Oil", "Tech"), gains[year])]
+    sectors = ("Oil", "Tech")
+    returns = [(year, None, sector, str(gain), None) for year in gains for sector, gain in zip(sectors, gains[year])]
     stances = sector_stances(signals, table(spark, "sector_performance", returns))
     shown = ["year", "sector", "expected_return_pct", "stance", "position_return_pct", "cumulative_return_pct"]
     assert rows_of(stances, *shown) == [
@@ -99,3 +101,15 @@ def test_expected_returns_match_weighing_every_earlier_year(spark, any_dir):
     found = sector_long_short_playbook(spark, any_dir).collect()
     assert {row[:3]: row.expected_return_pct for row in found} == pytest.approx(expected)
     assert sum(row.stance == "long" for row in found) == sum(row.stance == "short" for row in found)
+
+
+def test_the_track_record_adds_up_the_playbook(spark, any_dir):
+    earnings = defaultdict(list)
+    for row in sector_long_short_playbook(spark, any_dir).where("position_return_pct IS NOT NULL").collect():
+        earnings[row.year].append(row.position_return_pct)
+    expected = [
+        (year, len(gains), sum(gain > 0 for gain in gains), pytest.approx(np.mean(gains)))
+        for year, gains in sorted(earnings.items())
+    ]
+    record = playbook_track_record(spark, any_dir)
+    assert rows_of(record, "year", "positions", "winning_positions", "mean_return_pct") == expected

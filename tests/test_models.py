@@ -181,7 +181,8 @@ def test_a_forecast_is_the_same_without_anything_after_its_origin(spark, data_di
 
     with_hindsight = forecasts(readings)
     assert with_hindsight
-    assert forecasts(readings.where(F.col("observation_date") <= "2015-06-01")) == pytest.approx(with_hindsight, rel=1e-11)
+    without_hindsight = forecasts(readings.where(F.col("observation_date") <= "2015-06-01"))
+    assert without_hindsight == pytest.approx(with_hindsight, rel=1e-11)
 
 
 def test_trends_minimise_the_penalised_error(spark, any_dir):

@@ -18,7 +18,8 @@ def levels(raw, spine):
 
 
 def test_the_spine_invents_no_month(spark):
-    calendar = table(spark, "calendar_days", [("2020-01-31",), ("2020-01-02",), ("2020-02-30",), ("2020-03-01",), (None,)])
+    days = ["2020-01-31", "2020-01-02", "2020-02-30", "2020-03-01", None]
+    calendar = table(spark, "calendar_days", [(text,) for text in days])
     assert rows_of(month_spine(calendar)) == [(day("2020-01-01"),), (day("2020-03-01"),)]
 
 
@@ -65,7 +66,8 @@ def test_what_was_known_ignores_later_fetches(spark):
     ]
     rows = [(index, "A", "cpi", date, value, moment(at)) for index, (date, value, at) in enumerate(fetches)]
     known = known_at_month_start(table(spark, "series_observations", rows), months(spark, "2020-01", "2020-05"))
-    assert [(on.month, value) for on, value in rows_of(known, "known_on", "value")] == [(2, 1), (3, 1), (4, 2), (5, 1.5)]
+    by_month = [(on.month, value) for on, value in rows_of(known, "known_on", "value")]
+    assert by_month == [(2, 1), (3, 1), (4, 2), (5, 1.5)]
 
 
 def test_the_static_copy_stands_in_for_whole_series_only(spark):
@@ -73,7 +75,8 @@ def test_the_static_copy_stands_in_for_whole_series_only(spark):
     text = "date,value\n2020-01-01,8\n2020-02-01,9"
     files = table(spark, "static_series_files", [(name, "A", name, text) for name in ("cpi", "nasdaq", "gold")])
     served = readings_with_fallback(raw, files)
-    assert rows_of(served, "indicator", "value", "source") == [("cpi", 1, "live"), ("gold", 8, "static"), ("gold", 9, "static")]
+    expected = [("cpi", 1, "live"), ("gold", 8, "static"), ("gold", 9, "static")]
+    assert rows_of(served, "indicator", "value", "source") == expected
 
 
 def test_two_events_in_a_year_double_the_sum_of_a_date(spark):

@@ -42,7 +42,9 @@ def attempt(log_id, time, status="FAILED"):
     ],
 )
 @pytest.mark.parametrize("write_first", [False, True])
-def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(spark, awkward_dir, warehouse, name, result, write_first):
+def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
+    spark, awkward_dir, warehouse, name, result, write_first
+):
     query = all_queries()[name]
     with stop_at_write(result, after=1, write_first=write_first, error=OSError), pytest.raises(StreamingQueryException):
         query(spark, awkward_dir, warehouse.location)

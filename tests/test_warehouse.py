@@ -69,7 +69,8 @@ def test_a_file_is_bound_by_position(warehouse, tmp_path):
 
 
 def test_bad_deliveries_are_logged_and_keep_the_old_rows(spark, warehouse):
-    bad = [None, "h\n1,a", "h\n1,a,b,c", "h\n1,a,b\n 2,a,b", "h\n2147483648,a,b", 'h\n1,a,"b\n2,a,b', 'h"\n1,a,b', "h\n1,a\r,b"]
+    bad = [None, "h\n1,a", "h\n1,a,b,c", "h\n1,a,b\n 2,a,b", "h\n2147483648,a,b"]
+    bad += ['h\n1,a,"b\n2,a,b', 'h"\n1,a,b', "h\n1,a\r,b"]
     files = [("economic_events", text) for text in ["h\n1,a,b\n2,a,b", *bad]]
     files += [("notes", "h\n1,a,b"), ("market_gics", "h\na,b"), ("market_gics", "h"), ("data_sources", "h\na")]
     rows = [(100 - index, name, moment(f"2025-01-{index:02}"), text) for index, (name, text) in enumerate(files, 1)]
@@ -98,8 +99,8 @@ def test_a_strict_spine_load_fails_on_junk_and_keeps_the_old_spine(spark, wareho
 
 def test_companies_are_copied_by_position_and_only_at_full_width(sources, warehouse):
     renamed = sources["companies"].toDF(*(f"column{index}" for index in range(19)))
-    assert refresh.copy_companies(warehouse, renamed).rows_loaded == 2
-    assert refresh.copy_companies(warehouse, renamed.drop("column18")).status == "FAILED"
+    assert refresh.copy_table(warehouse, COMPANIES, renamed).rows_loaded == 2
+    assert refresh.copy_table(warehouse, COMPANIES, renamed.drop("column18")).status == "FAILED"
     assert rows_of(warehouse.read(COMPANIES)) == rows_of(sources["companies"])
 
 
@@ -159,8 +160,9 @@ def test_a_rerun_changes_no_table(spark, awkward_dir, warehouse, job, tables):
 
 
 def test_responses_land_as_received_and_failures_are_set_aside(spark, warehouse):
+    elements = '{"date": " x", "value": 1.50}, {"value": -1E+3, "note": "\\"value\\": 2"}, 7'
     bodies = [
-        (200, '{"units": 1.0, "observations": [{"date": " x", "value": 1.50}, {"value": -1E+3, "note": "\\"value\\": 2"}, 7]}'),
+        (200, f'{{"units": 1.0, "observations": [{elements}]}}'),
         (200, '{"observations": []}'),
         (200, '{"observations": [{"date": "2020-01-01", "value": "1"}], "cut'),
         (200, '{"observations": [{"value": 01}]}'),
