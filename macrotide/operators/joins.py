@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Measured on compressed files, so this allows for a tenfold growth in memory.
+# A lookup is broadcast only within both limits. Files compress keys very well, so bytes alone prove little.
 BROADCAST_LIMIT_BYTES = 16 * 2**20
-ROWS_PER_LANE = 1_000_000
+BROADCAST_LIMIT_ROWS = 1_000_000
+
+# Files up to this size, such as the hand-kept tables, are not worth a job to count their rows.
+UNCOUNTED_BYTES = 128 * 2**10
+
+ROWS_PER_LANE = 250_000
+
+# Bounds the broadcast list of salted keys. A key beyond it holds under one row in this many, and stays in one lane.
 MAX_CROWDED_KEYS = 10_000
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast ``lookup`` if its size is under the limit, and otherwise fall back to ``join_spread``.
+    """Broadcast ``lookup`` if it is measured to be small, and otherwise fall back to ``join_spread``.
 
-    The size comes from the files behind it, so a lookup that multiplies its input should be materialized first.
+    Measuring starts from the files behind it, so a lookup that is costly to compute, or much smaller or larger
+    than its input, should be materialized first.
     """
-    if _estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_spread(facts, lookup, keys, how)
 
@@ -54,6 +62,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, same_group, how).drop(*(f"_{key}" for key in keys))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= BROADCAST_LIMIT_BYTES and (size <= UNCOUNTED_BYTES or rows.count() <= BROADCAST_LIMIT_ROWS)

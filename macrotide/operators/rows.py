@@ -30,8 +30,8 @@ def stacked(label: str, value: str, columns: Sequence[str] | Mapping[str | int,
     return F.inline(F.array(*pairs))
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. They go to the JVM as Arrow, so reading them starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

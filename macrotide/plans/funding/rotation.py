@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.numbers import positive_ratio
+from macrotide.functions.numbers import positive
 from macrotide.functions.text import parse_date, parse_number
 from macrotide.indicators import CPI, SP500, YIELD
 from macrotide.operators.joins import join_lookup
@@ -46,7 +46,7 @@ def funding_over_time(companies: DataFrame, calendar: DataFrame) -> DataFrame:
     """Company counts and funding per sector and period of the calendar, with their time calculations."""
     span = calendar_span(calendar)
     first_day, last_day = span.select("first_day").scalar(), span.select("last_day").scalar()
-    measures = {"company_count": F.count("*"), "total_funding_usd": F.sum("funding_total_usd")}
+    measures = {"company_count": F.count("*"), "total_funding_usd": F.sum(F.col("funding_total_usd").cast("double"))}
     in_span = companies.where(F.col("first_funded_on").between(first_day, last_day))
     values = period_aggregates(in_span, measures, ["gics_sector"], "first_funded_on")
     results = time_calculations(values, ["gics_sector", "measure"], last_day)
@@ -126,8 +126,7 @@ def economic_context(companies: DataFrame, areas: DataFrame, panel: DataFrame) -
         located = join_lookup(located, matches, [place], "left")
     located = located.withColumn("area_code", F.coalesce("region_area", "country_code_area"))
 
-    latest_cpi = F.max_by(CPI, "observation_date").over(Window.partitionBy("area_code"))
-    levels = panel.withColumn("inflation_since", positive_ratio(latest_cpi, CPI))
+    levels = panel.withColumn("latest_cpi", F.max_by(CPI, "observation_date").over(Window.partitionBy("area_code")))
     levels = materialize(levels.withColumnRenamed("observation_date", "funding_month"))
     return join_lookup(located, levels, ["area_code", "funding_month"], "left").select(
         "permalink",
@@ -136,7 +135,7 @@ def economic_context(companies: DataFrame, areas: DataFrame, panel: DataFrame) -
         "area_code",
         "funding_month",
         *CONTEXT_INDICATORS,
-        (F.col("funding_total_usd") * F.col("inflation_since")).alias("real_funding_usd"),
+        (F.col("funding_total_usd") * positive("latest_cpi") / positive(CPI)).alias("real_funding_usd"),
     )
 
 

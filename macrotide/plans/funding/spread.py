@@ -39,7 +39,7 @@ def concentration(companies: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("company_count"),
             funding.alias("total_funding_usd"),
-            (differences / F.sum(copies) / funding).alias("gini"),
+            (differences / (F.sum(copies) * funding.cast("double"))).alias("gini"),
             (F.sum(amount * copies_in_top) / funding).alias("top_decile_share"),
         )
     )

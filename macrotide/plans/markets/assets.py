@@ -42,14 +42,14 @@ def rebased_indexes(panel: DataFrame, assets: Sequence[str] = ASSETS) -> DataFra
     level, prices = F.col("level"), F.col(CPI)
     held = panel.select("*", stacked("asset", "level", assets))
     history = so_far(Window.partitionBy("area_code", "asset").orderBy("observation_date"))
-    nominal = 100 * (level / F.first(level).over(history))
+    nominal = 100 * level / F.first(level).over(history)
     return held.where((level > 0) & (prices > 0)).select(
         "area_code",
         "asset",
         "observation_date",
         F.first("observation_date").over(history).alias("base_month"),
         nominal.alias("nominal_index"),
-        (nominal * (F.first(prices).over(history) / prices)).alias("real_index"),
+        (nominal * F.first(prices).over(history) / prices).alias("real_index"),
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import LAST_YEAR, month_number
+from macrotide.functions.dates import LAST_YEAR
 from macrotide.functions.numbers import clip
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
@@ -42,6 +42,7 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     history = materialize(
         monthly.select(
             "area_code",
+            "month_no",
             F.col("observation_date").alias("origin_month"),
             price,
             months_earlier(price, -12, area).alias("actual_cpi"),
@@ -53,11 +54,11 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     inputs = [F.lit(1.0), *(F.coalesce(rate, last_year) for rate in recent)]
     outcome = F.log(F.col("actual_cpi") / price)
     examples = history.where((F.abs(outcome) < MAX_INFLATION) & (F.abs(last_year) < MAX_INFLATION))
-    weights = _expanding_fits(examples, month_number("origin_month") + 12, inputs, outcome - last_year)
+    weights = _expanding_fits(examples, F.col("month_no") + 12, inputs, outcome - last_year)
 
-    origins = history.where(F.col("origin_month") >= first_origin).withColumn("month", month_number("origin_month"))
+    origins = history.where(F.col("origin_month") >= first_origin)
     correction = F.zeroifnull(sum(F.col("weights")[index] * value for index, value in enumerate(inputs)))
-    forecasts = origins.join(F.broadcast(weights), "month", "left").select(
+    forecasts = origins.join(F.broadcast(weights), "month_no", "left").select(
         "area_code",
         "origin_month",
         (price * price / F.col("ago_12")).alias("naive_cpi"),
@@ -102,7 +103,7 @@ def _inflation(months: int) -> Column:
 
 
 def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column], target: Column) -> DataFrame:
-    """Ridge ``weights`` for every ``month`` number, fitted on the examples known by then.
+    """Ridge ``weights`` for every ``month_no`` of the calendar, fitted on the examples known by then.
 
     Spark sums the normal equations per month. Only those sums are collected, one small row per calendar month.
     """
@@ -115,4 +116,4 @@ def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column],
         system += monthly[month]
         fits.append((month, following - 1, np.linalg.solve(system[:, :size], system[:, size]).tolist()))
     spans = small_table(examples.sparkSession, fits, "first int, last int, weights array<double>")
-    return spans.select(F.explode(F.sequence("first", "last")).alias("month"), "weights")
+    return spans.select(F.explode(F.sequence("first", "last")).alias("month_no"), "weights")

@@ -12,7 +12,7 @@ from macrotide.plans.series.levels import monthly_levels
 from macrotide.plans.series.readings import READING_KEY, current_values, numbers_only
 from macrotide.plans.warehouse.landing import quarantine_export_lines, quarantine_responses
 from macrotide.plans.warehouse.staging import COMPANIES
-from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_export_lines
+from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_company_updates
 from macrotide.sources.responses import newest_values, parse_responses
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import cached, materialize
@@ -93,7 +93,7 @@ def merge_companies(warehouse: Warehouse, lines: DataFrame, market_gics: DataFra
     Returns the merged permalinks with their ``change``: ``replaced`` or ``inserted``.
     """
     staged = warehouse.table(COMPANIES)
-    with cached(parse_export_lines(lines, require_permalink=True)) as parsed:
+    with cached(parse_company_updates(lines)) as parsed:
         quarantine_export_lines(warehouse, parsed)
         newest = latest_per_key(accepted_records(parsed), ["permalink"], EXPORT_ORDER)
         records = apply_sectors(newest.withColumn("gics_sector", F.lit(None)), market_gics)
@@ -150,7 +150,7 @@ def company_upsert(spark: SparkSession, data_dir: str, location: str | None = No
 
 def company_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the history of every company from all exports, so that late files take their place in time."""
-    parsed = parse_export_lines(SourceTables(spark, data_dir)["company_export_lines"], require_permalink=True)
+    parsed = parse_company_updates(SourceTables(spark, data_dir)["company_export_lines"])
     history = Warehouse(spark, location).table(COMPANY_HISTORY)
     history.replace(company_versions(accepted_records(parsed)))
     return history.read()

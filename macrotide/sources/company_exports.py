@@ -8,18 +8,24 @@ from macrotide import schemas
 from macrotide.functions import csv
 from macrotide.operators.rows import with_computed
 
+HEADER_LINE = 1
+
 # Of two records of one company, the greater in this order is the newer.
 EXPORT_ORDER = ("exported_at", "export_id", "line_no")
 
 
-def parse_export_lines(lines: DataFrame, require_permalink: bool = False) -> DataFrame:
+def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Bind every line but the headers to the company columns, and add its ``problem``, if it has one."""
     schema = StructType.fromDDL(schemas.COMPANY_RECORD)
-    problem = csv.record_problem("fields", schema)
-    if require_permalink:
-        problem = F.coalesce(problem, F.when(F.get("fields", 0) == "", "no permalink"))
-    split = with_computed(lines.where(F.col("line_no") > 1), fields=csv.split_fields("line_text"))
-    return split.select(*lines.columns, *csv.bind_fields("fields", schema), problem.alias("problem"))
+    split = with_computed(lines.where(F.col("line_no") != HEADER_LINE), fields=csv.split_fields("line_text"))
+    problem = csv.record_problem("fields", schema).alias("problem")
+    return split.select(*lines.columns, *csv.bind_fields("fields", schema), problem)
+
+
+def parse_company_updates(lines: DataFrame) -> DataFrame:
+    """``parse_export_lines`` for jobs that follow companies over time, where a record needs a permalink."""
+    parsed = parse_export_lines(lines.where(F.col("line_no") > HEADER_LINE))
+    return parsed.withColumn("problem", F.coalesce("problem", F.when(F.col("permalink").isNull(), "no permalink")))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

@@ -8,20 +8,31 @@ deleted, so readers keep a consistent snapshot. One writer at a time is assumed.
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrotide.operators.rows import small_table
 from macrotide.operators.versions import latest_per_key
 from macrotide.storage.folders import Folder
 
 FULL, PART = "full", "part"
-WRITE_NAME = re.compile(rf"(?P<number>\d{{10}})-(?P<kind>{FULL}|{PART})(?:-(?P<label>[\w.-]+))?")
+WRITE_NAME = re.compile(rf"(\d{{10}})-({FULL}|{PART})(?:-([\w.-]+))?")
 
 MAX_UPSERTS = 16
 
 
+class Write(NamedTuple):
+    """One subfolder of a table."""
+
+    name: str
+    number: int
+    kind: str
+    label: str | None
+
+
 class Table:
     """A table that is replaced as a whole or appended to.
 
@@ -38,21 +49,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._current_writes())
 
-    def has_write(self, label: str) -> bool:
-        return any(write["label"] == label and self._finished(write) for write in self._writes())
-
-    def next_number(self) -> int:
-        """The number that the next write will get. Numbers only grow; failed writes use theirs up."""
-        return max((int(write["number"]) for write in self._writes()), default=0) + 1
-
     def read(self) -> DataFrame:
+        """The table's rows as they are now; none if it does not exist yet."""
         return self._scan(self._current_writes(), self.schema)
 
-    def read_write(self, label: str) -> DataFrame:
-        """The rows of the finished write with this label."""
-        labelled = [write for write in self._writes() if write["label"] == label and self._finished(write)]
-        return self._scan(labelled, self.schema)
-
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = 0) -> int:
         """Make ``rows`` the whole table and return their count. They may be derived from the table itself."""
         return self._write(self._conform(rows), FULL, label, rows_per_file)
@@ -65,6 +65,17 @@ class Table:
         """Fold all earlier writes into one."""
         self.replace(self.read())
 
+    def has_label(self, label: str) -> bool:
+        return bool(self._labelled_writes(label))
+
+    def read_label(self, label: str) -> DataFrame:
+        """The rows that were written under ``label``."""
+        return self._scan(self._labelled_writes(label), self.schema)
+
+    def next_number(self) -> int:
+        """The number that the next write will get. Numbers only grow, and may skip some."""
+        return max((write.number for write in self._writes()), default=0) + 1
+
     def current_paths(self) -> list[str]:
         """The folders that make up the table now."""
         return self._paths(self._current_writes())
@@ -72,15 +83,7 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
         current = self._current_writes()
-        older = [write for write in self._writes() if current and write["number"] < current[0]["number"]]
-        return self._paths(older)
-
-    def _paths(self, writes: Sequence[re.Match]) -> list[str]:
-        return [f"{self.path}/{write[0]}" for write in writes]
-
-    def _compact_if_due(self) -> None:
-        if len(self._current_writes()) > MAX_UPSERTS:
-            self.compact()
+        return self._paths([write for write in self._writes() if current and write.number < current[0].number])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -89,30 +92,43 @@ class Table:
         name = f"{self.next_number():010d}-{kind}" + (f"-{label}" if label else "")
         if not WRITE_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label and self.has_write(label):
+        if label and self.has_label(label):
             return 0
         written = Observation()
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "maxRecordsPerFile": rows_per_file}
-        rows.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(f"{self.path}/{name}")
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
         return written.get["rows"]
 
-    def _writes(self) -> list[re.Match]:
-        return [write for name in self._folder.names() if (write := WRITE_NAME.fullmatch(name))]
+    def _compact_if_due(self) -> None:
+        if len(self._current_writes()) > MAX_UPSERTS:
+            self.compact()
+
+    def _writes(self) -> list[Write]:
+        matches = filter(None, map(WRITE_NAME.fullmatch, self._folder.names()))
+        return [Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
-    def _finished(self, write: re.Match) -> bool:
-        return self._folder.holds(f"{write[0]}/_SUCCESS")
+    def _finished(self, write: Write) -> bool:
+        return self._folder.holds(f"{write.name}/_SUCCESS")
 
-    def _current_writes(self) -> list[re.Match]:
+    def _labelled_writes(self, label: str) -> list[Write]:
+        return [write for write in self._writes() if write.label == label and self._finished(write)]
+
+    def _current_writes(self) -> list[Write]:
         current = []
         for write in filter(self._finished, reversed(self._writes())):
             current.insert(0, write)
-            if write["kind"] == FULL:
+            if write.kind == FULL:
                 break
         return current
 
-    def _scan(self, writes: Sequence[re.Match], schema: StructType) -> DataFrame:
+    def _paths(self, writes: Sequence[Write]) -> list[str]:
+        return [f"{self.path}/{write.name}" for write in writes]
+
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
         if not writes:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*self._paths(writes))
 
 
@@ -130,11 +146,12 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         writes = self._current_writes()
-        base = self._scan([write for write in writes if write["kind"] == FULL], self.schema)
-        upserts = [write for write in writes if write["kind"] == PART]
+        base = self._scan([write for write in writes if write.kind == FULL], self.schema)
+        upserts = [write for write in writes if write.kind == PART]
         if not upserts:
             return base
         changes = self._scan(upserts, self._upsert_schema)
+        # Both sides are plain scans, so adaptive execution can split the partition of a crowded key.
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))

@@ -97,8 +97,8 @@ class Warehouse:
         run. An attempt whose ``label`` is in the log already is not repeated; its logged outcome is returned.
         """
         log = self.table(LOAD_LOG)
-        if label and log.has_write(label):
-            logged = log.read_write(label).first()
+        if label and log.has_label(label):
+            logged = log.read_label(label).first()
             return LoadResult(logged.log_id, logged.status, logged.rows_loaded, logged.error_message)
         try:
             status, rows_loaded, message = SUCCESS, load(), None

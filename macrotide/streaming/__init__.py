@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Rows count however late they come, so none of these uses a watermark. Each job keeps its checkpoint in the
-warehouse and labels its writes by batch, so it can be stopped at any point and started again.
+warehouse, and a replayed batch changes nothing twice, so it can be stopped at any point and started again.
 """

@@ -10,7 +10,7 @@ from macrotide.operators.versions import latest_per_key, superseding
 from macrotide.plans.events import with_event_count
 from macrotide.plans.funding.companies import HOME_COUNTRY, OUTCOME_COUNTS, with_lookup_sector
 from macrotide.plans.warehouse.landing import quarantine_export_lines
-from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_export_lines
+from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_company_updates
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import cached
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
@@ -74,14 +74,9 @@ def crisis_funding_job(market_gics: DataFrame, events: DataFrame) -> StreamJob:
             newest = latest_per_key(offered, ["permalink"], EXPORT_ORDER)
             newer = superseding(newest, shares.read(), ["permalink"], EXPORT_ORDER)
             shares.upsert(newer.withColumn("former", F.col("stored.share")), label)
-        summary.replace(adjust_summary(summary.read(), shares.read_write(label)), label)
+        summary.replace(adjust_summary(summary.read(), shares.read_label(label)), label)
 
-    return StreamJob(
-        "company_export_lines",
-        LIVE_CRISIS_FUNDING,
-        lambda lines: parse_export_lines(lines, require_permalink=True),
-        apply,
-    )
+    return StreamJob("company_export_lines", LIVE_CRISIS_FUNDING, parse_company_updates, apply)
 
 
 def stream_crisis_funding(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

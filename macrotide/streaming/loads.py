@@ -63,14 +63,18 @@ def session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The sessions that ``arrived`` starts, extends or joins, and the stored ones that are ``absorbed`` by them.
 
     Attempts in one gap-long clock slot always share a session, so they are combined first. The window over a
-    table then sees at most two rows per slot, however many attempts the table has.
+    table then sees at most two rows per slot, however many attempts the table has, and only the slots that the
+    arrivals reach.
     """
     slot = clock_slot("session_start", SESSION_GAP_SECONDS).alias("slot")
     fragments = arrived.groupBy("table_name", slot).agg(*_combined()).drop("slot")
-    earlier = stored.join(fragments.select("table_name").distinct(), "table_name", "left_semi")
-    pieces = earlier.withColumn("stored_start", F.col("session_start")).unionByName(
-        fragments, allowMissingColumns=True
+    gap = F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+    reach = fragments.groupBy("table_name").agg(
+        (F.min("session_start") - gap).alias("reach_start"), (F.max("session_end") + gap).alias("reach_end")
     )
+    nearby = stored.join(reach, "table_name").where("session_end >= reach_start AND session_start <= reach_end")
+    earlier = nearby.select(*stored.columns, F.col("session_start").alias("stored_start"))
+    pieces = earlier.unionByName(fragments, allowMissingColumns=True)
 
     table = Window.partitionBy("table_name").orderBy("session_start", "stored_start")
     pause = seconds_between(F.max("session_end").over(before(table)), "session_start")

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrotide import schemas
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.table import Table
 from macrotide.storage.warehouse import TableSpec, Warehouse
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
+MAX_ROWS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,19 @@ class StreamJob:
         reader = spark.readStream.schema(schemas.DELIVERED[self.source])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    def backfill(self, warehouse: Warehouse, tables: SourceTables, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream a delivered table through the job in about ``batches`` batches, and return the result.
-
-        A table with fewer files than that is first copied into enough of them.
-        """
+    def backfill(self, warehouse: Warehouse, tables: SourceTables, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Stream a delivered table through the job in about ``batches`` batches, and return the result."""
         rows, folder = tables[self.source], tables.path(self.source)
         if len(rows.inputFiles()) < batches:
-            inbox = warehouse.table(TableSpec("inbox", self.source, schemas.DELIVERED[self.source]))
-            if not inbox.exists():
-                files = batches * max(rows.rdd.getNumPartitions(), 1)
-                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / files))
+            inbox = self._split_into_files(warehouse, rows, batches)
             rows, (folder,) = inbox.read(), inbox.current_paths()
-        stream = self.watch(warehouse.spark, folder, math.ceil(len(rows.inputFiles()) / batches))
+        stream = self.watch(warehouse.spark, folder, max(round(len(rows.inputFiles()) / batches), 1))
         self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)
+
+    def _split_into_files(self, warehouse: Warehouse, rows: DataFrame, batches: int) -> Table:
+        """A file stream takes whole files, so a table with too few of them is copied into smaller ones, once."""
+        inbox = warehouse.table(TableSpec("inbox", self.source, schemas.DELIVERED[self.source]))
+        if not inbox.exists():
+            inbox.replace(rows, rows_per_file=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE))
+        return inbox

@@ -124,7 +124,7 @@ def latest_changes_job() -> StreamJob:
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         values, results = warehouse.table(OBSERVED_VALUES), warehouse.table(LATEST_CHANGES)
         values.upsert(batch, label)
-        horizons = materialize(_horizons(values.read_write(label), results.read()))
+        horizons = materialize(_horizons(values.read_label(label), results.read()))
         recent = values.read(lambda rows: join_lookup(rows, horizons, SERIES).where("observation_date >= horizon"))
         tried = materialize(horizons.join(latest_changes(recent), list(SERIES), "left"))
 
@@ -143,7 +143,7 @@ def feed_status_job(static_files: DataFrame) -> StreamJob:
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         verdicts = warehouse.table(RESPONSE_VERDICTS)
         verdicts.upsert(batch, label)
-        history = verdicts.read(lambda rows: _of_series(rows, verdicts.read_write(label)))
+        history = verdicts.read(lambda rows: _of_series(rows, verdicts.read_label(label)))
         warehouse.table(FEED_STATUS).upsert(feed_status(history, static_files), label)
 
     return StreamJob("api_responses", FEED_STATUS, response_verdicts, apply)

@@ -58,7 +58,7 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, plain, rows):
 
 def test_a_labelled_write_happens_once(plain, rows):
     assert [plain.append(rows(("a", 1)), "batch0") for _ in range(2)] == [1, 0]
-    assert rows_of(plain.read()) == rows_of(plain.read_write("batch0")) == [("a", 1)]
+    assert rows_of(plain.read()) == rows_of(plain.read_label("batch0")) == [("a", 1)]
     with pytest.raises(ValueError, match="label"):
         plain.append(rows(), "../elsewhere")
 
