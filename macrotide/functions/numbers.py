@@ -1,5 +1,6 @@
 """Ratios and aggregates that the reports share."""
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -27,8 +28,11 @@ def positive_ratio(later: Column | str, earlier: Column | str) -> Column:
 
 
 def log_return(later: Column | str, earlier: Column | str) -> Column:
-    """The natural logarithm of ``positive_ratio``."""
-    return F.log(positive_ratio(later, earlier))
+    """The natural logarithm of ``positive_ratio``. It is finite even where junk values make the ratio overflow."""
+    ratio = positive_ratio(later, earlier)
+    return F.when(ratio.between(sys.float_info.min, sys.float_info.max), F.log(ratio)).otherwise(
+        F.log(later) - F.log(earlier)
+    )
 
 
 def relative_change(current: Column | str, prior: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrotide.functions.numbers import log_return
 from macrotide.indicators import ASSETS, SERIES, SHARES, TRADED
 from macrotide.operators.ordering import before
 from macrotide.plans.events import climate, with_event_count
@@ -49,7 +50,8 @@ def trailing_volatility(readings: DataFrame, days: int = 365) -> DataFrame:
     returns = (
         _prices(readings)
         .withColumn("day_number", F.unix_date("observation_date"))
-        .withColumn("log_return", F.log(F.col("value") / F.lag("value").over(series)))
+        .withColumn("previous", F.lag("value").over(series))
+        .withColumn("log_return", log_return("value", "previous"))
     )
     return returns.select(
         *SERIES,

@@ -12,7 +12,6 @@ from macrotide.plans.funding.companies import HOME_COUNTRY, OUTCOME_COUNTS, with
 from macrotide.plans.warehouse.landing import quarantine_export_lines
 from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_company_updates
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.scratch import cached
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
@@ -68,12 +67,11 @@ def crisis_funding_job(market_gics: DataFrame, events: DataFrame) -> StreamJob:
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         shares, summary = warehouse.table(COMPANY_SHARES), warehouse.table(LIVE_CRISIS_FUNDING)
-        with cached(batch) as parsed:
-            quarantine_export_lines(warehouse, parsed)
-            offered = summary_shares(accepted_records(parsed), market_gics, events)
-            newest = latest_per_key(offered, ["permalink"], EXPORT_ORDER)
-            newer = superseding(newest, shares.read(), ["permalink"], EXPORT_ORDER)
-            shares.upsert(newer.withColumn("former", F.col("stored.share")), label)
+        quarantine_export_lines(warehouse, batch)
+        offered = summary_shares(accepted_records(batch), market_gics, events)
+        newest = latest_per_key(offered, ["permalink"], EXPORT_ORDER)
+        newer = superseding(newest, shares.read(), ["permalink"], EXPORT_ORDER)
+        shares.upsert(newer.withColumn("former", F.col("stored.share")), label)
         summary.replace(adjust_summary(summary.read(), shares.read_label(label)), label)
 
     return StreamJob("company_export_lines", LIVE_CRISIS_FUNDING, parse_company_updates, apply)

@@ -99,7 +99,7 @@ def load_health_job() -> StreamJob:
         # totals, so writing them twice does no harm.
         warehouse.table(LOAD_HEALTH).upsert(changed_hours)
 
-    return StreamJob("load_log", LOAD_HEALTH, hourly_health, apply)
+    return StreamJob("load_log", LOAD_HEALTH, hourly_health, apply, state_partitions=4)
 
 
 def retry_sessions_job() -> StreamJob:

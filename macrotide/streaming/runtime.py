@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide import schemas
+from macrotide.session import session_settings
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.table import Table
 from macrotide.storage.warehouse import TableSpec, Warehouse
@@ -21,13 +22,15 @@ class StreamJob:
     """Keeps the table ``result`` current from a stream of the delivered table ``source``.
 
     ``prepare`` is the streaming part of the plan. ``apply`` gets the warehouse, each batch of its output and a
-    label for that batch's writes.
+    label for that batch's writes. A job whose Spark state is small sets ``state_partitions``, since every
+    partition writes files in every batch.
     """
 
     source: str
     result: TableSpec
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Warehouse, DataFrame, str], None]
+    state_partitions: int | None = None
 
     def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the interval ``every``, such as ``"1 minute"``, or else stop once the stream is caught up."""
@@ -37,14 +40,17 @@ class StreamJob:
             query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(warehouse, batch, f"{query_id}.batch{batch_id}")
 
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.location}/checkpoints/{self.result.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(apply_batch)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(stream.sparkSession, settings):
+            return writer.start()
 
     def watch(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
         """The stream of the source's Parquet files that arrive in ``folder``."""

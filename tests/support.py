@@ -55,19 +55,6 @@ def rows_of(frame, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Run with some SQL settings changed."""
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 class Stopped(BaseException):
     """Stands for the process being killed, which no job can catch and log."""
 

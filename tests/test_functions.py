@@ -63,6 +63,11 @@ def test_relative_change_counts_a_missing_current_as_zero(spark):
     check(spark, lambda pair: numbers.relative_change(F.col(pair)[0], F.col(pair)[1]), cases, "array<double>")
 
 
+def test_log_returns_need_positive_values_and_stay_finite(spark):
+    cases = {(2.0, 2.0): 0.0, (-2.0, -1.0): None, (1.0, 0.0): None, (1e300, 1e-300): pytest.approx(1381.551)}
+    check(spark, lambda pair: numbers.log_return(F.col(pair)[0], F.col(pair)[1]), cases, "array<double>")
+
+
 def test_integer_average_truncates_exactly(spark):
     assert apply(spark, numbers.integer_average, [2, 5, None], "bigint") == [3]
     assert apply(spark, numbers.integer_average, [2**60 + 1, 2**60 + 2], "bigint") == [2**60 + 1]

@@ -14,7 +14,8 @@ from macrotide.operators.neighbours import nearest_earlier
 from macrotide.operators.ordering import so_far, whole, with_nearby, with_position, with_running_total
 from macrotide.operators.rows import small_table
 from macrotide.operators.smoothing import hodrick_prescott
-from tests.support import rows_of, session_settings
+from macrotide.session import session_settings
+from tests.support import rows_of
 
 # Keeps the few rows of a test in several partitions, and out of automatic broadcasts.
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
