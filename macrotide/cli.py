@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.catalog import all_queries
 from macrotide.plans.warehouse.refresh import reload_table, run_daily
-from macrotide.plans.warehouse.staging import CURATED
+from macrotide.plans.warehouse.staging import CURATED, STAGING
 from macrotide.plans.warehouse.views import export_views, publish_views
 from macrotide.session import cluster_session, local_session
 from macrotide.sources.tables import SourceTables
@@ -42,7 +42,7 @@ def _run(options: argparse.Namespace) -> int:
 
 def _daily(options: argparse.Namespace) -> int:
     warehouse = Warehouse(_session(options), options.warehouse)
-    run = run_daily(warehouse, SourceTables(warehouse.spark, options.data_dir), options.run_id)
+    run = run_daily(warehouse, SourceTables(warehouse.spark, options.data_dir))
     if options.export:
         export_views(warehouse, run.views)
     run.todays_loads.show(SHOWN_ROWS, truncate=False)
@@ -58,6 +58,8 @@ def _reload(options: argparse.Namespace) -> int:
 def _sql(options: argparse.Namespace) -> int:
     warehouse = Warehouse(_session(options), options.warehouse)
     publish_views(warehouse)
+    for spec in STAGING:
+        warehouse.read(spec).createOrReplaceTempView(spec.name)
     _deliver(warehouse.spark.sql(options.statement), options.output)
     return 0
 
@@ -91,7 +93,6 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", help="create or refresh a warehouse and show the day's log")
     daily.add_argument("warehouse")
     daily.add_argument("data_dir", help=data_help)
-    daily.add_argument("--run-id", help="refresh again although today's run is done")
     daily.add_argument("--export", action="store_true", help="also store the views and list them in the catalog")
     daily.set_defaults(command=_daily)
 
@@ -101,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("file")
     reload.set_defaults(command=_reload)
 
-    sql = commands.add_parser("sql", help="run Spark SQL over a warehouse's views")
+    sql = commands.add_parser("sql", help="run Spark SQL over a warehouse's views and staging tables")
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     sql.add_argument("--output", help=output_help)

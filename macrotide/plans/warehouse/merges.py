@@ -66,7 +66,8 @@ def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame
 
     Only the touched series are refilled, each from the quarter of its earliest touched date; the stored level
     before that stands for all older readings. A date counts as touched even if the merge left its value as it
-    was, so a rerun completes a run that stopped between the two tables.
+    was, so a rerun completes a run that stopped between the two tables. ``months`` must be the spine that the
+    stored levels were built on; a new spine needs a rebuild with ``monthly_levels``.
     """
     day, stored = F.col("observation_date"), warehouse.table(MONTHLY_LEVELS)
     taken = merge_responses(warehouse, responses)

@@ -1,6 +1,7 @@
-"""Building small inputs, and comparing results with DuckDB."""
+"""Building small inputs, stopping jobs, inspecting plans, and comparing results with DuckDB."""
 
 import itertools
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -21,6 +22,13 @@ from macrotide.storage.table import Table
 day = date.fromisoformat
 moment = datetime.fromisoformat
 
+# A window's partition keys come first in its specification, so one that starts with an order has none.
+UNSCALABLE = {
+    "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "a row-at-a-time Python function": r"BatchEvalPython",
+    "a window over the whole table": r"windowspecdefinition\((?:specifiedwindowframe|[^ ,]+ (?:ASC|DESC))",
+}
+
 
 def table(spark, name, rows):
     """A delivered table from tuples, or from dicts that leave the other columns null."""
@@ -75,6 +83,23 @@ def stop_at_write(spec, after, write_first=False, error=Stopped):
         yield
 
 
+@contextmanager
+def only_scalable_plans(spark):
+    """Fail if any plan that is executed inside, intermediate writes included, has an ``UNSCALABLE`` operator."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = last_id() + 1
+    yield
+    executions = [store.execution(number) for number in range(first, last_id() + 1)]
+    plans = "\n".join(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+    faults = [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)]
+    assert plans and not faults, faults
+
+
 def run_sql(data_dir, name, select="*", rest=""):
     """The result of a query's DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

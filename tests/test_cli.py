@@ -30,7 +30,7 @@ def test_a_warehouse_is_built_reloaded_queried_and_exported(spark, tmp_path, cap
         return rows_of(spark.sql("SELECT year FROM mart.mart_sector_rotation"))
 
     assert daily(2001, "--export") == 0 and exported_years() == [(2001,)]
-    assert daily(2002, "--export", "--run-id", "again", delivered=tables[1:]) == 1 and exported_years() == [(2002,)]
+    assert daily(2002, "--export", delivered=tables[1:]) == 1 and exported_years() == [(2002,)]
     assert spark.sql("SELECT * FROM int.indicator_panel").isEmpty()
 
     file = tmp_path / "returns.csv"
@@ -39,3 +39,5 @@ def test_a_warehouse_is_built_reloaded_queried_and_exported(spark, tmp_path, cap
     assert main(["--cores", "1", "reload", location, "sector_performance", str(file)]) == 0
     assert main(["--cores", "1", "sql", location, "SELECT year FROM mart_sector_rotation"]) == 0
     assert "|2003|" in capsys.readouterr().out
+    assert main(["--cores", "1", "sql", location, "SELECT count(*) AS n FROM load_log"]) == 0
+    assert "|16 |" in capsys.readouterr().out

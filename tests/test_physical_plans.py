@@ -1,20 +1,15 @@
-"""Properties of the plans that matter at scale, checked on everything that a query executes."""
+"""Properties of the plans that matter at scale."""
 
 import re
 
 import pytest
 
 from macrotide.catalog import all_queries
+from macrotide.sql_equivalents import has_equivalent_sql
+from tests.support import only_scalable_plans
 
 QUERIES = all_queries()
 
-# A window's partition keys come first in its specification, so one that starts with an order has none.
-FORBIDDEN = {
-    "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "a row-at-a-time Python function": r"BatchEvalPython",
-    "a window over the whole table": r"windowspecdefinition\((?:specifiedwindowframe|[^ ,]+ (?:ASC|DESC))",
-}
-
 
 def plan_of(spark, frame):
     return spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
@@ -24,31 +19,20 @@ def operators_in(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def executed_plans(spark, action):
-    """The physical plans of the SQL executions that ``action`` starts."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def last_id():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId() if store.executionsCount() else -1
-
-    first = last_id() + 1
-    action()
-    found = [store.execution(number) for number in range(first, last_id() + 1)]
-    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
-
-
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_equivalent_sql(name)])
 def test_no_step_of_a_query_has_an_unscalable_operator(spark, awkward_dir, name):
-    plans = executed_plans(spark, lambda: QUERIES[name](spark, awkward_dir).write.format("noop").mode("append").save())
-    assert plans
-    assert [fault for fault, pattern in FORBIDDEN.items() if re.search(pattern, "\n".join(plans))] == []
+    """The other queries get the same check while they are compared with their statements."""
+    with only_scalable_plans(spark):
+        QUERIES[name](spark, awkward_dir).collect()
 
 
-def test_the_checks_do_catch_those_operators(spark):
-    statement = "SELECT a.id, rank() OVER (ORDER BY b.id) FROM range(2) a, range(2) b"
-    (plan,) = executed_plans(spark, spark.sql(statement).collect)
-    assert re.search(FORBIDDEN["a cross join"], plan) and re.search(FORBIDDEN["a window over the whole table"], plan)
+@pytest.mark.parametrize(
+    ("statement", "fault"),
+    [("SELECT * FROM range(2), range(2)", "cross join"), ("SELECT rank() OVER (ORDER BY id) FROM range(2)", "window")],
+)
+def test_the_check_does_catch_such_operators(spark, statement, fault):
+    with pytest.raises(AssertionError, match=fault), only_scalable_plans(spark):
+        spark.sql(statement).collect()
 
 
 def test_the_funding_summary_filters_and_prunes_at_the_scan_and_never_shuffles_companies(spark, data_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from macrotide.catalog import all_queries
 from macrotide.sql_equivalents import has_equivalent_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, only_scalable_plans, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_equivalent_sql(name)}
 
@@ -31,11 +31,17 @@ SIZE_DEPENDENT = [
 ]
 
 
+def compare(spark, data_dir, name):
+    with only_scalable_plans(spark):
+        actual = QUERIES[name](spark, data_dir).toArrow()
+    assert_same_rows(actual, run_sql(data_dir, name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, any_dir, name):
-    assert_same_rows(QUERIES[name](spark, any_dir).toArrow(), run_sql(any_dir, name))
+    compare(spark, any_dir, name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_inputs_give_the_same_rows(spark, awkward_dir, tiny_limits, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(awkward_dir, name))
+    compare(spark, awkward_dir, name)

@@ -134,9 +134,16 @@ def test_a_daily_run_that_is_stopped_after_every_step_ends_like_an_unbroken_one(
     for _ in range(7):
         with stop_at_write(LOAD_LOG, after=1), pytest.raises(Stopped):
             refresh.run_daily(stopped, sources)
-    for _ in range(2):
-        refresh.run_daily(stopped, sources)
-        assert contents(stopped, *STAGING) == contents(unbroken, *STAGING)
+    refresh.run_daily(stopped, sources)
+    assert contents(stopped, *STAGING) == contents(unbroken, *STAGING)
+
+
+def test_a_second_daily_run_logs_its_steps_and_changes_nothing_else(sources, warehouse):
+    tables = [spec for spec in STAGING if spec != LOAD_LOG]
+    first_steps = rows_of(refresh.run_daily(warehouse, sources).steps)
+    first_tables = contents(warehouse, *tables)
+    assert rows_of(refresh.run_daily(warehouse, sources).steps) == first_steps
+    assert contents(warehouse, *tables) == first_tables and warehouse.read(LOAD_LOG).count() == 14
 
 
 @pytest.mark.parametrize(
