@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-MONTH_FIRST_DATE = r"^(\d\d)/(\d\d)/(\d{4})\z"
+MONTH_FIRST_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 INTEGER = r"^[+-]?+\d++\z"
 
@@ -34,7 +34,9 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
 
 def parse_mixed_date(text: Column | str) -> Column:
     """A real day written exactly ``yyyy-MM-dd`` or ``MM/dd/yyyy``, else null."""
-    return parse_date(F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2"))
+    text = as_column(text)
+    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    return F.when(text.rlike(MONTH_FIRST_DATE), reordered.try_cast("date")).otherwise(parse_date(text))
 
 
 def parse_number(text: Column | str) -> Column:

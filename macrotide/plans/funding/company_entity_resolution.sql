@@ -1,6 +1,7 @@
 WITH RECURSIVE sites AS (
     SELECT DISTINCT permalink,
-        rtrim(regexp_replace(regexp_replace(lower(trim(homepage_url, ' ')), '^https?://', ''), '^www\.', ''), '/') AS site
+        rtrim(regexp_replace(regexp_replace(lower(trim(homepage_url, ' ')), '^https?://', ''), '^www\.', ''), '/')
+            AS site
     FROM companies WHERE permalink IS NOT NULL
 ), reach(permalink, other) AS (
     SELECT permalink, permalink FROM sites

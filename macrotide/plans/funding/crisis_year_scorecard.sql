@@ -5,7 +5,8 @@ WITH listed AS (
     FROM curated_returns GROUP BY year
 )
 SELECT listed.*, coalesce(sum(r.total_funding_usd), 0)::BIGINT AS total_funding_usd,
-    first(gics_sector ORDER BY r.total_funding_usd DESC, gics_sector) FILTER (gics_sector IS NOT NULL) AS top_funded_sector,
+    first(gics_sector ORDER BY r.total_funding_usd DESC, gics_sector)
+        FILTER (gics_sector IS NOT NULL) AS top_funded_sector,
     max(r.total_funding_usd) FILTER (gics_sector IS NOT NULL) AS top_funding_usd
 FROM listed LEFT JOIN sector_funding_rotation r ON funding_year = year
 GROUP BY ALL

@@ -6,6 +6,7 @@ WITH entities AS (
     LEFT JOIN company_entity_resolution USING (permalink)
     GROUP BY entity, if(entity IS NULL, row_no, 0)
 )
-SELECT funding_year, sum(listings)::BIGINT AS listings, count(*) AS companies, sum(listed)::BIGINT AS listed_funding_usd,
+SELECT funding_year, sum(listings)::BIGINT AS listings, count(*) AS companies,
+    sum(listed)::BIGINT AS listed_funding_usd,
     sum(once)::BIGINT AS distinct_funding_usd, listed_funding_usd / distinct_funding_usd - 1 AS overstatement
 FROM entities GROUP BY funding_year

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT coalesce(funding_total_usd, 0) AS usd, events,
         CASE WHEN country_code IS DISTINCT FROM 'USA' THEN 'not_usa' WHEN funded_on IS NULL THEN 'no_valid_date'
-            WHEN events IS NULL THEN 'no_event' WHEN usd <= 0 THEN 'no_positive_funding' ELSE 'counted' END AS disposition
+            WHEN events IS NULL THEN 'no_event' WHEN usd <= 0 THEN 'no_positive_funding'
+                ELSE 'counted' END AS disposition
     FROM dated_companies
     LEFT JOIN (SELECT year, count(*) AS events FROM economic_events GROUP BY year) ON year = funding_year
 )

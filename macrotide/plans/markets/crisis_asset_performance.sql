@@ -5,7 +5,8 @@ WITH episodes AS (
         FROM named_crises)
     GROUP BY crisis_event, island
 ), held AS (
-    SELECT *, max(level) OVER (PARTITION BY area_code, indicator, crisis_event, first_year ORDER BY observation_date) AS high
+    SELECT *, max(level) OVER (PARTITION BY area_code, indicator, crisis_event, first_year ORDER BY observation_date)
+        AS high
     FROM series_monthly_levels JOIN episodes ON year(observation_date) BETWEEN first_year AND last_year
     WHERE level > 0 AND indicator IN ('sp500', 'nasdaq', 'gold', 'dollar_index')
 ), results AS (

@@ -2,7 +2,8 @@
 
 At the end of each year an area has four signals. A sector's expected return for the next year is the mean of its
 returns in earlier event years, weighted by how many of those years' signals were the same. The best sectors are
-held long and the worst short. Nothing from the year itself enters the stance, so its returns are a fair test.
+held long and the worst short. Nothing from the year itself enters the stance. The curated returns list only the
+best and worst sectors of event years, so the backtest shows who was right in a crisis, not what a fund would earn.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,13 +44,7 @@ def expected_returns(signals: DataFrame, performance: DataFrame) -> DataFrame:
     signals, so running sums give the weighted mean without pairing up years.
     """
     gain = F.col("realised_return_pct")
-    returns = curated_returns(performance).groupBy("year", "sector").avg("return_pct")
-    returns = returns.toDF("year", "sector", "realised_return_pct")
-    since = returns.groupBy("sector").agg(F.greatest(F.min("year"), F.lit(1)).alias("since"))
-    sector_years = since.where(F.col("since") <= LAST_YEAR + 1).select(
-        "sector", F.explode(F.sequence("since", F.lit(LAST_YEAR + 1))).alias("year")
-    )
-    history = join_by_year(signals, materialize(sector_years.join(returns, ["year", "sector"], "left")), "year")
+    history = join_by_year(signals, _sector_years(performance), "year")
     earlier = before(Window.partitionBy("area_code", "sector").orderBy("year"))
 
     def weighted_sum(value: Column) -> Column:
@@ -126,3 +121,11 @@ def playbook_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     signals = opening_signals(panel_from(tables, list(SIGNALS.values())))
     return track_record(sector_stances(signals, tables["sector_performance"]))
+
+
+def _sector_years(performance: DataFrame) -> DataFrame:
+    """Every year from each sector's first curated return on, with that year's ``realised_return_pct``, if any."""
+    listed = curated_returns(performance).where(F.col("year").between(1, LAST_YEAR))
+    returns = listed.groupBy("year", "sector").agg(F.avg("return_pct").alias("realised_return_pct"))
+    spans = listed.groupBy("sector").agg(F.sequence(F.min("year"), F.lit(LAST_YEAR)).alias("year"))
+    return materialize(spans.withColumn("year", F.explode("year")).join(returns, ["year", "sector"], "left"))

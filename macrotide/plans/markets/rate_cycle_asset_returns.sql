@@ -7,6 +7,7 @@ SELECT p.area_code, start_month, opening.indicator AS asset, end_month, directio
 FROM rate_cycle_phases p
 JOIN series_monthly_levels opening ON opening.area_code = p.area_code AND opening.observation_date = start_month
 JOIN series_monthly_levels closing
-    ON closing.area_code = p.area_code AND closing.indicator = opening.indicator AND closing.observation_date = end_month
+    ON closing.area_code = p.area_code AND closing.indicator = opening.indicator
+        AND closing.observation_date = end_month
 WHERE end_month > start_month AND opening.indicator IN ('sp500', 'nasdaq', 'gold')
     AND opening.level > 0 AND closing.level > 0

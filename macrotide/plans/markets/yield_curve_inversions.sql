@@ -7,7 +7,8 @@ WITH spreads AS (
 ), spells AS (
     SELECT area_code, min(month) AS start_month, max(month) AS end_month, count(*)::INT AS months,
         min(spread) AS deepest_spread
-    FROM (SELECT *, month_no - rank() OVER (PARTITION BY area_code ORDER BY month) AS island FROM spreads WHERE spread < 0)
+    FROM (SELECT *, month_no - rank() OVER (PARTITION BY area_code ORDER BY month) AS island
+        FROM spreads WHERE spread < 0)
     GROUP BY area_code, island
 ), shares AS (
     SELECT * FROM series_monthly_levels WHERE indicator = 'sp500' AND level > 0

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import LAST_YEAR
-from macrotide.functions.numbers import clip
+from macrotide.functions.numbers import clip, log_return
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
 from macrotide.operators.smoothing import hodrick_prescott
@@ -37,22 +37,11 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     The model is one linear correction to last year's inflation, pooled over all areas and refitted for every
     origin month. An example counts from the month in which its outcome was observed.
     """
-    area, price = by_month("area_code"), F.col("value")
-    monthly = with_month_no(readings.where((price > 0) & (F.dayofmonth("observation_date") == 1)))
-    history = materialize(
-        monthly.select(
-            "area_code",
-            "month_no",
-            F.col("observation_date").alias("origin_month"),
-            price,
-            months_earlier(price, -12, area).alias("actual_cpi"),
-            *(months_earlier(price, months, area).alias(f"ago_{months}") for months in LOOKBACKS),
-        ).where(F.col("ago_12").isNotNull())
-    )
-    last_year = clip(_inflation(12), -MAX_INFLATION, MAX_INFLATION)
-    recent = [F.when(F.abs(_inflation(months)) < MAX_INFLATION, _inflation(months)) for months in LOOKBACKS]
-    inputs = [F.lit(1.0), *(F.coalesce(rate, last_year) for rate in recent)]
-    outcome = F.log(F.col("actual_cpi") / price)
+    history, price = materialize(_price_history(readings)), F.col("value")
+    last_year = clip("inflation_12", -MAX_INFLATION, MAX_INFLATION)
+    rates = [F.col(f"inflation_{months}") for months in LOOKBACKS]
+    inputs = [F.lit(1.0), *(F.when(F.abs(rate) < MAX_INFLATION, rate).otherwise(last_year) for rate in rates)]
+    outcome = log_return("actual_cpi", price)
     examples = history.where((F.abs(outcome) < MAX_INFLATION) & (F.abs(last_year) < MAX_INFLATION))
     weights = _expanding_fits(examples, F.col("month_no") + 12, inputs, outcome - last_year)
 
@@ -98,8 +87,20 @@ def series_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_and_cycle(levels_from(SourceTables(spark, data_dir), [CPI, *TRADED, DEBT]))
 
 
-def _inflation(months: int) -> Column:
-    return F.log(F.col("value") / F.col(f"ago_{months}")) * (12 / months)
+def _price_history(readings: DataFrame) -> DataFrame:
+    """Each monthly price that has one a year before, with its recent inflation and the price a year later."""
+    area, price = by_month("area_code"), F.col("value")
+    monthly = with_month_no(readings.where((price > 0) & (F.dayofmonth("observation_date") == 1)))
+    history = monthly.select(
+        "area_code",
+        "month_no",
+        F.col("observation_date").alias("origin_month"),
+        price,
+        months_earlier(price, -12, area).alias("actual_cpi"),
+        *(months_earlier(price, months, area).alias(f"ago_{months}") for months in LOOKBACKS),
+    )
+    rates = {f"inflation_{months}": log_return(price, f"ago_{months}") * (12 / months) for months in LOOKBACKS}
+    return history.where(F.col("ago_12").isNotNull()).withColumns(rates)
 
 
 def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column], target: Column) -> DataFrame:

@@ -81,19 +81,22 @@ def gaps(readings: DataFrame) -> DataFrame:
 def revisions(observations: DataFrame) -> DataFrame:
     """The figures that fetches disagree on: how often each changed, from what to what, and when last.
 
-    Few figures are ever revised, so an aggregate finds them first and only their versions are put in order.
+    Few figures are ever revised. An aggregate over a lenient cast finds the candidates, and only their rows are
+    parsed strictly and put in order.
     """
-    versions = typed_observations(observations).where(F.col("value").isNotNull())
-    revised = versions.groupBy(*READING_KEY).agg(varies("value").alias("revised")).where("revised")
-    history = join_lookup(versions, materialize(revised.drop("revised")), READING_KEY, "left_semi").distinct()
+    figure = [*SERIES, "obs_date"]
+    spreads = observations.groupBy(*figure).agg(varies(F.col("obs_value").try_cast("double")).alias("varies"))
+    candidates = materialize(spreads.where("varies").select(*figure))
+    fetched = materialize(join_lookup(observations, candidates, figure, "left_semi").distinct())
+    history = typed_observations(fetched).where(F.col("value").isNotNull())
     compared = with_nearby(
         with_position(history, [*READING_KEY, *FETCH_ORDER]),
         READING_KEY,
         reach=1,
-        columns=lambda figure: {"changed": F.col("value") != F.lag("value").over(figure)},
+        columns=lambda versions: {"changed": F.col("value") != F.lag("value").over(versions)},
     )
     initial, final = F.min_by("value", "position"), F.max_by("value", "position")
-    return compared.groupBy(*READING_KEY).agg(
+    figures = compared.groupBy(*READING_KEY).agg(
         F.count("*").alias("versions"),
         F.count_if("changed").alias("changes"),
         initial.alias("initial_value"),
@@ -101,6 +104,7 @@ def revisions(observations: DataFrame) -> DataFrame:
         (final - initial).alias("revision"),
         F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("last_changed_at"),
     )
+    return figures.where(F.col("changes") > 0)
 
 
 def spikes(readings: DataFrame, reach: int = 5, deviations: float = 10.0) -> DataFrame:

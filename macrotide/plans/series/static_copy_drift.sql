@@ -1,6 +1,7 @@
 -- uses: static_series_load, readings
 WITH compared AS (
-    SELECT area_code, indicator, observation_date, abs((copied.value - live.value) / nullif(live.value, 0)) AS difference
+    SELECT area_code, indicator, observation_date,
+        abs((copied.value - live.value) / nullif(live.value, 0)) AS difference
     FROM static_series_load copied LEFT JOIN readings live USING (area_code, indicator, observation_date)
     WHERE copied.value IS NOT NULL
 ), live_ends AS (

@@ -42,6 +42,7 @@ def panel_with_events(panel: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def with_trimmed_market(companies: DataFrame) -> DataFrame:
+    """The companies without spaces around their market."""
     return companies.withColumn("market", F.trim("market"))
 
 

@@ -1,4 +1,5 @@
--- uses: indicator_panel, clean_companies, funded_in_events, mart_crisis_funding, mart_funding_summary, mart_economic_indicators
+-- uses: indicator_panel, clean_companies, funded_in_events
+-- uses: mart_crisis_funding, mart_funding_summary, mart_economic_indicators
 SELECT layer, object_name, if(layer LIKE 'stg%', 'table', 'view') AS kind, column_count, row_count
 FROM (VALUES
     ('stg_series', 'series_observations', 6, (SELECT count(*) FROM series_observations)),

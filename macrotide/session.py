@@ -1,4 +1,4 @@
-"""Spark sessions for the command line and for tests. The library itself runs in any session."""
+"""Spark sessions for the command line and for tests. The library itself needs none of their settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -14,6 +14,7 @@ class SourceTables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The DuckDB statements that lie beside the queries, as independent statements of their results.
 
-``<name>.sql`` holds one statement over the delivered tables. A first line such as ``-- uses: readings, spine``
+``<name>.sql`` holds one statement over the delivered tables. A line such as ``-- uses: readings, spine``
 names other files, which it can then select from as if they were tables.
 """
 
@@ -18,12 +18,13 @@ def equivalent_sql(name: str) -> str:
 
 
 def has_equivalent_sql(name: str) -> bool:
+    """Whether SQL states the result of the query ``name``."""
     return name in _files()
 
 
 def _with_requirements(name: str) -> list[str]:
-    uses = USES.match(_files()[name].read_text("utf-8"))
-    required = [step for used in (uses[1].split(", ") if uses else []) for step in _with_requirements(used)]
+    used = [other for names in USES.findall(_files()[name].read_text("utf-8")) for other in names.split(", ")]
+    required = [step for other in used for step in _with_requirements(other)]
     return list(dict.fromkeys([*required, name]))
 
 

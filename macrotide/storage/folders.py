@@ -12,6 +12,7 @@ class Folder:
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
     def names(self) -> list[str]:
@@ -22,4 +23,5 @@ class Folder:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def holds(self, relative_path: str) -> bool:
+        """Whether a file or folder exists below this one."""
         return self._file_system.exists(self._path_type(self._path, relative_path))

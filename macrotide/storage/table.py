@@ -47,6 +47,7 @@ class Table:
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has finished, even an empty one."""
         return bool(self._current_writes())
 
     def read(self) -> DataFrame:
@@ -66,6 +67,7 @@ class Table:
         self.replace(self.read())
 
     def has_label(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return bool(self._labelled_writes(label))
 
     def read_label(self, label: str) -> DataFrame:
@@ -145,6 +147,7 @@ class KeyedTable(Table):
         self._upsert_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
 
     def read(self) -> DataFrame:
+        """The last full write with the later upserts laid over it."""
         writes = self._current_writes()
         base = self._scan([write for write in writes if write.kind == FULL], self.schema)
         upserts = [write for write in writes if write.kind == PART]
@@ -159,6 +162,7 @@ class KeyedTable(Table):
         return untouched.unionByName(changes.where(~F.col("_removed")).select(*self.schema.names))
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
+        """The same as ``upsert``."""
         return self.upsert(rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, removed: Column | bool = False) -> int:
@@ -188,5 +192,6 @@ class NewestTable(Table):
         return latest_per_key(narrow(super().read()), self.keys, self.order)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
+        """Offer ``rows`` as versions of their keys, and return their count."""
         self._compact_if_due()
         return self.append(rows, label)

@@ -66,10 +66,12 @@ class Warehouse:
         self.clock = clock
 
     def create_layers(self) -> None:
+        """Make a folder for each layer."""
         for layer in LAYERS:
             Folder(self.spark, f"{self.location}/{layer}").create()
 
     def table(self, spec: TableSpec) -> Table | KeyedTable | NewestTable:
+        """The table that ``spec`` declares, whether or not it exists yet."""
         path = f"{self.location}/{spec.layer}/{spec.name}"
         if spec.order:
             return NewestTable(self.spark, path, spec.schema, spec.keys, spec.order)
@@ -78,6 +80,7 @@ class Warehouse:
         return Table(self.spark, path, spec.schema)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of that table."""
         return self.table(spec).read()
 
     def create_missing(self, first_loads: Mapping[TableSpec, DataFrame]) -> None:

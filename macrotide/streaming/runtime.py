@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from macrotide import schemas
 from macrotide.session import session_settings
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.table import Table
 from macrotide.storage.warehouse import TableSpec, Warehouse
 
 BACKFILL_BATCHES = 3
@@ -58,18 +57,17 @@ class StreamJob:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def backfill(self, warehouse: Warehouse, tables: SourceTables, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream a delivered table through the job in about ``batches`` batches, and return the result."""
+        """Stream a delivered table through the job in about ``batches`` batches, and return the result.
+
+        A table with enough files is streamed where it lies, and a later call takes the files added since. One
+        with fewer is copied into smaller files once; the checkpoint then belongs to that copy for good.
+        """
         rows, folder = tables[self.source], tables.path(self.source)
-        if len(rows.inputFiles()) < batches:
-            inbox = self._split_into_files(warehouse, rows, batches)
+        inbox = warehouse.table(TableSpec("inbox", self.result.name, schemas.DELIVERED[self.source]))
+        if len(rows.inputFiles()) < batches and not inbox.exists():
+            inbox.replace(rows, rows_per_file=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE))
+        if inbox.exists():
             rows, (folder,) = inbox.read(), inbox.current_paths()
         stream = self.watch(warehouse.spark, folder, max(round(len(rows.inputFiles()) / batches), 1))
         self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)
-
-    def _split_into_files(self, warehouse: Warehouse, rows: DataFrame, batches: int) -> Table:
-        """A file stream takes whole files, so a table with too few of them is copied into smaller ones, once."""
-        inbox = warehouse.table(TableSpec("inbox", self.source, schemas.DELIVERED[self.source]))
-        if not inbox.exists():
-            inbox.replace(rows, rows_per_file=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE))
-        return inbox

@@ -41,7 +41,7 @@ def test_a_strict_date_fails_on_junk_but_not_on_blanks(spark):
 
 def test_mixed_dates_put_the_month_first(spark):
     cases = {"02/01/1915": day("1915-02-01"), "1915-02-01": day("1915-02-01"), "2/1/1915": None, "13/01/1915": None}
-    check(spark, text.parse_mixed_date, cases)
+    check(spark, text.parse_mixed_date, cases | dict.fromkeys(["01/01/0000", "02/30/1915", "02/01/1915 "]))
 
 
 def test_a_number_must_be_finite_decimal_text(spark):

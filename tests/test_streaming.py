@@ -90,6 +90,22 @@ def test_a_changed_company_moves_and_its_old_group_vanishes(spark, deliver):
     assert export(4, "Bio", 0) == []
 
 
+def test_a_one_file_table_is_streamed_in_several_batches(spark, awkward_dir, warehouse):
+    loads.stream_load_health(spark, awkward_dir, warehouse.location)
+    assert len(warehouse.table(loads.LOAD_HEALTH).current_paths()) == 3
+
+
+def test_a_partitioned_table_is_streamed_in_place_and_later_files_count_once(spark, warehouse, tmp_path):
+    def add_and_count(*log_ids):
+        for log_id in log_ids:
+            writer = table(spark, "load_log", [attempt(log_id, "02:00:00")]).write.partitionBy("procedure_name")
+            writer.mode("append").parquet(f"{tmp_path}/load_log.parquet")
+        return rows_of(loads.stream_load_health(spark, tmp_path, warehouse.location), "procedure_name", "attempts")
+
+    assert add_and_count(1, 2, 3) == [("load", 3)]
+    assert add_and_count(4) == [("load", 4)]
+
+
 def test_a_late_attempt_counts_in_its_own_hour(deliver):
     job = loads.load_health_job()
     deliver(job, attempt(1, "02:59:59"), attempt(2, "23:00:00"))
