@@ -56,7 +56,7 @@ def join_spread(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of two results by their group keys, in which a null key equals a null key."""
+    """An inner or left join in which a null key equals a null key."""
     right = right.withColumnsRenamed({key: f"_{key}" for key in keys})
     same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     return left.join(right, same_group, how).drop(*(f"_{key}" for key in keys))

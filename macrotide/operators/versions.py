@@ -15,16 +15,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [name for name in rows.columns if name not in keys and name not in order]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
-
-
-def superseding(updates: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The updates that are new or at least as late as the stored row, which comes along as the struct ``stored``.
-
-    Both sides hold each key once, so the joins cannot be skewed. The semi join lets a small batch filter the
-    stored table where it lies instead of shuffling it.
-    """
-    affected = stored.join(updates, list(keys), "left_semi")
-    values = F.struct(*(name for name in stored.columns if name not in keys))
-    paired = updates.join(affected.select(*keys, values.alias("stored")), list(keys), "left")
-    is_later = F.struct(*order) >= F.struct(*(f"stored.{name}" for name in order))
-    return paired.where(F.col("stored").isNull() | is_later)

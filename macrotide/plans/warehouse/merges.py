@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macrotide.indicators import SERIES
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import with_nearby, with_position, with_running_total
-from macrotide.operators.versions import latest_per_key, superseding
+from macrotide.operators.versions import latest_per_key
 from macrotide.plans.funding.companies import apply_sectors, sectored_from
 from macrotide.plans.series.levels import monthly_levels
 from macrotide.plans.series.readings import READING_KEY, current_values, numbers_only
@@ -55,7 +55,7 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         .when(F.col("value").eqNullSafe(F.col("stored.value")), "unchanged")
         .otherwise("updated")
     )
-    winners = superseding(updates, current.read(), READING_KEY, ["fetched_at"])
+    winners = current.superseding(updates, ["fetched_at"])
     taken = materialize(winners.select(*current.schema.names, change.alias("change")))
     warehouse.audited("merge_series", CURRENT_SERIES.name, lambda: current.upsert(taken)).require_success()
     return taken
@@ -72,12 +72,15 @@ def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame
     day, stored = F.col("observation_date"), warehouse.table(MONTHLY_LEVELS)
     taken = merge_responses(warehouse, responses)
     touched = materialize(taken.groupBy(*SERIES).agg(F.trunc(F.min(day), "quarter").alias("since")))
-    levels, values = (join_lookup(rows, touched, SERIES) for rows in (stored.read(), warehouse.read(CURRENT_SERIES)))
     refilled = day >= F.col("since")
 
+    def to_refill(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, touched, SERIES).where(refilled)
+
+    levels = stored.read(lambda rows: join_lookup(rows, touched, SERIES))
     seeds = levels.where(~refilled).groupBy(*SERIES).agg(F.max("source_date"), F.max_by("level", day))
-    filled = monthly_levels(numbers_only(values.where(refilled)).union(seeds), months)
-    new = join_lookup(filled, touched, SERIES).where(refilled)
+    readings = numbers_only(warehouse.table(CURRENT_SERIES).read(to_refill))
+    new = to_refill(monthly_levels(readings.union(seeds), months))
     old = levels.where(refilled).select(
         *READING_KEY, F.col("level").alias("old_level"), F.col("source_date").alias("old_source_date")
     )

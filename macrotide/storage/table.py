@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrotide.operators.joins import join_null_safe
 from macrotide.operators.rows import small_table
 from macrotide.operators.versions import latest_per_key
 from macrotide.storage.folders import Folder
@@ -23,6 +24,9 @@ WRITE_NAME = re.compile(rf"(\d{{10}})-({FULL}|{PART})(?:-([\w.-]+))?")
 
 MAX_UPSERTS = 16
 
+# Keeps the rows of some keys, and may add columns to them.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Write(NamedTuple):
     """One subfolder of a table."""
@@ -146,20 +150,35 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._upsert_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
 
-    def read(self) -> DataFrame:
-        """The last full write with the later upserts laid over it."""
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The last full write with the later upserts laid over it. Only what ``narrow`` keeps is joined for that."""
         writes = self._current_writes()
-        base = self._scan([write for write in writes if write.kind == FULL], self.schema)
+        base = narrow(self._scan([write for write in writes if write.kind == FULL], self.schema))
         upserts = [write for write in writes if write.kind == PART]
         if not upserts:
             return base
         changes = self._scan(upserts, self._upsert_schema)
-        # Both sides are plain scans, so adaptive execution can split the partition of a crowded key.
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        # Spark would move an anti join ahead of the narrowing, but leaves an outer join in place. Neither side is
+        # aggregated first, so adaptive execution can split the partition of a crowded key.
+        overlaid = join_null_safe(base, changes.select(*self.keys, "_write"), self.keys, "left")
+        untouched = overlaid.where(F.col("_write").isNull()).drop("_write")
+        changes = narrow(changes)
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(*self.schema.names))
+        return untouched.union(changes.where(~F.col("_removed")).select(*untouched.columns))
+
+    def superseding(self, updates: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The updates that are new or at least as late as the stored row, which comes along as the struct ``stored``.
+
+        Both sides must hold each key once, so the joins cannot be skewed. The semi join lets a small batch filter
+        the table where it lies instead of shuffling it.
+        """
+        affected = self.read(lambda rows: rows.join(updates, self.keys, "left_semi"))
+        stored = F.struct(*(name for name in self.schema.names if name not in self.keys)).alias("stored")
+        paired = updates.join(affected.select(*self.keys, stored), self.keys, "left")
+        is_later = F.struct(*order) >= F.struct(*(f"stored.{name}" for name in order))
+        return paired.where(F.col("stored").isNull() | is_later)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """The same as ``upsert``."""
@@ -187,8 +206,8 @@ class NewestTable(Table):
         super().__init__(spark, path, schema)
         self.keys, self.order = keys, order
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The winning rows. ``narrow`` may select whole keys first, so that only those are shuffled."""
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The winning rows. Only what ``narrow`` keeps is shuffled to find them."""
         return latest_per_key(narrow(super().read()), self.keys, self.order)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:

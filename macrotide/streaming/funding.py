@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from macrotide.functions.numbers import total
 from macrotide.functions.text import parse_date
 from macrotide.operators.rows import stacked
-from macrotide.operators.versions import latest_per_key, superseding
+from macrotide.operators.versions import latest_per_key
 from macrotide.plans.events import with_event_count
 from macrotide.plans.funding.companies import HOME_COUNTRY, OUTCOME_COUNTS, with_lookup_sector
 from macrotide.plans.warehouse.landing import quarantine_export_lines
 from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_company_updates
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.scratch import materialize
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
@@ -70,7 +71,7 @@ def crisis_funding_job(market_gics: DataFrame, events: DataFrame) -> StreamJob:
         quarantine_export_lines(warehouse, batch)
         offered = summary_shares(accepted_records(batch), market_gics, events)
         newest = latest_per_key(offered, ["permalink"], EXPORT_ORDER)
-        newer = superseding(newest, shares.read(), ["permalink"], EXPORT_ORDER)
+        newer = shares.superseding(materialize(newest), EXPORT_ORDER)
         shares.upsert(newer.withColumn("former", F.col("stored.share")), label)
         summary.replace(adjust_summary(summary.read(), shares.read_label(label)), label)
 

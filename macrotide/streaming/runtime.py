@@ -65,7 +65,9 @@ class StreamJob:
         rows, folder = tables[self.source], tables.path(self.source)
         inbox = warehouse.table(TableSpec("inbox", self.result.name, schemas.DELIVERED[self.source]))
         if len(rows.inputFiles()) < batches and not inbox.exists():
-            inbox.replace(rows, rows_per_file=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE))
+            size = rows.count()
+            writers = max(size // MAX_ROWS_PER_FILE, 1)
+            inbox.replace(rows.coalesce(writers), rows_per_file=min(math.ceil(size / batches), MAX_ROWS_PER_FILE))
         if inbox.exists():
             rows, (folder,) = inbox.read(), inbox.current_paths()
         stream = self.watch(warehouse.spark, folder, max(round(len(rows.inputFiles()) / batches), 1))

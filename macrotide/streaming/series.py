@@ -16,6 +16,7 @@ from macrotide.plans.warehouse.landing import quarantine_responses
 from macrotide.sources.responses import newest_values, parse_responses
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import cached, materialize
+from macrotide.storage.table import Narrowing
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
@@ -131,7 +132,7 @@ def latest_changes_job() -> StreamJob:
         settled = (F.add_months("horizon", 12) <= F.col("latest_date")).eqNullSafe(True)
         changes, unsettled = tried.where(settled).drop("horizon"), tried.where(~settled)
         if not unsettled.isEmpty():
-            changes = changes.unionByName(latest_changes(values.read(lambda rows: _of_series(rows, unsettled))))
+            changes = changes.unionByName(latest_changes(values.read(_series_in(unsettled))))
         results.upsert(changes, label, removed=F.col("latest_date").isNull())
 
     return StreamJob("series_observations", LATEST_CHANGES, typed_observations, apply)
@@ -143,7 +144,7 @@ def feed_status_job(static_files: DataFrame) -> StreamJob:
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         verdicts = warehouse.table(RESPONSE_VERDICTS)
         verdicts.upsert(batch, label)
-        history = verdicts.read(lambda rows: _of_series(rows, verdicts.read_label(label)))
+        history = verdicts.read(_series_in(verdicts.read_label(label)))
         warehouse.table(FEED_STATUS).upsert(feed_status(history, static_files), label)
 
     return StreamJob("api_responses", FEED_STATUS, response_verdicts, apply)
@@ -172,5 +173,6 @@ def _horizons(arrived: DataFrame, results: DataFrame) -> DataFrame:
     return touched.join(results, list(SERIES), "left").select(*SERIES, horizon.alias("horizon"))
 
 
-def _of_series(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return join_lookup(rows, touched.select(*SERIES).distinct(), SERIES, "left_semi")
+def _series_in(touched: DataFrame) -> Narrowing:
+    series = materialize(touched.select(*SERIES).distinct())
+    return lambda rows: join_lookup(rows, series, SERIES, "left_semi")
