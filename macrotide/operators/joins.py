@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A lookup is broadcast only within both limits. Files compress keys very well, so bytes alone prove little.
@@ -46,7 +46,7 @@ def join_spread(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     )
     lanes = F.coalesce("_lanes", F.lit(1))
 
-    def in_lanes(side, lane):
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         sized = side.withColumn("_key_hash", key_hash).join(F.broadcast(crowded), "_key_hash", "left")
         return sized.withColumn("_lane", lane).drop("_key_hash", "_lanes")
 

@@ -1,11 +1,12 @@
 """Falls, turbulence and tails of traded series, at their own frequency. Prices of zero or less are ignored."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import log_return
 from macrotide.indicators import ASSETS, SERIES, SHARES, TRADED
 from macrotide.operators.ordering import before
+from macrotide.operators.sequences import turning_points
 from macrotide.plans.events import climate, with_event_count
 from macrotide.plans.series.readings import by_date, readings_of
 from macrotide.sources.tables import SourceTables
@@ -67,29 +68,13 @@ def market_turns(readings: DataFrame, fall: float = 0.8, rise: float = 1.2) -> D
     """The peaks and troughs that separate bull from bear markets.
 
     A peak is confirmed by a price of at most ``fall`` times it, and a trough by one of at least ``rise`` times
-    it. Each turn depends on the one before, so a series (at most one price a day) is folded in date order.
+    it. Each turn depends on the one before, so a series (at most one price a day) is walked as one array.
     """
-
-    def advance(state: Column, price: Column) -> Column:
-        extreme, turns = F.coalesce(state["extreme"], price), state["turns"]
-        now, mark = price["value"], extreme["value"]
-        bull = F.size(turns) % 2 == 0
-        confirms = F.when(bull, now <= fall * mark).otherwise(now >= rise * mark)
-        extends = F.when(bull, now > mark).otherwise(now < mark)
-        turn = F.struct(extreme["day"].alias("turn_date"), mark.alias("turn_value"), price["day"].alias("confirmed_on"))
-        return F.struct(
-            F.when(confirms | extends, price).otherwise(extreme).alias("extreme"),
-            F.when(confirms, F.array_append(turns, turn)).otherwise(turns).alias("turns"),
-        )
-
-    start = F.struct(F.lit(None), F.array()).cast(
-        "struct<extreme: struct<day: date, value: double>,"
-        " turns: array<struct<turn_date: date, turn_value: double, confirmed_on: date>>>"
-    )
-    history = F.sort_array(F.collect_list(F.struct(F.col("observation_date").alias("day"), "value")))
-    walked = _prices(readings).groupBy(*SERIES).agg(F.aggregate(history, start, advance)["turns"].alias("turns"))
+    history = F.sort_array(F.collect_list(F.struct("observation_date", "value")))
+    series = _prices(readings).repartition(*SERIES).groupBy(*SERIES).agg(history.alias("history"))
+    turns = F.posexplode(turning_points("history", fall, rise)).alias("index", "turn")
     index = F.col("index")
-    return walked.select(*SERIES, F.posexplode("turns").alias("index", "turn")).select(
+    return series.select(*SERIES, turns).select(
         *SERIES,
         (index + 1).alias("turn_no"),
         F.when(index % 2 == 0, "peak").otherwise("trough").alias("kind"),

@@ -10,7 +10,7 @@ from macrotide.functions.dates import LAST_YEAR
 from macrotide.functions.numbers import clip, log_return
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
-from macrotide.operators.smoothing import hodrick_prescott
+from macrotide.operators.sequences import hodrick_prescott
 from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.models.registry import report_score
 from macrotide.plans.series.levels import level_readings, levels_from

@@ -23,6 +23,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 def typed_observations(observations: DataFrame) -> DataFrame:
     """The observations that have a valid date, with ``value`` null where it is not a number."""
+    # The two halves of parse_date, apart, so that the pattern runs once per row of the largest table.
     shaped = observations.where(F.col("obs_date").rlike(ISO_DATE))
     typed = shaped.select(
         *SERIES,

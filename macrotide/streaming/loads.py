@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import clock_slot, seconds_between
+from macrotide.functions.dates import clock_slot
 from macrotide.functions.numbers import total
 from macrotide.operators.ordering import before, so_far
 from macrotide.sources.tables import SourceTables
@@ -77,9 +77,9 @@ def session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     pieces = earlier.unionByName(fragments, allowMissingColumns=True)
 
     table = Window.partitionBy("table_name").orderBy("session_start", "stored_start")
-    pause = seconds_between(F.max("session_end").over(before(table)), "session_start")
+    opens = F.col("session_start") > F.max("session_end").over(before(table)) + gap
     merged = (
-        pieces.withColumn("opens", pause > SESSION_GAP_SECONDS)
+        pieces.withColumn("opens", opens)
         .withColumn("session_no", F.count_if("opens").over(so_far(table)))
         .groupBy("table_name", "session_no")
         .agg(*_combined(), F.collect_list("stored_start").alias("stored_starts"), F.count("*").alias("pieces"))

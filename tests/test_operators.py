@@ -13,7 +13,7 @@ from macrotide.operators.joins import join_lookup, join_spread
 from macrotide.operators.neighbours import nearest_earlier
 from macrotide.operators.ordering import so_far, whole, with_nearby, with_position, with_running_total
 from macrotide.operators.rows import small_table
-from macrotide.operators.smoothing import hodrick_prescott
+from macrotide.operators.sequences import hodrick_prescott
 from macrotide.session import session_settings
 from tests.support import rows_of
 

@@ -67,3 +67,8 @@ def test_the_panel_drops_mid_month_days_at_the_scan_and_fills_in_one_window(spar
 def test_observations_are_shuffled_once_to_reduce_and_once_to_group(spark, data_dir, name):
     plan = plan_of(spark, QUERIES[name](spark, data_dir))
     assert len(re.findall(r"hashpartitioning\(area_code", plan)) == 2
+
+
+@pytest.mark.parametrize("name", ["bull_bear_turns", "series_trend_cycle"])
+def test_a_series_goes_to_python_once(spark, data_dir, name):
+    assert operators_in(plan_of(spark, QUERIES[name](spark, data_dir))).count("ArrowEvalPython") == 1

@@ -115,7 +115,7 @@ def test_a_late_attempt_counts_in_its_own_hour(deliver):
 
 def test_a_late_attempt_joins_two_sessions(deliver):
     job = loads.retry_sessions_job()
-    apart = deliver(job, attempt(1, "01:45:00"), attempt(2, "02:45:00", "SUCCESS"), attempt(3, "03:15:01", None))
+    apart = deliver(job, attempt(1, "01:45:00"), attempt(2, "02:45:00", "SUCCESS"), attempt(3, "03:15:00.5", None))
     assert apart.count() == 3
     joined = deliver(job, attempt(4, "02:15:00"))
     assert rows_of(joined, "attempts", "failures", "final_status") == [(1, 0, None), (3, 2, "SUCCESS")]
