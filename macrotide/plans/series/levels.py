@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.dates import first_month_number_from, month_number
 from macrotide.indicators import MATCHED_BY_QUARTER, SERIES
-from macrotide.operators.ordering import before
+from macrotide.operators.ordering import before, so_far
 from macrotide.operators.spine import Spine, forward_fill
 from macrotide.operators.versions import latest_per_key
 from macrotide.plans.series.readings import FETCH_ORDER, READING_KEY, readings_of, typed_observations, wide_readings
@@ -92,7 +92,7 @@ def known_at_month_start(observations: DataFrame, months: DataFrame) -> DataFram
     """The latest reading of each series as it was known at every spine month, before any later revision.
 
     Each version of a date holds from the month it became known until the next version. It also stops mattering
-    once a later date has its final number, which rules out nearly all of them before they are spread over months.
+    once a later date has a number for good, which rules out nearly all of them before they are spread over months.
     """
     spine = Spine(months)
     day, slot = F.col("observation_date"), F.col("slot")
@@ -101,11 +101,14 @@ def known_at_month_start(observations: DataFrame, months: DataFrame) -> DataFram
     versions = latest_per_key(placed, [*READING_KEY, "slot"], FETCH_ORDER)
 
     newest_first = Window.partitionBy(*SERIES).orderBy(day.desc(), slot.desc())
-    revised = versions.withColumn(
-        "revised_in", F.when(F.lag(day).over(newest_first) == day, F.lag(slot).over(newest_first))
-    )
     is_number = F.col("value").isNotNull()
-    overtaken_in = F.min(F.when(is_number & F.col("revised_in").isNull(), slot)).over(before(newest_first))
+    revised = versions.withColumns(
+        {
+            "revised_in": F.when(F.lag(day).over(newest_first) == day, F.lag(slot).over(newest_first)),
+            "withdrawn": F.min(F.when(~is_number, day)).over(so_far(newest_first)).eqNullSafe(day),
+        }
+    )
+    overtaken_in = F.min(F.when(~F.col("withdrawn"), slot)).over(before(newest_first))
     spans = revised.withColumn("end_slot", F.least("revised_in", overtaken_in)).where(is_number)
 
     held = spine.repeat_until(spans, "end_slot")
