@@ -11,6 +11,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Split files and shuffles of a few megabytes over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let successive queries and stream batches reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session whose master and sizing come from ``spark-submit``."""
@@ -18,18 +31,9 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a single-machine session that keeps ``cores`` busy on files of a few megabytes."""
-    return cluster_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": "8g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "256k",
-            **(settings or {}),
-        }
-    )
+    """Start a single-machine session on so many ``cores``."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return cluster_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 @contextmanager
