@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 # A lookup is broadcast only within both limits. Files compress keys very well, so bytes alone prove little.
 BROADCAST_LIMIT_BYTES = 16 * 2**20
@@ -29,29 +30,36 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_spread(facts, lookup, keys, how)
 
 
-def join_spread(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_spread(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that salts the crowded keys of ``facts``.
 
     A crowded key, null included, is split into lanes of about ``ROWS_PER_LANE`` rows, and only its lookup rows
-    are copied, once per lane. A row's lane follows from its input partition, so a retried task makes the same
-    choice, and identical rows are spread too. The result is that of a plain join.
+    are copied, once per lane. A row's lane follows from its input partition and its plain columns, so a retried
+    task makes the same choice, and a key is spread whether its rows are identical or all in one partition. The
+    result is that of a plain join. A caller that has the ``count`` of facts per key saves a pass with ``counts``.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    if counts is None:
+        counts = facts.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        counts = counts.withColumn("_key_hash", key_hash).groupBy("_key_hash").agg(F.sum("count").alias("count"))
     crowded = (
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_LANE).cast("int").alias("_lanes"))
+        counts.select("_key_hash", F.ceil(F.col("count") / ROWS_PER_LANE).cast("int").alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), "_key_hash")
         .limit(MAX_CROWDED_KEYS)
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         sized = side.withColumn("_key_hash", key_hash).join(F.broadcast(crowded), "_key_hash", "left")
         return sized.withColumn("_lane", lane).drop("_key_hash", "_lanes")
 
-    left = in_lanes(facts, F.spark_partition_id() % lanes)
-    right = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    plain = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), "_lanes").cast("int")
+    left = in_lanes(facts, F.when(F.col("_lanes").isNull(), 0).otherwise(lane))
+    right = in_lanes(lookup, F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)))
     return left.join(right, [*keys, "_lane"], how).drop("_lane")
 
 

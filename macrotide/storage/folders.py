@@ -15,6 +15,14 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Callers pass only folders that they made in this run."""
+        self._file_system.delete(self._path, True)
+
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):

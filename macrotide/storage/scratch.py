@@ -4,11 +4,13 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.storage.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,10 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes the result for every later reader, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a ``materialize`` for the inner steps of a job. It takes Parquet options, and its tables go on leaving."""
+    folder = scratch_path(spark, "steps")
+    try:
+        yield lambda rows, **options: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
+    finally:
+        Folder(spark, folder).remove()
 
 
 @contextlib.contextmanager
@@ -47,6 +56,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="macrotide-", ignore_cleanup_errors=True)
