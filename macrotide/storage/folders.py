@@ -33,3 +33,8 @@ class Folder:
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
         return self._file_system.exists(self._path_type(self._path, relative_path))
+
+    def parents_of(self, pattern: str) -> list[str]:
+        """The sorted names of the folders that hold a match of a glob such as ``part-*/_SUCCESS``."""
+        found = self._file_system.globStatus(self._path_type(self._path, pattern)) or []
+        return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
