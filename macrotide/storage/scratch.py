@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.session import session_settings
 from macrotide.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,10 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextlib.contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
-    """Give a ``materialize`` for the inner steps of a job. It takes Parquet options, and its tables go on leaving."""
+    """Give a ``materialize`` for the inner steps of a job, which also takes Parquet options.
+
+    A step's shuffle files are released once its table is written, and the tables are removed on leaving.
+    """
     folder = scratch_path(spark, "steps")
+
+    def keep(rows: DataFrame, **options: str) -> DataFrame:
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            return _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
+
     try:
-        yield lambda rows, **options: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
+        yield keep
     finally:
         Folder(spark, folder).remove()
 
