@@ -13,6 +13,7 @@ from macrotide.llm.mixing import Mix, cyclic_weights, plan_mix
 from macrotide.llm.near_duplicates import near_duplicate_groups
 from macrotide.llm.quality import fit_quality_model, with_quality
 from macrotide.llm.token_store import read_tokens, write_tokens
+from macrotide.llm.toxicity import fit_toxicity_model, with_toxicity
 from macrotide.llm.unigram import fit_unigram_model, unigram_scores
 from macrotide.llm.warc import read_warc, write_warc
 from macrotide.operators.joins import join_lookup
@@ -66,6 +67,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_leaks(docs, find_leaks(docs, SourceTables(spark, data_dir).as_stored("benchmark")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, as ``labels`` marks it, and the verdict."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", in_fold(*TOXICITY_FOLD).alias("held_out"))
+    examples = join_lookup(docs.where(~F.col("held_out")), _labels(spark, data_dir, "toxic"), ["doc_id"])
+    return with_toxicity(docs, fit_toxicity_model(examples)).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of each document, and its probability."""
     docs = _documents(spark, data_dir)
