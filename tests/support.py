@@ -84,7 +84,7 @@ def stop_at_write(spec, after, write_first=False, error=Stopped):
 
 
 @contextmanager
-def only_scalable_plans(spark):
+def only_scalable_plans(spark, without_python=False):
     """Fail if any plan that is executed inside, intermediate writes included, has an ``UNSCALABLE`` operator."""
     store = spark._jsparkSession.sharedState().statusStore()
 
@@ -96,7 +96,8 @@ def only_scalable_plans(spark):
     yield
     executions = [store.execution(number) for number in range(first, last_id() + 1)]
     plans = "\n".join(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
-    faults = [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)]
+    unwanted = UNSCALABLE | ({"Python in a task": r"EvalPython|InArrow|InPandas"} if without_python else {})
+    faults = [fault for fault, pattern in unwanted.items() if re.search(pattern, plans)]
     assert plans and not faults, faults
 
 
