@@ -114,7 +114,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with ``min_score`` and is one of ``languages``, if given."""
+    """The rows, unchanged, whose language is identified with ``min_score`` and is one of ``languages``, if given.
+
+    A model without languages has no ground to doubt a text, so unless some are asked for, all with a letter stay.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(LETTER))
     judged = with_language(docs.select("text", F.struct("*").alias("row")), model)
     accepted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return judged.where(accepted & (F.col("score") >= min_score)).select("row.*")
