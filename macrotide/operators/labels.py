@@ -1,17 +1,12 @@
 """Spreading labels, wave by wave, among terms that occur together."""
 
-import itertools
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import functools
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.joins import join_lookup
-from macrotide.storage.scratch import materialize
-
-TERMS_PER_TASK = 200_000
+from macrotide.storage.scratch import materialize, scratch_tables
 
 
 def spread_labels(term_sets: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -20,77 +15,23 @@ def spread_labels(term_sets: DataFrame, seeds: DataFrame) -> DataFrame:
     In each ``wave`` a term takes the label that the labelled terms beside it hold with the most weight, the
     least label on ties. Seeds are wave 0, and terms that are never reached get no row.
 
-    Votes are counted per set and label, so pairs of terms are never formed. Once a set has voted all its terms
-    are labelled, and it drops out. When what is left fits one task, that task runs the long, thin tail of waves.
+    A wave joins only the terms of the wave before to the stored memberships, and writes only those that it labels.
+    Votes are counted per set and label, so pairs of terms are never formed.
     """
-    frontier, waiting = seeds, term_sets.where(F.size("terms") > 1)
-    labelled = seeds.withColumn("wave", F.lit(0))
-    is_voting = F.size("labels") > 0
-    for wave in itertools.count(1):
-        marked = materialize(_take_out_labelled(waiting, frontier))
-        voters, terms_left = marked.agg(F.count_if(is_voting), F.sum(F.size("terms"))).first()
-        if not voters:
-            return labelled
-        if wave > 1 and terms_left <= TERMS_PER_TASK:
-            return labelled.unionByName(_finish_in_task(marked, wave))
-        frontier, waiting = materialize(_elect(marked.where(is_voting))), marked.where(~is_voting)
-        labelled = labelled.unionByName(frontier.withColumn("wave", F.lit(wave)))
-
-
-def _take_out_labelled(term_sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Split each set into its unlabelled ``terms`` and the ``labels`` of the others; drop it if no term is left."""
-    members = term_sets.select("set_id", "weight", F.explode("terms").alias("term"))
-    regrouped = (
-        join_lookup(members, labels, ["term"], "left")
-        .groupBy("set_id", "weight")
-        .agg(
-            F.collect_list(F.when(F.col("label").isNull(), F.col("term"))).alias("terms"),
-            F.collect_list("label").alias("labels"),
-        )
-    )
-    return regrouped.where(F.size("terms") > 0)
-
-
-def _elect(voting: DataFrame) -> DataFrame:
-    label = F.col("label")
-    holders = F.size("labels") - F.size(F.array_remove("labels", label))
-    votes = (
-        voting.withColumn("label", F.explode(F.array_distinct("labels")))
-        .withColumn("votes", F.col("weight") * holders)
-        .withColumn("term", F.explode("terms"))
-        .groupBy("term", label)
-        .agg(F.sum("votes").alias("votes"))
-    )
-    return votes.groupBy("term").agg(F.min_by(label, F.struct(-F.col("votes"), label)).alias("label"))
-
-
-def _finish_in_task(marked: DataFrame, first_wave: int) -> DataFrame:
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = [row for batch in batches for row in batch.to_pylist()]
-        for wave, elected in enumerate(_remaining_waves(sets), first_wave):
-            waves = pa.array([wave] * len(elected), pa.int32())
-            yield pa.record_batch({"term": list(elected), "label": list(elected.values()), "wave": waves})
-
-    return marked.coalesce(1).mapInArrow(finish, "term string, label string, wave int")
-
-
-def _remaining_waves(sets: list[dict]) -> Iterator[dict[str, str]]:
-    sets_of_unlabelled = defaultdict(list)
-    for index, row in enumerate(sets):
-        for term in row["terms"]:
-            sets_of_unlabelled[term].append(index)
-    ballots = {index: Counter(row["labels"]) for index, row in enumerate(sets) if row["labels"]}
-    while True:
-        votes = defaultdict(Counter)
-        for index, holders in ballots.items():
-            weighted = {label: count * sets[index]["weight"] for label, count in holders.items()}
-            for term in sets_of_unlabelled.keys() & sets[index]["terms"]:
-                votes[term].update(weighted)
-        if not votes:
-            return
-        elected = {term: max(sorted(tally), key=tally.get) for term, tally in votes.items()}
-        yield elected
-        ballots = defaultdict(Counter)
-        for term, label in elected.items():
-            for index in sets_of_unlabelled.pop(term):
-                ballots[index][label] += 1
+    with scratch_tables(seeds.sparkSession) as keep:
+        linking = term_sets.where(F.size("terms") > 1)
+        members = keep(linking.select("set_id", "weight", F.explode("terms").alias("term")))
+        waves = [keep(seeds)]
+        while not waves[-1].isEmpty():
+            # A neighbour of the last wave that has a label got it in that wave or in the one before.
+            settled = functools.reduce(DataFrame.union, waves[-2:])
+            waves.append(keep(_elect(members, waves[-1], settled)))
+        numbered = (wave.withColumn("wave", F.lit(number)) for number, wave in enumerate(waves))
+        return materialize(functools.reduce(DataFrame.union, numbered))
+
+
+def _elect(members: DataFrame, frontier: DataFrame, settled: DataFrame) -> DataFrame:
+    ballots = join_lookup(members, frontier, ["term"]).groupBy("set_id", "label").agg(F.sum("weight").alias("votes"))
+    waiting = join_lookup(members, settled.select("term"), ["term"], "left_anti")
+    votes = waiting.join(ballots, "set_id").groupBy("term", "label").agg(F.sum("votes").alias("votes"))
+    return votes.groupBy("term").agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))

@@ -1,23 +1,25 @@
 """Exact nearest neighbours among earlier points, for vectors of a few dimensions.
 
-A bounded sample cuts space into cells of about ``POINTS_PER_CELL`` points, and gives every point a radius that is
-sure to hold its neighbours. Spark then sends each point only to the cells that this radius reaches and that hold
-something earlier, compares it with their points, and merges the cells' answers.
+Space is cut, axis by axis at quantiles that Spark computes, into a tree whose leaves are cells of about
+``POINTS_PER_CELL`` points. A point's own cell gives it a radius that is sure to hold its neighbours. Joins then lead
+it down the tree to the cells that this radius reaches and that hold something earlier, and it is compared with their
+points. The tree is a table for each level and is as deep as the data needs; no part of it leaves the executors.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrotide.storage.scratch import materialize
+from macrotide.functions.numbers import whole_quotient
+from macrotide.operators.joins import join_lookup
+from macrotide.storage.scratch import materialize, scratch_tables
 
 POINTS_PER_CELL = 1_024
-SAMPLES_PER_CELL = 256
-MAX_SAMPLE = 2_000_000
-MAX_DEPTH = 18
+BRANCHES = 4
 VISITS_PER_TASK = 50_000
 
 # Blocks of this size stay in the processor's cache.
@@ -33,121 +35,92 @@ def nearest_earlier(points: DataFrame, count: int) -> DataFrame:
     ``(key, time)`` must be unique, and ``points`` is read several times. The result has ``key``, ``time``,
     ``match_rank``, ``match_key``, ``match_time`` and ``distance``; ties go to the least key and time.
     """
-    cuts, sample = _sample_cells(points, count)
-    home = F.arrow_udf(lambda vector: pa.array(_cells_of(cuts, _matrix(vector))), "bigint")
-    # Of identical points of one time, only the first few by key can be anyone's neighbours.
-    copy_no = F.row_number().over(Window.partitionBy("vector", "time").orderBy("key"))
-    useful = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count).drop("copy_no")
-    residents = materialize(useful.withColumn("cell", home("vector")))
-    boxes = _cell_boxes(residents, len(cuts), sample["vector"].shape[1])
-
-    @F.arrow_udf("struct<radius: double, cells: array<bigint>>")
-    def route(vector: pa.Array, time: pa.Array) -> pa.Array:
-        vectors, times = _matrix(vector), time.to_numpy()
-        radii = _safe_radii(cuts, sample, vectors, times, count)
-        return pa.StructArray.from_arrays([radii, _cells_within(boxes, vectors, times, radii)], ["radius", "cells"])
-
-    routed = materialize(points.withColumn("route", route("vector", "time")))
-    visits = routed.select(*points.columns, "route.radius", F.explode("route.cells").alias("cell"))
-    # A cell with many visits is copied into several lanes. There are at most 2^MAX_DEPTH cells to broadcast.
-    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("lanes")))
-    visitors = visits.join(lanes, "cell").withColumn("lane", F.pmod(F.xxhash64("key", "time"), "lanes"))
-    hosts = residents.join(lanes, "cell").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-
-    key, time = (points.schema[name].dataType.simpleString() for name in ("key", "time"))
-    found = (
-        visitors.groupBy("cell", "lane")
-        .cogroup(hosts.drop("lanes").groupBy("cell", "lane"))
+    size, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    depth = math.ceil(math.log(max(size / POINTS_PER_CELL, 1), BRANCHES))
+    point = Window.partitionBy("key", "time")
+    with scratch_tables(points.sparkSession) as keep:
+        placed = points.withColumn("cell", F.lit(0).cast("long"))
+        for level in range(depth):
+            placed = keep(_split(placed, level % width, keep))
+        # Of identical points of one time, only the first few by key can be anyone's neighbours.
+        residents = keep(_first_rows(placed, ["vector", "time"], ["key"], count))
+
+        at_home = _search(placed.withColumn("radius", F.lit(math.inf)), residents, ["cell"], count)
+        reach = F.when(F.count("*") == count, F.max("distance") * SLACK)
+        radii = at_home.groupBy("key", "time").agg(reach.alias("radius"))
+        visits = points.join(radii, ["key", "time"], "left").fillna(math.inf, ["radius"]).withColumn("cell", F.lit(0))
+        for height in reversed(range(depth)):
+            visits = _descend(keep(visits), keep(_nodes(residents, height, width, count)), width, count)
+
+        visits = keep(visits.withColumn("cell", F.col("cell").cast("long")))
+        # A cell with many visits is copied into several lanes.
+        lanes = keep(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("lanes")))
+        visitors = join_lookup(visits, lanes, ["cell"]).withColumn("lane", F.pmod(F.xxhash64("key", "time"), "lanes"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        hosts = join_lookup(residents, lanes, ["cell"]).withColumn("lane", every_lane).drop("lanes")
+        rank = F.row_number().over(point.orderBy("distance", "match_key", "match_time")).alias("match_rank")
+        found = _search(visitors, hosts, ["cell", "lane"], count)
+        ranked = found.select("key", "time", rank, "match_key", "match_time", "distance")
+        return materialize(ranked.where(F.col("match_rank") <= count))
+
+
+def _split(placed: DataFrame, axis: int, keep: Callable) -> DataFrame:
+    """Cut every cell into ``BRANCHES`` equal parts along an axis. A tiny shift by hash lets equal values part too."""
+    value = F.col("vector")[axis]
+    shifted = value + (F.abs(value) + 1) * F.hash("key", "time", F.lit(axis)) / 2.0**61
+    shares = [branch / BRANCHES for branch in range(1, BRANCHES)]
+    cuts = keep(placed.groupBy("cell").agg(F.percentile_approx(shifted, shares, 200).alias("cuts")))
+    branch = sum((shifted > F.col("cuts")[cut]).cast("int") for cut in range(len(shares)))
+    return join_lookup(placed, cuts, ["cell"]).withColumn("cell", F.col("cell") * BRANCHES + branch).drop("cuts")
+
+
+def _nodes(residents: DataFrame, height: int, width: int, count: int) -> DataFrame:
+    """Each ``node`` so far above the leaves: its parent ``cell``, its box, and its ``count`` earliest points."""
+    below = residents.withColumn("node", whole_quotient("cell", BRANCHES**height))
+    axes = [F.col("vector")[axis] for axis in range(width)]
+    boxes = below.groupBy("node").agg(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high"))
+    earliest = _first_rows(below, ["node"], ["time", "key"], count)
+    elders = earliest.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("time", "vector"))).alias("elders"))
+    return boxes.join(elders, "node").withColumn("cell", whole_quotient("node", BRANCHES))
+
+
+def _descend(visits: DataFrame, nodes: DataFrame, width: int, count: int) -> DataFrame:
+    """Move visits to the children within reach. A child whose elders are all earlier shortens the point's radius."""
+    vector, elders, axes = F.col("vector"), F.col("elders"), range(width)
+
+    def length(offsets: list[Column]) -> Column:
+        return F.sqrt(sum(offset * offset for offset in offsets))
+
+    gap = length([F.greatest(F.col("low")[i] - vector[i], vector[i] - F.col("high")[i], F.lit(0.0)) for i in axes])
+    farthest = F.array_max(F.transform(elders, lambda elder: length([elder["vector"][i] - vector[i] for i in axes])))
+    bound = F.when(F.get(elders, count - 1)["time"] < F.col("time"), farthest * SLACK)
+    return (
+        join_lookup(visits.withColumn("cell", F.col("cell").cast("long")), nodes, ["cell"])
+        .where((elders[0]["time"] < F.col("time")) & (gap <= F.col("radius")))
+        .select("key", "time", "vector", "node", gap.alias("gap"), F.least("radius", bound).alias("radius"))
+        .withColumn("radius", F.min("radius").over(Window.partitionBy("key", "time")))
+        .where(F.col("gap") <= F.col("radius"))
+        .select("key", "time", "vector", "radius", F.col("node").alias("cell"))
+    )
+
+
+def _first_rows(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
+    """The first rows of each group. Spark applies the limit in every task before it shuffles."""
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("number", number).where(F.col("number") <= count).drop("number")
+
+
+def _search(visitors: DataFrame, residents: DataFrame, group: list[str], count: int) -> DataFrame:
+    key, time = (visitors.schema[name].dataType.simpleString() for name in ("key", "time"))
+    hosts = residents.select(*(F.col(name).alias(name) for name in residents.columns))
+    return (
+        visitors.groupBy(*group)
+        .cogroup(hosts.groupBy(*group))
         .applyInArrow(
             lambda visiting, living: _search_cell(visiting, living, count),
             f"key {key}, time {time}, match_key {key}, match_time {time}, distance double",
         )
     )
-    rank = F.row_number().over(Window.partitionBy("key", "time").orderBy("distance", "match_key", "match_time"))
-    ranked = found.select("key", "time", rank.alias("match_rank"), "match_key", "match_time", "distance")
-    return ranked.where(F.col("match_rank") <= count)
-
-
-def _sample_cells(points: DataFrame, count: int) -> tuple[list, dict[str, np.ndarray]]:
-    """The cuts of a k-d tree, and the sample behind them in time order. The earliest points are always in it."""
-    size = max(points.count(), 1)
-    share = min(SAMPLES_PER_CELL / POINTS_PER_CELL, MAX_SAMPLE / size)
-    drawn = points.where(F.pmod(F.xxhash64("key", "time"), F.lit(round(1 / share))) == 0)
-    rows = drawn.union(points.orderBy("time", "key").limit(count)).distinct().toArrow().sort_by("time")
-    vectors = _matrix(rows["vector"].combine_chunks())
-    depth = min(max(math.ceil(math.log2(size / POINTS_PER_CELL)), 0), MAX_DEPTH)
-    cuts = _median_cuts(np.unique(vectors, axis=0), depth)
-    return cuts, {"vector": vectors, "time": rows["time"].to_numpy(), "cell": _cells_of(cuts, vectors)}
-
-
-def _median_cuts(vectors: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per tree level, the axis and threshold that halve each node along its widest side."""
-    cuts, nodes = [], [vectors]
-    for _ in range(depth):
-        axes = [node.var(axis=0).argmax() if len(node) else 0 for node in nodes]
-        sides = [node[:, axis] for node, axis in zip(nodes, axes)]
-        thresholds = [np.median(np.unique(side)) if len(side) else 0.0 for side in sides]
-        cuts.append((np.array(axes), np.array(thresholds)))
-        upper = [side > threshold for side, threshold in zip(sides, thresholds)]
-        nodes = [half for node, above in zip(nodes, upper) for half in (node[~above], node[above])]
-    return cuts
-
-
-def _cells_of(cuts: list, vectors: np.ndarray) -> np.ndarray:
-    cells = np.zeros(len(vectors), dtype=np.int64)
-    for axes, thresholds in cuts:
-        cells = 2 * cells + (vectors[np.arange(len(vectors)), axes[cells]] > thresholds[cells])
-    return cells
-
-
-def _cell_boxes(residents: DataFrame, depth: int, width: int) -> list[tuple[np.ndarray, ...]]:
-    """Per tree level from the root down, each node's earliest time and the corners of its bounding box."""
-    axes = [F.col("vector")[axis] for axis in range(width)]
-    # Negating the upper corner makes every bound a minimum.
-    minima = [F.min(bound) for bound in (F.col("time"), *axes, *(-axis for axis in axes))]
-    bounds = np.full((2**depth, len(minima)), np.inf)
-    for cell, *found in residents.groupBy("cell").agg(*minima).collect():
-        bounds[cell] = found
-    levels = [bounds.reshape(2**level, -1, len(minima)).min(axis=1) for level in range(depth + 1)]
-    return [(level[:, 0], level[:, 1 : 1 + width], -level[:, 1 + width :]) for level in levels]
-
-
-def _safe_radii(cuts: list, sample: dict, vectors: np.ndarray, times: np.ndarray, count: int) -> np.ndarray:
-    """A distance within which each point has ``count`` earlier points, or all that there are.
-
-    It is measured to the sampled points of the point's own cell, or else of the smallest node around it that has
-    enough earlier ones. Only a node's earliest samples are used, which keeps the work per point bounded.
-    """
-    first = _distances(vectors, times, sample["vector"][:count], sample["time"][:count])
-    radii = np.where(np.isfinite(first), first, 0).max(axis=1)
-    pending = np.flatnonzero(np.isfinite(first).sum(axis=1) == count)
-    homes = _cells_of(cuts, vectors)
-    by_cell = np.argsort(sample["cell"], kind="stable")
-    starts = np.searchsorted(sample["cell"][by_cell], np.arange(2 ** len(cuts) + 1))
-    for height in range(len(cuts) + 1):
-        nodes, settled = homes[pending] >> height, np.zeros(len(pending), dtype=bool)
-        for node in np.unique(nodes):
-            near = np.sort(by_cell[starts[node << height] : starts[(node + 1) << height]])[: 2 * SAMPLES_PER_CELL]
-            if len(near) >= count:
-                inside = nodes == node
-                asked = pending[inside]
-                distances = _distances(vectors[asked], times[asked], sample["vector"][near], sample["time"][near])
-                reach = np.partition(distances, count - 1, axis=1)[:, count - 1]
-                radii[asked], settled[inside] = np.minimum(radii[asked], reach), np.isfinite(reach)
-        pending = pending[~settled]
-    return radii * SLACK
-
-
-def _cells_within(boxes: list, vectors: np.ndarray, times: np.ndarray, radii: np.ndarray) -> pa.Array:
-    """For each point, the cells that hold an earlier point and whose box its radius reaches."""
-    rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
-    for level, (earliest, low, high) in enumerate(boxes):
-        if level:
-            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-        outside = np.maximum(np.maximum(low[nodes] - vectors[rows], vectors[rows] - high[nodes]), 0)
-        reached = (earliest[nodes] < times[rows]) & (np.linalg.norm(outside, axis=1) <= radii[rows])
-        rows, nodes = rows[reached], nodes[reached]
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)), nodes)
 
 
 def _search_cell(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
@@ -155,15 +128,15 @@ def _search_cell(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Tabl
     residents = residents.sort_by([("key", "ascending"), ("time", "ascending")])
     vectors, others = (_matrix(table["vector"].combine_chunks()) for table in (visitors, residents))
     times, other_times = visitors["time"].to_numpy(), residents["time"].to_numpy()
-    nearest, distance = np.zeros((len(times), count), dtype=np.int64), np.zeros((len(times), count))
-    step = max(1, DISTANCES_AT_ONCE // len(others))
-    for block in (slice(start, start + step) for start in range(0, len(times), step)):
+    nearest, distance = np.zeros((len(times), count), dtype=np.int64), np.full((len(times), count), np.inf)
+    step = max(1, DISTANCES_AT_ONCE // max(len(others), 1))
+    for block in (slice(start, start + step) for start in range(0, len(times) if len(others) else 0, step)):
         distances = _distances(vectors[block], times[block], others, other_times)
         for rank in range(count):
             best = np.arange(len(distances)), distances.argmin(axis=1)
             nearest[block, rank], distance[block, rank] = best[1], distances[best]
             distances[best] = np.inf
-    within = distance <= visitors["radius"].to_numpy()[:, None]
+    within = np.isfinite(distance) & (distance <= visitors["radius"].to_numpy()[:, None])
     askers = visitors.select(["key", "time"]).take(np.nonzero(within)[0])
     matches = residents.select(["key", "time"]).take(nearest[within])
     return pa.table(

@@ -1,18 +1,19 @@
 """Models of companies: what becomes of them, and which sector their tags suggest."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import clip, positive
 from macrotide.functions.text import parse_date, split_tags
+from macrotide.operators.bayes import classify_tags, fit_tag_model
 from macrotide.operators.rows import small_table, with_computed
 from macrotide.plans.events import with_event_count
 from macrotide.plans.funding.companies import HOME_COUNTRY, OUTCOMES, with_lookup_sector
-from macrotide.plans.models.registry import report_score, save_and_load
+from macrotide.plans.models.registry import new_version, report_score, save_and_load
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import materialize
 from macrotide.storage.warehouse import Warehouse
@@ -68,20 +69,9 @@ def predict_sectors(warehouse: Warehouse, companies: DataFrame, market_gics: Dat
             *described, unknown.cast("string").alias("predicted_sector"), unknown.cast("double").alias("confidence")
         )
 
-    stages = [
-        StringIndexer(inputCol="lookup_sector", outputCol="label"),
-        CountVectorizer(inputCol="tags", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.3),
-    ]
-    model = save_and_load(warehouse, "company_sector", Pipeline(stages=stages).fit(train))
-    indexer, vectorizer, classifier = model.stages
-    sectors = list(indexer.labels)
-    scored = classifier.transform(vectorizer.transform(rows)).select(
-        *described,
-        F.get(F.lit(sectors), F.col("prediction").cast("int")).alias("predicted_sector"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-    # The indexer lists the commonest sector first.
+    path = new_version(warehouse, "company_sector")
+    sectors = fit_tag_model(train.select(F.col("lookup_sector").alias("label"), "tags"), path)
+    scored = classify_tags(rows, path).select(*described, F.col("label").alias("predicted_sector"), "confidence")
     guesses = F.col("predicted_sector"), F.lit(sectors[0])
     accuracies = [F.avg((F.col("lookup_sector") == guess).cast("double")) for guess in guesses]
     test = scored.where("split = 'test'")

@@ -20,9 +20,14 @@ MODEL_SCORES = TableSpec(
 FittedModel = TypeVar("FittedModel", bound=Model)
 
 
+def new_version(warehouse: Warehouse, name: str) -> str:
+    """The path of a new version under ``models/<name>``."""
+    return f"{warehouse.location}/models/{name}/{warehouse.clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def save_and_load(warehouse: Warehouse, name: str, model: FittedModel) -> FittedModel:
-    """Save ``model`` as a new version under ``models/<name>`` and return the saved copy, which is what scores."""
-    path = f"{warehouse.location}/models/{name}/{warehouse.clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    """Save ``model`` as a new version and return the saved copy, which is what scores."""
+    path = new_version(warehouse, name)
     model.save(path)
     return type(model).load(path)
 

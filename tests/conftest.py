@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from macrotide.operators import components, joins, labels, neighbours, ordering
+from macrotide.catalog import all_queries
+from macrotide.operators import components, joins, neighbours, ordering
 from macrotide.session import local_session
 from macrotide.storage import table
 from macrotide.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
-from tests.support import write_folder
+from tests.support import rows_of, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -59,9 +60,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
-    monkeypatch.setattr(labels, "TERMS_PER_TASK", 0)
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 16)
-    monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 60)
     monkeypatch.setattr(table, "MAX_UPSERTS", 1)
 
@@ -69,3 +68,14 @@ def tiny_limits(monkeypatch):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a query, with any parameters, over the given tables' rows, and return its sorted rows."""
+
+    def query(name, parameters=None, **tables):
+        folder = write_folder(tmp_path_factory.mktemp("given"), **tables)
+        return rows_of(all_queries()[name](spark, folder, **(parameters or {})))
+
+    return query

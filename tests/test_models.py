@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from macrotide.operators.bayes import classify_tags, fit_tag_model
 from macrotide.operators.rows import small_table
 from macrotide.plans.funding.companies import OUTCOMES
 from macrotide.plans.models.companies import (
@@ -92,6 +93,13 @@ def test_unseen_tags_get_a_sector_if_anything_was_learned(spark, warehouse, look
     assert rows_of(found, "predicted_sector", "confidence") == [expected] * 2
 
 
+def test_a_rare_tag_counts_however_many_tags_there_are(spark, tmp_path):
+    examples = spark.range(300_000).selectExpr("string(id % 2) AS label", "array(concat('tag', id)) AS tags")
+    fit_tag_model(examples, str(tmp_path))
+    judged = classify_tags(examples.withColumnRenamed("label", "given"), str(tmp_path))
+    assert judged.where("label = given").count() == 300_000
+
+
 def test_precedents_are_the_true_nearest_earlier_years(spark, any_dir):
     vectors, expected = vectors_of(any_dir), []
     for (area, year), vector in vectors.iterrows():

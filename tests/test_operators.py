@@ -79,6 +79,12 @@ def test_a_large_lookup_is_not_broadcast_and_copies_of_one_row_are_spread(spark)
     assert sum(sizes) == 400 and max(sizes) <= 200
 
 
+def test_a_crowded_key_within_one_partition_is_spread(spark):
+    crowd = spark.range(400, numPartitions=1).withColumn("key", F.col("id") * 0)
+    joined = join_spread(crowd, small_table(spark, [(0, "x")], "key int, extra string"), ["key"])
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) <= 200
+
+
 def test_components_of_long_chains_and_large_hubs(spark):
     dice = random.Random(3)
     names = [f"n{index:03}" for index in dice.sample(range(400), 400)]
