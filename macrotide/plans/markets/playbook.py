@@ -9,15 +9,14 @@ best and worst sectors of event years, so the backtest shows who was right in a
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import LAST_YEAR
 from macrotide.indicators import DOLLAR, GOLD, INTEREST_PAYMENTS, YIELD
+from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import before, whole
-from macrotide.plans.events import join_by_year, with_event_count
+from macrotide.plans.events import with_event_count
 from macrotide.plans.funding.companies import funded_from
 from macrotide.plans.funding.rotation import curated_returns, leading_sectors
 from macrotide.plans.series.levels import panel_from
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.scratch import materialize
 
 # Each signal is the direction of an indicator over a year: 1 up, -1 down, 0 flat or unknown.
 SIGNALS = {"rate_signal": YIELD, "burden_signal": INTEREST_PAYMENTS, "dollar_signal": DOLLAR, "gold_signal": GOLD}
@@ -44,7 +43,7 @@ def expected_returns(signals: DataFrame, performance: DataFrame) -> DataFrame:
     signals, so running sums give the weighted mean without pairing up years.
     """
     gain = F.col("realised_return_pct")
-    history = join_by_year(signals, _sector_years(performance), "year")
+    history = _with_sectors(signals, performance)
     earlier = before(Window.partitionBy("area_code", "sector").orderBy("year"))
 
     def weighted_sum(value: Column) -> Column:
@@ -123,9 +122,14 @@ def playbook_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_record(sector_stances(signals, tables["sector_performance"]))
 
 
-def _sector_years(performance: DataFrame) -> DataFrame:
-    """Every year from each sector's first curated return on, with that year's ``realised_return_pct``, if any."""
-    listed = curated_returns(performance).where(F.col("year").between(1, LAST_YEAR))
+def _with_sectors(signals: DataFrame, performance: DataFrame) -> DataFrame:
+    """Each area-year once for every sector with a curated return by then, with that year's return, if any.
+
+    The hand-kept table names a few sectors, which travel as one list, so no year beyond the data is made.
+    """
+    listed = curated_returns(performance).where(F.col("year") >= 1)
     returns = listed.groupBy("year", "sector").agg(F.avg("return_pct").alias("realised_return_pct"))
-    spans = listed.groupBy("sector").agg(F.sequence(F.min("year"), F.lit(LAST_YEAR)).alias("year"))
-    return materialize(spans.withColumn("year", F.explode("year")).join(returns, ["year", "sector"], "left"))
+    starts = listed.groupBy("sector").agg(F.min("year").alias("since"))
+    sectors = starts.agg(F.collect_list(F.struct("sector", "since"))).scalar()
+    paired = signals.withColumn("sectors", sectors).select(*signals.columns, F.inline("sectors"))
+    return join_lookup(paired.where("since <= year").drop("since"), returns, ["year", "sector"], "left")

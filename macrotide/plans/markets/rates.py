@@ -11,7 +11,7 @@ from macrotide.operators.ordering import before, so_far
 from macrotide.operators.rows import stacked
 from macrotide.operators.spine import by_month, months_earlier, with_month_no
 from macrotide.plans.events import with_event_count
-from macrotide.plans.series.levels import panel_from
+from macrotide.plans.series.levels import levels_from, panel_from
 from macrotide.plans.series.readings import year_end_values
 from macrotide.sources.tables import SourceTables
 
@@ -163,12 +163,16 @@ def interest_burden(observations: DataFrame) -> DataFrame:
     )
 
 
-def curve_inversions(panel: DataFrame, events: DataFrame) -> DataFrame:
+def curve_inversions(levels: DataFrame, events: DataFrame, max_age_months: int = 6) -> DataFrame:
     """Every run of spine months in which an area's policy rate was above its 10-year yield, and what followed.
 
     ``share_return`` covers the twelve months from the start, and ``event_next_year`` says whether the crisis
-    calendar has the year after it.
+    calendar has the year after it. Levels never expire, so one whose reading is over ``max_age_months`` old counts
+    as unknown: a series that stopped reporting can neither start nor prolong a spell, nor give a return.
     """
+    recent = F.when(F.col("age_months") <= max_age_months, F.col("level"))
+    columns = (F.max(F.when(F.col("indicator") == name, recent)).alias(name) for name in (YIELD, POLICY_RATE, SP500))
+    panel = levels.repartition("area_code").groupBy("area_code", "observation_date").agg(*columns)
     area, month, spread = by_month("area_code"), F.col("observation_date"), F.col(YIELD) - F.col(POLICY_RATE)
     inverted = (spread < 0).eqNullSafe(True)
     months = with_month_no(panel).withColumns(
@@ -214,7 +218,7 @@ def interest_burden_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return interest_burden(SourceTables(spark, data_dir)["series_observations"])
 
 
-def yield_curve_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def yield_curve_inversions(spark: SparkSession, data_dir: str, max_age_months: int = 6) -> DataFrame:
     """The spells of short rates above long ones, the classic warning of a downturn, with what came next."""
     tables = SourceTables(spark, data_dir)
-    return curve_inversions(panel_from(tables, [YIELD, POLICY_RATE, SP500]), tables["economic_events"])
+    return curve_inversions(levels_from(tables, [YIELD, POLICY_RATE, SP500]), tables["economic_events"], max_age_months)

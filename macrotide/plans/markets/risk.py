@@ -1,11 +1,11 @@
 """Falls, turbulence and tails of traded series, at their own frequency. Prices of zero or less are ignored."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import log_return
 from macrotide.indicators import ASSETS, SERIES, SHARES, TRADED
-from macrotide.operators.ordering import before
+from macrotide.operators.ordering import before, so_far
 from macrotide.operators.sequences import turning_points
 from macrotide.plans.events import climate, with_event_count
 from macrotide.plans.series.readings import by_date, readings_of
@@ -45,22 +45,37 @@ def drawdowns(readings: DataFrame) -> DataFrame:
 
 
 def trailing_volatility(readings: DataFrame, days: int = 365) -> DataFrame:
-    """Each price's log return, with the mean price and the deviation of returns over the trailing ``days``."""
-    series = Window.partitionBy(*SERIES).orderBy("day_number")
-    trailing = series.rangeBetween(1 - days, 0)
+    """Each price's log return, with the mean price and the deviation of returns over the trailing ``days``.
+
+    Spark would add a sliding frame up anew for every row. Time is cut into blocks of ``days`` instead, so that each
+    frame is an end of the block before and a beginning of its own. Both are running aggregates, and their moments
+    are merged (Chan et al., 1979), which is linear and loses no precision to a slipped decimal point.
+    """
+    day, lent = F.unix_date("observation_date"), F.col("lent")
     returns = (
         _prices(readings)
-        .withColumn("day_number", F.unix_date("observation_date"))
-        .withColumn("previous", F.lag("value").over(series))
-        .withColumn("log_return", log_return("value", "previous"))
+        .withColumn("previous", F.lag("value").over(by_date()))
+        .select(*SERIES, "observation_date", "value", log_return("value", "previous").alias("log_return"))
+        .withColumn("lent", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumns({"block": F.floor(day / days) + lent.cast("int"), "place": F.pmod(day, F.lit(days))})
+    )
+    block = Window.partitionBy(*SERIES, "block")
+    parts = (
+        returns.withColumn("old", _moments(lent, so_far(block.orderBy(F.desc("place"), lent))))
+        .where(~lent)
+        .withColumn("new", _moments(~lent, so_far(block.orderBy("place"))))
     )
-    return returns.select(
+    old, new = F.col("old"), F.col("new")
+    prices, count = old["prices"] + new["prices"], old["count"] + new["count"]
+    between = F.try_divide((old["mean"] - new["mean"]) ** 2 * old["count"] * new["count"], count)
+    squares = F.zeroifnull(old["squares"]) + F.zeroifnull(new["squares"]) + F.zeroifnull(between)
+    return parts.select(
         *SERIES,
         "observation_date",
         "log_return",
-        F.count("*").over(trailing).alias("window_readings"),
-        F.avg("value").over(trailing).alias("moving_average"),
-        F.stddev_samp("log_return").over(trailing).alias("volatility"),
+        prices.alias("window_readings"),
+        ((F.zeroifnull(old["sum"]) + new["sum"]) / prices).alias("moving_average"),
+        F.when(count > 1, F.sqrt(squares / (count - 1))).alias("volatility"),
     )
 
 
@@ -123,3 +138,15 @@ def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prices(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("value") > 0)
+
+
+def _moments(counted: Column, frame: WindowSpec) -> Column:
+    """Of the ``counted`` rows in a frame: the number and sum of prices; the count, mean and squares of returns."""
+    price, change = F.when(counted, F.col("value")), F.when(counted, F.col("log_return"))
+    return F.struct(
+        F.count(price).over(frame).alias("prices"),
+        F.sum(price).over(frame).alias("sum"),
+        F.count(change).over(frame).alias("count"),
+        F.avg(change).over(frame).alias("mean"),
+        F.regr_sxx(change, change).over(frame).alias("squares"),
+    )

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import LAST_YEAR
 from macrotide.functions.numbers import clip, log_return
 from macrotide.indicators import CPI, DEBT, SERIES, TRADED
 from macrotide.operators.rows import small_table
@@ -43,7 +42,8 @@ def backtest_inflation(warehouse: Warehouse, readings: DataFrame, first_origin:
     inputs = [F.lit(1.0), *(F.when(F.abs(rate) < MAX_INFLATION, rate).otherwise(last_year) for rate in rates)]
     outcome = log_return("actual_cpi", price)
     examples = history.where((F.abs(outcome) < MAX_INFLATION) & (F.abs(last_year) < MAX_INFLATION))
-    weights = _expanding_fits(examples, F.col("month_no") + 12, inputs, outcome - last_year)
+    last_month = history.agg(F.max("month_no")).first()[0] or 0
+    weights = _expanding_fits(examples, F.col("month_no") + 12, inputs, outcome - last_year, last_month)
 
     origins = history.where(F.col("origin_month") >= first_origin)
     correction = F.zeroifnull(sum(F.col("weights")[index] * value for index, value in enumerate(inputs)))
@@ -103,8 +103,10 @@ def _price_history(readings: DataFrame) -> DataFrame:
     return history.where(F.col("ago_12").isNotNull()).withColumns(rates)
 
 
-def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column], target: Column) -> DataFrame:
-    """Ridge ``weights`` for every ``month_no`` of the calendar, fitted on the examples known by then.
+def _expanding_fits(
+    examples: DataFrame, known_in: Column, inputs: list[Column], target: Column, last_month: int
+) -> DataFrame:
+    """Ridge ``weights`` for every ``month_no`` up to ``last_month``, fitted on the examples known by then.
 
     Spark sums the normal equations per month. Only those sums are collected, one small row per calendar month.
     """
@@ -113,7 +115,7 @@ def _expanding_fits(examples: DataFrame, known_in: Column, inputs: list[Column],
     products = [F.expr(f"sum(x{row} * x{column})") for row, column in itertools.product(range(size), range(size + 1))]
     monthly = {month: np.reshape(sums, (size, -1)) for month, *sums in terms.groupBy("month").agg(*products).collect()}
     system, fits = RIDGE * np.eye(size, size + 1), []
-    for month, following in itertools.pairwise([*sorted(monthly), 12 * (LAST_YEAR + 1)]):
+    for month, following in itertools.pairwise([*sorted(monthly), last_month + 1]):
         system += monthly[month]
         fits.append((month, following - 1, np.linalg.solve(system[:, :size], system[:, size]).tolist()))
     spans = small_table(examples.sparkSession, fits, "first int, last int, weights array<double>")

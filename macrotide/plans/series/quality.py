@@ -127,9 +127,12 @@ def spikes(readings: DataFrame, reach: int = 5, deviations: float = 10.0) -> Dat
 
 
 def copy_drift(static: DataFrame, live: DataFrame) -> DataFrame:
-    """Per series with static readings: how far they are from the live ones of the same dates, and how much older."""
-    day = F.col("observation_date")
-    difference = F.abs(F.try_divide(F.col("value") - F.col("live"), "live"))
+    """Per series with static readings: how far they are from the live ones of the same dates, and how much older.
+
+    A difference is a share of the live value. Against a live zero, any other value differs by one.
+    """
+    day, gap = F.col("observation_date"), F.abs(F.col("value") - F.col("live"))
+    difference = F.coalesce(F.try_divide(gap, F.abs("live")), F.signum(gap))
     last_static, last_live = (F.max(F.when(F.col(name).isNotNull(), day)) for name in ("value", "live"))
     return (
         static.join(live.withColumnRenamed("value", "live"), list(READING_KEY), "full")
@@ -139,6 +142,7 @@ def copy_drift(static: DataFrame, live: DataFrame) -> DataFrame:
             F.count(difference).alias("compared_readings"),
             F.avg(difference).alias("mean_difference"),
             F.max(difference).alias("max_difference"),
+            F.max(gap).alias("max_absolute_difference"),
             last_static.alias("last_static_date"),
             F.datediff(last_live, last_static).alias("days_behind"),
         )
