@@ -4,6 +4,8 @@ Spark's ``date_trunc`` and ``timestampdiff`` pass a zoneless timestamp through t
 moves it around daylight-saving changes. The timestamp helpers here use interval arithmetic instead.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from macrotide.functions.text import as_column
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Valid dates have four-digit years.
-LAST_YEAR = 9999
+
+def date_literal(day: date) -> Column:
+    """A date as a column. It travels as text, which no time zone or old calendar can shift."""
+    return F.lit(day.isoformat()).cast("date")
 
 
 def month_number(day: Column | str) -> Column:

@@ -4,14 +4,17 @@ Measures travel in long form, ``(*keys, grain, period, value)``, so one plan ser
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.functions.dates import date_literal
 from macrotide.functions.numbers import relative_change
 from macrotide.operators.rows import stacked
 
-GRAINS = ("month", "quarter", "year")
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+GRAINS = tuple(GRAIN_MONTHS)
 
 # Report label of each column of compare_years.
 TIME_CALCULATIONS = {"Current Value": "current_value", "Prior Year": "prior_year", "YoY %": "yoy"}
@@ -67,6 +70,41 @@ def compare_years(values: DataFrame, keys: Sequence[str], last_day: Column) -> D
     return paired.withColumn("yoy", relative_change("current_value", "prior_year"))
 
 
+def compare_range(values: DataFrame, keys: Sequence[str], day: str, grain: str, first: date, last: date) -> DataFrame:
+    """The latest monthly ``value`` in each ``cell`` of a date range, beside that of the same dates a year earlier.
+
+    The cells are each ``period`` of the grain, cut to the range, and the ``total`` of the range. A prior value
+    counts even where it lies before the range. The total is made from the periods, so values are read once.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; choose from {GRAINS}")
+    first, last, filed_on, role = date_literal(first), date_literal(last), F.col("filed_on"), F.col("role")
+    filings = {"current": F.col(day), "prior": F.add_months(day, 12)}
+    reading = F.struct(F.col(day).alias("day"), "value")
+    periods = (
+        values.where(F.col("value").isNotNull())
+        .select("*", stacked("role", "filed_on", filings))
+        .where(filed_on.between(first, last))
+        .groupBy(*keys, F.trunc(filed_on, grain).alias("start"))
+        .agg(*(F.max(F.when(role == name, reading)).alias(name) for name in filings))
+    )
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(F.greatest(start, first).alias("date_from"), F.least(end, last).alias("date_to"))
+
+    period = span(F.col("start"), F.date_sub(F.add_months("start", GRAIN_MONTHS[grain]), 1))
+    cells = periods.select("*", stacked("cell", "span", {"period": period, "total": span(first, last)}))
+    return (
+        cells.groupBy(*keys, "cell", "span.date_from", "span.date_to")
+        .agg(
+            F.max("current.day").alias("last_date"),
+            F.max_by("current.value", "current.day").alias("current_value"),
+            F.max_by("prior.value", "prior.day").alias("prior_value"),
+        )
+        .withColumn("yoy", relative_change("current_value", "prior_value"))
+    )
+
+
 def time_calculations(values: DataFrame, keys: Sequence[str], last_day: Column) -> DataFrame:
     """``compare_years`` as one labelled ``(time_calculation, value)`` row per result that is not blank."""
     results = {label: F.col(name) for label, name in TIME_CALCULATIONS.items()}

@@ -121,9 +121,12 @@ def levels_from(tables: SourceTables, indicators: Sequence[str] | None = None) -
     return monthly_levels(level_readings(tables["series_observations"], indicators), tables.months())
 
 
-def panel_from(tables: SourceTables, indicators: Sequence[str]) -> DataFrame:
-    """``monthly_panel`` of a data folder."""
-    return monthly_panel(tables["series_observations"], tables.months(), indicators)
+def panel_from(tables: SourceTables, indicators: Sequence[str], areas: Sequence[str] | None = None) -> DataFrame:
+    """``monthly_panel`` of a data folder. Areas are filled one by one, so choosing ``areas`` filters the scan."""
+    observations = tables["series_observations"]
+    if areas is not None:
+        observations = observations.where(F.col("area_code").isin(list(areas)))
+    return monthly_panel(observations, tables.months(), indicators)
 
 
 def series_monthly_levels(spark: SparkSession, data_dir: str) -> DataFrame:

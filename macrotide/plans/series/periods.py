@@ -1,13 +1,15 @@
 """Series by month, quarter and year: the calendar, bars, period-end levels and year-over-year change."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotide.functions.dates import date_literal
 from macrotide.functions.text import parse_date
-from macrotide.indicators import CPI, GOLD, NASDAQ, SERIES, SP500
-from macrotide.operators.measures import GRAINS, period_end, time_calculations, with_periods
+from macrotide.indicators import CPI, GOLD, NASDAQ, PANEL, SERIES, SP500
+from macrotide.operators.measures import GRAINS, compare_range, period_end, time_calculations, with_periods
 from macrotide.operators.rows import stacked
 from macrotide.plans.events import with_event_count
 from macrotide.plans.series.levels import panel_from
@@ -60,18 +62,22 @@ def period_bars(readings: DataFrame, grains: Sequence[str] = GRAINS) -> DataFram
     )
 
 
-def level_measures(
-    panel: DataFrame, events: DataFrame, measures: Sequence[str] = LEVEL_MEASURES, grains: Sequence[str] = GRAINS
-) -> DataFrame:
-    """Each indicator's last date and value per area and period, as a report over the indicator mart shows them.
+def dated_measures(panel: DataFrame, events: DataFrame, measures: Sequence[str] = LEVEL_MEASURES) -> DataFrame:
+    """The ``value`` of each ``measure`` per area and month, as a report over the indicator mart shows it.
 
     The mart repeats a month once per event of its year and a measure sums the rows of a date, so a level counts
     that many times. Multiplying gives the same value without making the rows.
     """
     sums = {name: F.col(name) * F.greatest("event_count", F.lit(1)) for name in measures}
     counted = with_event_count(panel, events, F.year("observation_date"))
-    weighted = counted.select("area_code", "observation_date", stacked("measure", "value", sums))
-    ends = period_end(weighted, ["area_code", "measure"], "observation_date", grains)
+    return counted.select("area_code", "observation_date", stacked("measure", "value", sums))
+
+
+def level_measures(
+    panel: DataFrame, events: DataFrame, measures: Sequence[str] = LEVEL_MEASURES, grains: Sequence[str] = GRAINS
+) -> DataFrame:
+    """The last date and value of the ``dated_measures`` per area and period."""
+    ends = period_end(dated_measures(panel, events, measures), ["area_code", "measure"], "observation_date", grains)
     return ends.select("area_code", "grain", "period", "measure", "last_date", "value")
 
 
@@ -85,14 +91,60 @@ def series_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_bars(readings_of(SourceTables(spark, data_dir)["series_observations"]))
 
 
-def period_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last date and value of prices, gold and shares in every month, quarter and year."""
-    tables = SourceTables(spark, data_dir)
-    return level_measures(panel_from(tables, LEVEL_MEASURES), tables["economic_events"])
+def period_end_levels(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = LEVEL_MEASURES,
+    grains: Sequence[str] = GRAINS,
+    areas: Sequence[str] | None = None,
+    date_from: date = date.min,
+    date_to: date = date.max,
+) -> DataFrame:
+    """The last date and value of prices, gold and shares in every month, quarter and year.
 
+    The dates choose whole periods by their first day, after filling, so any choice is a slice of the full result.
+    """
+    tables = SourceTables(spark, data_dir)
+    levels = level_measures(_report_panel(tables, measures, areas), tables["economic_events"], measures, grains)
+    return levels.where(F.col("period").between(date_literal(date_from), date_literal(date_to)))
+
+
+def indicator_time_intelligence(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = LEVEL_MEASURES,
+    grains: Sequence[str] = GRAINS,
+    areas: Sequence[str] | None = None,
+    date_from: date = date.min,
+    date_to: date = date.max,
+) -> DataFrame:
+    """Current value, prior year and year-over-year change of the period-end levels.
 
-def indicator_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current value, prior year and year-over-year change of the period-end levels."""
+    The choices are those of ``period_end_levels``. A prior year counts even if it lies before ``date_from``.
+    """
     last_month = SourceTables(spark, data_dir).months().agg(F.max("month_date")).scalar()
-    results = time_calculations(period_end_levels(spark, data_dir), ["area_code", "measure"], last_month)
-    return results.select("area_code", "grain", "period", "measure", "time_calculation", "value")
+    levels = period_end_levels(spark, data_dir, measures, grains, areas)
+    results = time_calculations(levels, ["area_code", "measure"], last_month)
+    chosen = results.where(F.col("period").between(date_literal(date_from), date_literal(date_to)))
+    return chosen.select("area_code", "grain", "period", "measure", "time_calculation", "value")
+
+
+def report_range_measures(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = PANEL,
+    areas: Sequence[str] | None = None,
+    grain: str = "year",
+    date_from: date = date(1973, 2, 15),
+    date_to: date = date(2025, 6, 15),
+) -> DataFrame:
+    """Level measures under a report's filters: each period cut to the date range, against a year earlier."""
+    tables = SourceTables(spark, data_dir)
+    values = dated_measures(_report_panel(tables, measures, areas), tables["economic_events"], measures)
+    return compare_range(values, ["area_code", "measure"], "observation_date", grain, date_from, date_to)
+
+
+def _report_panel(tables: SourceTables, measures: Sequence[str], areas: Sequence[str] | None) -> DataFrame:
+    if not measures or not set(measures) <= set(PANEL):
+        raise ValueError(f"choose one or more measures from {PANEL}, not {measures}")
+    return panel_from(tables, list(dict.fromkeys(measures)), areas)
