@@ -37,6 +37,11 @@ CALENDAR_DAYS = "observation_date string"
 
 CURATED_FILES = "file_id bigint, table_name string, delivered_at timestamp_ntz, csv_text string"
 
+SECTOR_RETURNS = """
+    return_id bigint, area_code string, year int, sector string, return_pct string, published_at timestamp_ntz"""
+
+SECTOR_ALIASES = "sector string, gics_sector string"
+
 DELIVERED = {
     "series_observations": SERIES_OBSERVATIONS,
     "api_responses": API_RESPONSES,
@@ -50,4 +55,6 @@ DELIVERED = {
     "data_sources": DATA_SOURCES,
     "calendar_days": CALENDAR_DAYS,
     "curated_files": CURATED_FILES,
+    "sector_returns": SECTOR_RETURNS,
+    "sector_aliases": SECTOR_ALIASES,
 }

@@ -16,6 +16,7 @@ ODD_VALUES = [None, "", ".", "NaN", "inf", "1d", "1,000", "\t5", "1e999", "0x10"
 SPELLINGS = ["Apps", " Apps ", "apps", "Apps\t"]
 MARKETS = [None, "", "  ", *SPELLINGS, "Bio", "Cars", "Éclairs", "éclairs", "Hulls", "Ice Rinks"]
 STATUSES = [None, "operating", "operating", "acquired", "closed", "Closed", "ipo"]
+ALIASES = [(" A ", "A"), ("A", "Z"), ("A", None), ("a", "A"), ("F", None), (None, "A"), *zip("BCDE", "BCDE")]
 AREAS = ["USA", "usa", "Nord"]
 
 # Clocks in New York skipped from 02:00 to 03:00 on this night.
@@ -57,6 +58,8 @@ def write_awkward_folder(folder, seed):
             (dice.choice([None, 1999, 2019, 2020, 2022, 2023]), "x", dice.choice([None, *"ABCDE"]), value, None)
             for value in ODD_VALUES + ["7", "-3", "+12"] * 10
         ],
+        sector_returns=_sector_returns(random.Random(seed)),
+        sector_aliases=ALIASES,
         data_sources=[("hot", "B", None), ("hot", "A", None), ("unused", None, None), (None, "C", None)],
         calendar_days=[(text,) for text in BAD_DATES + _calendar(dice)],
     )
@@ -208,3 +211,18 @@ def _log(dice):
         )
         for log_id in dice.sample(range(10**6), 500)
     ]
+
+
+def _sector_returns(dice):
+    rows = [
+        (
+            return_id,
+            dice.choice(AREAS),
+            dice.choice([None, *range(2018, 2024)]),
+            dice.choice([None, "", "a", "B ", "B\t", *"ABCDEFG"]),
+            dice.choice([*ODD_VALUES, "7%", *["4", "-120.5", "16"] * 4]),
+            CLOCK_CHANGE + timedelta(hours=dice.randrange(3)),
+        )
+        for return_id in dice.sample(range(2**40), 500)
+    ]
+    return _with_repeats(dice, rows)
