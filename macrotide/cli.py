@@ -3,17 +3,23 @@
 import argparse
 import inspect
 import logging
+import types
+import typing
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.catalog import all_queries
-from macrotide.plans.warehouse.refresh import reload_table, run_daily
-from macrotide.plans.warehouse.staging import CURATED, STAGING
-from macrotide.plans.warehouse.views import export_views, publish_views
+from macrotide.plans.monitoring.upkeep import maintain_log
+from macrotide.plans.warehouse.ingest import ingest_daily, refresh_from_files
+from macrotide.plans.warehouse.publishing import publish_views
+from macrotide.plans.warehouse.refresh import reload_table
+from macrotide.plans.warehouse.staging import CURATED
 from macrotide.session import cluster_session, local_session
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.warehouse import SUCCESS, Warehouse
+from macrotide.storage.scratch import expiring_scratch
+from macrotide.storage.warehouse import FAILED, LOAD_LOG, SUCCESS, Warehouse
 
 SHOWN_ROWS = 40
 
@@ -34,19 +40,50 @@ def _list(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     query = all_queries()[options.query]
-    stores_tables = "location" in inspect.signature(query).parameters
-    extra = {"location": options.warehouse} if stores_tables else {}
-    _deliver(query(_session(options), options.data_dir, **extra), options.output)
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    chosen = {"location": options.warehouse} if "location" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{options.query} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}")
+        chosen[name] = _converted(text, parameters[name].annotation)
+    spark = _session(options)
+    with expiring_scratch(spark):
+        _deliver(query(spark, options.data_dir, **chosen), options.output)
     return 0
 
 
+def _converted(text: str, annotation: object) -> object:
+    """A parameter's value from its text. Lists are separated by commas, and dates are ISO dates."""
+    kind = typing.get_origin(annotation)
+    if kind in (types.UnionType, typing.Union):
+        return _converted(text, typing.get_args(annotation)[0])
+    if kind is Sequence:
+        return [_converted(item, typing.get_args(annotation)[0]) for item in text.split(",")]
+    if annotation is bool:
+        return {"true": True, "false": False}[text.lower()]
+    return annotation.fromisoformat(text) if annotation in (date, datetime) else annotation(text)
+
+
 def _daily(options: argparse.Namespace) -> int:
     warehouse = Warehouse(_session(options), options.warehouse)
-    run = run_daily(warehouse, SourceTables(warehouse.spark, options.data_dir))
-    if options.export:
-        export_views(warehouse, run.views)
-    run.todays_loads.show(SHOWN_ROWS, truncate=False)
-    return 0 if all(step.status == SUCCESS for step in run.steps.collect()) else 1
+    with expiring_scratch(warehouse.spark):
+        feeds, run = ingest_daily(warehouse, SourceTables(warehouse.spark, options.data_dir))
+        run.todays_loads.show(SHOWN_ROWS, truncate=False)
+        return 0 if all(step.status == SUCCESS for step in [*feeds, *run.steps.collect()]) else 1
+
+
+def _files(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(_session(options), options.warehouse)
+    log = warehouse.table(LOAD_LOG)
+    today, first_id = warehouse.clock().date(), log.next_number()
+    refresh_from_files(warehouse, options.folder).show(SHOWN_ROWS, truncate=False)
+    return 0 if log.days(today).where(f"log_id >= {first_id} AND status = '{FAILED}'").isEmpty() else 1
+
+
+def _compact(options: argparse.Namespace) -> int:
+    for path in maintain_log(Warehouse(_session(options), options.warehouse)):
+        print(path)
+    return 0
 
 
 def _reload(options: argparse.Namespace) -> int:
@@ -58,8 +95,6 @@ def _reload(options: argparse.Namespace) -> int:
 def _sql(options: argparse.Namespace) -> int:
     warehouse = Warehouse(_session(options), options.warehouse)
     publish_views(warehouse)
-    for spec in STAGING:
-        warehouse.read(spec).createOrReplaceTempView(spec.name)
     _deliver(warehouse.spark.sql(options.statement), options.output)
     return 0
 
@@ -87,22 +122,31 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("data_dir", help=data_help)
     run.add_argument("--warehouse", help="where a query that stores tables keeps them (default: a scratch folder)")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     run.add_argument("--output", help=output_help)
     run.set_defaults(command=_run)
 
-    daily = commands.add_parser("daily", help="create or refresh a warehouse and show the day's log")
+    daily = commands.add_parser("daily", help="land all feeds, refresh a warehouse and show the day's log")
     daily.add_argument("warehouse")
     daily.add_argument("data_dir", help=data_help)
-    daily.add_argument("--export", action="store_true", help="also store the views and list them in the catalog")
     daily.set_defaults(command=_daily)
 
+    files = commands.add_parser("files", help="create or refresh a warehouse from plain CSV and JSON files")
+    files.add_argument("warehouse")
+    files.add_argument("folder", help="the deliveries and their manifest")
+    files.set_defaults(command=_files)
+
+    compact = commands.add_parser("compact", help="compact the load log and list the folders that it no longer needs")
+    compact.add_argument("warehouse")
+    compact.set_defaults(command=_compact)
+
     reload = commands.add_parser("reload", help="replace a curated table from a CSV file")
     reload.add_argument("warehouse")
     reload.add_argument("table", choices=CURATED)
     reload.add_argument("file")
     reload.set_defaults(command=_reload)
 
-    sql = commands.add_parser("sql", help="run Spark SQL over a warehouse's views and staging tables")
+    sql = commands.add_parser("sql", help="run Spark SQL over a warehouse's tables and views, named <layer>.<name>")
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     sql.add_argument("--output", help=output_help)

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from macrotide.indicators import PANEL
 from macrotide.operators.measures import GRAINS, compare_years, per_date_sums, period_end
-from macrotide.plans.warehouse.views import RATE_CYCLE_INDICATORS, mart_economic_indicators, mart_rate_cycles
+from macrotide.plans.warehouse.views import RATE_CYCLE_INDICATORS, view_from_folder
 from macrotide.sources.tables import SourceTables
 
 
 def measure_per_date_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator summed over the indicator mart's rows of a month, as a report that adds them up shows it."""
-    return per_date_sums(mart_economic_indicators(spark, data_dir), PANEL, ["area_code"], "observation_date")
+    mart = view_from_folder(SourceTables(spark, data_dir), "mart_economic_indicators")
+    return per_date_sums(mart, PANEL, ["area_code"], "observation_date")
 
 
 def time_yoy_pct(spark: SparkSession, data_dir: str, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The rate-cycle mart's period-end levels, each beside its prior year and the change between them."""
-    keys = ["area_code", "measure"]
-    values = per_date_sums(mart_rate_cycles(spark, data_dir), RATE_CYCLE_INDICATORS, ["area_code"], "observation_date")
-    last_month = SourceTables(spark, data_dir).months().agg(F.max("month_date")).scalar()
+    tables, keys = SourceTables(spark, data_dir), ["area_code", "measure"]
+    mart = view_from_folder(tables, "mart_rate_cycles")
+    values = per_date_sums(mart, RATE_CYCLE_INDICATORS, ["area_code"], "observation_date")
+    last_month = tables.months().agg(F.max("month_date")).scalar()
     return compare_years(period_end(values, keys, "observation_date", grains), keys, last_month)

@@ -9,26 +9,22 @@ from macrotide.operators.ordering import with_nearby, with_position, with_runnin
 from macrotide.operators.versions import latest_per_key
 from macrotide.plans.funding.companies import apply_sectors, sectored_from
 from macrotide.plans.series.levels import monthly_levels
-from macrotide.plans.series.readings import READING_KEY, current_values, numbers_only
+from macrotide.plans.series.readings import READING_KEY, numbers_only
 from macrotide.plans.warehouse.landing import quarantine_export_lines, quarantine_responses
 from macrotide.plans.warehouse.staging import COMPANIES
+from macrotide.plans.warehouse.store import LIVE_SERIES, VERSION_ORDER, dated, load_first_fetches, response_versions
 from macrotide.sources.company_exports import EXPORT_ORDER, accepted_records, parse_company_updates
-from macrotide.sources.responses import newest_values, parse_responses
+from macrotide.sources.responses import parse_responses
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import cached, materialize
 from macrotide.storage.warehouse import INTERMEDIATE, TableSpec, Warehouse
 
-CURRENT_SERIES = TableSpec(
-    INTERMEDIATE,
-    "current_series",
-    "area_code string, indicator string, observation_date date, value double, fetched_at timestamp_ntz",
-    keys=READING_KEY,
-)
 MONTHLY_LEVELS = TableSpec(
     INTERMEDIATE,
     "monthly_levels",
     "area_code string, indicator string, observation_date date, level double, source_date date, age_months int",
     keys=READING_KEY,
+    bucket_by=SERIES,
 )
 COMPANY_HISTORY = TableSpec(
     INTERMEDIATE,
@@ -42,23 +38,23 @@ TRACKED = ("status", "market", "funding_total_usd", "funding_rounds")
 
 
 def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Merge a batch of responses into the current series. Answers older than what is stored are ignored.
+    """Merge a batch of responses into the series store. Answers older than what is stored are ignored.
 
     Returns the rows that were taken, with their ``change``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    current = warehouse.table(CURRENT_SERIES)
+    current = warehouse.table(LIVE_SERIES)
     with cached(parse_responses(responses)) as parsed:
         quarantine_responses(warehouse, parsed)
-        updates = materialize(newest_values(parsed))
+        updates = materialize(response_versions(parsed))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("value").eqNullSafe(F.col("stored.value")), "unchanged")
         .otherwise("updated")
     )
-    winners = current.superseding(updates, ["fetched_at"])
+    winners = current.superseding(updates, VERSION_ORDER)
     taken = materialize(winners.select(*current.schema.names, change.alias("change")))
-    warehouse.audited("merge_series", CURRENT_SERIES.name, lambda: current.upsert(taken)).require_success()
-    return taken
+    warehouse.audited("merge_series", LIVE_SERIES.name, lambda: current.upsert(taken)).require_success()
+    return dated(taken)
 
 
 def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame) -> DataFrame:
@@ -77,9 +73,9 @@ def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame
     def to_refill(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, touched, SERIES).where(refilled)
 
-    levels = stored.read(lambda rows: join_lookup(rows, touched, SERIES))
+    levels = stored.read_near(touched, lambda rows: join_lookup(rows, touched, SERIES))
     seeds = levels.where(~refilled).groupBy(*SERIES).agg(F.max("source_date"), F.max_by("level", day))
-    readings = numbers_only(warehouse.table(CURRENT_SERIES).read(to_refill))
+    readings = numbers_only(warehouse.table(LIVE_SERIES).read_near(touched, to_refill))
     new = to_refill(monthly_levels(readings.union(seeds), months))
     old = levels.where(refilled).select(
         *READING_KEY, F.col("level").alias("old_level"), F.col("source_date").alias("old_source_date")
@@ -100,8 +96,9 @@ def merge_companies(warehouse: Warehouse, lines: DataFrame, market_gics: DataFra
     parsed = parse_company_updates(lines)
     quarantine_export_lines(warehouse, parsed)
     newest = latest_per_key(accepted_records(parsed), ["permalink"], EXPORT_ORDER)
-    records = apply_sectors(newest.withColumn("gics_sector", F.lit(None)), market_gics)
-    known = staged.read().select("permalink", F.lit("replaced").alias("change")).distinct()
+    records = materialize(apply_sectors(newest.withColumn("gics_sector", F.lit(None)), market_gics))
+    near = staged.read_near(records, lambda rows: rows.where(F.col("permalink").isNotNull()))
+    known = near.select("permalink", F.lit("replaced").alias("change")).distinct()
     merged = materialize(records.join(known, "permalink", "left").fillna("inserted", ["change"]))
     warehouse.audited("merge_companies", COMPANIES.name, lambda: staged.upsert(merged)).require_success()
     return merged.select("permalink", "change")
@@ -130,17 +127,19 @@ def company_versions(records: DataFrame) -> DataFrame:
 def series_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the waiting responses into the current series, and return the table with what happened to each row."""
     warehouse, sources = Warehouse(spark, location), SourceTables(spark, data_dir)
-    warehouse.create_missing({CURRENT_SERIES: current_values(sources["series_observations"])})
+    load_first_fetches(warehouse, sources["series_observations"])
     changes = merge_responses(warehouse, sources["api_responses"]).select(*READING_KEY, "change")
-    return warehouse.read(CURRENT_SERIES).join(changes, list(READING_KEY), "left").fillna("unchanged", ["change"])
+    merged = dated(warehouse.read(LIVE_SERIES)).drop("feed", "source_id")
+    return merged.join(changes, list(READING_KEY), "left").fillna("unchanged", ["change"])
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Update the stored monthly levels from the waiting responses, and return every restated cell."""
     warehouse, sources = Warehouse(spark, location), SourceTables(spark, data_dir)
     months = sources.months()
-    warehouse.create_missing({CURRENT_SERIES: current_values(sources["series_observations"])})
-    warehouse.create_missing({MONTHLY_LEVELS: monthly_levels(numbers_only(warehouse.read(CURRENT_SERIES)), months)})
+    load_first_fetches(warehouse, sources["series_observations"])
+    readings = numbers_only(dated(warehouse.read(LIVE_SERIES)))
+    warehouse.create_missing({MONTHLY_LEVELS: monthly_levels(readings, months)})
     return refresh_levels(warehouse, sources["api_responses"], months)
 
 

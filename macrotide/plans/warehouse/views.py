@@ -1,10 +1,10 @@
-"""The eight published views: three that clean and align staging, and five marts for reports.
+"""The eight views over a data folder: three that clean and align staging, and five marts for reports.
 
-Views are lazy and belong to the Spark session. Each is bound to the staging tables as they were when it was
-published, so a refresh ends by publishing them again.
+Each query registers its own result as a session view, and nothing else. A warehouse's views live in catalog
+schemas (see ``publishing``), so no query can replace them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,8 @@ from macrotide.plans.events import tag_events
 from macrotide.plans.funding.companies import sectored_from
 from macrotide.plans.funding.crises import crisis_funding, funding_summary
 from macrotide.plans.series.levels import areas_of, monthly_panel
-from macrotide.plans.warehouse.landing import served_observations
-from macrotide.plans.warehouse.staging import SERIES_OBSERVATIONS, STAGING
 from macrotide.sources.tables import SourceTables
-from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
+from macrotide.storage.warehouse import INTERMEDIATE, MART
 
 RATE_CYCLE_INDICATORS = (CPI, YIELD, SP500, GOLD, NASDAQ)
 
@@ -78,47 +76,24 @@ VIEWS = {
 }
 
 
-def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Bind the intermediate views and then the marts to the current staging tables, which must all exist."""
-    if missing := [spec.name for spec in STAGING if not warehouse.table(spec).exists()]:
-        raise LookupError(f"cannot publish views before these tables are loaded: {', '.join(missing)}")
-    bound = {spec.name: warehouse.read(spec) for spec in STAGING}
-    bound[SERIES_OBSERVATIONS.name] = served_observations(warehouse)
-    for name in VIEWS:
-        bound[name] = _publish(name, bound.__getitem__)
-    return {name: bound[name] for name in VIEWS}
-
-
-def export_views(warehouse: Warehouse, views: Mapping[str, DataFrame]) -> None:
-    """Store published views in their layers and list them in Spark's catalog as ``<layer>.<name>``.
-
-    Report tools in other sessions can then read them through a shared metastore. Each catalog entry is switched
-    to its new files only once they are complete.
-    """
-    spark = warehouse.spark
-    for name, rows in views.items():
-        layer = VIEWS[name].layer
-        stored = warehouse.table(TableSpec(layer, name, rows.schema.toNullable().toDDL()))
-        stored.replace(rows)
-        (path,) = stored.current_paths()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-        if spark.catalog.tableExists(f"`{layer}`.{name}"):
-            spark.sql(f"ALTER TABLE `{layer}`.{name} SET LOCATION {{path}}", path=path)
-        else:
-            spark.catalog.createTable(f"`{layer}`.{name}", path, "parquet", stored.schema)
-
-
-def publish_from_folder(tables: SourceTables, name: str, **options) -> DataFrame:
-    """Publish one view, and those it rests on, over a data folder that stands in for staging without a copy."""
+def view_from_folder(tables: SourceTables, name: str, **options) -> DataFrame:
+    """One view over a data folder that stands in for staging without a copy."""
 
     def staged(source: str) -> DataFrame:
         if source in VIEWS:
-            return publish_from_folder(tables, source)
+            return view_from_folder(tables, source)
         if source == "month_spine":
             return tables.months()
         return sectored_from(tables) if source == "companies" else tables[source]
 
-    return _publish(name, staged, **options)
+    return VIEWS[name].build(*map(staged, VIEWS[name].inputs), **options)
+
+
+def publish_from_folder(tables: SourceTables, name: str, **options) -> DataFrame:
+    """``view_from_folder``, also registered as a session view of that name."""
+    rows = view_from_folder(tables, name, **options)
+    rows.createOrReplaceTempView(name)
+    return rows
 
 
 def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +134,3 @@ def mart_economic_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_rate_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow monthly panel behind the rate-cycle report."""
     return publish_from_folder(SourceTables(spark, data_dir), "mart_rate_cycles")
-
-
-def _publish(name: str, resolve: Callable[[str], DataFrame], **options) -> DataFrame:
-    view = VIEWS[name]
-    rows = view.build(*map(resolve, view.inputs), **options)
-    rows.createOrReplaceTempView(name)
-    return rows

@@ -1,24 +1,37 @@
 """The delivered tables of one data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macrotide import schemas
 from macrotide.operators.spine import month_spine
 
+# The column that tells when a row of a feed arrived.
+ARRIVAL = {"series_observations": "fetched_at", "api_responses": "fetched_at", "curated_files": "delivered_at"}
+
 
 class SourceTables:
-    """Reads ``<data_dir>/<table>.parquet``, a file or a folder of files, with the table's declared schema."""
+    """Reads ``<data_dir>/<table>.parquet``, a file or a folder of files, with the table's declared schema.
+
+    With ``known_before``, the feeds in ``ARRIVAL`` show only what had arrived before then, to replay an earlier day.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, known_before: datetime | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.known_before = known_before
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.DELIVERED[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(schemas.DELIVERED[name]).parquet(self.path(name))
+        if self.known_before and name in ARRIVAL:
+            return rows.where(F.col(ARRIVAL[name]) < F.lit(self.known_before.isoformat()).cast("timestamp_ntz"))
+        return rows
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have, for loads that check the width themselves."""

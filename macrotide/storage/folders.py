@@ -1,7 +1,13 @@
-"""Folder listings on whatever file system Spark is configured for."""
+"""Folders on whatever file system Spark is configured for."""
+
+import copy
+import json
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that begin with an underscore.
+NOTE = "_note.json"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -11,6 +17,12 @@ class Folder:
         self._path = self._path_type(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def below(self, relative_path: str) -> "Folder":
+        """A folder inside this one."""
+        inner = copy.copy(self)
+        inner._path = self._path_type(self._path, relative_path)
+        return inner
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
@@ -23,6 +35,22 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def write_note(self, note: object) -> None:
+        """Keep a small JSON value beside the folder's data."""
+        stream = self._file_system.create(self._path_type(self._path, NOTE), False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> object:
+        """The value that ``write_note`` kept."""
+        stream = self._file_system.open(self._path_type(self._path, NOTE))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from macrotide.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_expiring: contextvars.ContextVar[list[str]] = contextvars.ContextVar("expiring")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,7 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes the result for every later reader, and tells the planner its true size.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    _expiring.get([]).append(path)
+    return _written(rows, path)
+
+
+@contextlib.contextmanager
+def expiring_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, all that this thread materialized inside. It suits work that ends in stored tables."""
+    made = []
+    token = _expiring.set(made)
+    try:
+        yield
+    finally:
+        _expiring.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 @contextlib.contextmanager

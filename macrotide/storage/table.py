@@ -2,171 +2,326 @@
 
 Overwriting a Parquet folder empties it first, and cannot read from the folder it replaces. So every write goes to
 a new numbered subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there. A table's contents are
-its last finished ``full`` write plus the finished ``part`` writes after it. Nothing is ever changed in place or
-deleted, so readers keep a consistent snapshot. One writer at a time is assumed.
+its last finished ``full`` write plus the finished ``part`` writes after it. Nothing is changed in place, so readers
+keep a consistent snapshot. One writer at a time is assumed.
+
+Writes are shelved a hundred to a folder and labels are looked up by name, so no read or write lists a table's
+history. A full write can be partitioned into *sections*, by day or by a hash of the key. Readers then open only the
+sections they need, and compaction rewrites only those that changed and refers to the others where they lie.
 """
 
+import itertools
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrotide.operators.joins import join_null_safe
+from macrotide.operators.joins import join_lookup
 from macrotide.operators.rows import small_table
 from macrotide.operators.versions import latest_per_key
 from macrotide.storage.folders import Folder
 
 FULL, PART = "full", "part"
-WRITE_NAME = re.compile(rf"(\d{{10}})-({FULL}|{PART})(?:-([\w.-]+))?")
+WRITE_NAME = re.compile(rf"(\d{{19}})-({FULL}|{PART})")
+LABEL = re.compile(r"\w[\w.-]*")
+WRITES_PER_SHELF = 100
 
 MAX_UPSERTS = 16
+MAX_BUCKETS = 4096
+LOG_ROWS_PER_FILE = 2_000_000
+UNDATED = -(2**31)
 
 # Keeps the rows of some keys, and may add columns to them.
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# Gives a row's section as an integer, from the table's number of hash buckets.
+Sectioning = Callable[[int], Column]
+
+
+def by_hash(*columns: str) -> Sectioning:
+    """Sections by a hash of some key columns. A table gets as many as the session has shuffle partitions."""
+    return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def by_day(column: str) -> Sectioning:
+    """A section for each day of a timestamp column, and one for null."""
+    return lambda _: F.coalesce(F.unix_date(F.col(column).cast("date")), F.lit(UNDATED))
+
 
 class Write(NamedTuple):
     """One subfolder of a table."""
 
-    name: str
     number: int
     kind: str
-    label: str | None
+
+    @property
+    def name(self) -> str:
+        """Its path below the table."""
+        return f"{self.number // WRITES_PER_SHELF:017d}/{self.number:019d}-{self.kind}"
+
+
+class Snapshot(NamedTuple):
+    """What a table consists of: the folder of each of its ``sections``, and the ``parts`` written since."""
+
+    buckets: int
+    sections: dict[int, str]
+    parts: list[str]
+
+    def folders(self, wanted: Container[int] | None = None) -> list[str]:
+        """The folders of the ``wanted`` sections, or of all."""
+        return [folder for section, folder in self.sections.items() if wanted is None or section in wanted]
 
 
 class Table:
     """A table that is replaced as a whole or appended to.
 
     A write may carry a ``label``. A second write with the same label is skipped and reports zero rows, which
-    makes restarted jobs and replayed stream batches harmless.
+    makes restarted jobs and replayed stream batches harmless. Labels outlive compaction and expiry.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sectioning: Sectioning | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+        self.schema = self.file_schema = StructType.fromDDL(schema)
+        self.after_write: Callable[[], None] = lambda: None
+        self._root = Folder(spark, path)
+        self._sectioning = sectioning
+        self._labels_of_own_writes: dict[str, str | None] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished, even an empty one."""
-        return bool(self._current_writes())
+        return any(map(self._finished, self._newest_first()))
 
     def read(self) -> DataFrame:
         """The table's rows as they are now; none if it does not exist yet."""
-        return self._scan(self._current_writes(), self.schema)
+        return self._rows(self._snapshot(), None)
 
-    def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = 0) -> int:
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows`` the whole table and return their count. They may be derived from the table itself."""
-        return self._write(self._conform(rows), FULL, label, rows_per_file)
+        return self._write_full(rows, label, self._default_buckets(), {})
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add ``rows`` and return their count."""
         return self._write(self._conform(rows), PART, label)
 
     def compact(self) -> None:
-        """Fold all earlier writes into one."""
-        self.replace(self.read())
+        """Fold the part writes into the sections that they touch. Other sections keep their files."""
+        now = self._snapshot()
+        if now.parts:
+            touched = self._sections_of(self._scan(now.parts), now)
+            kept = {} if touched is None else {key: now.sections[key] for key in now.sections.keys() - touched}
+            self._write_full(self._rows(now, touched), None, now.buckets, kept)
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._labelled_writes(label))
+        return bool(self._labelled_writes(label)) or self._at("labels", label).holds("expired")
 
     def read_label(self, label: str) -> DataFrame:
-        """The rows that were written under ``label``."""
-        return self._scan(self._labelled_writes(label), self.schema)
+        """The rows that were written under ``label``, until they are expired."""
+        return self._scan([write.name for write in self._labelled_writes(label)]).select(self.schema.names)
 
     def next_number(self) -> int:
         """The number that the next write will get. Numbers only grow, and may skip some."""
-        return max((write.number for write in self._writes()), default=0) + 1
+        return next((write.number for write in self._newest_first()), 0) + 1
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the table now."""
-        return self._paths(self._current_writes())
+        """The last full write and the writes after it."""
+        return [f"{self.path}/{write.name}" for write in self._current_writes()]
+
+    def current_glob(self) -> str:
+        """One path pattern for all current files of a table that exists. They have the ``file_schema``."""
+        now = self._snapshot()
+        folders = [*now.folders(), *now.parts] or [self._current_writes()[0].name]
+        return f"{self.path}/{folders[0]}" if len(folders) == 1 else f"{self.path}/{{{','.join(folders)}}}"
+
+    def resolving_sql(self, files: str) -> str | None:
+        """The query that gives the table's rows from a catalog table of its ``files``, if they differ."""
+        return None
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention job to expire."""
-        current = self._current_writes()
-        return self._paths([write for write in self._writes() if current and write.number < current[0].number])
+        """Folders that new readers no longer use. This alone lists the table's whole history."""
+        current, used = self._current_writes(), set(self._snapshot().folders())
+        in_use, unused = {folder.rpartition("/")[0] for folder in used}, []
+        for write in self._newest_first():
+            if current and write.number < current[0].number:
+                unused += set(self._own_sections(write).values()) - used if write.name in in_use else [write.name]
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that were written through this object, which ends older snapshots.
+
+        Returns the other superseded folders. They stem from earlier runs, and are left to the storage's retention.
+        """
+        left = []
+        for path in self.superseded_paths():
+            write = path.removeprefix(f"{self.path}/").partition("/section=")[0]
+            if write not in self._labels_of_own_writes:
+                left.append(path)
+                continue
+            if label := self._labels_of_own_writes[write]:
+                self._at("labels", label, "expired").create()
+            Folder(self.spark, path).remove()
+        return left
+
+    def _rows(self, now: Snapshot, sections: Container[int] | None) -> DataFrame:
+        return self._scan([*now.folders(sections), *now.parts])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, rows_per_file: int = 0) -> int:
-        name = f"{self.next_number():010d}-{kind}" + (f"-{label}" if label else "")
-        if not WRITE_NAME.fullmatch(name):
+    def _default_buckets(self) -> int:
+        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+
+    def _sections_of(self, rows: DataFrame | None, now: Snapshot) -> set[int] | None:
+        if rows is None or not self._sectioning or not now.sections:
+            return None
+        return {section for (section,) in rows.select(self._sectioning(now.buckets)).distinct().collect()}
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each section's rows together, in as many tasks as its size needs."""
+        return rows.hint("rebalance", "section")
+
+    def _write_full(self, rows: DataFrame, label: str | None, buckets: int, kept: Mapping[int, str]) -> int:
+        if not self._sectioning:
+            return self._write(self._conform(rows), FULL, label)
+        sectioned = self._gathered(self._conform(rows).withColumn("section", self._sectioning(buckets)))
+        return self._write(sectioned, FULL, label, {"buckets": buckets, "kept": list(kept.items())})
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, note: object = None, least_number: int = 0) -> int:
+        if label and not LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if label and self.has_label(label):
             return 0
+        write = Write(max(self.next_number(), least_number), kind)
+        # The folder comes first, so that no other write can take the number that the label points at.
+        self._at(write.name).create()
+        if note is not None:
+            self._at(write.name).write_note(note)
+        if label:
+            self._at("labels", label, write.name.rpartition("/")[2]).create()
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        rows.observe(written, F.count("*").alias("rows")).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
+        ).parquet(f"{self.path}/{write.name}", "append", "section" if kind == FULL and self._sectioning else None)
+        self._labels_of_own_writes[write.name] = label
+        self.after_write()
         return written.get["rows"]
 
     def _compact_if_due(self) -> None:
         if len(self._current_writes()) > MAX_UPSERTS:
             self.compact()
 
-    def _writes(self) -> list[Write]:
-        matches = filter(None, map(WRITE_NAME.fullmatch, self._folder.names()))
-        return [Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
+    def _at(self, *names: str) -> Folder:
+        return self._root.below("/".join(names)) if names else self._root
+
+    def _writes_in(self, *names: str) -> list[Write]:
+        found = filter(None, map(WRITE_NAME.fullmatch, self._at(*names).names()))
+        return [Write(int(match[1]), match[2]) for match in found]
+
+    def _newest_first(self) -> Iterator[Write]:
+        shelves = filter(str.isdigit, reversed(self._at().names()))
+        return itertools.chain.from_iterable(reversed(self._writes_in(shelf)) for shelf in shelves)
 
     def _finished(self, write: Write) -> bool:
-        return self._folder.holds(f"{write.name}/_SUCCESS")
+        return self._root.holds(f"{write.name}/_SUCCESS")
 
     def _labelled_writes(self, label: str) -> list[Write]:
-        return [write for write in self._writes() if write.label == label and self._finished(write)]
+        return list(filter(self._finished, self._writes_in("labels", label)))
 
     def _current_writes(self) -> list[Write]:
         current = []
-        for write in filter(self._finished, reversed(self._writes())):
+        for write in filter(self._finished, self._newest_first()):
             current.insert(0, write)
             if write.kind == FULL:
                 break
         return current
 
-    def _paths(self, writes: Sequence[Write]) -> list[str]:
-        return [f"{self.path}/{write.name}" for write in writes]
+    def _own_sections(self, write: Write) -> dict[int, str]:
+        names = [name for name in self._at(write.name).names() if name.startswith("section=")]
+        return {int(name.removeprefix("section=")): f"{write.name}/{name}" for name in names}
 
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(writes))
+    def _snapshot(self) -> Snapshot:
+        writes = self._current_writes()
+        parts = [write.name for write in writes if write.kind == PART]
+        if len(parts) == len(writes):
+            return Snapshot(self._default_buckets(), {}, parts)
+        if not self._sectioning:
+            return Snapshot(1, {0: writes[0].name}, parts)
+        note = self._at(writes[0].name).read_note()
+        return Snapshot(note["buckets"], dict(note["kept"]) | self._own_sections(writes[0]), parts)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.file_schema)
+        return self.spark.read.schema(self.file_schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-class KeyedTable(Table):
-    """A table that also takes upserts, which write only the rows that change.
 
-    Readers lay the upserts over the last full write. After ``MAX_UPSERTS`` of them the table is compacted, so
-    reads stay cheap however long a stream runs. Null keys equal each other.
+class LogTable(Table):
+    """An append-only table whose first column is an id, in sections by the day of ``time_column``.
+
+    A write's number is at least every id in it, so the next id is known without reading a row. Appends are
+    compacted as they pile up, so neither adding an entry nor reading a day depends on the log's age.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        super().__init__(spark, path, schema, by_day(time_column))
+
+    def record(self, values: Sequence, label: str | None = None) -> int:
+        """Add one entry under a new id, and return that id."""
+        self._compact_if_due()
+        entry_id = self.next_number()
+        self._write(small_table(self.spark, [(entry_id, *values)], self.schema), PART, label)
+        return entry_id
+
+    def recorded(self, label: str) -> DataFrame:
+        """The entry that was recorded under ``label``, also after its own file has been expired."""
+        ids = [write.number for write in self._writes_in("labels", label)]
+        entries = self.read_label(label) if self._labelled_writes(label) else self.read()
+        return entries.where(entries[0].isin(ids))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        """Add entries that have their ids already, and return their count."""
+        self._compact_if_due()
+        (last_id,) = rows.agg(F.max(self.schema.names[0])).first()
+        return self._write(self._conform(rows), PART, label, None, last_id or 0)
+
+    def days(self, first: date, last: date = date.max) -> DataFrame:
+        """The entries of the days from ``first`` to ``last``. The files of other days are not opened."""
+        numbers = range(*((day - date(1970, 1, 1)).days + step for day, step in ((first, 0), (last, 1))))
+        return self._rows(self._snapshot(), numbers).where(self._sectioning(0).between(numbers.start, numbers.stop - 1))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """One task, and so one file, for each day; several for a day of over ``LOG_ROWS_PER_FILE`` entries."""
+        files = rows.groupBy("section").agg(F.ceil(F.count("*") / LOG_ROWS_PER_FILE).alias("_files"))
+        lane = F.pmod(F.xxhash64(self.schema.names[0]), "_files")
+        # There is one row per calendar day, which bounds the broadcast.
+        return rows.join(F.broadcast(files), "section").repartition("section", lane).select(rows.columns)
+
+
+class UpsertTable(Table):
+    """A table with ``keys`` whose upserts write only the rows that change.
+
+    After ``MAX_UPSERTS`` of them the table is compacted, so reads stay cheap however long a stream runs. Null keys
+    equal each other. Sections must follow from the keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sectioning: Sectioning | None = None
+    ):
+        super().__init__(spark, path, schema, sectioning)
         self.keys = list(keys)
-        self._upsert_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
 
-    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """The last full write with the later upserts laid over it. Only what ``narrow`` keeps is joined for that."""
-        writes = self._current_writes()
-        base = narrow(self._scan([write for write in writes if write.kind == FULL], self.schema))
-        upserts = [write for write in writes if write.kind == PART]
-        if not upserts:
-            return base
-        changes = self._scan(upserts, self._upsert_schema)
-        # Spark would move an anti join ahead of the narrowing, but leaves an outer join in place. Neither side is
-        # aggregated first, so adaptive execution can split the partition of a crowded key.
-        overlaid = join_null_safe(base, changes.select(*self.keys, "_write"), self.keys, "left")
-        untouched = overlaid.where(F.col("_write").isNull()).drop("_write")
-        changes = narrow(changes)
-        if len(upserts) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.union(changes.where(~F.col("_removed")).select(*untouched.columns))
+    def read_near(self, touched: DataFrame, narrow: Narrowing) -> DataFrame:
+        """The rows that ``narrow`` keeps, which must all lie in the sections of the ``touched`` keys.
+
+        Other sections are not opened, and versions are resolved only for what is kept.
+        """
+        now = self._snapshot()
+        return self._rows(now, self._sections_of(touched, now), narrow)
 
     def superseding(self, updates: DataFrame, order: Sequence[str]) -> DataFrame:
         """The updates that are new or at least as late as the stored row, which comes along as the struct ``stored``.
@@ -174,12 +329,22 @@ class KeyedTable(Table):
         Both sides must hold each key once, so the joins cannot be skewed. The semi join lets a small batch filter
         the table where it lies instead of shuffling it.
         """
-        affected = self.read(lambda rows: rows.join(updates, self.keys, "left_semi"))
+        affected = self.read_near(updates, lambda rows: rows.join(updates, self.keys, "left_semi"))
         stored = F.struct(*(name for name in self.schema.names if name not in self.keys)).alias("stored")
         paired = updates.join(affected.select(*self.keys, stored), self.keys, "left")
         is_later = F.struct(*order) >= F.struct(*(f"stored.{name}" for name in order))
         return paired.where(F.col("stored").isNull() | is_later)
 
+
+class KeyedTable(UpsertTable):
+    """A table in which the last upsert of a key wins. Readers lay the upserts over the last full write."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sectioning: Sectioning | None = None
+    ):
+        super().__init__(spark, path, schema, keys, sectioning)
+        self.file_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """The same as ``upsert``."""
         return self.upsert(rows, label)
@@ -193,24 +358,69 @@ class KeyedTable(Table):
             return self.replace(rows.where(~F.lit(removed)), label)
         self._compact_if_due()
         marks = [F.lit(removed).alias("_removed"), F.lit(self.next_number()).alias("_write")]
-        return self._write(rows.select(*self.schema.names, *marks).to(self._upsert_schema), PART, label)
+        return self._write(rows.select(*self.schema.names, *marks).to(self.file_schema), PART, label)
+
+    def resolving_sql(self, files: str) -> str:
+        """The rows of each key's last upsert, and those of the full write that no upsert has touched."""
+        keys, same_key = ", ".join(self.keys), " AND ".join(f"stored.{key} <=> latest.{key}" for key in self.keys)
+        return f"""
+            SELECT {", ".join(f"stored.{name}" for name in self.schema.names)}
+            FROM {files} stored LEFT JOIN (
+                SELECT {keys}, max(_write) AS _write FROM {files} WHERE _write IS NOT NULL GROUP BY {keys}
+            ) latest ON {same_key}
+            WHERE stored._write <=> latest._write AND _removed IS NOT TRUE"""
+
+    def _rows(self, now: Snapshot, sections: Container[int] | None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        base = narrow(self._scan(now.folders(sections)).select(self.schema.names))
+        if not now.parts:
+            return base
+        changes, key = self._scan(now.parts), F.struct(*self.keys).alias("_key")
+        # Spark would move an anti join ahead of the narrowing, but leaves an outer join in place.
+        overlaid = join_lookup(base.select("*", key), changes.select(key, "_write"), ["_key"], "left")
+        untouched = overlaid.where(F.col("_write").isNull()).select(base.columns)
+        changes = narrow(changes)
+        if len(now.parts) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return untouched.union(changes.where(~F.col("_removed")).select(base.columns))
 
 
-class NewestTable(Table):
+class NewestTable(UpsertTable):
     """A table in which the row with the greatest ``order`` wins its key, whenever it was written.
 
     An upsert therefore reads nothing and costs only its own size. Readers and compaction drop the losers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys, self.order = keys, order
-
-    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """The winning rows. Only what ``narrow`` keeps is shuffled to find them."""
-        return latest_per_key(narrow(super().read()), self.keys, self.order)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sectioning: Sectioning | None = None,
+    ):
+        super().__init__(spark, path, schema, keys, sectioning)
+        self.order = list(order)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+        """Make the winners among ``rows`` the whole table, and return their count."""
+        return super().replace(latest_per_key(self._conform(rows), self.keys, self.order), label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
-        """Offer ``rows`` as versions of their keys, and return their count."""
+        """Offer ``rows`` as versions of their keys, and return how many were written."""
+        if not self.exists():
+            return self.replace(rows, label)
         self._compact_if_due()
         return self.append(rows, label)
+
+    def resolving_sql(self, files: str) -> str:
+        """The greatest version of each key."""
+        version = ", ".join(dict.fromkeys(name for name in self.order + self.schema.names if name not in self.keys))
+        newest = f"max(struct({version}))"
+        columns = (name if name in self.keys else f"{newest}.{name} AS {name}" for name in self.schema.names)
+        return f"SELECT {', '.join(columns)} FROM {files} GROUP BY {', '.join(self.keys)}"
+
+    def _rows(self, now: Snapshot, sections: Container[int] | None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        versions = narrow(super()._rows(now, sections))
+        return latest_per_key(versions, self.keys, self.order) if now.parts else versions

@@ -1,18 +1,18 @@
 """The warehouse: four layers of tables under one location, and the log of every load attempt."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide import schemas
-from macrotide.operators.rows import small_table
+from macrotide.storage import catalog
 from macrotide.storage.folders import Folder
 from macrotide.storage.parallel import queues
 from macrotide.storage.scratch import scratch_path
-from macrotide.storage.table import KeyedTable, NewestTable, Table
+from macrotide.storage.table import KeyedTable, LogTable, NewestTable, Table, by_hash
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +25,8 @@ class TableSpec:
     """Where a table lives and what it holds.
 
     Tables with ``keys`` take upserts. The last one wins, or the row with the greatest ``order`` if that is given.
+    With ``bucket_by``, some of the keys, a batch reads and compacts only the buckets that it touches. A table with
+    ``logged_at``, a timestamp column, is a log that is stored by day.
     """
 
     layer: str
@@ -32,9 +34,11 @@ class TableSpec:
     schema: str
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    logged_at: str | None = None
 
 
-LOAD_LOG = TableSpec(SERIES_STAGING, "load_log", schemas.LOAD_LOG)
+LOAD_LOG = TableSpec(SERIES_STAGING, "load_log", schemas.LOAD_LOG, logged_at="executed_at")
 
 
 @dataclass(frozen=True)
@@ -64,20 +68,31 @@ class Warehouse:
         self.spark = spark
         self.location = str(location or scratch_path(spark, "warehouse")).rstrip("/")
         self.clock = clock
+        self._tables: dict[TableSpec, Table] = {}
 
     def create_layers(self) -> None:
         """Make a folder for each layer."""
         for layer in LAYERS:
             Folder(self.spark, f"{self.location}/{layer}").create()
 
-    def table(self, spec: TableSpec) -> Table | KeyedTable | NewestTable:
+    def list_in_catalog(self, specs: Iterable[TableSpec]) -> None:
+        """Make the layers schemas of Spark's catalog and list tables in them. Later writes keep the entries current."""
+        for layer in LAYERS:
+            catalog.claim_schema(self.spark, layer, self.location)
+        for spec in specs:
+            catalog.list_table(spec.layer, spec.name, self.table(spec))
+
+    def table(self, spec: TableSpec) -> Table | LogTable | KeyedTable | NewestTable:
         """The table that ``spec`` declares, whether or not it exists yet."""
-        path = f"{self.location}/{spec.layer}/{spec.name}"
-        if spec.order:
-            return NewestTable(self.spark, path, spec.schema, spec.keys, spec.order)
-        if spec.keys:
-            return KeyedTable(self.spark, path, spec.schema, spec.keys)
-        return Table(self.spark, path, spec.schema)
+        if spec not in self._tables:
+            table = self._open(spec)
+            table.after_write = lambda: self._update_catalog(spec)
+            self._tables.setdefault(spec, table)
+        return self._tables[spec]
+
+    def expire(self) -> list[str]:
+        """``Table.expire`` every table that this object has used, and return the folders that earlier runs left."""
+        return [path for table in self._tables.values() for path in table.expire()]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of that table."""
@@ -101,17 +116,28 @@ class Warehouse:
         """
         log = self.table(LOAD_LOG)
         if label and log.has_label(label):
-            logged = log.read_label(label).first()
+            logged = log.recorded(label).first()
             return LoadResult(logged.log_id, logged.status, logged.rows_loaded, logged.error_message)
         try:
             status, rows_loaded, message = SUCCESS, load(), None
         except Exception as error:
             status, rows_loaded, message = FAILED, 0, _describe(error)
             logger.warning("%s failed on %s: %s", procedure_name, table_name, message)
-        log_id, now = log.next_number(), self.clock().replace(microsecond=0)
-        entry = (log_id, procedure_name, table_name, status, message, rows_loaded, now)
-        log.append(small_table(self.spark, [entry], LOAD_LOG.schema), label)
-        return LoadResult(log_id, status, rows_loaded, message)
+        entry = procedure_name, table_name, status, message, rows_loaded, self.clock().replace(microsecond=0)
+        return LoadResult(log.record(entry, label), status, rows_loaded, message)
+
+    def _open(self, spec: TableSpec) -> Table:
+        place = self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec.schema
+        buckets = by_hash(*spec.bucket_by) if spec.bucket_by else None
+        if spec.logged_at:
+            return LogTable(*place, spec.logged_at)
+        if spec.order:
+            return NewestTable(*place, spec.keys, spec.order, buckets)
+        return KeyedTable(*place, spec.keys, buckets) if spec.keys else Table(*place)
+
+    def _update_catalog(self, spec: TableSpec) -> None:
+        if catalog.is_listed(self.spark, spec.layer, spec.name, self.location):
+            catalog.list_table(spec.layer, spec.name, self.table(spec))
 
 
 def _describe(error: Exception) -> str:

@@ -25,6 +25,7 @@ COMPANY_SHARES = TableSpec(
     "company_shares",
     f"permalink string, exported_at timestamp_ntz, export_id bigint, line_no int, share {SHARE}, former {SHARE}",
     keys=("permalink",),
+    bucket_by=("permalink",),
 )
 LIVE_CRISIS_FUNDING = TableSpec(
     MART,

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.dates import clock_slot
 from macrotide.functions.numbers import total
+from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import before, so_far
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.scratch import cached, materialize
 from macrotide.storage.warehouse import FAILED, MART, SUCCESS, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
@@ -28,6 +30,7 @@ RETRY_SESSIONS = TableSpec(
     """table_name string, session_start timestamp_ntz, session_end timestamp_ntz, attempts bigint, failures bigint,
     final_status string, final_log_id bigint""",
     keys=("table_name", "session_start"),
+    bucket_by=("table_name",),
 )
 
 
@@ -91,15 +94,18 @@ def session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def load_health_job() -> StreamJob:
-    """Keeps ``hourly_health`` in ``LOAD_HEALTH``. Spark's state holds one small row per procedure and hour."""
+def load_health_job(state_partitions: int = 4) -> StreamJob:
+    """Keeps ``hourly_health`` in ``LOAD_HEALTH``. Spark's state holds one small row per procedure and hour.
+
+    The first start fixes ``state_partitions`` for the life of the checkpoint.
+    """
 
     def apply(warehouse: Warehouse, changed_hours: DataFrame, label: str) -> None:
         # Not labelled: a replayed batch must be computed for Spark to commit its state, and its rows are whole
         # totals, so writing them twice does no harm.
         warehouse.table(LOAD_HEALTH).upsert(changed_hours)
 
-    return StreamJob("load_log", LOAD_HEALTH, hourly_health, apply, state_partitions=4)
+    return StreamJob("load_log", LOAD_HEALTH, hourly_health, apply, state_partitions)
 
 
 def retry_sessions_job() -> StreamJob:
@@ -110,7 +116,12 @@ def retry_sessions_job() -> StreamJob:
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         sessions = warehouse.table(RETRY_SESSIONS)
-        sessions.upsert(session_changes(sessions.read(), batch), label, removed=F.col("absorbed"))
+        with cached(batch) as arrived:
+            earliest = F.min("session_start") - F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+            touched = materialize(arrived.groupBy("table_name").agg(earliest.alias("since")))
+            near = sessions.read_near(touched, lambda rows: join_lookup(rows, touched, ["table_name"]))
+            stored = near.where("session_end >= since").drop("since")
+            sessions.upsert(session_changes(stored, arrived), label, removed=F.col("absorbed"))
 
     return StreamJob("load_log", RETRY_SESSIONS, single_attempt_sessions, apply)
 

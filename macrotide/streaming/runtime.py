@@ -5,17 +5,38 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide import schemas
 from macrotide.session import session_settings
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.scratch import expiring_scratch
+from macrotide.storage.table import PART, Table
 from macrotide.storage.warehouse import TableSpec, Warehouse
 
 BACKFILL_BATCHES = 3
 MAX_ROWS_PER_FILE = 250_000
 
 
+class Inbox(Table):
+    """Copies of a delivered table's files, cut to the size of stream batches.
+
+    Each write notes the files that it copied, so a file counts as taken exactly when its copy is complete.
+    """
+
+    def take_new_files(self, source: DataFrame, batches: int) -> int:
+        """Copy the files that no earlier call took into at least ``batches`` files, and return how many they are."""
+        taken = [file for write in self._current_writes() for file in self._at(write.name).read_note()]
+        file = F.col("_metadata.file_path")
+        new = source.where(~file.isin(taken))
+        sizes = dict(new.groupBy(file).count().collect())
+        pieces = max(batches, math.ceil(sum(sizes.values()) / MAX_ROWS_PER_FILE))
+        if sizes or not self.exists():
+            self._write(self._conform(new).repartition(pieces), PART, None, sorted(sizes))
+        return pieces
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Keeps the table ``result`` current from a stream of the delivered table ``source``.
@@ -37,7 +58,8 @@ class StreamJob:
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             # The query id belongs to the checkpoint, so a new checkpoint's batches are not taken for replays.
             query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(warehouse, batch, f"{query_id}.batch{batch_id}")
+            with expiring_scratch(warehouse.spark):
+                self.apply(warehouse, batch, f"{query_id}.batch{batch_id}")
 
         writer = (
             self.prepare(stream)
@@ -59,17 +81,12 @@ class StreamJob:
     def backfill(self, warehouse: Warehouse, tables: SourceTables, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Stream a delivered table through the job in about ``batches`` batches, and return the result.
 
-        A table with enough files is streamed where it lies, and a later call takes the files added since. One
-        with fewer is copied into smaller files once; the checkpoint then belongs to that copy for good.
+        Every call takes the files that were added since the last one, however many there are, and first finishes
+        what a stopped call left. As in any file stream, a file is known by its path and read once. The files pass
+        through an ``Inbox``; to stream a folder where it lies, ``start`` the job on ``watch`` instead.
         """
-        rows, folder = tables[self.source], tables.path(self.source)
-        inbox = warehouse.table(TableSpec("inbox", self.result.name, schemas.DELIVERED[self.source]))
-        if len(rows.inputFiles()) < batches and not inbox.exists():
-            size = rows.count()
-            writers = max(size // MAX_ROWS_PER_FILE, 1)
-            inbox.replace(rows.coalesce(writers), rows_per_file=min(math.ceil(size / batches), MAX_ROWS_PER_FILE))
-        if inbox.exists():
-            rows, (folder,) = inbox.read(), inbox.current_paths()
-        stream = self.watch(warehouse.spark, folder, max(round(len(rows.inputFiles()) / batches), 1))
+        inbox = Inbox(warehouse.spark, f"{warehouse.location}/inbox/{self.result.name}", schemas.DELIVERED[self.source])
+        pieces = inbox.take_new_files(tables[self.source], batches)
+        stream = self.watch(warehouse.spark, inbox.current_glob(), math.ceil(pieces / batches))
         self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)

@@ -11,46 +11,34 @@ from macrotide.functions.dates import month_number
 from macrotide.functions.numbers import relative_change
 from macrotide.indicators import SERIES
 from macrotide.operators.joins import join_lookup
-from macrotide.plans.series.readings import FETCH_ORDER, READING_KEY, typed_observations
-from macrotide.plans.warehouse.landing import quarantine_responses
-from macrotide.sources.responses import newest_values, parse_responses
+from macrotide.plans.series.readings import READING_KEY
+from macrotide.plans.warehouse.landing import land_fetches, load_static_series, quarantine_responses
+from macrotide.plans.warehouse.publishing import SERIES_STORE, publish_store, published
+from macrotide.plans.warehouse.store import LIVE_SERIES, RESPONSE, dated, fetched_versions, response_versions
+from macrotide.sources.responses import parse_responses
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.scratch import cached, materialize
-from macrotide.storage.table import Narrowing
+from macrotide.storage.table import UpsertTable
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 
-READING = "area_code string, indicator string, observation_date date, value double"
-
 # How far before its latest date a series is looked at first: a year to the prior value, and two to spare.
 RECENT_MONTHS = 36
 
-SERVED_VALUES = TableSpec(
-    INTERMEDIATE,
-    "served_values",
-    f"{READING}, response_id bigint, fetched_at timestamp_ntz",
-    keys=READING_KEY,
-    order=("fetched_at", "response_id"),
-)
-OBSERVED_VALUES = TableSpec(
-    INTERMEDIATE,
-    "observed_values",
-    f"{READING}, fetch_id bigint, fetched_at timestamp_ntz",
-    keys=READING_KEY,
-    order=FETCH_ORDER,
-)
 LATEST_CHANGES = TableSpec(
     MART,
     "latest_changes",
     "area_code string, indicator string, latest_date date, latest_value double, prior_value double, yoy double",
     keys=SERIES,
+    bucket_by=SERIES,
 )
 RESPONSE_VERDICTS = TableSpec(
     INTERMEDIATE,
     "response_verdicts",
     "response_id bigint, area_code string, indicator string, fetched_at timestamp_ntz, good boolean",
-    keys=("response_id",),
+    keys=(*SERIES, "response_id"),
     order=("fetched_at",),
+    bucket_by=SERIES,
 )
 FEED_STATUS = TableSpec(
     MART,
@@ -58,6 +46,7 @@ FEED_STATUS = TableSpec(
     """area_code string, indicator string, responses bigint, bad_responses bigint, last_good_at timestamp_ntz,
     bad_streak bigint, source string""",
     keys=SERIES,
+    bucket_by=SERIES,
 )
 
 
@@ -105,37 +94,39 @@ def feed_status(verdicts: DataFrame, static_files: DataFrame) -> DataFrame:
 
 
 def readings_job() -> StreamJob:
-    """Upserts each batch of responses into ``SERVED_VALUES``. An older response only adds dates."""
+    """Upserts each batch of responses into the series store. An older response only adds dates."""
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         with cached(batch) as parsed:
             quarantine_responses(warehouse, parsed)
-            warehouse.table(SERVED_VALUES).upsert(newest_values(parsed), label)
+            warehouse.table(LIVE_SERIES).upsert(response_versions(parsed), label)
 
-    return StreamJob("api_responses", SERVED_VALUES, parse_responses, apply)
+    return StreamJob("api_responses", LIVE_SERIES, parse_responses, apply)
 
 
 def latest_changes_job() -> StreamJob:
-    """Keeps ``latest_changes`` of every series in ``LATEST_CHANGES``.
+    """Upserts fetched observations into the series store, and keeps their ``latest_changes`` in ``LATEST_CHANGES``.
 
     The last ``RECENT_MONTHS`` of a touched series nearly always settle its result. Its whole history is shuffled
     only if junk has withdrawn so much that the prior value could lie before them.
     """
 
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-        values, results = warehouse.table(OBSERVED_VALUES), warehouse.table(LATEST_CHANGES)
+        values, results = warehouse.table(LIVE_SERIES), warehouse.table(LATEST_CHANGES)
         values.upsert(batch, label)
-        horizons = materialize(_horizons(values.read_label(label), results.read()))
-        recent = values.read(lambda rows: join_lookup(rows, horizons, SERIES).where("observation_date >= horizon"))
+        horizons = materialize(_horizons(dated(values.read_label(label)), results))
+        recent = values.read_near(
+            horizons, lambda rows: join_lookup(rows, horizons, SERIES).where("observation_date >= horizon")
+        )
         tried = materialize(horizons.join(latest_changes(recent), list(SERIES), "left"))
 
         settled = (F.add_months("horizon", 12) <= F.col("latest_date")).eqNullSafe(True)
         changes, unsettled = tried.where(settled).drop("horizon"), tried.where(~settled)
         if not unsettled.isEmpty():
-            changes = changes.unionByName(latest_changes(values.read(_series_in(unsettled))))
+            changes = changes.unionByName(latest_changes(dated(_of_series(values, unsettled))))
         results.upsert(changes, label, removed=F.col("latest_date").isNull())
 
-    return StreamJob("series_observations", LATEST_CHANGES, typed_observations, apply)
+    return StreamJob("series_observations", LATEST_CHANGES, fetched_versions, apply)
 
 
 def feed_status_job(static_files: DataFrame) -> StreamJob:
@@ -144,7 +135,7 @@ def feed_status_job(static_files: DataFrame) -> StreamJob:
     def apply(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         verdicts = warehouse.table(RESPONSE_VERDICTS)
         verdicts.upsert(batch, label)
-        history = verdicts.read(_series_in(verdicts.read_label(label)))
+        history = _of_series(verdicts, verdicts.read_label(label))
         warehouse.table(FEED_STATUS).upsert(feed_status(history, static_files), label)
 
     return StreamJob("api_responses", FEED_STATUS, response_verdicts, apply)
@@ -152,7 +143,19 @@ def feed_status_job(static_files: DataFrame) -> StreamJob:
 
 def stream_series_readings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The current value of every series and date, built from the stream of responses."""
-    return readings_job().backfill(Warehouse(spark, location), SourceTables(spark, data_dir))
+    stored = dated(readings_job().backfill(Warehouse(spark, location), SourceTables(spark, data_dir)))
+    answered = stored.where(F.col("feed") == RESPONSE)
+    return answered.select(*READING_KEY, "value", F.col("source_id").alias("response_id"), "fetched_at")
+
+
+def series_store_sync(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """What the series store serves, with each value's origin, after fetches, static copies and streamed responses."""
+    warehouse, sources = Warehouse(spark, location), SourceTables(spark, data_dir)
+    land_fetches(warehouse, sources["series_observations"]).require_success()
+    load_static_series(warehouse, sources["static_series_files"]).require_success()
+    publish_store(warehouse)
+    readings_job().backfill(warehouse, sources)
+    return published(spark, SERIES_STORE)
 
 
 def stream_indicator_yoy(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -166,13 +169,14 @@ def stream_fallback_switch(spark: SparkSession, data_dir: str, location: str | N
     return feed_status_job(tables["static_series_files"]).backfill(Warehouse(spark, location), tables)
 
 
-def _horizons(arrived: DataFrame, results: DataFrame) -> DataFrame:
+def _horizons(arrived: DataFrame, results: UpsertTable) -> DataFrame:
     """For each series in ``arrived``, the month ``RECENT_MONTHS`` before the latest date known for it."""
-    touched = arrived.groupBy(*SERIES).agg(F.max("observation_date").alias("arrived_date"))
+    touched = materialize(arrived.groupBy(*SERIES).agg(F.max("observation_date").alias("arrived_date")))
+    known = results.read_near(touched, lambda rows: join_lookup(rows, touched, SERIES, "left_semi"))
     horizon = F.trunc(F.add_months(F.greatest("arrived_date", "latest_date"), -RECENT_MONTHS), "month")
-    return touched.join(results, list(SERIES), "left").select(*SERIES, horizon.alias("horizon"))
+    return touched.join(known, list(SERIES), "left").select(*SERIES, horizon.alias("horizon"))
 
 
-def _series_in(touched: DataFrame) -> Narrowing:
+def _of_series(table: UpsertTable, touched: DataFrame) -> DataFrame:
     series = materialize(touched.select(*SERIES).distinct())
-    return lambda rows: join_lookup(rows, series, SERIES, "left_semi")
+    return table.read_near(series, lambda rows: join_lookup(rows, series, SERIES, "left_semi"))

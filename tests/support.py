@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,11 @@ def rows_of(frame, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def near(rows):
+    """Expected rows whose numbers may be off by rounding."""
+    return [pytest.approx(row) for row in rows]
+
+
 class Stopped(BaseException):
     """Stands for the process being killed, which no job can catch and log."""
 

@@ -1,5 +1,7 @@
 """The command line, from an empty location to reports over it."""
 
+import pytest
+
 from macrotide.catalog import all_queries
 from macrotide.cli import main
 from tests.support import moment, rows_of, write_folder
@@ -16,28 +18,40 @@ def test_a_result_can_be_written(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() > 600
 
 
-def test_a_warehouse_is_built_reloaded_queried_and_exported(spark, tmp_path, capsys):
+def test_parameters_choose_a_slice_of_the_full_result(spark, data_dir, tmp_path):
+    settings = ["measures=gold,cpi", "areas=USA", "grains=quarter", "date_from=2001-02-01", "date_to=2003-01-01"]
+    command = ["run", "indicator_time_intelligence", data_dir, "--output", str(tmp_path / "out")]
+    assert main([*command, *(f"--set={setting}" for setting in settings)]) == 0
+    full = all_queries()["indicator_time_intelligence"](spark, data_dir).where("measure IN ('gold', 'cpi')")
+    expected = full.where("area_code = 'USA' AND grain = 'quarter' AND period BETWEEN '2001-04-01' AND '2003-01-01'")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(expected) != []
+    with pytest.raises(SystemExit, match="no parameter 'colour'"):
+        main([*command, "--set", "colour=red"])
+
+
+def test_a_warehouse_is_built_reloaded_queried_and_published(spark, tmp_path, capsys):
     location = str(tmp_path / "warehouse")
     tables = ("economic_events", "sector_performance", "data_sources", "market_gics")
 
-    def daily(year, *options, delivered=tables):
+    def daily(year, delivered=tables):
         texts = {"sector_performance": f"header\n{year},a,b,c,d"}
         files = [(index, name, moment("2025-01-01"), texts.get(name, "header")) for index, name in enumerate(delivered)]
         folder = write_folder(tmp_path / str(year), curated_files=files)
-        return main(["--cores", "1", "daily", location, folder, *options])
+        return main(["--cores", "1", "daily", location, folder])
 
-    def exported_years():
+    def published_years():
         return rows_of(spark.sql("SELECT year FROM mart.mart_sector_rotation"))
 
-    assert daily(2001, "--export") == 0 and exported_years() == [(2001,)]
-    assert daily(2002, "--export", delivered=tables[1:]) == 1 and exported_years() == [(2002,)]
+    assert daily(2001) == 0 and published_years() == [(2001,)]
+    assert daily(2002, delivered=tables[1:]) == 1 and published_years() == [(2002,)]
     assert spark.sql("SELECT * FROM int.indicator_panel").isEmpty()
 
     file = tmp_path / "returns.csv"
     file.write_text("header\n2003,a,b,c,d")
     assert main(["--cores", "1", "reload", location, "market_gics", str(file)]) == 1
     assert main(["--cores", "1", "reload", location, "sector_performance", str(file)]) == 0
-    assert main(["--cores", "1", "sql", location, "SELECT year FROM mart_sector_rotation"]) == 0
+    assert main(["--cores", "1", "sql", location, "SELECT year FROM mart.mart_sector_rotation"]) == 0
     assert "|2003|" in capsys.readouterr().out
-    assert main(["--cores", "1", "sql", location, "SELECT count(*) AS n FROM load_log"]) == 0
-    assert "|16 |" in capsys.readouterr().out
+    assert main(["--cores", "1", "compact", location]) == 0
+    assert main(["--cores", "1", "sql", location, "SELECT count(*) AS n FROM stg_series.load_log"]) == 0
+    assert "|22 |" in capsys.readouterr().out

@@ -1,15 +1,18 @@
 """Tables, the load log and the scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from macrotide.operators.rows import small_table
-from macrotide.storage.scratch import materialize, scratch_path
-from macrotide.storage.table import KeyedTable, NewestTable, Table
+from macrotide.plans.monitoring.upkeep import maintain_log
+from macrotide.storage.folders import Folder
+from macrotide.storage.scratch import expiring_scratch, materialize, scratch_path, scratch_tables
+from macrotide.storage.table import KeyedTable, NewestTable, Table, Write, by_hash
 from macrotide.storage.warehouse import LOAD_LOG, Warehouse
-from tests.support import moment, rows_of
+from tests.support import Stopped, day, moment, rows_of, stop_at_write, table
 
 SCHEMA = "key string, amount int"
 
@@ -84,6 +87,68 @@ def test_the_greatest_order_wins_whenever_it_is_written(spark, tmp_path, rows, m
     assert len(newest.current_paths()) <= 1 + max_upserts
 
 
+def test_a_batch_reads_and_compacts_only_its_buckets(spark, tmp_path, rows):
+    bucketed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], by_hash("key"))
+    bucketed.upsert(rows(*((f"k{number}", number) for number in range(40))))
+    before = set(bucketed.read().inputFiles())
+    near = bucketed.read_near(rows(("k7", 0)), lambda stored: stored.where("key = 'k7'"))
+    assert (len(before), len(near.inputFiles()), rows_of(near)) == (4, 1, [("k7", 7)])
+    bucketed.upsert(rows(("k7", -7)))
+    bucketed.compact()
+    assert bucketed.expire() == [] and len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert len(before & set(bucketed.read().inputFiles())) == 3
+    assert rows_of(bucketed.read(), "amount") == [(-7,), *((number,) for number in range(40) if number != 7)]
+
+
+def test_expiry_keeps_labels_and_leaves_what_other_runs_wrote(spark, plain, rows):
+    Table(spark, plain.path, SCHEMA).append(rows(("a", 1)))
+    (foreign,) = plain.current_paths()
+    plain.append(rows(("b", 2)), "batch0")
+    plain.compact()
+    assert plain.expire() == plain.superseded_paths() == [foreign] and Path(foreign).exists()
+    assert plain.append(rows(("b", 2)), "batch0") == 0 and rows_of(plain.read()) == [("a", 1), ("b", 2)]
+
+
+def test_the_log_is_compacted_by_day_without_losing_an_entry(spark, tmp_path):
+    def entries(*stamps):
+        return table(spark, "load_log", [(log_id, None, None, None, "two\nlines", None, at) for log_id, at in stamps])
+
+    warehouse = Warehouse(spark, tmp_path, clock=lambda: moment("2025-01-02 08:00"))
+    log = warehouse.table(LOAD_LOG)
+    archive = entries((2**50, moment("2025-01-01 23:59:59")), (-4, None), (7, moment("2025-01-02")))
+    log.append(archive, "archive")
+    with stop_at_write(LOAD_LOG, after=0), pytest.raises(Stopped):
+        maintain_log(warehouse)
+    assert rows_of(log.read()) == rows_of(archive)
+    assert maintain_log(warehouse) == [] and rows_of(log.read()) == rows_of(archive)
+
+    first_day = log.days(day("2025-01-01"), day("2025-01-01")).inputFiles()
+    result = warehouse.audited("load", "prices", lambda: 3, "step")
+    maintain_log(warehouse)
+    assert result.log_id > 2**50 and warehouse.audited("load", "prices", lambda: 9, "step") == result
+    assert log.append(archive, "archive") == 0 and len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert log.days(day("2025-01-01"), day("2025-01-01")).inputFiles() == first_day and len(first_day) == 1
+    assert rows_of(log.days(day("2025-01-02")), "log_id") == [(7,), (result.log_id,)]
+
+
+def test_an_old_log_is_written_and_read_without_listing_its_history(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    log = warehouse.table(LOAD_LOG)
+    for number in range(1, 5001):
+        Path(log.path, Write(number, "part").name).mkdir(parents=True)
+    log.replace(table(spark, "load_log", [(1, *[None] * 5, moment("2020-01-01"))]))
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(found := names(folder)) or found)
+    assert warehouse.audited("load", "prices", lambda: 1, "step").log_id == 5002
+    assert len(log.days(day("2021-01-01")).inputFiles()) == 1 and len(listed) < 500
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with expiring_scratch(spark), scratch_tables(spark) as keep:
+        files = [file for store in (materialize, keep) for file in store(spark.range(3)).inputFiles()]
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_every_attempt_is_logged_with_a_new_id_and_the_time(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, clock=lambda: moment("2025-03-09 02:30:15.900"))
     warehouse.audited("load", "first", lambda: 1 // 0)

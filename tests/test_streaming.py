@@ -1,5 +1,8 @@
 """Streams: results after each batch, late rows, and restarts."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -33,7 +36,8 @@ def attempt(log_id, time, status="FAILED"):
 @pytest.mark.parametrize(
     ("name", "result"),
     [
-        ("stream_series_readings", series.SERVED_VALUES),
+        ("stream_series_readings", series.LIVE_SERIES),
+        ("series_store_sync", series.LIVE_SERIES),
         ("stream_indicator_yoy", series.LATEST_CHANGES),
         ("stream_fallback_switch", series.FEED_STATUS),
         ("stream_crisis_funding", funding.LIVE_CRISIS_FUNDING),
@@ -54,7 +58,7 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
 def test_a_late_response_adds_dates_but_overwrites_nothing(deliver):
     job = series.readings_job()
     assert rows_of(deliver(job, response(1, 9, m02="2")), "value") == [(2,)]
-    assert rows_of(deliver(job, response(2, 1, m01="1", m02="7")), "value", "response_id") == [(1, 2), (2, 1)]
+    assert rows_of(deliver(job, response(2, 1, m01="1", m02="7")), "value", "source_id") == [(1, 2), (2, 1)]
 
 
 def test_junk_moves_the_latest_date_back_and_can_remove_a_series(deliver):
@@ -95,15 +99,37 @@ def test_a_one_file_table_is_streamed_in_several_batches(spark, awkward_dir, war
     assert len(warehouse.table(loads.LOAD_HEALTH).current_paths()) == 3
 
 
-def test_a_partitioned_table_is_streamed_in_place_and_later_files_count_once(spark, warehouse, tmp_path):
+def test_a_partitioned_table_is_streamed_and_later_files_count_once(spark, warehouse, tmp_path):
     def add_and_count(*log_ids):
         for log_id in log_ids:
             writer = table(spark, "load_log", [attempt(log_id, "02:00:00")]).write.partitionBy("procedure_name")
             writer.mode("append").parquet(f"{tmp_path}/load_log.parquet")
         return rows_of(loads.stream_load_health(spark, tmp_path, warehouse.location), "procedure_name", "attempts")
 
-    assert add_and_count(1, 2, 3) == [("load", 3)]
-    assert add_and_count(4) == [("load", 4)]
+    assert add_and_count(1, 2) == [("load", 2)]
+    assert add_and_count(3, 4, 5) == add_and_count() == [("load", 5)]
+    assert add_and_count(6) == [("load", 6)]
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("stream_series_readings", "api_responses"),
+        ("stream_indicator_yoy", "series_observations"),
+        ("stream_fallback_switch", "api_responses"),
+        ("stream_crisis_funding", "company_export_lines"),
+        ("stream_load_health", "load_log"),
+        ("stream_retry_sessions", "load_log"),
+    ],
+)
+def test_a_stream_that_began_with_one_file_takes_later_ones(spark, awkward_dir, warehouse, tmp_path, name, source):
+    rows, growing = pq.read_table(f"{awkward_dir}/{source}.parquet"), tmp_path / "growing"
+    shutil.copytree(awkward_dir, growing, ignore=shutil.ignore_patterns(f"{source}.parquet"))
+    (growing / f"{source}.parquet").mkdir()
+    for number, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
+        pq.write_table(part, growing / f"{source}.parquet" / f"{number}.parquet")
+        result = all_queries()[name](spark, str(growing), warehouse.location)
+    assert_same_rows(result.toArrow(), run_sql(awkward_dir, name))
 
 
 def test_a_late_attempt_counts_in_its_own_hour(deliver):

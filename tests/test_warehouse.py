@@ -11,8 +11,10 @@ from macrotide.plans.series.levels import monthly_levels
 from macrotide.plans.series.readings import numbers_only
 from macrotide.plans.warehouse import landing, merges, refresh
 from macrotide.plans.warehouse.bootstrap import warehouse_bootstrap
+from macrotide.plans.warehouse.publishing import publish_views, published
 from macrotide.plans.warehouse.staging import COMPANIES, ECONOMIC_EVENTS, MARKET_GICS, MONTH_SPINE, STAGING
-from macrotide.plans.warehouse.views import VIEWS, publish_views
+from macrotide.plans.warehouse.store import LIVE_SERIES, dated
+from macrotide.plans.warehouse.views import VIEWS
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.warehouse import LAYERS, LOAD_LOG, Warehouse
 from tests.support import Stopped, day, moment, rows_of, stop_at_write, table, write_folder
@@ -47,7 +49,8 @@ def test_bootstrap_can_run_twice(spark, sources, warehouse):
     first, second = (rows_of(warehouse_bootstrap(spark, sources.data_dir, warehouse.location)) for _ in range(2))
     assert first == second and len(first) == 16
     assert {path.name for path in Path(warehouse.location).iterdir()} == set(LAYERS)
-    assert {name: spark.table(name).count() for name in VIEWS} == {row[1]: row[4] for row in first if row[2] == "view"}
+    sizes = {name: published(spark, name).count() for name in VIEWS}
+    assert sizes == {row[1]: row[4] for row in first if row[2] == "view"}
 
 
 def test_views_wait_for_their_tables(warehouse):
@@ -119,7 +122,7 @@ def test_a_refresh_goes_on_after_failed_steps(spark, sources):
 
 def test_the_daily_run_rebinds_the_views_and_reports_the_log(spark, sources, warehouse):
     warehouse_bootstrap(spark, sources.data_dir, warehouse.location)
-    details = "SELECT gics_sector FROM mart_funding_summary WHERE row_type = 'Detail'"
+    details = "SELECT gics_sector FROM mart.mart_funding_summary WHERE row_type = 'Detail'"
     assert rows_of(spark.sql(details)) == [("Health",), ("Old tech",)]
     run = refresh.run_daily(warehouse, sources)
     assert rows_of(spark.sql(details)) == [("Stored",), ("Tech",)]
@@ -152,7 +155,7 @@ def test_a_second_daily_run_logs_its_steps_and_changes_nothing_else(sources, war
         (landing.series_api_landing, [landing.LANDED_OBSERVATIONS, landing.UNUSABLE_RESPONSES]),
         (landing.static_series_load, [landing.STATIC_SERIES, landing.REJECTED_STATIC_LINES]),
         (landing.company_landing, [landing.LANDED_COMPANIES, landing.REJECTED_EXPORT_LINES]),
-        (merges.series_upsert, [merges.CURRENT_SERIES, landing.UNUSABLE_RESPONSES]),
+        (merges.series_upsert, [LIVE_SERIES, landing.UNUSABLE_RESPONSES]),
         (merges.company_upsert, [COMPANIES, landing.REJECTED_EXPORT_LINES]),
         (merges.company_history, [merges.COMPANY_HISTORY]),
         (merges.panel_incremental_refresh, [merges.MONTHLY_LEVELS]),
@@ -191,6 +194,17 @@ def test_responses_land_as_received_and_failures_are_set_aside(spark, warehouse)
     ]
 
 
+def test_a_body_cannot_forge_its_own_end_and_a_string_is_no_observation(spark, warehouse):
+    body = '{"observations": [{"date": "2020-01-01", "value": "1"}]}'
+    disguised = r'{"observations": ["{\"date\": \"2020-01-01\"}", [{"date": "x"}], {"date": "2020-02-01"}]}'
+    bodies = [body + ",null] junk", body + ",{}]", body + ',{"units": ""}]', disguised]
+    rows = [(index, "A", "cpi", moment("2025-01-01"), 200, text) for index, text in enumerate(bodies)]
+    landing.land_responses(warehouse, table(spark, "api_responses", rows)).require_success()
+    landed = rows_of(warehouse.read(landing.LANDED_OBSERVATIONS), "response_id", "obs_index", "obs_date")
+    assert landed == [(3, 1, None), (3, 2, None), (3, 3, "2020-02-01")]
+    assert rows_of(warehouse.read(landing.UNUSABLE_RESPONSES), "response_id") == [(0,), (1,), (2,)]
+
+
 def test_every_export_line_is_a_header_or_landed_or_rejected(spark, awkward_dir, warehouse):
     landed = landing.company_landing(spark, awkward_dir, warehouse.location).select(*landing.LINE_KEY)
     rejected = warehouse.read(landing.REJECTED_EXPORT_LINES).select(*landing.LINE_KEY)
@@ -217,7 +231,7 @@ def test_a_restarted_level_refresh_equals_a_rebuild_and_writes_only_changes(spar
         merges.panel_incremental_refresh(spark, awkward_dir, warehouse.location)
     merges.panel_incremental_refresh(spark, awkward_dir, warehouse.location)
     stored = warehouse.table(merges.MONTHLY_LEVELS)
-    readings = numbers_only(warehouse.read(merges.CURRENT_SERIES))
+    readings = numbers_only(dated(warehouse.read(LIVE_SERIES)))
     assert rows_of(stored.read()) == rows_of(monthly_levels(readings, SourceTables(spark, awkward_dir).months()))
     assert spark.read.parquet(stored.current_paths()[-1]).where("indicator = 'sp500'").isEmpty()
 
