@@ -6,8 +6,8 @@
 3. *Prefix merging.* Such a pair must meet in the shortest ``coordinates - min_matches + 1`` lists of both its
    documents. Only those lists are merged; collisions in the long ones are counted by looking them up.
 4. *Skip merging.* Each list's members are first compared with its most central member, which joins a crowd of near
-   copies in linear time. The lists are then merged in bounded tiles, skipping every list, tile and pair that lies
-   inside one group already. No link that could join two groups is skipped.
+   copies in linear time. Documents are then packed into bounded blocks, and blocks that share a list are compared
+   once, as a *tile*. Every list, tile and pair inside one group is skipped, but no link that could join two groups.
 5. A candidate becomes a link only if the Jaccard similarity of the full sets confirms it.
 """
 
@@ -30,12 +30,11 @@ from macrotide.operators import components
 from macrotide.operators.joins import join_lookup, join_spread
 from macrotide.storage.scratch import materialize, scratch_tables
 
-# A tile compares two blocks of a list. A block holds about so many shingles, each document counting some more.
+# A block holds about so many shingles, each document counting some more than it has.
 BLOCK_SHINGLES = 2**21
 DOCUMENT_SHINGLES = 2**10
 
-TILE = ["entry", "low", "high"]
-COLLISION_COLUMNS = "entry bigint, low bigint, high bigint, doc_id bigint, component_id bigint, partners binary"
+TILE = ["low", "high"]
 
 
 @dataclass(frozen=True)
@@ -87,11 +86,11 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
 
     def sketch(texts: pa.Array) -> tuple[list, list, pa.Array]:
         sets = shingle_sets(texts, rule.shingle_words)
-        signatures = _lists([signature(shingles, rule.coordinates) for shingles in sets])
-        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), signatures
+        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), _signatures(sets, rule)
 
-    def full_sets(texts: pa.Array) -> list[pa.Array]:
-        return [_lists(shingle_sets(texts, rule.shingle_words))]
+    def in_full(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        sets = shingle_sets(texts, rule.shingle_words)
+        return _signatures(sets, rule), _lists(sets)
 
     with scratch_tables(docs.sparkSession) as keep:
         columns = "n_shingles bigint, digest binary, signature array<bigint>"
@@ -101,149 +100,122 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
         equal = join_lookup(filled.select("doc_id", "digest"), keep(classes.where(F.col("members") > 1)), ["digest"])
         copies = keep(equal.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"))
 
-        candidates = keep(_candidates(join_lookup(filled, copies, ["doc_id"], "left_anti"), rule, keep))
-        texts = join_lookup(docs, candidates.select("doc_id"), ["doc_id"], "left_semi")
-        sets = keep(with_text_columns(texts, "shingles array<bigint>", full_sets).drop("text"))
-        stars = _connected(keep(_central_links(candidates, sets, rule, keep)))
-        tiles = _open_tiles(_with_component(candidates, stars), rule, keep)
-        collisions = _in_tiles(tiles, COLLISION_COLUMNS, _collisions, rule)
-        links = _in_tiles(collisions.join(sets, "doc_id"), "node bigint, root bigint", _confirmed, rule)
+        postings = keep(_prefix_postings(join_lookup(filled, copies, ["doc_id"], "left_anti"), rule, keep))
+        home = F.max_by("centre", F.struct("count", "entry")).alias("home")
+        candidates = keep(postings.groupBy("doc_id", "weight").agg(home))
+        texts = join_lookup(docs, candidates, ["doc_id"], "left_semi")
+        sets = keep(with_text_columns(texts, "signature array<bigint>, shingles array<bigint>", in_full).drop("text"))
+        stars = _connected(keep(_links(keep(_central_tiles(postings, keep)), sets, rule)))
+        links = _links(keep(_open_tiles(postings, _with_component(candidates, stars), keep)), sets, rule)
 
         roots = _connected(keep(links.union(stars).union(copies)))
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), roots)
         return materialize(grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _candidates(sketches: DataFrame, rule: Resemblance, keep: Callable) -> DataFrame:
-    """The documents that share enough entries with others, and those ``entries``, shortest list first."""
-    postings = sketches.select("doc_id", "n_shingles", F.explode("signature").alias("entry"))
-    lengths = keep(postings.groupBy("entry").count().where(F.col("count") > 1))
-    return (
+def _prefix_postings(sketches: DataFrame, rule: Resemblance, keep: Callable) -> DataFrame:
+    """Each ``entry`` of a document's prefix that is in another prefix too, with its list's ``count`` and ``centre``."""
+    weight, count = (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"), F.col("count")
+    postings = sketches.select("doc_id", weight, F.explode("signature").alias("entry"))
+    lengths = keep(postings.groupBy("entry").count().where(count > 1))
+    # The entries that no other document has would come first in the prefix. They are gone, so it is shorter.
+    prefix = F.slice(F.col("entries.entry"), 1, F.size("entries") - rule.min_matches + 1)
+    posted = keep(
         join_spread(postings, lengths, ["entry"], counts=lengths)
-        .groupBy("doc_id", "n_shingles")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "entry")))["entry"].alias("entries"),
-            F.sum("count").alias("centrality"),
-        )
+        .groupBy("doc_id", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct(count, "entry"))).alias("entries"), F.sum(count).alias("centrality"))
         .where(F.size("entries") >= rule.min_matches)
+        .select("doc_id", "weight", "centrality", F.explode(prefix).alias("entry"))
     )
+    centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre")
+    lists = keep(posted.groupBy("entry").agg(centre, F.count("*").alias("count")).where(count > 1))
+    return join_lookup(posted.drop("centrality"), lists, ["entry"])
 
 
-def _prefix(rule: Resemblance) -> Column:
-    """A row for each ``entry`` of the prefix. Entries that no other document has came first, and are gone."""
-    return F.explode(F.slice("entries", 1, F.size("entries") - rule.min_matches + 1)).alias("entry")
-
+def _central_tiles(postings: DataFrame, keep: Callable) -> DataFrame:
+    """Tiles with a centre on the ``left``, and a block of the documents that share a list with it on the ``right``."""
+    pairs = keep(postings.where(F.col("doc_id") != F.col("centre")).select("centre", "doc_id", "weight").distinct())
+    centres = keep(pairs.groupBy("centre").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks")))
+    followers = join_lookup(pairs, centres, ["centre"]).select("centre", _block_among("blocks"), "doc_id")
+    leaders = centres.select("centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "centre")
+    leads = F.col("doc_id") == F.col("low")
+    members = followers.union(leaders).toDF(*TILE, "doc_id")
+    return members.withColumns({"component_id": F.col("doc_id"), "left": leads, "right": ~leads})
 
-def _central_links(candidates: DataFrame, sets: DataFrame, rule: Resemblance, keep: Callable) -> DataFrame:
-    """The confirmed links between documents and the centres of the lists in their prefix."""
-    posted = candidates.select("doc_id", "centrality", _prefix(rule))
-    centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre")
-    centres = keep(posted.groupBy("entry").agg(centre, F.count("*").alias("count")).where(F.col("count") > 1))
-    met = join_spread(posted, centres, ["entry"], counts=centres).where(F.col("doc_id") != F.col("centre"))
-    pairs = keep(met.select("doc_id", "centre").distinct())
 
-    def compared(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
-        with_own = pairs.join(arrays.toDF("doc_id", "own"), "doc_id")
-        both = join_spread(with_own, arrays.toDF("centre", "other"), ["centre"], counts=pairs.groupBy("centre").count())
-        return both.withColumn("common", F.size(F.array_intersect("own", "other")).cast("long"))
+def _open_tiles(postings: DataFrame, candidates: DataFrame, keep: Callable) -> DataFrame:
+    """A tile for every two blocks that share a list and could join two groups.
 
-    colliding = compared(pairs, candidates.select("doc_id", "entries")).where(F.col("common") >= rule.min_matches)
-    measured = compared(keep(colliding.select(pairs.columns)), sets)
-    sizes = F.size("own").cast("long") + F.size("other")
-    return measured.where(rule.holds(F.col("common"), sizes)).select(pairs.columns)
+    The blocks of a list's largest group are never paired with each other. A crowd thus costs its size times its
+    outsiders, and a list that holds one group costs nothing.
+    """
+    placed, group = keep(_in_blocks(candidates, keep)), F.col("group")
+    listed = keep(join_lookup(postings, placed, ["doc_id"]).select("entry", "block", group).distinct())
+    most = F.max_by(group, F.struct(group.isNotNull(), "count", group)).alias("most")
+    largest = keep(listed.groupBy("entry", group).count().groupBy("entry").agg(most))
+    outsiders = join_lookup(listed, largest, ["entry"]).where(group.isNull() | (group != F.col("most")))
+    tiles = (
+        join_lookup(listed, keep(outsiders.select("entry", F.col("block").alias("other"))), ["entry"])
+        .where(group.isNull() | (F.col("block") != F.col("other")))
+        .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array(*TILE))))
+    )
+    sides = ((F.col("block") == F.col(end)).alias(side) for end, side in zip(TILE, ("left", "right")))
+    return join_lookup(placed, keep(tiles), ["block"]).select(*TILE, "doc_id", "component_id", *sides)
 
 
-def _open_tiles(candidates: DataFrame, rule: Resemblance, keep: Callable) -> DataFrame:
-    """The members of every tile that could join two groups.
+def _in_blocks(candidates: DataFrame, keep: Callable) -> DataFrame:
+    """Give each document one ``block`` among those of its ``home``, the centre of its longest list.
 
-    The largest group of a list gets the last blocks, which are never tiled with each other, so a crowd costs its
-    size times the outsiders, and a list that holds one group costs nothing.
+    The largest group of a home has blocks of its own, which carry it as their ``group``; the others' is null.
     """
-    posted = candidates.select("doc_id", "n_shingles", "component_id", "entries", _prefix(rule))
     weight = F.col("weight")
-    lists = keep(
-        posted.groupBy("entry", "component_id")
-        .agg(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"), F.count("*").alias("count"))
-        .groupBy("entry")
+    homes = keep(
+        candidates.groupBy("home", "component_id")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("home")
         .agg(
             F.max_by("component_id", F.struct(weight, "component_id")).alias("largest"),
             F.ceil(F.max(weight) / BLOCK_SHINGLES).alias("inside"),
             F.ceil((F.sum(weight) - F.max(weight)) / BLOCK_SHINGLES).alias("outside"),
-            F.sum("count").alias("count"),
         )
-        .where(F.col("outside") > 0)
-    )
-    inside, outside, draw = F.col("inside"), F.col("outside"), F.xxhash64("doc_id")
-    in_largest = F.col("component_id") == F.col("largest")
-    block = F.when(in_largest, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
-    others = F.sequence(F.lit(0), F.when(in_largest, outside).otherwise(outside + inside) - 1)
-    return (
-        join_spread(posted, lists, ["entry"], counts=lists)
-        .withColumn("other", F.explode(others))
-        .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other"), "block": block})
-        .select(*TILE, "block", "doc_id", "n_shingles", "component_id", "entries")
     )
+    group = F.when(F.col("component_id") == F.col("largest"), F.col("largest"))
+    number = F.when(group.isNull(), -1 - _block_among("outside")).otherwise(_block_among("inside"))
+    block = F.xxhash64("home", number).alias("block")
+    return join_lookup(candidates, homes, ["home"]).select("doc_id", "component_id", block, group.alias("group"))
 
 
-def _in_tiles(members: DataFrame, columns: str, of_tile: Callable, rule: Resemblance) -> DataFrame:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-        tiles = (tile for tile in sorted_groups(batches, TILE) if tile.num_rows > 1)
-        return as_columns(row for tile in tiles for row in of_tile(tile, rule))
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
-    return map_batches(members.repartition(*TILE).sortWithinPartitions(*TILE, "doc_id"), columns, rows)
 
+def _links(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """Compare the tiles. Pairs exist only inside a task, which returns at most one link per member."""
 
-def _collisions(tile: pa.RecordBatch, rule: Resemblance) -> Iterator[tuple]:
-    """The tile's documents that have a candidate in it. Those of the low block carry theirs as a bit mask.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
+        tiles = (tile for tile in sorted_groups(batches, TILE) if tile.num_rows > 1)
+        return as_columns(link for tile in tiles for link in _tile_links(tile, rule))
 
-    A pair belongs to the list of the lowest coordinate at which its two prefixes meet, so it is counted once.
-    """
-    entry, low, high = (tile[name][0].as_py() for name in TILE)
-    blocks, ids, sizes, groups = (tile[name].to_numpy() for name in ("block", "doc_id", "n_shingles", "component_id"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-    entries, counts = tile["entries"].flatten(), tile["entries"].value_lengths().to_numpy()
-    owners, coordinates = np.repeat(np.arange(len(ids)), counts), entries.to_numpy() % 2**COORDINATE_BITS
-    in_prefix = np.cumsum(counts)[owners] - np.arange(len(entries)) >= rule.min_matches
-    signatures, prefixes = np.zeros((2, rule.coordinates, len(ids)), np.min_scalar_type(-len(entries) - 1))
-    signatures[coordinates, owners] = codes = entries.dictionary_encode().indices.to_numpy() + 1
-    prefixes[coordinates, owners] = codes * in_prefix
-
-    wanted = groups[left, None] < groups[right] if low == high else groups[left, None] != groups[right]
-    wanted &= rule.holds(np.minimum(sizes[left, None], sizes[right]), sizes[left, None] + sizes[right])
-    wanted &= _agreements(prefixes[: entry % 2**COORDINATE_BITS], left, right) == 0
-    rows = np.flatnonzero(wanted.any(axis=1))
-    wanted[rows] &= _agreements(signatures, left[rows], right) >= rule.min_matches
-
-    met = wanted.any(axis=0)
-    for member in right[met]:
-        yield entry, low, high, ids[member], groups[member], None
-    for row in np.flatnonzero(wanted.any(axis=1)):
-        yield entry, low, high, ids[left[row]], groups[left[row]], np.packbits(wanted[row, met]).tobytes()
-
-
-def _agreements(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left and right column of ``codes``, the number of rows in which both hold the same code above 0."""
-    others = np.ascontiguousarray(codes[:, right])
-    others[others == 0] = -1
-    counts = np.zeros((len(left), len(right)), np.uint8)
-    for row, member in enumerate(left):
-        held = np.flatnonzero(codes[:, member])
-        counts[row] = (others[held] == codes[held, member, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-    return counts
-
-
-def _confirmed(tile: pa.RecordBatch, rule: Resemblance) -> Iterator[tuple[int, int]]:
-    """Links between groups, confirmed on the full sets. A pair that earlier links have joined is skipped."""
+    tiles = join_lookup(sets, members, ["doc_id"]).repartition(*TILE).sortWithinPartitions(*TILE, "doc_id")
+    return map_batches(tiles, "node bigint, root bigint", compare)
+
+
+def _tile_links(tile: pa.RecordBatch, rule: Resemblance) -> Iterator[tuple[int, int]]:
+    """Count each member's collisions with the other side, and confirm its candidates on the full sets."""
+    left, right = sorted((np.flatnonzero(tile[side].to_numpy(False)) for side in ("left", "right")), key=len)
     sizes, groups = tile["shingles"].value_lengths().to_numpy().astype(np.int64), tile["component_id"].to_numpy().copy()
-    encoded = tile["shingles"].flatten().dictionary_encode()
-    sets = np.split(encoded.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
-    masks = tile["partners"].to_pylist()
-    right = np.flatnonzero([mask is None for mask in masks])
-    held = np.zeros(len(encoded.dictionary), np.int32)
-    for member in np.flatnonzero([mask is not None for mask in masks]):
-        partners = right[np.flatnonzero(np.unpackbits(np.frombuffer(masks[member], np.uint8)))]
-        partners = partners[groups[partners] != groups[member]]
+    signatures = tile["signature"].flatten().dictionary_encode().indices.to_numpy().reshape(len(sizes), -1)
+    shingles = tile["shingles"].flatten().dictionary_encode()
+    sets = np.split(shingles.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
+    held = np.zeros(len(shingles.dictionary), np.int32)
+    for member in left:
+        partners = right[right > member] if left[0] == right[0] else right
+        at_best = rule.holds(np.minimum(sizes[partners], sizes[member]), sizes[partners] + sizes[member])
+        partners = partners[at_best & (groups[partners] != groups[member])]
+        collisions = (signatures[partners] == signatures[member]).view(np.uint8).sum(axis=1, dtype=np.uint8)
+        partners = partners[collisions >= rule.min_matches]
         if not len(partners):
             continue
         held[sets[member]] = 1
@@ -265,6 +237,10 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _signatures(sets: list[np.ndarray], rule: Resemblance) -> pa.ListArray:
+    return _lists([signature(shingles, rule.coordinates) for shingles in sets])
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     edges = np.cumulative_sum(list(map(len, arrays)), include_initial=True)
     return pa.ListArray.from_arrays(edges, np.concatenate(arrays).view(np.int64))
