@@ -77,8 +77,9 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def total(self, amounts: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of an amount given per distinct word."""
-        return np.bincount(self.owners, amounts[self.codes], len(self.counts)).astype(np.float64)
+        """For each text, the sum over its words of a whole amount given per distinct word."""
+        running = np.cumulative_sum(amounts.take(self.codes), dtype=np.int64, include_initial=True)
+        return np.diff(running[np.cumulative_sum(self.counts, include_initial=True)])
 
 
 def with_text_columns(

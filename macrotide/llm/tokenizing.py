@@ -1,7 +1,9 @@
 """Token ids for chunks of texts, from a file of the ``tokenizers`` library."""
 
 import functools
+import itertools
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,14 @@ from macrotide.llm.batches import Words
 
 CACHE_BYTES = 64 * 2**20
 
-# Made-up text with every kind of blank, on which a tokenizer shows whether blanks matter to it.
-PROBE = "  One two\tthree\n\nfour,  5 6\r\nit 's\x0b́e\x0c! "
+# Made-up text on which a tokenizer shows whether blanks, case and closing punctuation matter to it.
+PROBE = "  One two\tThree.\n\nFOUR,  5 6\r\nit 's IT'S so?! x-Ray; \x0b\u0301e\x0c! "
+
+# A word that hardly any text has. It parts the words of one call to the tokenizer.
+SEPARATOR = "\x01"
+WORDS_PER_CALL = 256
+
+CLOSING = ".,;:!?"
 
 
 class TextEncoder:
@@ -21,6 +29,7 @@ class TextEncoder:
 
     A tokenizer that drops blanks and never merges across them gives a text the ids of its words, one after the
     other. With ``by_word``, each distinct word is therefore encoded once and remembered, within ``CACHE_BYTES``.
+    If it also ignores case and splits closing punctuation off, words that differ only in those share the work.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -29,8 +38,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known_words, self._known_ids = pa.array([], pa.string()), self._encode_each([])
-        if by_word and not self._encode_each([PROBE]).flatten().equals(self._encode_each(PROBE.split()).flatten()):
+        self._separator_ids = self._ids(SEPARATOR)
+        probe = " ".join([PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        if by_word and self._ids(probe) != self._encode_each(probe.split()).flatten().to_pylist():
             raise ValueError("blanks matter to this tokenizer, so it cannot be applied word by word")
+        self._simplifies = self._ids(probe) == self._ids(" ".join(_simplified(pa.array(probe.split())).to_pylist()))
 
     def id_limit(self) -> int:
         """One more than the greatest id."""
@@ -38,12 +50,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each text has."""
-        if not self._by_word:
-            ids = self._encode_each(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
-        words = Words.of(texts)
-        ids = self._ids_of_words(words.distinct.cast(pa.string()))
-        return ids.take(words.codes).flatten().to_numpy(), words.total(ids.value_lengths().to_numpy()).astype(np.int64)
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts.cast(pa.string()))
+        pieces = Words.of(_simplified(words.distinct) if self._simplifies else words.distinct)
+        return _spelled_out(words, _spelled_out(pieces, self._ids_of_words(pieces.distinct)))
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         while self._known_words.nbytes + self._known_ids.nbytes > CACHE_BYTES:
@@ -56,16 +69,23 @@ class TextEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new.to_pylist())])
+        calls = itertools.batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, calls)])
         return self._known_ids.take(places)
 
-    def _encode_each(self, texts: list[str], at_once: int = 2048) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(texts[first : first + at_once], add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.list_(pa.uint32()))
+    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
+        """One call costs about half of one for each word, which is made only if a word imitates the separator."""
+        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else ()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array(map(self._ids, texts), pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @functools.lru_cache(maxsize=1)
@@ -73,3 +93,18 @@ def worker_encoder(job: str, definition: str, by_word: bool) -> TextEncoder:
     """The encoder that the tasks of one ``job`` share in a Python worker. It keeps to the task's own core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition, by_word)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with A-Z lower-cased, and with a blank before punctuation that closes them after a-z."""
+    stems = pc.ascii_rtrim(words, CLOSING)
+    lowered = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(words), words)
+    closed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+    parted = pc.replace_substring_regex(lowered.filter(closed), f"^(.*[a-z])([{CLOSING}]+)$", r"\1 \2")
+    return pc.replace_with_mask(lowered, closed, parted)
+
+
+def _spelled_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of the distinct words."""
+    edges = np.cumulative_sum(words.total(ids.value_lengths().to_numpy()), include_initial=True)
+    return pa.ListArray.from_arrays(edges, ids.take(words.codes).flatten())
