@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize, scratch_tables
 
-BLANKS = r"\x20\x09-\x0D"
-WORD = f"[^{BLANKS}]+"
+# In the JVM's patterns these are exactly the space and the characters from tab to carriage return, and all others.
+BLANKS = r"\s"
+WORD = r"\S+"
 
 
 def or_empty(text: str) -> Column:

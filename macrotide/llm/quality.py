@@ -15,7 +15,7 @@ from macrotide.operators.rows import with_computed
 
 # A run of letters and digits, or a run of other visible characters, so that glued-on symbols stand out.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
-SYMBOL = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 
 # Log ratios are whole millionths, so that their sums are exact.
@@ -38,7 +38,7 @@ def fit_quality_model(docs: DataFrame, trusted: Column, buckets: int = 2**14, sm
     tokens = with_computed(docs.select("text", trusted.alias("trusted")), tokens=matches(or_empty("text"), TOKEN))
     counts = (
         tokens.select("trusted", "tokens", F.posexplode("tokens").alias("at", "token"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("token"), F.col("at"), buckets))).alias("bucket"))
+        .select("trusted", F.explode(F.array(*_buckets(buckets))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
         .collect()
@@ -50,17 +50,17 @@ def fit_quality_model(docs: DataFrame, trusted: Column, buckets: int = 2**14, sm
     return QualityModel(log_ratios)
 
 
-def with_quality(
+def judge_quality(
     docs: DataFrame,
     model: QualityModel,
     min_log_ratio: float = -0.25,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """Add the quality of each whole text, a null text being empty. Columns of the same names are replaced.
+    """For each row, its ``doc_id`` and the quality of its whole text, a null text being empty.
 
     * ``n_words``, ``word_chars``: the runs between ASCII blanks, and their code points.
-    * ``n_symbols``: characters of ``SYMBOL``.
+    * ``n_symbols``: characters of ``SYMBOLS``.
     * ``n_dup_lines``: lines with a word that equal an earlier line.
     * ``n_repeat_words``: words inside any three-word window that the text holds twice or more.
     * ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent`` of them repeated.
@@ -68,68 +68,81 @@ def with_quality(
     * ``kept``: the base rules hold and the ratio is at least ``min_log_ratio``. Typical text lies a little above
       zero; the default rejects text whose n-grams are on average over a fifth rarer among trusted text.
 
-    Each row is judged by its text alone, so repeated rows agree.
+    Each row is judged by its text alone, so repeated rows agree. Other columns are ignored.
     """
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    rows = with_computed(
-        docs.select(F.struct("*").alias("row")).withColumn("text", or_empty("row.text")),
-        words=matches(text, WORD),
-        tokens=matches(text, TOKEN),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-    )
-    rows = with_computed(
-        rows,
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        log_ratio=_mean_log_ratio(model),
-        windows=_sorted_windows(words),
+    rows = _surface_counts(docs.select("doc_id", or_empty("text").alias("text")))
+    counts, n_words = rows.drop("text", "digest").columns, F.col("n_words")
+    log_ratios = constant_array(model.log_ratios, "int")
+    unigram, bigram = (log_ratios[bucket] for bucket in _buckets(len(model.log_ratios)))
+    # Compiled code adds the tokens up several times faster than a lambda, and each task sends on one row per text.
+    judged = (
+        with_computed(rows, tokens=matches(F.col("text"), TOKEN))
+        .select("*", F.posexplode_outer("tokens").alias("at", "token"))
+        .groupBy(*counts, "digest")
+        .agg(
+            F.zeroifnull(F.try_divide(F.sum(unigram + bigram), 2.0 * MILLION * F.count("at"))).alias("log_ratio"),
+            F.count_if(F.zeroifnull("at") == 0).alias("copies"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    rows = with_computed(rows, repeats=_repeated_starts(F.col("windows")))
-    rows = with_computed(rows, n_repeat_words=_covered_words(F.col("repeats")))
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    rows = rows.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"]
-    return rows.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
+    kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
+    return judged.select(*counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _buckets(token: Column, at: Column, buckets: int) -> list[Column]:
-    """The buckets of a token, and of the pair that it forms with the next token or the end."""
-    following = F.coalesce(F.get("tokens", at + 1), F.lit(""))
-    return [F.pmod(F.xxhash64(*gram), F.lit(buckets)).cast("int") for gram in ([token], [token, following])]
+def _buckets(buckets: int) -> list[Column]:
+    """The buckets of the ``token`` that lies ``at`` a place in ``tokens``, and of its pair with the next or the end."""
+    unigram = F.xxhash64("token")
+    bigram = F.xxhash64(unigram, F.get("tokens", F.col("at") + 1))
+    return [F.pmod(gram, F.lit(buckets)).cast("int") for gram in (unigram, bigram)]
 
 
-def _mean_log_ratio(model: QualityModel) -> Column:
-    log_ratios = constant_array(model.log_ratios, "int")
+def _surface_counts(docs: DataFrame) -> DataFrame:
+    text, words = F.col("text"), F.col("words")
+    removed = {symbol: F.octet_length(text) - F.octet_length(F.replace(text, F.lit(symbol))) for symbol in SYMBOLS}
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    rows = with_computed(docs, words=matches(text, WORD), lines=lines)
+    low_bits = F.zeroifnull((F.pow(2, F.length(F.bin(F.size(words)))) - 1).cast("long"))
+    rows = with_computed(rows, low_bits=low_bits, hashes=F.transform(words, lambda word: F.xxhash64(word)))
+    rows = with_computed(rows, windows=_sorted_windows(F.col("hashes"), F.col("low_bits")))
+    rows = with_computed(rows, repeats=_repeated_starts(words, F.col("windows"), F.col("low_bits")))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": sum(F.when(text.contains(symbol), count).otherwise(0) for symbol, count in removed.items()),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _covered_words(F.col("repeats")),
+        "digest": F.xxhash64(text),
+    }
+    counted = with_computed(rows, **{name: count.cast("long") for name, count in counts.items()})
+    return counted.select(*docs.columns, *counts)
 
-    def of_token(token: Column, at: Column) -> Column:
-        unigram, bigram = _buckets(token, at, len(model.log_ratios))
-        return log_ratios[unigram] + log_ratios[bigram]
 
-    return _sum(F.transform("tokens", of_token)) / (2.0 * MILLION * F.greatest(F.size("tokens"), F.lit(1)))
+def _sorted_windows(hashes: Column, low_bits: Column) -> Column:
+    """Each word window as its hash with its start in the ``low_bits``, so that equal windows sort side by side."""
 
+    def window(third: Column, start: Column) -> Column:
+        mixed = F.shiftleft(hashes[start], 2).bitwiseXOR(F.shiftleft(hashes[start + 1], 1)).bitwiseXOR(third)
+        return mixed.bitwiseAND(F.bitwise_not(low_bits)).bitwiseOR(start)
 
-def _sorted_windows(words: Column) -> Column:
-    """The ``(key, start)`` of all word windows, with equal windows next to each other."""
+    return F.sort_array(F.transform(F.slice(hashes, REPEAT_WINDOW, F.size(hashes)), window))
 
-    def window(_: Column, start: Column) -> Column:
-        key = F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(key.alias("key"), start.alias("start"))
 
-    return F.sort_array(F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), window))
+def _repeated_starts(words: Column, windows: Column, low_bits: Column) -> Column:
+    """The sorted starts of the windows that equal a neighbour, in their hash and then word for word."""
 
+    def hashed_alike(following: Column, at: Column) -> Column:
+        return F.when(following.bitwiseOR(low_bits) == windows[at].bitwiseOR(low_bits), at).otherwise(-1)
 
-def _repeated_starts(windows: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        return (window["key"] == F.get(windows, at - 1)["key"]) | (window["key"] == F.get(windows, at + 1)["key"])
+    def starts_if_equal(at: Column) -> Column:
+        starts = [windows[place].bitwiseAND(low_bits).cast("int") for place in (at, at + 1)]
+        one, other = (F.slice(words, start + 1, REPEAT_WINDOW) for start in starts)
+        return F.when(one == other, F.array(*starts))
 
-    return F.sort_array(F.filter(windows, has_twin)["start"])
+    suspects = F.array_remove(F.transform(F.slice(windows, 2, F.size(windows)), hashed_alike), -1)
+    return F.sort_array(F.flatten(F.array_compact(F.transform(suspects, starts_if_equal))))
 
 
 def _covered_words(starts: Column) -> Column:
-    return _sum(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+    news = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+    return F.aggregate(news, F.lit(0), lambda covered, new: covered + new)

@@ -11,7 +11,7 @@ from macrotide.llm.decontamination import find_leaks, flag_leaks
 from macrotide.llm.language import LanguageModel, fit_language_model, with_language
 from macrotide.llm.mixing import Mix, cyclic_weights, plan_mix
 from macrotide.llm.near_duplicates import near_duplicate_groups
-from macrotide.llm.quality import fit_quality_model, with_quality
+from macrotide.llm.quality import fit_quality_model, judge_quality
 from macrotide.llm.token_store import read_tokens, write_tokens
 from macrotide.llm.toxicity import fit_toxicity_model, with_toxicity
 from macrotide.llm.unigram import fit_unigram_model, unigram_scores
@@ -90,7 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surface counts and the verdict of each document. The trusted target is what ``labels`` marks as good."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     labelled = join_lookup(docs, _labels(spark, data_dir, "quality"), ["doc_id"], "left")
-    return with_quality(docs, fit_quality_model(labelled, F.col("quality") == 1)).drop("text")
+    return judge_quality(docs, fit_quality_model(labelled, F.col("quality") == 1))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Two invented languages with letters of their own.
 SYLLABLES = {"ka": "ka lo mi na po ta ki lu mo ni pa tu".split(), "ze": "ze schü br ge ör sw ße dr ve ch eb ür".split()}
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One  TWO\tthree\n", "É é   İß 😀\x00\x1c x", "123 ... 456"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One  TWO\tthree\n", "É\u00a0é \u2028 İß 😀\x00\x1c x", "123 ... 456"]
 
 
 def prose(seed, words, lang="ka"):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from macrotide.llm.quality import fit_quality_model, with_quality
+from macrotide.llm.quality import fit_quality_model, judge_quality
 from macrotide.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, only_scalable_plans, rows_of
@@ -26,24 +26,24 @@ def test_counts_worked_by_hand(spark, neutral):
         None: (0, 0, 0, 0, 0, True, False),
         "a a a a": (4, 4, 0, 0, 4, True, False),
         "a b c x A b c": (7, 7, 0, 0, 0, True, False),
-        "<😀> b c d\n \n \n<😀> b c d\n<😀> b c d ": (9, 21, 6, 1, 9, True, False),
+        "<😀> b\u00a0c d\n \n \n<😀> b\u00a0c d\n<😀> b\u00a0c d ": (9, 21, 6, 1, 9, True, False),
         " ".join(fifty[:49]): (49, 147, 0, 0, 0, True, False),
         " ".join(fifty): (50, 150, 0, 0, 0, False, True),
         " ".join(fifty[:45] + fifty[:15]): (60, 180, 0, 0, 30, False, True),
         " ".join(fifty[:44] + fifty[:15]): (59, 177, 0, 0, 30, True, False),
     }
-    judged = with_quality(documents(spark, list(cases)), neutral)
+    judged = judge_quality(documents(spark, list(cases)), neutral)
     assert [row[1:] for row in rows_of(judged, "doc_id", *COUNTS)] == list(cases.values())
 
 
-def test_odd_and_long_texts_match_the_sql_and_keep_their_columns(spark, neutral):
+def test_odd_and_long_texts_match_the_sql_whatever_their_other_columns(spark, neutral):
     docs = documents(spark, [*ODD_TEXTS, prose("long", 150_000), "again\n" * 50_000])
-    judged = with_quality(with_clashes(docs, "kept", "tokens", "lines"), neutral)
+    judged = judge_quality(with_clashes(docs, "kept", "tokens", "lines"), neutral)
     expected = corpus_sql("surface_counts", documents=docs.toArrow())
     assert_same_rows(judged.select(expected.column_names).toArrow(), expected)
-    assert rows_of(judged.select("tokens", "words", "`a.b`").distinct(), "tokens", "words") == [("clash", "clash")]
-    assert with_quality(docs.limit(0), neutral).isEmpty()
-    assert with_quality(documents(spark, [(None, "a")] * 2), neutral).count() == 2
+    assert judge_quality(docs.limit(0), neutral).isEmpty()
+    repeated = judge_quality(documents(spark, [(None, "a b"), (None, "a b"), (None, "c"), (1, None), (1, "")]), neutral)
+    assert rows_of(repeated, "doc_id", "n_words") == [(None, 1), (None, 2), (None, 2), (1, 0), (1, 0)]
 
 
 def test_the_ratio_equals_that_of_unhashed_counts(spark):
@@ -54,14 +54,14 @@ def test_the_ratio_equals_that_of_unhashed_counts(spark):
     share = target.total() / raw.total()
     expected = [sum(math.log((target[gram] + 1) / (raw[gram] * share + 1)) for gram in own) / len(own) for own in grams]
     docs = documents(spark, texts)
-    judged = with_quality(docs, fit_quality_model(docs, F.when(F.col("doc_id") < 2, True), smoothing=1))
+    judged = judge_quality(docs, fit_quality_model(docs, F.when(F.col("doc_id") < 2, True), smoothing=1))
     assert [ratio for _, ratio in rows_of(judged, "doc_id", "log_ratio")] == pytest.approx(expected, abs=1e-6)
 
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     texts = [prose(seed, 200) for seed in range(60)] + [prose(seed, 200).replace(" ", "## ") for seed in range(60, 70)]
     docs = documents(spark, texts)
-    judged = with_quality(docs, fit_quality_model(docs, F.col("doc_id") < 20))
+    judged = judge_quality(docs, fit_quality_model(docs, F.col("doc_id") < 20))
     assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(doc_id, False) for doc_id in range(60, 70)]
 
 
