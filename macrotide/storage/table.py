@@ -43,7 +43,7 @@ Sectioning = Callable[[int], Column]
 
 
 def by_hash(*columns: str) -> Sectioning:
-    """Sections by a hash of some key columns. A table gets as many as the session has shuffle partitions."""
+    """Sections by a hash of some key columns. Their number follows the size of the session that loads the table."""
     return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
@@ -174,7 +174,9 @@ class Table:
         return rows.select(*self.schema.names).to(self.schema)
 
     def _default_buckets(self) -> int:
-        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+        """One for each shuffle partition, unless the session's cores show that to be far too many."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(partitions, 2 * self.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
 
     def _sections_of(self, rows: DataFrame | None, now: Snapshot) -> set[int] | None:
         if rows is None or not self._sectioning or not now.sections:
