@@ -101,8 +101,7 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
         copies = keep(equal.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"))
 
         postings = keep(_prefix_postings(join_lookup(filled, copies, ["doc_id"], "left_anti"), rule, keep))
-        home = F.max_by("centre", F.struct("count", "entry")).alias("home")
-        candidates = keep(postings.groupBy("doc_id", "weight").agg(home))
+        candidates = keep(_with_homes(postings, keep))
         texts = join_lookup(docs, candidates, ["doc_id"], "left_semi")
         sets = keep(with_text_columns(texts, "signature array<bigint>, shingles array<bigint>", in_full).drop("text"))
         stars = _connected(keep(_links(keep(_central_tiles(postings, keep)), sets, rule)))
@@ -132,6 +131,16 @@ def _prefix_postings(sketches: DataFrame, rule: Resemblance, keep: Callable) ->
     return join_lookup(posted.drop("centrality"), lists, ["entry"])
 
 
+def _with_homes(postings: DataFrame, keep: Callable) -> DataFrame:
+    """Each posted document with its ``home``: the longest list of any document that it shares a list with.
+
+    The members of a crowd lie in different lists, but this gives them one home, and so a few full blocks.
+    """
+    longest = postings.groupBy("doc_id").agg(F.max(F.struct("count", "entry")).alias("home"))
+    nearby = keep(postings.join(longest, "doc_id").groupBy("entry").agg(F.max("home").alias("home")))
+    return join_lookup(postings, nearby, ["entry"]).groupBy("doc_id", "weight").agg(F.max("home").entry.alias("home"))
+
+
 def _central_tiles(postings: DataFrame, keep: Callable) -> DataFrame:
     """Tiles with a centre on the ``left``, and a block of the documents that share a list with it on the ``right``."""
     pairs = keep(postings.where(F.col("doc_id") != F.col("centre")).select("centre", "doc_id", "weight").distinct())
@@ -166,7 +175,7 @@ def _open_tiles(postings: DataFrame, candidates: DataFrame, keep: Callable) -> D
 
 
 def _in_blocks(candidates: DataFrame, keep: Callable) -> DataFrame:
-    """Give each document one ``block`` among those of its ``home``, the centre of its longest list.
+    """Give each document one ``block`` among those of its ``home``.
 
     The largest group of a home has blocks of its own, which carry it as their ``group``; the others' is null.
     """
