@@ -29,6 +29,8 @@ from macrotide.llm.tokenizing import TextEncoder, worker_encoder
 from macrotide.storage.folders import Folder
 from macrotide.storage.scratch import scratch_tables
 
+CHUNK_BYTES = 10 * 2**20
+
 MAGIC = b"MTR1"
 # The magic; the numbers of documents, tokens, lanes and words; and the CRC-32 of the tokens as uint32.
 BLOCK_HEADER = struct.Struct("<4s5I")
@@ -75,7 +77,7 @@ def write_tokens(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder, before = worker_encoder(uri, definition.value, by_word), 0
-        for chunk in (batch[run] for batch in batches for run in text_chunks(batch["text"])):
+        for chunk in (batch[run] for batch in batches for run in text_chunks(batch["text"], CHUNK_BYTES)):
             ids, lengths = encoder.encode(chunk["text"])
             ids, lengths = np.insert(ids.astype(id_type), np.cumsum(lengths), end_id), (lengths + 1).astype("<u4")
             edges = np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

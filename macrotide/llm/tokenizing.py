@@ -1,8 +1,9 @@
 """Token ids for chunks of texts, from a file of the ``tokenizers`` library."""
 
 import functools
-import itertools
 import os
+import re
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,11 +18,34 @@ CACHE_BYTES = 64 * 2**20
 # Made-up text on which a tokenizer shows whether blanks, case and closing punctuation matter to it.
 PROBE = "  One two\tThree.\n\nFOUR,  5 6\r\nit 's IT'S so?! x-Ray; \x0b\u0301e\x0c! "
 
-# A word that hardly any text has. It parts the words of one call to the tokenizer.
-SEPARATOR = "\x01"
-WORDS_PER_CALL = 256
+CLOSING = string.punctuation
 
-CLOSING = ".,;:!?"
+# Latin, Greek and Cyrillic, on which all versions of Unicode agree, without the dotted I that lower-cases to a mark.
+SETTLED_LETTER = r"[a-z\x{C0}-\x{12F}\x{131}-\x{4FF}]"
+
+# The Hangul jamo are the first letters that Unicode normalization joins with each other.
+FIRST_COMPOSING_LETTER = 0x1100
+
+
+class Spelling(dict):
+    """A table for ``str.translate`` from each letter to what the tokenizer's model sees of it inside a word.
+
+    It is filled by asking the tokenizer. Any character that is no letter, could compose with its neighbour or would
+    be split off becomes a blank, which marks a word as one that must take the tokenizer's whole pipeline.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code_point: int) -> str:
+        self[code_point] = " "
+        if self._splitter is not None and code_point < FIRST_COMPOSING_LETTER and chr(code_point).isalpha():
+            framed = f"a{chr(code_point)}a"
+            normal = framed if self._normalizer is None else self._normalizer.normalize_str(framed)
+            pieces = self._splitter.pre_tokenize_str(normal)
+            if len(pieces) == 1 and (inner := re.fullmatch("a(.+)a", pieces[0][0])):
+                self[code_point] = inner[1]
+        return self[code_point]
 
 
 class TextEncoder:
@@ -38,8 +62,10 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known_words, self._known_ids = pa.array([], pa.string()), self._encode_each([])
-        self._separator_ids = self._ids(SEPARATOR)
-        probe = " ".join([PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model, self._spelling = self._tokenizer.model, Spelling(self._tokenizer)
+        self._has_added_words = any(map(str.isalpha, added))
+        probe = " ".join([PROBE, *added, *(f"é{mark}" for mark in CLOSING)])
         if by_word and self._ids(probe) != self._encode_each(probe.split()).flatten().to_pylist():
             raise ValueError("blanks matter to this tokenizer, so it cannot be applied word by word")
         self._simplifies = self._ids(probe) == self._ids(" ".join(_simplified(pa.array(probe.split())).to_pylist()))
@@ -69,17 +95,16 @@ class TextEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         self._known_words = pa.concat_arrays([self._known_words, new])
-        calls = itertools.batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, calls)])
+        new_ids = pa.array(map(self._ids_of_word, new.to_numpy(zero_copy_only=False)), self._known_ids.type)
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return self._known_ids.take(places)
 
-    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
-        """One call costs about half of one for each word, which is made only if a word imitates the separator."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else ()
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    def _ids_of_word(self, word: str) -> list[int]:
+        """A word of plain letters goes straight to the tokenizer's model, which is a small part of its cost."""
+        spelled = word.translate(self._spelling)
+        if " " in spelled or self._has_added_words:
+            return self._ids(word)
+        return [token.id for token in self._model.tokenize(spelled)]
 
     def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
         return pa.array(map(self._ids, texts), pa.list_(pa.uint32()))
@@ -96,11 +121,12 @@ def worker_encoder(job: str, definition: str, by_word: bool) -> TextEncoder:
 
 
 def _simplified(words: pa.Array) -> pa.Array:
-    """Words of letters with A-Z lower-cased, and with a blank before punctuation that closes them after a-z."""
+    """Words of letters with A-Z lower-cased, and with a blank before punctuation that closes them."""
     stems = pc.ascii_rtrim(words, CLOSING)
-    lowered = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(words), words)
-    closed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
-    parted = pc.replace_substring_regex(lowered.filter(closed), f"^(.*[a-z])([{CLOSING}]+)$", r"\1 \2")
+    lettered = pc.utf8_is_alpha(stems)
+    lowered = pc.if_else(lettered, pc.ascii_lower(words), words)
+    closed = pc.and_(lettered, pc.not_equal(pc.binary_length(stems), pc.binary_length(words)))
+    parted = pc.replace_substring_regex(lowered.filter(closed), f"({SETTLED_LETTER})([[:punct:]])", r"\1 \2")
     return pc.replace_with_mask(lowered, closed, parted)
 
 

@@ -67,6 +67,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, pieces):
     assert all(map(np.array_equal, by_word, whole))
 
 
+def test_every_early_code_point_is_spelled_as_the_tokenizer_spells_it(encoders):
+    chars = list(map(chr, range(0x1200)))
+    texts = pa.array([f"{char} X{char}y. {char}{char} {before}{char}," for before, char in zip(chars, chars[1:])])
+    assert all(map(np.array_equal, *(encoder.encode(texts) for encoder in encoders)))
+
+
 def test_a_full_cache_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 300)
     for seed in range(4):
