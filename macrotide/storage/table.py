@@ -13,16 +13,13 @@ sections they need, and compaction rewrites only those that changed and refers t
 import itertools
 import re
 from collections.abc import Callable, Container, Iterator, Mapping, Sequence
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrotide.operators.joins import join_lookup
 from macrotide.operators.rows import small_table
-from macrotide.operators.versions import latest_per_key
 from macrotide.storage.folders import Folder
 
 FULL, PART = "full", "part"
@@ -32,26 +29,11 @@ WRITES_PER_SHELF = 100
 
 MAX_UPSERTS = 16
 MAX_BUCKETS = 4096
-LOG_ROWS_PER_FILE = 2_000_000
-UNDATED = -(2**31)
-
-# Keeps the rows of some keys, and may add columns to them.
-Narrowing = Callable[[DataFrame], DataFrame]
 
 # Gives a row's section as an integer, from the table's number of hash buckets.
 Sectioning = Callable[[int], Column]
 
 
-def by_hash(*columns: str) -> Sectioning:
-    """Sections by a hash of some key columns. Their number follows the size of the session that loads the table."""
-    return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
-
-
-def by_day(column: str) -> Sectioning:
-    """A section for each day of a timestamp column, and one for null."""
-    return lambda _: F.coalesce(F.unix_date(F.col(column).cast("date")), F.lit(UNDATED))
-
-
 class Write(NamedTuple):
     """One subfolder of a table."""
 
@@ -260,169 +242,3 @@ class Table:
         if not folders:
             return small_table(self.spark, [], self.file_schema)
         return self.spark.read.schema(self.file_schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-
-class LogTable(Table):
-    """An append-only table whose first column is an id, in sections by the day of ``time_column``.
-
-    A write's number is at least every id in it, so the next id is known without reading a row. Appends are
-    compacted as they pile up, so neither adding an entry nor reading a day depends on the log's age.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        super().__init__(spark, path, schema, by_day(time_column))
-
-    def record(self, values: Sequence, label: str | None = None) -> int:
-        """Add one entry under a new id, and return that id."""
-        self._compact_if_due()
-        entry_id = self.next_number()
-        self._write(small_table(self.spark, [(entry_id, *values)], self.schema), PART, label)
-        return entry_id
-
-    def recorded(self, label: str) -> DataFrame:
-        """The entry that was recorded under ``label``, also after its own file has been expired."""
-        ids = [write.number for write in self._writes_in("labels", label)]
-        entries = self.read_label(label) if self._labelled_writes(label) else self.read()
-        return entries.where(entries[0].isin(ids))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add entries that have their ids already, and return their count."""
-        self._compact_if_due()
-        (last_id,) = rows.agg(F.max(self.schema.names[0])).first()
-        return self._write(self._conform(rows), PART, label, None, last_id or 0)
-
-    def days(self, first: date, last: date = date.max) -> DataFrame:
-        """The entries of the days from ``first`` to ``last``. The files of other days are not opened."""
-        numbers = range(*((day - date(1970, 1, 1)).days + step for day, step in ((first, 0), (last, 1))))
-        return self._rows(self._snapshot(), numbers).where(self._sectioning(0).between(numbers.start, numbers.stop - 1))
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """One task, and so one file, for each day; several for a day of over ``LOG_ROWS_PER_FILE`` entries."""
-        files = rows.groupBy("section").agg(F.ceil(F.count("*") / LOG_ROWS_PER_FILE).alias("_files"))
-        lane = F.pmod(F.xxhash64(self.schema.names[0]), "_files")
-        # There is one row per calendar day, which bounds the broadcast.
-        return rows.join(F.broadcast(files), "section").repartition("section", lane).select(rows.columns)
-
-
-class UpsertTable(Table):
-    """A table with ``keys`` whose upserts write only the rows that change.
-
-    After ``MAX_UPSERTS`` of them the table is compacted, so reads stay cheap however long a stream runs. Null keys
-    equal each other. Sections must follow from the keys.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sectioning: Sectioning | None = None
-    ):
-        super().__init__(spark, path, schema, sectioning)
-        self.keys = list(keys)
-
-    def read_near(self, touched: DataFrame, narrow: Narrowing) -> DataFrame:
-        """The rows that ``narrow`` keeps, which must all lie in the sections of the ``touched`` keys.
-
-        Other sections are not opened, and versions are resolved only for what is kept.
-        """
-        now = self._snapshot()
-        return self._rows(now, self._sections_of(touched, now), narrow)
-
-    def superseding(self, updates: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The updates that are new or at least as late as the stored row, which comes along as the struct ``stored``.
-
-        Both sides must hold each key once, so the joins cannot be skewed. The semi join lets a small batch filter
-        the table where it lies instead of shuffling it.
-        """
-        affected = self.read_near(updates, lambda rows: rows.join(updates, self.keys, "left_semi"))
-        stored = F.struct(*(name for name in self.schema.names if name not in self.keys)).alias("stored")
-        paired = updates.join(affected.select(*self.keys, stored), self.keys, "left")
-        is_later = F.struct(*order) >= F.struct(*(f"stored.{name}" for name in order))
-        return paired.where(F.col("stored").isNull() | is_later)
-
-
-class KeyedTable(UpsertTable):
-    """A table in which the last upsert of a key wins. Readers lay the upserts over the last full write."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sectioning: Sectioning | None = None
-    ):
-        super().__init__(spark, path, schema, keys, sectioning)
-        self.file_schema = StructType(self.schema.fields[:]).add("_removed", "boolean").add("_write", "long")
-
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """The same as ``upsert``."""
-        return self.upsert(rows, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, removed: Column | bool = False) -> int:
-        """Let ``rows`` replace all stored rows with their keys, and return how many were written.
-
-        Where the condition ``removed`` holds, the row's key is deleted instead.
-        """
-        if not self.exists():
-            return self.replace(rows.where(~F.lit(removed)), label)
-        self._compact_if_due()
-        marks = [F.lit(removed).alias("_removed"), F.lit(self.next_number()).alias("_write")]
-        return self._write(rows.select(*self.schema.names, *marks).to(self.file_schema), PART, label)
-
-    def resolving_sql(self, files: str) -> str:
-        """The rows of each key's last upsert, and those of the full write that no upsert has touched."""
-        keys, same_key = ", ".join(self.keys), " AND ".join(f"stored.{key} <=> latest.{key}" for key in self.keys)
-        return f"""
-            SELECT {", ".join(f"stored.{name}" for name in self.schema.names)}
-            FROM {files} stored LEFT JOIN (
-                SELECT {keys}, max(_write) AS _write FROM {files} WHERE _write IS NOT NULL GROUP BY {keys}
-            ) latest ON {same_key}
-            WHERE stored._write <=> latest._write AND _removed IS NOT TRUE"""
-
-    def _rows(self, now: Snapshot, sections: Container[int] | None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        base = narrow(self._scan(now.folders(sections)).select(self.schema.names))
-        if not now.parts:
-            return base
-        changes, key = self._scan(now.parts), F.struct(*self.keys).alias("_key")
-        # Spark would move an anti join ahead of the narrowing, but leaves an outer join in place.
-        overlaid = join_lookup(base.select("*", key), changes.select(key, "_write"), ["_key"], "left")
-        untouched = overlaid.where(F.col("_write").isNull()).select(base.columns)
-        changes = narrow(changes)
-        if len(now.parts) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.union(changes.where(~F.col("_removed")).select(base.columns))
-
-
-class NewestTable(UpsertTable):
-    """A table in which the row with the greatest ``order`` wins its key, whenever it was written.
-
-    An upsert therefore reads nothing and costs only its own size. Readers and compaction drop the losers.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sectioning: Sectioning | None = None,
-    ):
-        super().__init__(spark, path, schema, keys, sectioning)
-        self.order = list(order)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make the winners among ``rows`` the whole table, and return their count."""
-        return super().replace(latest_per_key(self._conform(rows), self.keys, self.order), label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> int:
-        """Offer ``rows`` as versions of their keys, and return how many were written."""
-        if not self.exists():
-            return self.replace(rows, label)
-        self._compact_if_due()
-        return self.append(rows, label)
-
-    def resolving_sql(self, files: str) -> str:
-        """The greatest version of each key."""
-        version = ", ".join(dict.fromkeys(name for name in self.order + self.schema.names if name not in self.keys))
-        newest = f"max(struct({version}))"
-        columns = (name if name in self.keys else f"{newest}.{name} AS {name}" for name in self.schema.names)
-        return f"SELECT {', '.join(columns)} FROM {files} GROUP BY {', '.join(self.keys)}"
-
-    def _rows(self, now: Snapshot, sections: Container[int] | None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        versions = narrow(super()._rows(now, sections))
-        return latest_per_key(versions, self.keys, self.order) if now.parts else versions

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from macrotide import schemas
 from macrotide.storage import catalog
 from macrotide.storage.folders import Folder
+from macrotide.storage.keyed import KeyedTable, NewestTable, by_hash
+from macrotide.storage.log import LogTable
 from macrotide.storage.parallel import queues
 from macrotide.storage.scratch import scratch_path
-from macrotide.storage.table import KeyedTable, LogTable, NewestTable, Table, by_hash
+from macrotide.storage.table import Table
 
 logger = logging.getLogger(__name__)
 

@@ -17,8 +17,8 @@ from macrotide.plans.warehouse.publishing import SERIES_STORE, publish_store, pu
 from macrotide.plans.warehouse.store import LIVE_SERIES, RESPONSE, dated, fetched_versions, response_versions
 from macrotide.sources.responses import parse_responses
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.keyed import UpsertTable
 from macrotide.storage.scratch import cached, materialize
-from macrotide.storage.table import UpsertTable
 from macrotide.storage.warehouse import INTERMEDIATE, MART, TableSpec, Warehouse
 from macrotide.streaming.runtime import StreamJob
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from macrotide.operators.rows import small_table
 from macrotide.plans.monitoring.upkeep import maintain_log
 from macrotide.storage.folders import Folder
+from macrotide.storage.keyed import KeyedTable, NewestTable, by_hash
 from macrotide.storage.scratch import expiring_scratch, materialize, scratch_path, scratch_tables
-from macrotide.storage.table import KeyedTable, NewestTable, Table, Write, by_hash
+from macrotide.storage.table import Table, Write
 from macrotide.storage.warehouse import LOAD_LOG, Warehouse
 from tests.support import Stopped, day, moment, rows_of, stop_at_write, table
 
