@@ -93,9 +93,9 @@ def with_text_columns(
     schema = to_arrow_schema(record)
 
     @F.arrow_udf(record)
-    def from_text(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(list(compute(texts[run])), schema) for run in text_chunks(texts, chunk_bytes)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunks = (texts[run] for texts in batches for run in text_chunks(texts, chunk_bytes))
+        return _then_release(pa.record_batch(list(compute(chunk)), schema).to_struct_array() for chunk in chunks)
 
     return docs.drop(*record.names).select("*", F.inline(F.array(from_text(or_empty("text")))))
 
@@ -105,7 +105,9 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a ``task`` that yields plain sequences of columns, which are cast to ``columns`` (in DDL)."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(part), schema) for part in task(batches)), columns)
+    return rows.mapInArrow(
+        lambda batches: _then_release(pa.record_batch(list(part), schema) for part in task(batches)), columns
+    )
 
 
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -184,3 +186,9 @@ def summed_vector(
     for page in python_rows(pages.toArrow().to_batches()):
         vector[page["first"] : page["first"] + page_size] = np.frombuffer(page["sums"], dtype)
     return vector
+
+
+def _then_release(results: Iterable) -> Iterator:
+    """Pass a task's results on, then hand Arrow's spare memory back, which an idle worker would otherwise keep."""
+    yield from results
+    pa.default_memory_pool().release_unused()
