@@ -21,6 +21,7 @@ from macrotide.operators.joins import join_spread
 from macrotide.storage.scratch import materialize, scratch_tables
 
 SMOOTHING = 0.5
+BANDS_PER_DOUBLING = 4
 
 # Logarithms are added as whole multiples of 1 / LOG_UNITS, so that a sum does not depend on its order.
 LOG_UNITS = 2**32
@@ -50,11 +51,11 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, carried: Sequence[str],
     The score adds ``log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))`` over the tokens, and a token is known
     if its count is above zero. A null or wordless text is its end alone.
 
-    The ``head_words`` most frequent words are looked up inside the tasks. All others are joined with the stored
-    vocabulary, so the result does not depend on that number, and the words that would skew a join never reach it.
+    Up to ``head_words`` of the most frequent words are looked up inside the tasks. All others are joined with the
+    stored vocabulary, so the result does not depend on that number, and words that would skew a join never reach it.
     """
     spark = docs.sparkSession
-    head = model.words.orderBy(F.desc("count"), "key").limit(head_words).toArrow().sort_by("key")
+    head = _most_frequent(model.words, head_words).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((head["key"].to_numpy(), head["count"].to_numpy()))
     columns = "n_words bigint, n_head bigint, head_log bigint, tail array<bigint>"
     looked_up = with_text_columns(
@@ -79,6 +80,15 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, carried: Sequence[str],
         return materialize(scores)
 
 
+def _most_frequent(words: DataFrame, at_most: int) -> DataFrame:
+    """The words of as many top count bands as fit. A sort with a limit would gather that many from every task."""
+    band, taken = F.floor(BANDS_PER_DOUBLING * F.log2("count")), 0
+    for number, size in sorted(words.groupBy(band).count().collect(), reverse=True):
+        if (taken := taken + size) > at_most:
+            return words.where(band > number)
+    return words
+
+
 def _word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words.of(pc.ascii_lower(texts))
     yield words.hashes(), np.bincount(words.codes)
@@ -93,6 +103,6 @@ def _look_up(texts: pa.Array, keys: np.ndarray, counts: np.ndarray) -> tuple:
     logs, sums = np.zeros(len(hashes), np.int64), np.zeros(len(texts), np.int64)
     logs[in_head] = np.rint(np.log10(counts[places[in_head]] + SMOOTHING) * LOG_UNITS)
     np.add.at(sums, words.owners, logs[words.codes])
-    n_head = words.total(in_head).astype(np.int64)
+    n_head = words.total(in_head)
     edges = np.cumulative_sum(words.counts - n_head, include_initial=True)
     return words.counts, n_head, sums, pa.ListArray.from_arrays(edges, hashes[words.codes[~in_head[words.codes]]])
