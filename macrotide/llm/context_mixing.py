@@ -44,6 +44,9 @@ LEARNING_RATE = 0.05
 GRAMS_AT_ONCE = 2048
 BYTES_AT_ONCE = 5 * 2**20
 
+# A worker remembers the code lengths of up to 2**MEMO_BITS grams, in twelve bytes each.
+MEMO_BITS = 21
+
 # Code lengths are added as whole multiples of 1 / BIT_UNITS, so that a sum does not depend on its order.
 BIT_UNITS = 2**20
 
@@ -127,6 +130,29 @@ class ContextModel:
         return lengths
 
 
+class CodeLengthMemo:
+    """A model's code lengths in whole ``BIT_UNITS``. Each is remembered until another gram takes its cell."""
+
+    def __init__(self, model: ContextModel, cell_bits: int = MEMO_BITS):
+        self._model, self._cell_bits = model, cell_bits
+
+    def units(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of each of some distinct grams. Only those that are not remembered go through the mixer."""
+        held_grams, held_units = self._cells
+        cells = (grams * MULTIPLIER >> 64 - self._cell_bits).view(np.int64)
+        units, new = held_units.take(cells), np.flatnonzero(held_grams.take(cells) != grams)
+        units[new] = np.rint(self._model.code_lengths(grams[new]) * BIT_UNITS)
+        held_grams[cells[new]] = grams[new]
+        winners = new[held_grams[cells[new]] == grams[new]]
+        held_units[cells[winners]] = units[winners]
+        return units
+
+    @functools.cached_property
+    def _cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """Made on first use, so in the worker. No gram has all 64 bits set."""
+        return np.full(2**self._cell_bits, 2**64 - 1, np.uint64), np.zeros(2**self._cell_bits, np.uint32)
+
+
 def fit_context_model(docs: DataFrame, max_slot_bits: int = 23) -> ContextModel:
     """Learn from the whole text of every row, a null text being empty.
 
@@ -162,13 +188,13 @@ def with_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
     The model does not learn while it scores, so a score depends on the text alone. A null or wordless text is its
     end alone. Columns of the same names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(CodeLengthMemo(model))
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for keys in _sorted_grams(texts):
             owners, starts = keys.astype(np.uint16), first_of_runs(keys >> 16)
-            lengths = np.rint(shared.value.code_lengths(keys[starts] >> 16) * BIT_UNITS) / BIT_UNITS
+            lengths = shared.value.units(keys[starts] >> 16) / BIT_UNITS
             bits += np.bincount(owners, np.repeat(lengths, np.diff(starts, append=len(keys))), len(texts))
             n_bytes += np.bincount(owners, minlength=len(texts))
         return -bits * math.log10(2), n_bytes, bits / n_bytes

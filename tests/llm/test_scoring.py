@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from macrotide.llm import context_mixing
-from macrotide.llm.context_mixing import ContextModel, fit_context_model, with_code_length
+from macrotide.llm.context_mixing import CodeLengthMemo, ContextModel, fit_context_model, with_code_length
 from macrotide.llm.queries import language_model_scores
 from macrotide.llm.unigram import fit_unigram_model, unigram_scores
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, remainder, stored, with_clashes, words_of
@@ -42,6 +42,14 @@ def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(spark, model):
         assert (score, n_bytes, per_byte) == pytest.approx((-bits * math.log10(2), length, bits / length), rel=1e-5)
 
 
+@pytest.mark.parametrize("cell_bits", [1, 8, 16])
+def test_remembered_lengths_equal_fresh_ones_however_many_grams_share_a_cell(model, cell_bits):
+    memo = CodeLengthMemo(model, cell_bits)
+    for text in ["", "\0" * 9, *TRAINING[:4], TRAINING[0], prose("unseen", 300, "ze")]:
+        ((grams, _),) = context_mixing._gram_counts(pa.array([text]))
+        assert np.array_equal(memo.units(grams), np.rint(model.code_lengths(grams) * context_mixing.BIT_UNITS))
+
+
 def test_grams_do_not_depend_on_where_lots_are_cut(monkeypatch):
     texts = pa.array(["", prose(1, 40), "x", prose(2, 9)])
     (whole,) = context_mixing._sorted_grams(texts)
