@@ -1,28 +1,34 @@
 """Language-model scores by online logistic context mixing (Mahoney, 2005).
 
 A text is coded as the bytes of its words, with A-Z lower-cased, one space between words and a line break as its
-end. Each bit is predicted by counters under hashes of the last zero to five bytes and the bits of its own byte so
+end. Each bit is predicted by exact counts under the last zero to five bytes and the bits of its own byte so
 far. The predictions are mixed in the logistic domain by weights that two gates select, and the mixture is refined
 by an adaptive probability map. The mixer and the map learn online: predict, observe the bit, step.
 
 The eight predictions of a byte depend only on its *gram*, the byte with the five before it. So Spark counts the
 grams of the whole corpus, and all bit-level work is done once per distinct gram, weighted by its count.
+
+The counts are a Spark table that grows with the corpus. Its *entries* tell how often a byte followed a context.
+Those of the most frequent contexts, the *head*, are broadcast, and grams that need any others are joined with them.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import first_of_runs, map_batches, sorted_groups, summed_vector, with_text_columns
+from macrotide.llm.batches import first_of_runs, map_batches, sorted_groups, with_text_columns
+from macrotide.llm.corpus import or_empty
 from macrotide.llm.counting import count_keys
-from macrotide.storage.scratch import scratch_tables
+from macrotide.operators.joins import join_lookup, join_spread
+from macrotide.storage.scratch import materialize, scratch_tables
 
 ORDERS = 6
 END = "\n"
@@ -42,8 +48,11 @@ GRAMS_PER_STEP = 512
 LEARNING_RATE = 0.05
 
 GRAMS_AT_ONCE = 2048
+GRAMS_PER_LOOKUP = 2**15
 BYTES_AT_ONCE = 5 * 2**20
 
+BANDS_PER_DOUBLING = 4
+
 # A worker remembers the code lengths of up to 2**MEMO_BITS grams, in twelve bytes each.
 MEMO_BITS = 21
 
@@ -61,14 +70,11 @@ class Evidence:
     bits: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counters: np.ndarray, counted: bool = False) -> "Evidence":
-        """Look grams up. Those that were ``counted`` lose one occurrence, as if they came last in the corpus."""
-        slots, partial_bytes, bits = _slots(grams, len(counters))
-        zeros, ones = np.moveaxis(counters.take(slots, axis=0), -1, 0).copy()
-        for order in range(1, ORDERS):
-            # A longer context cannot be more frequent than its own end, so any excess is a hash collision.
-            np.minimum(zeros[order], zeros[order - 1], out=zeros[order])
-            np.minimum(ones[order], ones[order - 1], out=ones[order])
+    def of(cls, grams: np.ndarray, bit_counts: np.ndarray, counted: bool = False) -> "Evidence":
+        """Weigh the grams' counts. Those that were ``counted`` lose one occurrence, as if they came last."""
+        with_bit = ((grams.view(np.int64) & 255 | 256) >> np.arange(7, -1, -1)[:, None]).ravel()
+        partial_bytes, bits = with_bit >> 1, with_bit & 1
+        zeros, ones = bit_counts.reshape(2, ORDERS, -1)
         if counted:
             zeros, ones = zeros - (bits == 0), ones - (bits == 1)
         seen = zeros + ones
@@ -114,19 +120,21 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The hashed ``counters`` of zero and one bits, and the ``Mixer``'s ``parameters``."""
+    """The ``counters`` of the head, the ``Mixer``'s ``parameters``, and the ``rare`` contexts, if there are any."""
 
     counters: np.ndarray
     parameters: np.ndarray
+    rare: DataFrame | None = None
 
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each gram costs after the others."""
+    def code_lengths(self, grams: np.ndarray, entries: pa.Array | None = None) -> np.ndarray:
+        """The bits that the last byte of each gram costs, given the list of its rare contexts' ``entries``."""
+        if self.rare is not None and entries is None:
+            raise ValueError("this model has rare contexts, which with_code_length looks up")
         mixer, lengths = Mixer(self.parameters), np.empty(len(grams))
-        for first in range(0, len(grams), GRAMS_AT_ONCE):
-            evidence = Evidence.of(grams[first : first + GRAMS_AT_ONCE], self.counters)
+        for step, evidence in _evidence(grams, self.counters, entries, GRAMS_AT_ONCE):
             _, logits = mixer.logits(evidence)
             nats = np.log1p(np.exp(np.where(evidence.bits, -logits, logits)))
-            lengths[first : first + GRAMS_AT_ONCE] = sum(nats.reshape(8, -1)) / math.log(2)
+            lengths[step] = sum(nats.reshape(8, -1)) / math.log(2)
         return lengths
 
 
@@ -134,14 +142,14 @@ class CodeLengthMemo:
     """A model's code lengths in whole ``BIT_UNITS``. Each is remembered until another gram takes its cell."""
 
     def __init__(self, model: ContextModel, cell_bits: int = MEMO_BITS):
-        self._model, self._cell_bits = model, cell_bits
+        self.model, self._cell_bits = model, cell_bits
 
     def units(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each of some distinct grams. Only those that are not remembered go through the mixer."""
         held_grams, held_units = self._cells
         cells = (grams * MULTIPLIER >> 64 - self._cell_bits).view(np.int64)
         units, new = held_units.take(cells), np.flatnonzero(held_grams.take(cells) != grams)
-        units[new] = np.rint(self._model.code_lengths(grams[new]) * BIT_UNITS)
+        units[new] = np.rint(self.model.code_lengths(grams[new]) * BIT_UNITS)
         held_grams[cells[new]] = grams[new]
         winners = new[held_grams[cells[new]] == grams[new]]
         held_units[cells[winners]] = units[winners]
@@ -153,33 +161,32 @@ class CodeLengthMemo:
         return np.full(2**self._cell_bits, 2**64 - 1, np.uint64), np.zeros(2**self._cell_bits, np.uint32)
 
 
-def fit_context_model(docs: DataFrame, max_slot_bits: int = 23) -> ContextModel:
+def fit_context_model(docs: DataFrame, head_entries: int = 2**22) -> ContextModel:
     """Learn from the whole text of every row, a null text being empty.
 
-    The counter table grows with the number of distinct grams, up to ``2**max_slot_bits`` slots of eight bytes,
-    which bounds what is broadcast. Beyond that, rare contexts share slots; none is left out. The grams are dealt to
-    learners by hash; each makes one online pass with AdaGrad steps, and their parameters are averaged. The result
-    does not depend on partitioning. Without rows, every byte costs eight bits.
+    Every context has counts of its own. Up to ``head_entries`` entries, of 16 bytes each, are broadcast. The grams
+    are dealt to learners by hash; each makes one online pass with AdaGrad steps, and their parameters are averaged.
+    Scores depend neither on the size of the head nor on partitioning. Without rows, every byte costs eight bits.
     """
     with scratch_tables(docs.sparkSession) as keep:
         grams = keep(count_keys(docs, _gram_counts))
         distinct = grams.count()
-        n_slots = 2 ** min((32 * distinct + 256).bit_length(), max_slot_bits)
-        counters = summed_vector(grams, 2 * n_slots, functools.partial(_bit_counts, n_slots=n_slots), np.float32)
-        shared = docs.sparkSession.sparkContext.broadcast(counters.reshape(-1, 2))
+        counters, rare = _head_and_rare(keep(_entries(grams)), head_entries, keep)
+        shared = docs.sparkSession.sparkContext.broadcast(counters)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for share in sorted_groups(batches, ["learner"]):
-                learned = _learned(share["key"].to_numpy(), share["count"].to_numpy(), shared.value)
-                yield np.arange(Mixer.SIZE), np.rint(learned * BIT_UNITS).astype(np.int64)
+                yield np.arange(Mixer.SIZE), np.rint(_learned(share, shared.value) * BIT_UNITS).astype(np.int64)
 
+        if rare is not None:
+            grams = _with_rare_entries(grams, shared, rare, keep)
         dealt = grams.withColumn("learner", F.pmod(F.hash("key"), F.lit(distinct // GRAMS_PER_LEARNER + 1)))
         shuffled = dealt.repartition("learner").sortWithinPartitions("learner", F.xxhash64("key"))
         means = map_batches(shuffled, "place bigint, value bigint", learn).groupBy("place").avg("value").toArrow()
         shared.destroy()
     parameters = np.zeros(Mixer.SIZE, np.float32)
     parameters[means[0].to_numpy()] = means[1].to_numpy() / BIT_UNITS
-    return ContextModel(counters.reshape(-1, 2), parameters)
+    return ContextModel(counters, parameters, rare)
 
 
 def with_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -188,20 +195,72 @@ def with_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
     The model does not learn while it scores, so a score depends on the text alone. A null or wordless text is its
     end alone. Columns of the same names are replaced.
     """
+    if model.rare is not None:
+        return _with_joined_code_length(docs, model)
     shared = docs.sparkSession.sparkContext.broadcast(CodeLengthMemo(model))
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for keys in _sorted_grams(texts):
-            owners, starts = keys.astype(np.uint16), first_of_runs(keys >> 16)
-            lengths = shared.value.units(keys[starts] >> 16) / BIT_UNITS
-            bits += np.bincount(owners, np.repeat(lengths, np.diff(starts, append=len(keys))), len(texts))
-            n_bytes += np.bincount(owners, minlength=len(texts))
+        bits, n_bytes, _ = _look_up(texts, shared.value, whole=True)
         return -bits * math.log10(2), n_bytes, bits / n_bytes
 
     return with_text_columns(docs, "score double, n_bytes bigint, bits_per_byte double", score)
 
 
+def _with_joined_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """Code the grams of the head inside the tasks, and each distinct other gram once, beside its rare contexts."""
+    spark, parameters = docs.sparkSession, model.parameters
+    head = spark.sparkContext.broadcast(model.counters)
+    memo = spark.sparkContext.broadcast(CodeLengthMemo(ContextModel(model.counters, parameters)))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for batch in batches:
+            lengths = ContextModel(head.value, parameters).code_lengths(batch["key"].to_numpy(), batch["entries"])
+            yield batch["key"], np.rint(lengths * BIT_UNITS).astype(np.int64)
+
+    text_key = F.sha2(or_empty("text"), 256).alias("text_key")
+    looked_up = with_text_columns(
+        docs.select(text_key, "text"),
+        "head_bits double, n_bytes bigint, tail array<bigint>",
+        lambda texts: _look_up(texts, memo.value, whole=False),
+    )
+    with scratch_tables(spark) as keep:
+        texts = keep(looked_up.drop("text").dropDuplicates(["text_key"]))
+        tails = texts.select("text_key", F.explode("tail").alias("key"))
+        grams = _with_rare_entries(keep(tails.select("key").distinct()), head, model.rare, keep)
+        costs = keep(map_batches(grams, "key bigint, units bigint", code))
+        sums = join_lookup(tails, costs, ["key"]).groupBy("text_key").agg(F.sum("units").alias("units"))
+        bits = F.col("head_bits") + F.zeroifnull("units") / BIT_UNITS
+        scores = texts.join(sums, "text_key", "left").select(
+            "text_key",
+            (-bits * math.log10(2)).alias("score"),
+            "n_bytes",
+            (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        )
+        scores = materialize(scores)
+    head.destroy()
+    memo.destroy()
+    added = scores.columns[1:]
+    rows = docs.drop(*added).select(text_key, F.struct("*").alias("row"))
+    return join_lookup(rows, scores, ["text_key"]).select("row.*", *added)
+
+
+def _look_up(texts: pa.Array, memo: CodeLengthMemo, whole: bool) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's bits as far as the head tells them, its bytes, and its other grams: none if the head is ``whole``."""
+    bits, n_bytes, tails = np.zeros(len(texts)), np.zeros(len(texts), np.int64), []
+    for keys in _sorted_grams(texts):
+        owners, starts = keys.astype(np.uint16), first_of_runs(keys >> 16)
+        grams, repeats, lengths = keys[starts] >> 16, np.diff(starts, append=len(keys)), np.zeros(len(starts))
+        known = np.ones(len(grams), bool) if whole else _in_head(grams, ORDERS - 1, memo.model.counters)
+        lengths[known] = memo.units(grams[known]) / BIT_UNITS
+        bits += np.bincount(owners, np.repeat(lengths, repeats), len(texts))
+        n_bytes += np.bincount(owners, minlength=len(texts))
+        tails.append(np.empty(0, np.uint64) if whole else keys[np.repeat(~known, repeats)])
+    tail = np.concatenate(tails)
+    owners = tail.astype(np.uint16)
+    edges = np.cumulative_sum(np.bincount(owners, minlength=len(texts)), include_initial=True)
+    return bits, n_bytes, pa.ListArray.from_arrays(edges, (tail[owners.argsort(kind="stable")] >> 16).view(np.int64))
+
+
 def _sorted_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """The gram of every coded byte, above 16 bits that tell its text, in sorted lots of bounded size."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
@@ -225,27 +284,102 @@ def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys[starts], np.diff(starts, append=len(keys))
 
 
-def _slots(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the first bits of all grams, then the second and so on: each order's slot, the partial byte, the bit."""
-    grams = grams.view(np.int64)
-    marks = 1 << 8 * np.arange(ORDERS)[:, None]
-    hashes = (grams >> 8 & marks - 1 | marks).view(np.uint64) * MULTIPLIER
-    hashes = ((hashes ^ hashes >> 32) * MULTIPLIER >> 32).view(np.int64)
-    with_bit = (grams & 255 | 256) >> np.arange(7, -1, -1)[:, None]
-    slots = hashes[:, None] + (with_bit >> 1) & n_slots - 1
-    return slots.reshape(ORDERS, -1), (with_bit >> 1).ravel(), (with_bit & 1).ravel()
+def _entry_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last byte of each gram below its context: ``order`` bytes, under a bit that marks their number."""
+    mark = 256 ** (order + 1)
+    return grams.view(np.int64) & mark - 1 | mark
 
 
-def _bit_counts(batch: pa.RecordBatch, n_slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    slots, _, bits = _slots(batch["key"].to_numpy(), n_slots)
-    yield (2 * slots + bits).ravel(), np.tile(batch["count"].to_numpy(), 8 * ORDERS)
+def _entries(grams: DataFrame) -> DataFrame:
+    """The ``count`` of each ``key`` of ``_entry_keys``, for all orders."""
 
+    def key(order: int) -> Column:
+        mark = 256 ** (order + 1)
+        return F.col("key").bitwiseAND(mark - 1).bitwiseOR(mark)
 
-def _learned(grams: np.ndarray, counts: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    shorter = grams.select(F.explode(F.array(*map(key, range(ORDERS - 1)))).alias("key"), "count")
+    longest = grams.select(key(ORDERS - 1).alias("key"), "count")
+    return longest.union(shorter.groupBy("key").agg(F.sum("count")))
+
+
+def _head_and_rare(entries: DataFrame, at_most: int, keep: Callable) -> tuple[np.ndarray, DataFrame | None]:
+    """The counters of as many top count bands of contexts as fit, and the ``entries`` of every other ``context``.
+
+    A context is at most as frequent as its own end, so the head holds all ends of its contexts.
+    """
+    head, rare = entries, None
+    if entries.count() > at_most:
+        band = F.floor(BANDS_PER_DOUBLING * F.log2(F.sum("count"))).alias("band")
+        grouped = entries.groupBy(F.shiftright("key", 8).alias("context"))
+        contexts = keep(grouped.agg(band, F.collect_list(F.struct("key", "count")).alias("entries")))
+        bands, sizes = np.array(sorted(contexts.groupBy("band").agg(F.sum(F.size("entries"))).collect())[::-1]).T
+        frequent = F.col("band") > int(bands[np.cumsum(sizes) > at_most][0])
+        head = contexts.where(frequent).select(F.inline("entries"))
+        rare = materialize(contexts.where(~frequent).drop("band"))
+    return _counters(*head.toArrow().columns), rare
+
+
+def _counters(keys: pa.Array, counts: pa.Array) -> np.ndarray:
+    """Two rows: the sorted distinct keys, closed by one above all others, and the total count before each."""
+    keys, firsts = np.unique(keys.to_numpy(), return_index=True)
+    return np.stack([np.append(keys, 2**62), np.cumulative_sum(counts.to_numpy()[firsts], include_initial=True)])
+
+
+def _in_head(grams: np.ndarray, order: int, counters: np.ndarray) -> np.ndarray:
+    contexts, keys = _entry_keys(grams, order) >> 8, counters[0]
+    return keys[keys.searchsorted(contexts << 8)] >> 8 == contexts
+
+
+def _with_rare_entries(grams: DataFrame, head: Broadcast, rare: DataFrame, keep: Callable) -> DataFrame:
+    """Add to distinct grams the ``entries`` of their contexts outside the head, at most 256 for each order."""
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            for order in reversed(range(ORDERS)):
+                keys = keys[~_in_head(keys, order, head.value)]
+                yield keys, _entry_keys(keys, order) >> 8
+
+    wanted = keep(map_batches(grams.select("key"), "key bigint, context bigint", missing))
+    found = join_spread(wanted, rare, ["context"]).groupBy("key")
+    return grams.join(found.agg(F.flatten(F.collect_list("entries")).alias("entries")), "key", "left")
+
+
+def _bit_counts(grams: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """How many zeros and ones were seen, by order, bit and gram. Each bit halves the range of its context's keys."""
+    keys, totals = counters
+    counts = np.empty((2, ORDERS, 8, len(grams)), np.float32)
+    for order in range(ORDERS):
+        wanted, places = np.unique(_entry_keys(grams, order), return_inverse=True)
+        low, high = (totals.take(keys.searchsorted((wanted & ~255) + edge)) for edge in (0, 256))
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle = totals.take(keys.searchsorted((wanted >> shift | 1) << shift))
+            counts[:, order, bit] = np.array([middle - low, high - middle], np.float32).take(places, axis=1)
+            is_one = wanted >> shift & 1 == 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return counts
+
+
+def _evidence(
+    grams: np.ndarray, counters: np.ndarray, entries: pa.Array | None, step: int, counted: bool = False
+) -> Iterator[tuple[slice, Evidence]]:
+    """The evidence of ``step`` grams at a time. A context is either in the ``counters`` or among the ``entries``."""
+    for first in range(0, len(grams), GRAMS_PER_LOOKUP):
+        lot = grams[first : first + GRAMS_PER_LOOKUP]
+        counts = _bit_counts(lot, counters)
+        if entries is not None:
+            counts += _bit_counts(lot, _counters(*entries.slice(first, len(lot)).flatten().flatten()))
+        for start in range(0, len(lot), step):
+            stop = min(start + step, len(lot))
+            yield slice(first + start, first + stop), Evidence.of(lot[start:stop], counts[..., start:stop], counted)
+
+
+def _learned(share: pa.RecordBatch, counters: np.ndarray) -> np.ndarray:
+    grams, counts = share["key"].to_numpy(), share["count"].to_numpy()
+    entries = share["entries"] if "entries" in share.schema.names else None
     mixer, squares = Mixer(np.zeros(Mixer.SIZE, np.float32)), np.ones(Mixer.SIZE)
-    for first in range(0, len(grams), GRAMS_PER_STEP):
-        step = slice(first, first + GRAMS_PER_STEP)
-        gradient = mixer.gradient(Evidence.of(grams[step], counters, counted=True), np.tile(counts[step], 8))
+    for step, evidence in _evidence(grams, counters, entries, GRAMS_PER_STEP, counted=True):
+        gradient = mixer.gradient(evidence, np.tile(counts[step], 8))
         squares += gradient**2
         mixer.parameters -= LEARNING_RATE * gradient / np.sqrt(squares)
     return mixer.parameters

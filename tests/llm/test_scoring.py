@@ -74,6 +74,39 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert np.array_equal(again.counters, model.counters) and np.array_equal(again.parameters, model.parameters)
 
 
+def test_contexts_that_were_never_seen_all_predict_alike(model):
+    strangers = [bytes([first, second, 0xFD, 0xFE]) for first in range(128, 256) for second in range(128, 160)]
+    grams = np.array([int.from_bytes(stranger + b"ka") for stranger in strangers], np.uint64)
+    assert np.ptp(model.code_lengths(grams)) == 0
+
+
+def test_bit_counts_equal_plain_counting(model):
+    def grams_of(text):
+        coded = b"\n" * 5 + " ".join(words_of(text, fold=True)).encode() + b"\n"
+        return [coded[at : at + 6] for at in range(len(coded) - 5)]
+
+    seen = Counter()
+    for gram, count in Counter(gram for text in TRAINING + ODD_TEXTS for gram in grams_of(text)).items():
+        for order, bit in np.ndindex(6, 8):
+            seen[gram[5 - order : 5], bit, gram[5] >> 7 - bit] += count
+    grams = grams_of(f"{TRAINING[0]} {prose('unseen', 100)} {prose('unseen', 20, 'ze')} {ODD_TEXTS[5]}")
+    found = context_mixing._bit_counts(np.array([*map(int.from_bytes, grams)], np.uint64), model.counters)
+    for (value, order, bit, at), count in np.ndenumerate(found):
+        assert count == seen[grams[at][5 - order : 5], bit, grams[at][5] >> 8 - bit << 1 | value]
+
+
+@pytest.mark.parametrize("head_entries", [0, 2000])
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark, tiny_limits, model, head_entries):
+    split = fit_context_model(documents(spark, TRAINING + ODD_TEXTS), head_entries=head_entries)
+    assert head_entries / 2 < split.counters.shape[1] <= head_entries + 1 < model.counters.shape[1]
+    assert np.array_equal(split.parameters, model.parameters)
+    texts = [*ODD_TEXTS, TRAINING[0], TRAINING[0], prose("unseen", 500), prose("unseen", 50, "ze")]
+    docs = with_clashes(documents(spark, texts), "score", "text_key", "tail")
+    found, expected = with_code_length(docs, split), with_code_length(docs, model)
+    columns = "doc_id", "text", "score", "n_bytes", "bits_per_byte"
+    assert found.columns == expected.columns and rows_of(found, *columns) == rows_of(expected, *columns)
+
+
 def test_without_training_rows_a_byte_costs_eight_bits_and_no_token_is_known(spark):
     nothing, docs = documents(spark, []), documents(spark, ["a b", None])
     assert rows_of(with_code_length(docs, fit_context_model(nothing)), "bits_per_byte") == [pytest.approx((8,))] * 2
