@@ -1,24 +1,21 @@
-"""Finding benchmark items inside documents, with SimHash windows and a multi-index Hamming search.
+"""Finding benchmark items inside documents, by the exact similarity of windows that share shingles with them.
 
 Words are runs of letters and digits, with case folded, so changed punctuation, spacing or case hides nothing. A
-*window* of a document has as many words as an item, or is the whole of a shorter document. It leaks the item if
+*window* of a document has as many words as an item, or is the whole of a shorter document. It leaks the item if the
+cosine of their five-word shingle sets is at least ``min_similarity``. Shingles weigh their inverse frequency among
+the items, so a preamble that many items share counts for little.
 
-1. the 64-bit SimHashes (Charikar, 2002) of their distinct words differ in at most ``radius`` bits, and
-2. the cosine of their five-word shingle sets is at least ``min_similarity``. Shingles weigh their inverse
-   frequency among the items, so a preamble that many items share counts for little.
+A window that holds too few of an item's shingles cannot reach that cosine, so the two are not compared. That changes
+no result, and lets clean text pass in one scan without a shuffle. All steps are built-in Spark operators.
 
-Fingerprints are cut into blocks, and items are indexed under all near values of each block. By the pigeonhole
-principle, an equi-join on blocks then finds every pair within the radius (Norouzi et al., 2012).
-
-A window that holds too few benchmark shingles cannot meet the second condition, so it is not fingerprinted. That
-changes no result, and lets clean text pass in one scan without a shuffle. All steps are built-in Spark operators.
+A leak also has a *distance*: the bits in which the 64-bit SimHashes (Charikar, 2002) of the two sets of words differ.
+The cosine does not bound it, since words that weigh next to nothing there have a full vote in a fingerprint.
 """
 
-import itertools
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.llm.corpus import constant_array, matches, or_empty, without
@@ -29,8 +26,7 @@ from macrotide.storage.scratch import materialize, scratch_tables
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 SHINGLE_WORDS = 5
 
-BLOCKS = 4
-BLOCK_BITS = 16
+SIMHASH_BITS = 64
 
 # Windows start at every word for items of up to so many words, and this many times per item length beyond.
 STARTS_PER_LENGTH = 64
@@ -42,13 +38,17 @@ FILTER_BITS = 20
 DECIMALS = 9
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.75, radius: int = 11) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.75, radius: int = SIMHASH_BITS
+) -> DataFrame:
     """The best window for each text of ``docs`` and each item ``(item_id, text)`` of ``benchmark`` that it leaks.
 
     Returns ``text_key`` (see ``text_key``), ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, its
     Hamming ``distance`` and its ``similarity``. Of equally similar windows, the first counts. Copies of a text
     are verified once. A text of under five words is one shingle, so such an item matches only a document of just
     those words. Null and wordless texts match nothing, on either side.
+
+    By default the similarity alone decides. A smaller ``radius`` leaves out the windows at a greater distance.
     """
     with scratch_tables(docs.sparkSession) as keep:
         listed = _tokenized(benchmark, "item_id").withColumn("item", F.md5(F.concat_ws(" ", "words")))
@@ -113,14 +113,23 @@ def _shingle_set(words: Column) -> Column:
 def _promising_starts(
     docs: DataFrame, members: DataFrame, norms: DataFrame, min_similarity: float, keep: Callable
 ) -> DataFrame:
-    """For each text, the ``spans`` of window starts ``(size, low, high)`` that hold enough benchmark shingles.
+    """For each text, the ``spans`` of window starts ``(item, size, low, high)`` that hold enough of the item.
 
     A cosine of ``s`` needs a shared mass of ``s**2`` times the item's, and no shingle brings more than the item's
-    heaviest. That bounds the hits that a window ``need``s from below.
+    heaviest. That bounds the hits that a window ``need``s from below. An item's lightest shingles, up to half that
+    mass, are taken as shared without a search, so that a common preamble does not pair a text with all its items.
     """
-    need = F.ceil((min_similarity - 10**-DECIMALS) ** 2 * F.col("norm") / F.col("top")).cast("int")
-    needs = keep(norms.groupBy("size").agg(F.min(need).alias("need")))
-    known = keep(join_lookup(members, needs, ["size"]).select("shingle", "size", "need").distinct())
+    item, mass = Window.partitionBy("item"), F.col("mass")
+    required = (min_similarity - 10**-DECIMALS) ** 2 * F.col("norm")
+    granted = (mass < F.col("top")) & (F.sum(mass).over(item.orderBy("mass", "shingle")) <= required / 2)
+    missing = required - F.sum(F.when(F.col("granted"), mass).otherwise(0)).over(item)
+    known = keep(
+        join_lookup(members, norms, ["item", "size"])
+        .withColumn("granted", granted)
+        .withColumn("need", F.ceil(missing / F.col("top")).cast("int"))
+        .where(~F.col("granted"))
+        .select("shingle", "item", "size", "need")
+    )
     words, size, at = F.col("words"), F.col("size"), F.col("at")
     shingles = (
         _tokenized(docs)
@@ -129,7 +138,7 @@ def _promising_starts(
     )
     hits = (
         join_lookup(keep(_maybe_among(shingles, known)), known, ["shingle"])
-        .groupBy("text_key", "length", "size", "need")
+        .groupBy("text_key", "length", "item", "size", "need")
         .agg(F.sort_array(F.collect_set(at)).alias("hits"))
         .select("*", F.posexplode("hits").alias("rank", "at"))
     )
@@ -138,7 +147,7 @@ def _promising_starts(
     low = F.greatest(last_needed - F.greatest(size - SHINGLE_WORDS, F.lit(0)), after_previous, F.lit(0))
     high = F.least(at, F.greatest(F.col("length") - size, F.lit(0)))
     spans = hits.where(last_needed.isNotNull() & (low <= high)).select(
-        "text_key", F.struct(size, low.alias("low"), high.alias("high")).alias("span")
+        "text_key", F.struct("item", size, low.alias("low"), high.alias("high")).alias("span")
     )
     return spans.groupBy("text_key").agg(F.collect_list("span").alias("spans"))
 
@@ -161,51 +170,28 @@ def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
         .select("text_key", "words", F.inline("spans"))
         .withColumn("first_word", F.explode(F.sequence("low", "high")))
         .where(first % F.ceil(size / STARTS_PER_LENGTH) == 0)
-        .select("text_key", size, first, F.slice("words", first + 1, size).alias("words"))
+        .select("text_key", "item", first, F.slice("words", first + 1, size).alias("words"))
     )
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int, keep: Callable) -> DataFrame:
-    """Each pair of a window and an item of its size within the radius, once: under its first block that is near."""
-    reach = radius // BLOCKS
-    flips = [
-        sum(1 << bit for bit in bits)
-        for count in range(reach + 1)
-        for bits in itertools.combinations(range(BLOCK_BITS), count)
-    ]
-    index = (
-        _in_blocks(items)
-        .withColumn("flip", F.explode(constant_array(flips, "bigint")))
-        .select(_cell(F.col("value").bitwiseXOR(F.col("flip"))), "item", F.col("simhash").alias("item_simhash"))
-    )
-    pairs = join_lookup(_in_blocks(windows).select("*", _cell(F.col("value"))), keep(index), ["cell"])
-    difference = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
-    first_near = F.array_position(F.array(*(F.bit_count(part) <= reach for part in _blocks(difference))), True) - 1
-    return pairs.where((F.bit_count(difference) <= radius) & (F.col("block") == first_near)).select(
-        "text_key", "item", "first_word", "words", F.bit_count(difference).alias("distance")
-    )
+    """The windows within the radius of their item, with their ``distance`` from it."""
+    fingerprints = keep(_with_simhash(items).select("item", F.col("simhash").alias("item_simhash")))
+    distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash")))
+    pairs = join_lookup(_with_simhash(windows), fingerprints, ["item"])
+    return pairs.where(distance <= radius).select("text_key", "item", "first_word", "words", distance.alias("distance"))
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Add the ``simhash`` of ``words``, in one row for each ``block`` with its ``value``."""
+def _with_simhash(rows: DataFrame) -> DataFrame:
+    """Add the ``simhash`` of ``words``."""
 
     def with_vote(fingerprint: Column, place: Column) -> Column:
         ones = F.aggregate("features", F.lit(0), lambda count, feature: count + F.getbit(feature, place))
         return F.when(2 * ones > F.size("features"), fingerprint.bitwiseOR(_bit(place))).otherwise(fingerprint)
 
     hashed = with_computed(rows, features=F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
-    places = F.sequence(F.lit(0), F.lit(BLOCKS * BLOCK_BITS - 1))
-    voted = with_computed(hashed, simhash=F.aggregate(places, F.lit(0).cast("long"), with_vote))
-    return voted.drop("features").select("*", F.posexplode(F.array(*_blocks(F.col("simhash")))).alias("block", "value"))
-
-
-def _blocks(fingerprint: Column) -> list[Column]:
-    return [F.shiftright(fingerprint, BLOCK_BITS * block).bitwiseAND(2**BLOCK_BITS - 1) for block in range(BLOCKS)]
-
-
-def _cell(value: Column) -> Column:
-    """The size, the block and one of its values as one join key."""
-    return ((F.col("size").cast("long") * BLOCKS + F.col("block")) * 2**BLOCK_BITS + value).alias("cell")
+    places = F.sequence(F.lit(0), F.lit(SIMHASH_BITS - 1))
+    return with_computed(hashed, simhash=F.aggregate(places, F.lit(0).cast("long"), with_vote)).drop("features")
 
 
 def _bit(place: Column) -> Column:

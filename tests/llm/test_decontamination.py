@@ -25,27 +25,27 @@ def inside(passage, seed=0):
     return f"{prose(f'before {seed}', 40)} {passage} {prose(f'after {seed}', 40)}"
 
 
-def every_window(spark, texts, radius):
+def every_window(spark, texts, radius=64, items=ITEMS):
     def tokens(text):
         return re.findall(r"[^\W_]+", text.upper())
 
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
-    vocabulary = small_table(spark, [(word,) for text in texts + ITEMS for word in set(tokens(text))], "word string")
+    vocabulary = small_table(spark, [(word,) for text in texts + items for word in set(tokens(text))], "word string")
     hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
 
     def simhash(words):
         votes = [sum(hashes[word] >> bit & 1 for word in set(words)) for bit in range(64)]
         return sum((2 * ones > len(set(words))) << bit for bit, ones in enumerate(votes))
 
-    holders = Counter(shingle for item in ITEMS for shingle in shingles(tokens(item)))
+    holders = Counter(shingle for item in items for shingle in shingles(tokens(item)))
 
     def mass(some):
-        return sum(math.log1p(len(ITEMS) / (holders[shingle] or 1)) ** 2 for shingle in some)
+        return sum(math.log1p(len(items) / (holders[shingle] or 1)) ** 2 for shingle in some)
 
     for doc_id, words in enumerate(map(tokens, texts)):
-        for item_id, item in enumerate(map(tokens, ITEMS)):
+        for item_id, item in enumerate(map(tokens, items)):
             found = []
             for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
@@ -73,6 +73,24 @@ def test_the_index_and_the_pruning_lose_no_window(spark, tiny_limits, radius):
     assert len(ITEMS) < len({row[0] for row in expected}) < len(texts)
 
 
+def leaks_of(spark, texts, items):
+    docs = documents(spark, texts)
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
+    found = docs.withColumn("text_key", text_key()).join(leaks, "text_key")
+    return rows_of(found, "doc_id", "item_id", "first_word", "distance", "similarity")
+
+
+def test_partial_quotes_are_found_however_far_their_fingerprints_lie(spark):
+    plain, questions = [prose(f"plain {n}", 50) for n in range(12)], [prose(f"question {n}", 32) for n in range(12)]
+    instructions = prose("instructions", 30)
+    items = plain + [f"{instructions} {question}" for question in questions]
+    quotes = [" ".join(item.split()[:length]) for item in plain for length in (37, 40)] + questions + [instructions]
+    texts = [inside(quote, seed) for seed, quote in enumerate(quotes)]
+    expected = list(every_window(spark, texts, items=items))
+    assert leaks_of(spark, texts, items) == expected
+    assert len(plain) <= len(expected) < len(texts) and max(row[3] for row in expected) > 11
+
+
 def test_odd_rows_on_both_sides(spark):
     long_item = prose("long item", 700)
     items = [(1, ITEMS[2]), (1, ITEMS[2]), (2, ITEMS[2]), (3, None), (4, ""), (5, "Two words"), (None, long_item)]
