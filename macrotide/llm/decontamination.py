@@ -28,9 +28,6 @@ SHINGLE_WORDS = 5
 
 SIMHASH_BITS = 64
 
-# Windows start at every word for items of up to so many words, and this many times per item length beyond.
-STARTS_PER_LENGTH = 64
-
 # The Bloom filter of benchmark shingles has at most 2**FILTER_BITS rows of 64 bits, so it can always be broadcast.
 FILTER_BITS = 20
 
@@ -169,7 +166,6 @@ def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
         _tokenized(texts.dropDuplicates(["text_key"]), "spans")
         .select("text_key", "words", F.inline("spans"))
         .withColumn("first_word", F.explode(F.sequence("low", "high")))
-        .where(first % F.ceil(size / STARTS_PER_LENGTH) == 0)
         .select("text_key", "item", first, F.slice("words", first + 1, size).alias("words"))
     )
 

@@ -91,6 +91,14 @@ def test_partial_quotes_are_found_however_far_their_fingerprints_lie(spark):
     assert len(plain) <= len(expected) < len(texts) and max(row[3] for row in expected) > 11
 
 
+def test_long_items_are_found_at_every_offset(spark):
+    items = [prose("long", 65), prose("longer", 150)]
+    texts = [f"{prose(offset, offset)} {item} {prose('end', 9)}" for item in items for offset in (6, 7, 11)]
+    found = leaks_of(spark, texts, items)
+    assert found == list(every_window(spark, texts, items=items))
+    assert [row[2:] for row in found] == [(6, 0, 1), (7, 0, 1), (11, 0, 1)] * 2
+
+
 def test_odd_rows_on_both_sides(spark):
     long_item = prose("long item", 700)
     items = [(1, ITEMS[2]), (1, ITEMS[2]), (2, ITEMS[2]), (3, None), (4, ""), (5, "Two words"), (None, long_item)]
