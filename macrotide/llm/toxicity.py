@@ -5,13 +5,14 @@ with both, and its *margin* is the number of bytes that the toxic dictionary sav
 number and share of windows that reach each of several margins into a probability.
 
 A toxic document is mostly ordinary words, and dictionaries of whole documents differ by little more than noise. So
-windows are short, and the toxic dictionary is trained only on those windows that set toxic documents apart.
+windows are short, and the toxic dictionary is trained only on those windows that set toxic documents apart. Single
+words and longer windows have dictionaries of their own, so a phrase of harmless words counts beside a toxic word.
 """
 
 import functools
 import math
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,38 +56,32 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries for windows of so many words, and the calibration's ``weights``."""
+    """The dictionaries for windows of one word, of two and so on, and the calibration's ``weights``."""
 
-    dictionaries: Dictionaries
-    window_words: int
+    dictionaries: tuple[Dictionaries, ...]
     weights: np.ndarray
 
 
 def fit_toxicity_model(
-    examples: DataFrame, max_rows: int = 6000, max_bytes: int = 16 * 2**20, window_words: int = 1
+    examples: DataFrame, max_rows: int = 6000, max_bytes: int = 16 * 2**20, window_words: int = 2
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` rows ``(text, toxic)``, of at most ``max_bytes`` together; 1 means toxic.
 
     Rows with a null label or without text are ignored, and near copies count once. The calibration sees each example
     through dictionaries that were trained without it, and is weighted back to the labels' true shares. Without
-    examples, every score is one half.
+    examples, every score is one half. Windows of every length up to ``window_words`` are scored.
     """
     examples = examples.select("text", (F.col("toxic").cast("int") == 1).alias("toxic"))
     sample = labelled_sample(examples, "toxic", max_rows, max_bytes)
     sample = sample.filter(_originals(sample["text"].combine_chunks()))
-    windows, toxic = _windows(sample["text"].combine_chunks(), window_words), sample["label"].to_numpy()
-
-    folds = np.arange(len(toxic)) % FOLDS
-    trainer = _Trainer(windows, toxic, folds)
-    features = np.zeros((len(toxic), 1 + 2 * len(MARGINS)))
-    for fold in range(FOLDS):
-        unseen = _windows(sample["text"].filter(folds == fold).combine_chunks(), window_words)
-        features[folds == fold] = _features(unseen, trainer.dictionaries(np.arange(FOLDS) != fold))
+    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    dictionaries, parts = zip(*_cross_fitted(texts, toxic, window_words))
+    features = np.column_stack([np.ones(len(texts)), *parts])
 
     totals = dict(examples.groupBy("toxic").count().collect())
     shares = np.array([totals.get(label, 0) / max((toxic == label).sum(), 1) for label in (False, True)])
     weights = _calibrated(features, toxic, shares[toxic.astype(int)])
-    return ToxicityModel(trainer.dictionaries(np.ones(FOLDS, bool)), window_words, weights)
+    return ToxicityModel(dictionaries, weights)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.7) -> DataFrame:
@@ -97,13 +92,28 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.7)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        features = _features(_windows(texts, shared.value.window_words), shared.value.dictionaries)
+        meters = enumerate(_remembering_meters(shared.value.dictionaries), 1)
+        parts = [_features(_windows(texts, words), meter) for words, meter in meters]
+        features = np.column_stack([np.ones(len(texts)), *parts])
         scores = _sigmoid((features * shared.value.weights).sum(axis=1))
         return scores, (scores >= min_score).astype(np.int32)
 
     return with_text_columns(docs, "score double, predicted int", judge)
 
 
+def _cross_fitted(texts: pa.Array, toxic: np.ndarray, window_words: int) -> Iterator[tuple[Dictionaries, np.ndarray]]:
+    """For each window length, the dictionaries of all texts, and each text's features under those of other folds."""
+    folds = np.arange(len(toxic)) % FOLDS
+    single = _Trainer(_windows(texts, 1), toxic, folds)
+    for words in range(1, window_words + 1):
+        trainer = single if words == 1 else _Trainer(_windows(texts, words), toxic, folds, single)
+        features = np.zeros((len(toxic), 2 * len(MARGINS)))
+        for fold in range(FOLDS):
+            unseen = _windows(texts.filter(folds == fold), words)
+            features[folds == fold] = _features(unseen, _margin_meter(trainer.dictionaries(np.arange(FOLDS) != fold)))
+        yield trainer.dictionaries(np.ones(FOLDS, bool)), features
+
+
 def _windows(texts: pa.Array, window_words: int) -> Words:
     """The window that starts at each lower-cased word. ASCII punctuation separates words, as blanks do."""
     _, offsets, data = pc.utf8_lower(texts.cast(pa.string())).buffers()
@@ -118,17 +128,16 @@ def _windows(texts: pa.Array, window_words: int) -> Words:
     return Words(joined.dictionary, joined.indices.to_numpy(), words.owners, words.counts)
 
 
-def _features(windows: Words, dictionaries: Dictionaries) -> np.ndarray:
+def _features(windows: Words, meter: Callable[[bytes], int]) -> np.ndarray:
     spellings = windows.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    margins = np.fromiter(map(_margin_meter(dictionaries), spellings), np.int64, len(spellings))[windows.codes]
+    margins = np.fromiter(map(meter, spellings), np.int64, len(spellings))[windows.codes]
     hits = np.column_stack(
         [np.bincount(windows.owners[margins >= margin], minlength=len(windows.counts)) for margin in MARGINS]
     )
     percent = 100 * hits / np.maximum(windows.counts, 1)[:, None]
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.tanh(percent)])
+    return np.column_stack([np.log1p(hits), np.tanh(percent)])
 
 
-@functools.lru_cache(maxsize=1)
 def _margin_meter(dictionaries: Dictionaries) -> Callable[[bytes], int]:
     toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
 
@@ -136,8 +145,16 @@ def _margin_meter(dictionaries: Dictionaries) -> Callable[[bytes], int]:
         framed = b" %b %b" % (window, PADDING)
         return len(ordinary.compress(framed)) - len(toxic.compress(framed))
 
-    remembered = functools.lru_cache(CACHED_WINDOWS)(margin)
-    return lambda window: remembered(window) if len(window) <= CACHED_BYTES else margin(window)
+    return margin
+
+
+@functools.lru_cache(maxsize=1)
+def _remembering_meters(dictionaries: tuple[Dictionaries, ...]) -> list[Callable[[bytes], int]]:
+    def remembering(margin: Callable[[bytes], int]) -> Callable[[bytes], int]:
+        remembered = functools.lru_cache(CACHED_WINDOWS)(margin)
+        return lambda window: remembered(window) if len(window) <= CACHED_BYTES else margin(window)
+
+    return [remembering(_margin_meter(pair)) for pair in dictionaries]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -152,7 +169,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 class _Trainer:
     """Counts, for each fold and label, the documents that hold each window and each stem of a window."""
 
-    def __init__(self, windows: Words, toxic: np.ndarray, folds: np.ndarray):
+    def __init__(self, windows: Words, toxic: np.ndarray, folds: np.ndarray, single: "_Trainer | None" = None):
+        self._single = single
         self._framed = pc.binary_join_element_wise(" ", windows.distinct, " ", "").cast(pa.binary())
         self._min_evidence = math.log1p(len(toxic))
         kinds = 2 * folds + toxic
@@ -173,13 +191,23 @@ class _Trainer:
     def dictionaries(self, folds: np.ndarray) -> Dictionaries:
         """Train on the documents of the chosen folds."""
         ordinary, toxic = self._holders[folds].sum(axis=0, dtype=np.int64)
+        telling = self._telling(folds)
+        return Dictionaries(self._trained(toxic * telling), self._trained(ordinary * ~telling))
+
+    def _telling(self, folds: np.ndarray) -> np.ndarray:
+        """A phrase does not tell if one of its words does so alone, or that word's neighbours would look toxic."""
+        ordinary, toxic = self._holders[folds].sum(axis=0, dtype=np.int64)
         rate = min((toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2), TELLING_RATE)
         evidence = np.array([math.log((1 - TELLING_RATE) / (1 - rate)), math.log(TELLING_RATE / rate)])
         telling = np.zeros(len(toxic), bool)
         for stem_of, holders in self._stems:
             telling |= (evidence @ holders[folds].sum(axis=0) > self._min_evidence)[stem_of]
         telling &= toxic * (1 - rate) > 2 * ordinary * max(rate, 0.5)
-        return Dictionaries(self._trained(toxic * telling), self._trained(ordinary * ~telling))
+        if self._single:
+            words = {word.strip() for word in self._single._framed.filter(self._single._telling(folds)).to_pylist()}
+            phrases = self._framed.filter(telling).to_pylist()
+            telling[np.flatnonzero(telling)] = [words.isdisjoint(phrase.split()) for phrase in phrases]
+        return telling
 
     def _trained(self, holders: np.ndarray) -> bytes:
         """A dictionary of the commonest windows. Room that zstandard's trainer leaves goes to those it passed over."""

@@ -106,6 +106,15 @@ def test_longer_windows_find_a_phrase_of_harmless_words(spark):
     assert rows_of(with_toxicity(docs, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+def test_by_default_both_phrases_and_single_words_are_found(spark):
+    rows = [(insulting(seed, ["wet carrot"]), 1) for seed in range(1, 50)]
+    rows += [(insulting(seed), 1) for seed in range(50, 100)]
+    rows += [(insulting(seed, ["wet", "carrot"]), 0) for seed in range(100, 400)]
+    docs = documents(spark, [insulting(997, ["carrot wet"]), insulting(998, ["wet carrot"]), insulting(999)])
+    judged = with_toxicity(docs, fit_toxicity_model(labelled(spark, rows)))
+    assert rows_of(judged, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [("only ordinary text", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     judged = with_toxicity(documents(spark, [insulting(1), None]), fit_toxicity_model(labelled(spark, rows)))
