@@ -32,6 +32,9 @@ PUNCTUATION_AS_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(
 # zstandard stores tiny inputs as they are, and seeks no match in their last bytes. Padding avoids both.
 PADDING = bytes(24)
 LEVEL = 6
+MIN_MATCH = 4
+MATCH_BITS = 20
+DICTIONARY_END = b" " * 9
 DICTIONARY_BYTES = 2**17
 TRAINING_WINDOWS = 30_000
 
@@ -39,12 +42,16 @@ TRAINING_WINDOWS = 30_000
 # TELLING_RATE than under that of all documents, by a factor above the number of examples.
 STEM_BYTES = range(4, 17)
 TELLING_RATE = 0.95
+STEM_SHARES = 16
 
+WINDOWS_AT_ONCE = 2**16
 CACHED_WINDOWS = 2**19
-CACHED_BYTES = 48
+SHORT_BYTES = 48
 FOLDS = 4
 RIDGE = 0.1
 
+Meter = Callable[[pa.Array], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -110,8 +117,9 @@ def _cross_fitted(texts: pa.Array, toxic: np.ndarray, window_words: int) -> Iter
         features = np.zeros((len(toxic), 2 * len(MARGINS)))
         for fold in range(FOLDS):
             unseen = _windows(texts.filter(folds == fold), words)
-            features[folds == fold] = _features(unseen, _margin_meter(trainer.dictionaries(np.arange(FOLDS) != fold)))
-        yield trainer.dictionaries(np.ones(FOLDS, bool)), features
+            features[folds == fold] = _features(unseen, _margin_meter(trainer.dictionaries(fold)))
+        yield trainer.dictionaries(FOLDS), features
+        pa.default_memory_pool().release_unused()
 
 
 def _windows(texts: pa.Array, window_words: int) -> Words:
@@ -121,16 +129,20 @@ def _windows(texts: pa.Array, window_words: int) -> Words:
     words = Words.of(pa.StringArray.from_buffers(len(texts), offsets, plain))
     if window_words == 1:
         return words
-    spelled, ends = words.distinct.take(words.codes), np.cumsum(words.counts)[words.owners]
-    places = np.arange(len(spelled)) + np.arange(window_words)[:, None]
-    parts = [spelled.take(pa.array(place, mask=place >= ends)) for place in places]
-    joined = pc.binary_join_element_wise(*parts, " ", null_handling="skip").dictionary_encode()
-    return Words(joined.dictionary, joined.indices.to_numpy(), words.owners, words.counts)
-
-
-def _features(windows: Words, meter: Callable[[bytes], int]) -> np.ndarray:
-    spellings = windows.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    margins = np.fromiter(map(meter, spellings), np.int64, len(spellings))[windows.codes]
+    ends, joined = np.cumsum(words.counts), [pa.array([], pa.string())]
+    for start in range(0, len(words.codes), WINDOWS_AT_ONCE):
+        limits = ends[words.owners[start : start + WINDOWS_AT_ONCE]]
+        places = start + np.arange(len(limits)) + np.arange(window_words)[:, None]
+        codes = (pa.array(words.codes.take(place, mode="clip"), mask=place >= limits) for place in places)
+        joined.append(pc.binary_join_element_wise(*map(words.distinct.take, codes), " ", null_handling="skip"))
+    encoded = pa.concat_arrays(joined)
+    joined.clear()
+    encoded = encoded.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), words.owners, words.counts)
+
+
+def _features(windows: Words, meter: Meter) -> np.ndarray:
+    margins = meter(windows.distinct)[windows.codes]
     hits = np.column_stack(
         [np.bincount(windows.owners[margins >= margin], minlength=len(windows.counts)) for margin in MARGINS]
     )
@@ -138,73 +150,132 @@ def _features(windows: Words, meter: Callable[[bytes], int]) -> np.ndarray:
     return np.column_stack([np.log1p(hits), np.tanh(percent)])
 
 
-def _margin_meter(dictionaries: Dictionaries) -> Callable[[bytes], int]:
+def _margin_meter(dictionaries: Dictionaries, cached_windows: int = 0) -> Meter:
+    """Gives the margin of each window.
+
+    A short window without a match in the toxic dictionary or in itself saves nothing, and is not compressed.
+    """
     toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
+    is_toxic_match = np.zeros(2**MATCH_BITS, bool)
+    is_toxic_match[_match_hashes(dictionaries.toxic + DICTIONARY_END)] = True
 
     def margin(window: bytes) -> int:
         framed = b" %b %b" % (window, PADDING)
         return len(ordinary.compress(framed)) - len(toxic.compress(framed))
 
-    return margin
+    remembered = functools.lru_cache(cached_windows)(margin)
+
+    def margins(windows: pa.Array) -> np.ndarray:
+        found = np.zeros(len(windows), np.int32)
+        for start in range(0, len(windows), WINDOWS_AT_ONCE):
+            some = windows[start : start + WINDOWS_AT_ONCE].cast(pa.binary())
+            chosen = _hold_match(some, is_toxic_match) | (pc.binary_length(some).to_numpy() > SHORT_BYTES)
+            found[start + np.flatnonzero(chosen)] = [
+                remembered(window) if len(window) <= SHORT_BYTES else margin(window)
+                for window in some.filter(chosen).to_numpy(zero_copy_only=False)
+            ]
+        return found
+
+    return margins
 
 
 @functools.lru_cache(maxsize=1)
-def _remembering_meters(dictionaries: tuple[Dictionaries, ...]) -> list[Callable[[bytes], int]]:
-    def remembering(margin: Callable[[bytes], int]) -> Callable[[bytes], int]:
-        remembered = functools.lru_cache(CACHED_WINDOWS)(margin)
-        return lambda window: remembered(window) if len(window) <= CACHED_BYTES else margin(window)
+def _remembering_meters(dictionaries: tuple[Dictionaries, ...]) -> list[Meter]:
+    return [_margin_meter(pair, CACHED_WINDOWS) for pair in dictionaries]
+
+
+def _hold_match(windows: pa.Array, is_match: np.ndarray) -> np.ndarray:
+    """Which windows, framed as for compression, hold ``MIN_MATCH`` bytes whose hash is marked, or that come twice."""
+    framed = pc.binary_join_element_wise(b" ", windows, b" " + PADDING[: MIN_MATCH - 1], b"")
+    lengths = pc.binary_length(framed).to_numpy()
+    ends = np.cumsum(lengths)
+    within = np.ones(ends[-1], bool)
+    within[ends[:, None] - np.arange(1, MIN_MATCH)] = False
+    hashes = _match_hashes(framed.buffers()[2].to_pybytes()[: ends[-1]])[within[: 1 - MIN_MATCH]]
+    owners = np.repeat(np.arange(len(windows)), lengths - (MIN_MATCH - 1))
+    keys = np.sort(owners << MATCH_BITS | hashes)
+    held = np.zeros(len(windows), bool)
+    held[owners[is_match[hashes]]] = True
+    held[keys[1:][keys[1:] == keys[:-1]] >> MATCH_BITS] = True
+    return held
+
 
-    return [remembering(_margin_meter(pair)) for pair in dictionaries]
+def _match_hashes(content: bytes) -> np.ndarray:
+    """A hash of the four bytes from each position."""
+    grams = np.ndarray(len(content) - MIN_MATCH + 1, np.uint32, content, strides=1)
+    return grams * np.uint32(0x9E3779B1) >> (32 - MATCH_BITS)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Both dictionaries lend only their content, so that lengths differ by matches and not by entropy tables."""
-    dictionary = zstandard.ZstdCompressionDict(content + b" " * 9, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + DICTIONARY_END, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=64, dict_size=len(dictionary), min_match=4, search_log=8, write_content_size=False
+        LEVEL, source_size=64, dict_size=len(dictionary), min_match=MIN_MATCH, search_log=8, write_content_size=False
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 class _Trainer:
-    """Counts, for each fold and label, the documents that hold each window and each stem of a window."""
+    """Counts, for each fold and label, the documents that hold each window, and finds the telling windows.
+
+    A ``left_out`` fold is not learned from; ``FOLDS`` stands for none. Stems far outnumber windows, so they are
+    counted a share at a time and only their verdicts are kept.
+    """
 
     def __init__(self, windows: Words, toxic: np.ndarray, folds: np.ndarray, single: "_Trainer | None" = None):
+        pa.default_memory_pool().release_unused()
         self._single = single
         self._framed = pc.binary_join_element_wise(" ", windows.distinct, " ", "").cast(pa.binary())
         self._min_evidence = math.log1p(len(toxic))
-        kinds = 2 * folds + toxic
-
-        def counted(codes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            pairs = np.sort(codes.astype(np.int64) << 32 | owners)
-            codes, owners = np.divmod(pairs[first_of_runs(pairs)], 2**32)
-            counts = np.bincount(kinds[owners] * size + codes, minlength=2 * FOLDS * size)
-            return counts.astype(np.min_scalar_type(len(toxic))).reshape(FOLDS, 2, size), codes, owners
-
-        self._holders, codes, owners = counted(windows.codes, windows.owners, len(self._framed))
-        self._stems = []
-        for length in STEM_BYTES:
-            stems = pc.binary_slice(self._framed, 1, 1 + length).dictionary_encode()
-            stem_of = stems.indices.to_numpy()
-            self._stems.append((stem_of, counted(stem_of[codes], owners, len(stems.dictionary))[0]))
-
-    def dictionaries(self, folds: np.ndarray) -> Dictionaries:
-        """Train on the documents of the chosen folds."""
-        ordinary, toxic = self._holders[folds].sum(axis=0, dtype=np.int64)
-        telling = self._telling(folds)
+        self._kinds = (2 * folds + toxic).astype(np.uint8)
+        self._holders = self._counted(windows.codes, windows.owners, len(self._framed))
+        self._has_telling_stem = np.zeros((FOLDS + 1, len(self._framed)), bool)
+
+        # Windows with a common stem have the shortest one in common too, and so fall into the same share.
+        shares = (_stems(self._framed, STEM_BYTES[0])[0] % STEM_SHARES).astype(np.uint8)
+        for share in range(STEM_SHARES):
+            chosen = shares == share
+            held = chosen[windows.codes]
+            self._judge_stems(np.flatnonzero(chosen), np.cumsum(chosen)[windows.codes[held]] - 1, windows.owners[held])
+
+    def dictionaries(self, left_out: int) -> Dictionaries:
+        """Train on the documents of the other folds."""
+        ordinary, toxic = _without_fold(self._holders, left_out)
+        telling = self._telling(left_out)
         return Dictionaries(self._trained(toxic * telling), self._trained(ordinary * ~telling))
 
-    def _telling(self, folds: np.ndarray) -> np.ndarray:
+    def _counted(self, codes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+        """For each fold, label and code, the number of documents that hold the code."""
+        counts, kinds = np.zeros((2 * FOLDS, size), np.min_scalar_type(len(self._kinds))), self._kinds[owners]
+        for kind in range(2 * FOLDS):
+            chosen = np.flatnonzero(kinds == kind)
+            pairs = np.sort(codes[chosen].astype(np.int64) << 32 | owners[chosen])
+            counts[kind] = np.bincount(pairs[first_of_runs(pairs)] >> 32, minlength=size)
+        return counts.reshape(FOLDS, 2, size)
+
+    def _judge_stems(self, members: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> None:
+        framed = self._framed.take(members)
+        telling = np.zeros((FOLDS + 1, len(members)), bool)
+        for length in STEM_BYTES:
+            stem_of, size = _stems(framed, length)
+            holders = self._counted(stem_of[codes], owners, size)
+            for left_out, rate in enumerate(self._rates):
+                evidence = np.array([math.log((1 - TELLING_RATE) / (1 - rate)), math.log(TELLING_RATE / rate)])
+                telling[left_out] |= (evidence @ _without_fold(holders, left_out) > self._min_evidence)[stem_of]
+        self._has_telling_stem[:, members] = telling
+
+    @functools.cached_property
+    def _rates(self) -> list[float]:
+        """For each fold left out, the toxic documents' share of all windows."""
+        totals = (_without_fold(self._holders.sum(axis=2), left_out).tolist() for left_out in range(FOLDS + 1))
+        return [min((toxic + 1) / (toxic + ordinary + 2), TELLING_RATE) for ordinary, toxic in totals]
+
+    def _telling(self, left_out: int) -> np.ndarray:
         """A phrase does not tell if one of its words does so alone, or that word's neighbours would look toxic."""
-        ordinary, toxic = self._holders[folds].sum(axis=0, dtype=np.int64)
-        rate = min((toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2), TELLING_RATE)
-        evidence = np.array([math.log((1 - TELLING_RATE) / (1 - rate)), math.log(TELLING_RATE / rate)])
-        telling = np.zeros(len(toxic), bool)
-        for stem_of, holders in self._stems:
-            telling |= (evidence @ holders[folds].sum(axis=0) > self._min_evidence)[stem_of]
-        telling &= toxic * (1 - rate) > 2 * ordinary * max(rate, 0.5)
+        (ordinary, toxic), rate = _without_fold(self._holders, left_out), self._rates[left_out]
+        telling = self._has_telling_stem[left_out] & (toxic * (1 - rate) > 2 * ordinary * max(rate, 0.5))
         if self._single:
-            words = {word.strip() for word in self._single._framed.filter(self._single._telling(folds)).to_pylist()}
+            words = {word.strip() for word in self._single._framed.filter(self._single._telling(left_out)).to_pylist()}
             phrases = self._framed.filter(telling).to_pylist()
             telling[np.flatnonzero(telling)] = [words.isdisjoint(phrase.split()) for phrase in phrases]
         return telling
@@ -223,6 +294,17 @@ class _Trainer:
         return (passed_over + b" " + trained)[-DICTIONARY_BYTES:]
 
 
+def _stems(framed: pa.Array, length: int) -> tuple[np.ndarray, int]:
+    """The code of each window's first ``length`` bytes, and the number of codes."""
+    stems = pc.binary_slice(framed, 1, 1 + length).dictionary_encode()
+    return stems.indices.to_numpy(), len(stems.dictionary)
+
+
+def _without_fold(counts: np.ndarray, left_out: int) -> np.ndarray:
+    """Counts per fold, added up over the other folds."""
+    return counts[np.arange(FOLDS) != left_out].sum(axis=0, dtype=np.int32)
+
+
 def _originals(texts: pa.Array, sketch_size: int = 8) -> np.ndarray:
     """Which texts share at most half of their least three-word shingles with earlier ones."""
     seen, original = set(), []

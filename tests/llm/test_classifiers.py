@@ -1,10 +1,12 @@
 """Language and toxicity models: held-out accuracy, bounded samples and odd rows."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from macrotide.llm import language
+from macrotide.llm import language, toxicity
 from macrotide.llm.corpus import labelled_sample
 from macrotide.llm.language import Ftrl, fit_language_model, keep_identified, with_language
 from macrotide.llm.queries import document_languages, toxicity_scores
@@ -115,6 +117,31 @@ def test_by_default_both_phrases_and_single_words_are_found(spark):
     assert rows_of(judged, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_learning_from_word_pairs_keeps_no_counts_of_their_stems():
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z") + 1, (100, 500, 4), np.uint8)
+    windows = toxicity._windows(pa.array([b" ".join(map(bytes, words)).decode() for words in letters]), 2)
+    tracemalloc.start()
+    try:
+        toxicity._Trainer(windows, np.arange(100) < 20, np.arange(100) % toxicity.FOLDS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * len(windows.distinct)
+
+
+def test_windows_that_are_not_compressed_would_reach_no_margin(monkeypatch):
+    monkeypatch.setattr(toxicity, "WINDOWS_AT_ONCE", 100)
+    pair = toxicity.Dictionaries(" ".join(INSULTS).encode(), prose(1, 20_000).encode())
+    toxic, ordinary = toxicity._compressor(pair.toxic), toxicity._compressor(pair.ordinary)
+    doubled = " ".join(f"{word} {word}" for word in prose(2, 500).split())
+    windows = toxicity._windows(pa.array(["a", doubled, *map(insulting, range(2, 40))]), 2).distinct
+    framed = [f" {window} ".encode() + toxicity.PADDING for window in windows.to_pylist()]
+    margins = np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in framed])
+    below = min(toxicity.MARGINS) - 1
+    assert margins.max() > below
+    assert np.array_equal(toxicity._margin_meter(pair)(windows).clip(below), margins.clip(below))
+
+
 @pytest.mark.parametrize("rows", [[], [("only ordinary text", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     judged = with_toxicity(documents(spark, [insulting(1), None]), fit_toxicity_model(labelled(spark, rows)))
