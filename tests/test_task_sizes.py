@@ -5,8 +5,9 @@ import re
 import pytest
 
 from macrotide.operators import partitions
+from macrotide.plans.warehouse import landing
 from macrotide.plans.warehouse.publishing import publish_views, published
-from macrotide.plans.warehouse.staging import MONTH_SPINE, STAGING
+from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from tests.support import months, observations, rows_of
 
@@ -49,3 +50,13 @@ def test_a_published_panel_is_resolved_and_filled_in_tasks_that_follow_the_store
     assert TASKS in shuffles(panel, "area_code") and not shuffles(panel, "area_code, month_date")
     assert shuffles(panel, "area_code, indicator, observation_date") == [TASKS]
     assert rows_of(panel, "cpi") == [(2,), (2,)]
+
+
+def test_new_fetches_are_told_from_staged_ones_in_one_sized_shuffle(spark, warehouse, large_files):
+    known = [("cpi", "2020-01-01", "1"), ("cpi", None, "2")]
+    staged = warehouse.table(SERIES_OBSERVATIONS)
+    staged.replace(observations(spark, *known))
+    offered = observations(spark, *known, ("cpi", None, "3"))
+    new = landing._not_yet_staged(staged, offered.union(offered))
+    assert shuffles(new) == [TASKS]
+    assert rows_of(new, "obs_value") == [("3",), ("3",)]
