@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from macrotide.catalog import all_queries
 from macrotide.operators import partitions
 from macrotide.plans.warehouse import landing
 from macrotide.plans.warehouse.publishing import publish_views, published
@@ -27,6 +28,12 @@ def shuffles(frame, by=""):
     return [int(tasks) for tasks in re.findall(rf"\bExchange \w+\({by or '.*'}, (\d+)\), [A-Z]", plan)]
 
 
+@pytest.fixture
+def area_shuffles(spark, awkward_dir, large_files):
+    """Give the ``shuffles`` of a query whose keys begin with the area."""
+    return lambda name: shuffles(all_queries()[name](spark, awkward_dir), "area_code.*")
+
+
 def fetched(spark, *values):
     """Successive fetches of the price level of January 2020."""
     return fetched_versions(observations(spark, *(("cpi", "2020-01-01", value) for value in values)))
@@ -60,3 +67,7 @@ def test_new_fetches_are_told_from_staged_ones_in_one_sized_shuffle(spark, wareh
     new = landing._not_yet_staged(staged, offered.union(offered))
     assert shuffles(new) == [TASKS]
     assert rows_of(new, "obs_value") == [("3",), ("3",)]
+
+
+def test_time_calculations_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("indicator_time_intelligence") == [TASKS, TASKS]
