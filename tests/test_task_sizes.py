@@ -71,3 +71,8 @@ def test_new_fetches_are_told_from_staged_ones_in_one_sized_shuffle(spark, wareh
 
 def test_time_calculations_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("indicator_time_intelligence") == [TASKS, TASKS]
+
+
+def test_yearly_changes_get_more_tasks_for_more_input(area_shuffles):
+    filling, reducing, _listing_areas = area_shuffles("time_yoy_pct")
+    assert filling == reducing == TASKS
