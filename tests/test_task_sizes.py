@@ -7,7 +7,7 @@ import pytest
 from macrotide.catalog import all_queries
 from macrotide.operators import partitions
 from macrotide.plans.warehouse import landing
-from macrotide.plans.warehouse.publishing import publish_views, published
+from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_views, published
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from tests.support import months, observations, rows_of
@@ -76,3 +76,10 @@ def test_time_calculations_get_more_tasks_for_more_input(area_shuffles):
 def test_yearly_changes_get_more_tasks_for_more_input(area_shuffles):
     filling, reducing, _listing_areas = area_shuffles("time_yoy_pct")
     assert filling == reducing == TASKS
+
+
+def test_a_panel_of_few_readings_gets_tasks_for_the_months_that_it_fills(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitions, "USUAL_TASK_BYTES", 600 * PANEL_ROW_BYTES)
+    warehouse.table(LIVE_SERIES).upsert(fetched(spark, "1"))
+    publish(warehouse, months(spark, "1601-01", "2100-12"))
+    assert max(shuffles(published(spark, "mart_rate_cycles"), "area_code")) == 11
