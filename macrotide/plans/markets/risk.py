@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.numbers import log_return
 from macrotide.indicators import ASSETS, SERIES, SHARES, TRADED
 from macrotide.operators.ordering import before, so_far
+from macrotide.operators.partitions import HEAVY, spread
 from macrotide.operators.sequences import turning_points
 from macrotide.plans.events import climate, with_event_count
 from macrotide.plans.series.readings import by_date, readings_of
@@ -53,7 +54,7 @@ def trailing_volatility(readings: DataFrame, days: int = 365) -> DataFrame:
     """
     day, lent = F.unix_date("observation_date"), F.col("lent")
     returns = (
-        _prices(readings)
+        spread(_prices(readings), SERIES, HEAVY)
         .withColumn("previous", F.lag("value").over(by_date()))
         .select(*SERIES, "observation_date", "value", log_return("value", "previous").alias("log_return"))
         .withColumn("lent", F.explode(F.array(F.lit(False), F.lit(True))))

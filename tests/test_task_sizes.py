@@ -83,3 +83,7 @@ def test_a_panel_of_few_readings_gets_tasks_for_the_months_that_it_fills(spark,
     warehouse.table(LIVE_SERIES).upsert(fetched(spark, "1"))
     publish(warehouse, months(spark, "1601-01", "2100-12"))
     assert max(shuffles(published(spark, "mart_rate_cycles"), "area_code")) == 11
+
+
+def test_volatility_gets_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("rolling_volatility") == [TASKS, TASKS]
