@@ -10,6 +10,7 @@ from macrotide.functions.dates import date_literal
 from macrotide.functions.text import parse_date
 from macrotide.indicators import CPI, GOLD, NASDAQ, PANEL, SERIES, SP500
 from macrotide.operators.measures import GRAINS, compare_range, period_end, time_calculations, with_periods
+from macrotide.operators.partitions import HEAVY, spread
 from macrotide.operators.rows import stacked
 from macrotide.plans.events import with_event_count
 from macrotide.plans.series.levels import panel_from
@@ -50,7 +51,7 @@ def gap_free_calendar(calendar: DataFrame) -> DataFrame:
 def period_bars(readings: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Open, high, low, close and mean of each series in every period that has readings."""
     # Most periods hold a single reading, so shuffling the readings is cheaper than shuffling partial bars.
-    periods = with_periods(readings.repartition(*SERIES), "observation_date", grains)
+    periods = with_periods(spread(readings, SERIES, HEAVY), "observation_date", grains)
     return periods.groupBy(*SERIES, "grain", "period").agg(
         F.count("*").alias("readings"),
         F.min_by("value", "observation_date").alias("open_value"),

@@ -87,3 +87,7 @@ def test_a_panel_of_few_readings_gets_tasks_for_the_months_that_it_fills(spark,
 
 def test_volatility_gets_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("rolling_volatility") == [TASKS, TASKS]
+
+
+def test_bars_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("series_period_bars") == [TASKS, TASKS]
