@@ -91,3 +91,7 @@ def test_volatility_gets_more_tasks_for_more_input(area_shuffles):
 
 def test_bars_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("series_period_bars") == [TASKS, TASKS]
+
+
+def test_period_ends_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("period_end_levels") == [TASKS, TASKS]
