@@ -26,15 +26,19 @@ class Inbox(Table):
     """
 
     def take_new_files(self, source: DataFrame, batches: int) -> int:
-        """Copy the files that no earlier call took into at least ``batches`` files, and return how many they are."""
+        """Copy the files that no earlier call took, cut up for ``batches`` batches, and count the last copy's files.
+
+        Rows are not shuffled. They keep their order, so the copies compress as well as the originals.
+        """
         taken = [file for write in self._current_writes() for file in self._at(write.name).read_note()]
         file = F.col("_metadata.file_path")
         new = source.where(~file.isin(taken))
         sizes = dict(new.groupBy(file).count().collect())
-        pieces = max(batches, math.ceil(sum(sizes.values()) / MAX_ROWS_PER_FILE))
-        if sizes or not self.exists():
-            self._write(self._conform(new).repartition(pieces), PART, None, sorted(sizes))
-        return pieces
+        files, rows = sorted(sizes), sum(sizes.values())
+        pieces = max(batches, math.ceil(rows / MAX_ROWS_PER_FILE))
+        if files or not self.exists():
+            self._write(self._conform(new), PART, None, files, 0, {"maxRecordsPerFile": math.ceil(rows / pieces)})
+        return len(self._scan([self._current_writes()[-1].name]).inputFiles())
 
 
 @dataclass(frozen=True)
@@ -87,6 +91,12 @@ class StreamJob:
         """
         inbox = Inbox(warehouse.spark, f"{warehouse.location}/inbox/{self.result.name}", schemas.DELIVERED[self.source])
         pieces = inbox.take_new_files(tables[self.source], batches)
-        stream = self.watch(warehouse.spark, inbox.current_glob(), math.ceil(pieces / batches))
+        stream = self.watch(warehouse.spark, inbox.current_glob(), _files_per_batch(pieces, batches))
         self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave a batch without any."""
+    share = math.ceil(files / batches)
+    return share if share * (batches - 1) < files else max(1, share - 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.dates import month_number
 from macrotide.functions.numbers import relative_change
 from macrotide.indicators import SERIES
-from macrotide.operators.joins import join_lookup
+from macrotide.operators.joins import join_lookup, join_since
 from macrotide.plans.series.readings import READING_KEY
 from macrotide.plans.warehouse.landing import land_fetches, load_static_series, quarantine_responses
 from macrotide.plans.warehouse.publishing import SERIES_STORE, publish_store, published
@@ -116,7 +116,7 @@ def latest_changes_job() -> StreamJob:
         values.upsert(batch, label)
         horizons = materialize(_horizons(dated(values.read_label(label)), results))
         recent = values.read_near(
-            horizons, lambda rows: join_lookup(rows, horizons, SERIES).where("observation_date >= horizon")
+            horizons, lambda rows: join_since(rows, horizons, SERIES, "observation_date", "horizon")
         )
         tried = materialize(horizons.join(latest_changes(recent), list(SERIES), "left"))
 

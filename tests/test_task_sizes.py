@@ -2,15 +2,20 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from macrotide import schemas
 from macrotide.catalog import all_queries
-from macrotide.operators import partitions
+from macrotide.operators import joins, partitions
+from macrotide.operators.rows import small_table
 from macrotide.plans.warehouse import landing
 from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_views, published
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
-from tests.support import months, observations, rows_of
+from macrotide.sources.tables import SourceTables
+from macrotide.streaming import runtime
+from tests.support import months, observations, rows_of, write_folder
 
 TASKS = 12
 
@@ -95,3 +100,26 @@ def test_bars_get_more_tasks_for_more_input(area_shuffles):
 
 def test_period_ends_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("period_end_levels") == [TASKS, TASKS]
+
+
+def inbox_files(spark, folder, name, rows):
+    """The first column of each file that an inbox makes of a delivered table."""
+    inbox = runtime.Inbox(spark, str(folder / "inbox"), schemas.DELIVERED[name])
+    count = inbox.take_new_files(SourceTables(spark, write_folder(folder / "given", **{name: rows}))[name], 3)
+    files = sorted(pq.read_table(file)[0].to_pylist() for file in (folder / "inbox").rglob("*.parquet"))
+    assert count == len(files)
+    return files
+
+
+def test_an_inbox_cuts_a_delivery_up_without_shuffling_it(spark, tmp_path):
+    rows = [{"fetch_id": number} for number in range(9)]
+    assert inbox_files(spark, tmp_path, "series_observations", rows) == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+@pytest.mark.parametrize("limit", [-1, 2**20])
+def test_keys_that_share_a_slot_keep_their_own_start(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr(joins, "START_SLOTS", 1)
+    facts = small_table(spark, [(key, at) for key in ("a", "b", "c", None) for at in (1, 2, 3)], "key string, at int")
+    starts = small_table(spark, [("a", 2), ("b", 3), (None, 2)], "key string, since int")
+    assert rows_of(joins.join_since(facts, starts, ["key"], "at", "since")) == [("a", 2, 2), ("a", 3, 2), ("b", 3, 3)]
