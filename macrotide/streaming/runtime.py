@@ -18,6 +18,9 @@ from macrotide.storage.warehouse import TableSpec, Warehouse
 BACKFILL_BATCHES = 3
 MAX_ROWS_PER_FILE = 250_000
 
+# A row can hold a whole document, so the number of rows alone does not bound a file.
+TEXT_BYTES_PER_FILE = 8 * 2**20
+
 
 class Inbox(Table):
     """Copies of a delivered table's files, cut to the size of stream batches.
@@ -33,9 +36,12 @@ class Inbox(Table):
         taken = [file for write in self._current_writes() for file in self._at(write.name).read_note()]
         file = F.col("_metadata.file_path")
         new = source.where(~file.isin(taken))
-        sizes = dict(new.groupBy(file).count().collect())
-        files, rows = sorted(sizes), sum(sizes.values())
-        pieces = max(batches, math.ceil(rows / MAX_ROWS_PER_FILE))
+        lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in source.dtypes if kind == "string")
+        text_bytes = F.sum(sum(lengths, F.lit(0).cast("bigint"))).alias("text_bytes")
+        sizes = new.groupBy(file.alias("file")).agg(F.count("*").alias("rows"), text_bytes).collect()
+        files = sorted(size.file for size in sizes)
+        rows, text = sum(size.rows for size in sizes), sum(size.text_bytes for size in sizes)
+        pieces = max(batches, math.ceil(rows / MAX_ROWS_PER_FILE), math.ceil(text / TEXT_BYTES_PER_FILE))
         if files or not self.exists():
             self._write(self._conform(new), PART, None, files, 0, {"maxRecordsPerFile": math.ceil(rows / pieces)})
         return len(self._scan([self._current_writes()[-1].name]).inputFiles())

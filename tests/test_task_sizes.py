@@ -123,3 +123,9 @@ def test_keys_that_share_a_slot_keep_their_own_start(spark, monkeypatch, limit):
     facts = small_table(spark, [(key, at) for key in ("a", "b", "c", None) for at in (1, 2, 3)], "key string, at int")
     starts = small_table(spark, [("a", 2), ("b", 3), (None, 2)], "key string, since int")
     assert rows_of(joins.join_since(facts, starts, ["key"], "at", "since")) == [("a", 2, 2), ("a", 3, 2), ("b", 3, 3)]
+
+
+def test_an_inbox_makes_more_files_of_long_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TEXT_BYTES_PER_FILE", 2000)
+    rows = [{"response_id": number, "body": "x" * 1000} for number in range(12)]
+    assert list(map(len, inbox_files(spark, tmp_path, "api_responses", rows))) == [2] * 6
