@@ -1,6 +1,7 @@
 """Work is cut into more tasks as its input grows, and large tables are shuffled no more often than needed."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS,
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from macrotide.sources.tables import SourceTables
 from macrotide.streaming import runtime
+from macrotide.streaming.series import readings_job
 from tests.support import months, observations, rows_of, write_folder
 
 TASKS = 12
@@ -129,3 +131,11 @@ def test_an_inbox_makes_more_files_of_long_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runtime, "TEXT_BYTES_PER_FILE", 2000)
     rows = [{"response_id": number, "body": "x" * 1000} for number in range(12)]
     assert list(map(len, inbox_files(spark, tmp_path, "api_responses", rows))) == [2] * 6
+
+
+def test_a_batch_of_long_responses_is_parsed_by_several_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TEXT_BYTES_PER_FILE", 2000)
+    rows, tasks = [{"response_id": number, "body": "x" * 1000} for number in range(12)], []
+    job = replace(readings_job(), apply=lambda _, batch, label: tasks.append(batch.rdd.getNumPartitions()))
+    job.backfill(warehouse, SourceTables(spark, write_folder(tmp_path / "given", api_responses=rows)))
+    assert tasks == [2, 2, 2]
