@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.indicators import SERIES
-from macrotide.operators.joins import join_lookup
+from macrotide.operators.joins import join_lookup, join_since
 from macrotide.operators.ordering import with_nearby, with_position, with_running_total
 from macrotide.operators.versions import latest_per_key
 from macrotide.plans.funding.companies import apply_sectors, sectored_from
@@ -51,7 +51,10 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         .when(F.col("value").eqNullSafe(F.col("stored.value")), "unchanged")
         .otherwise("updated")
     )
-    winners = current.superseding(updates, VERSION_ORDER)
+    starts = materialize(updates.groupBy(*SERIES).agg(F.min("observation_date").alias("since")))
+    winners = current.superseding(
+        updates, VERSION_ORDER, lambda rows: join_since(rows, starts, SERIES, "observation_date", "since")
+    )
     taken = materialize(winners.select(*current.schema.names, change.alias("change")))
     warehouse.audited("merge_series", LIVE_SERIES.name, lambda: current.upsert(taken)).require_success()
     return dated(taken)
@@ -129,8 +132,8 @@ def series_upsert(spark: SparkSession, data_dir: str, location: str | None = Non
     warehouse, sources = Warehouse(spark, location), SourceTables(spark, data_dir)
     load_first_fetches(warehouse, sources["series_observations"])
     changes = merge_responses(warehouse, sources["api_responses"]).select(*READING_KEY, "change")
-    merged = dated(warehouse.read(LIVE_SERIES)).drop("feed", "source_id")
-    return merged.join(changes, list(READING_KEY), "left").fillna("unchanged", ["change"])
+    merged = dated(warehouse.table(LIVE_SERIES).read_with(changes)).drop("feed", "source_id")
+    return merged.fillna("unchanged", ["change"])
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_views,
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from macrotide.sources.tables import SourceTables
+from macrotide.storage.keyed import NewestTable, by_hash
 from macrotide.streaming import runtime
 from macrotide.streaming.series import readings_job
 from tests.support import months, observations, rows_of, write_folder
@@ -139,3 +140,14 @@ def test_a_batch_of_long_responses_is_parsed_by_several_tasks(spark, warehouse,
     job = replace(readings_job(), apply=lambda _, batch, label: tasks.append(batch.rdd.getNumPartitions()))
     job.backfill(warehouse, SourceTables(spark, write_folder(tmp_path / "given", api_responses=rows)))
     assert tasks == [2, 2, 2]
+
+
+def test_notes_join_a_table_in_the_shuffle_that_resolves_it(spark, tmp_path, large_files):
+    schema = "key string, amount int"
+    newest = NewestTable(spark, str(tmp_path), schema, ["key"], ["amount"], by_hash("key"))
+    newest.upsert(small_table(spark, [("a", 1), ("b", None), (None, 1)], schema))
+    newest.upsert(small_table(spark, [("a", 2)], schema))
+    notes = small_table(spark, [("a", "new"), ("absent", "lost"), (None, "lost")], "key string, note string")
+    noted = newest.read_with(notes)
+    assert shuffles(noted) == [TASKS]
+    assert rows_of(noted) == [(None, 1, None), ("a", 2, "new"), ("b", None, None)]
