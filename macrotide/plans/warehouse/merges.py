@@ -74,7 +74,7 @@ def refresh_levels(warehouse: Warehouse, responses: DataFrame, months: DataFrame
     refilled = day >= F.col("since")
 
     def to_refill(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, touched, SERIES).where(refilled)
+        return join_since(rows, touched, SERIES, "observation_date", "since")
 
     levels = stored.read_near(touched, lambda rows: join_lookup(rows, touched, SERIES))
     seeds = levels.where(~refilled).groupBy(*SERIES).agg(F.max("source_date"), F.max_by("level", day))
@@ -142,7 +142,8 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str, location: str
     months = sources.months()
     load_first_fetches(warehouse, sources["series_observations"])
     readings = numbers_only(dated(warehouse.read(LIVE_SERIES)))
-    warehouse.create_missing({MONTHLY_LEVELS: monthly_levels(readings, months)})
+    if not (levels := warehouse.table(MONTHLY_LEVELS)).exists():
+        levels.replace_by_key(readings, SERIES, lambda rows, dealt_by: monthly_levels(rows, months, dealt_by))
     return refresh_levels(warehouse, sources["api_responses"], months)
 
 

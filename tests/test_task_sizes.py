@@ -16,9 +16,10 @@ from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS,
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.keyed import NewestTable, by_hash
+from macrotide.storage.table import Table
 from macrotide.streaming import runtime
 from macrotide.streaming.series import readings_job
-from tests.support import months, observations, rows_of, write_folder
+from tests.support import Stopped, months, observations, rows_of, write_folder
 
 TASKS = 12
 
@@ -151,3 +152,28 @@ def test_notes_join_a_table_in_the_shuffle_that_resolves_it(spark, tmp_path, lar
     noted = newest.read_with(notes)
     assert shuffles(noted) == [TASKS]
     assert rows_of(noted) == [(None, 1, None), ("a", 2, "new"), ("b", None, None)]
+
+
+@pytest.fixture
+def first_write(spark, awkward_dir, monkeypatch, large_files):
+    """Run a query up to its first write to a table, and give the rows that it was about to write."""
+
+    def run(name, table_name):
+        write = Table._write
+
+        def stopping(self, rows, *arguments):
+            if self.path.endswith(table_name):
+                raise Stopped(rows)
+            return write(self, rows, *arguments)
+
+        monkeypatch.setattr(Table, "_write", stopping)
+        with pytest.raises(Stopped) as stop:
+            all_queries()[name](spark, awkward_dir)
+        return stop.value.args[0]
+
+    return run
+
+
+def test_levels_are_filled_in_the_tasks_that_store_them(first_write):
+    levels = first_write("panel_incremental_refresh", "monthly_levels")
+    assert shuffles(levels, ".*(?:area_code|section|_task).*") == [TASKS]
