@@ -11,7 +11,7 @@ from macrotide.catalog import all_queries
 from macrotide.operators import joins, partitions
 from macrotide.operators.rows import small_table
 from macrotide.plans.warehouse import landing
-from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_views, published
+from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_store, publish_views, published
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
 from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
 from macrotide.sources.tables import SourceTables
@@ -177,3 +177,18 @@ def first_write(spark, awkward_dir, monkeypatch, large_files):
 def test_levels_are_filled_in_the_tasks_that_store_them(first_write):
     levels = first_write("panel_incremental_refresh", "monthly_levels")
     assert shuffles(levels, ".*(?:area_code|section|_task).*") == [TASKS]
+
+
+def test_a_published_table_is_shuffled_only_while_it_has_versions(spark, warehouse):
+    def served():
+        rows = spark.table("stg_series.live_series")
+        return len(shuffles(rows)), rows_of(rows, "value")
+
+    store = warehouse.table(LIVE_SERIES)
+    store.upsert(fetched(spark, "1", "2"))
+    publish_store(warehouse)
+    assert served() == (0, [(2,)])
+    store.upsert(fetched(spark, "1", "2", "3"))
+    assert served() == (1, [(3,)])
+    store.compact()
+    assert served() == (0, [(3,)])
