@@ -9,6 +9,7 @@ from macrotide.functions.text import parse_date
 from macrotide.indicators import DEBT, INTEREST_PAYMENTS, SERIES
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import before, with_nearby, with_position
+from macrotide.operators.partitions import HEAVY, spread
 from macrotide.operators.rows import with_computed
 from macrotide.plans.series.readings import (
     FETCH_ORDER,
@@ -31,7 +32,8 @@ def quality_profile(observations: DataFrame) -> DataFrame:
     """Per series: its repeats, bad dates and missing values, the span of its readings and their usual spacing."""
     copies = F.col("count")
     per_fetch = (
-        observations.groupBy(*observations.columns)
+        spread(observations, [*SERIES, "fetch_id"], HEAVY)
+        .groupBy(*observations.columns)
         .count()
         .groupBy(*SERIES, "fetch_id")
         .agg(
@@ -50,7 +52,7 @@ def quality_profile(observations: DataFrame) -> DataFrame:
     read_on = F.when(F.col("value").isNotNull(), F.col("observation_date"))
     gap_days = F.datediff(read_on, F.max(read_on).over(before(by_date())))
     usable = (
-        current_values(observations)
+        spread(current_values(observations), SERIES)
         .withColumn("gap_days", gap_days)
         .groupBy(*SERIES)
         .agg(
@@ -67,7 +69,7 @@ def quality_profile(observations: DataFrame) -> DataFrame:
 def gaps(readings: DataFrame) -> DataFrame:
     """Successive readings of a series that have at least one whole reporting period between them."""
     series = by_date()
-    pairs = readings.select(
+    pairs = spread(readings, SERIES).select(
         *SERIES,
         F.lag("observation_date").over(series).alias("date_before"),
         F.col("observation_date").alias("date_after"),
@@ -119,7 +121,7 @@ def spikes(readings: DataFrame, reach: int = 5, deviations: float = 10.0) -> Dat
         if offset
     }
     names = ["value", *neighbours]
-    judged = readings.withColumns(neighbours).dropna(subset=names)
+    judged = spread(readings, SERIES).withColumns(neighbours).dropna(subset=names)
     median, mad = F.col("local_median"), F.col("local_mad")
     judged = with_computed(judged, local_median=middle_value(names))
     judged = with_computed(judged, local_mad=middle_value([F.abs(F.col(name) - median) for name in names]))

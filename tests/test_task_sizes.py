@@ -192,3 +192,9 @@ def test_a_published_table_is_shuffled_only_while_it_has_versions(spark, warehou
     assert served() == (1, [(3,)])
     store.compact()
     assert served() == (0, [(3,)])
+
+
+def test_only_a_profiles_totals_per_series_are_left_to_the_sessions_tasks(spark, awkward_dir, large_files):
+    profile = all_queries()["series_quality_profile"](spark, awkward_dir)
+    assert shuffles(profile, ".*fetch_id.*") == shuffles(profile, ".*observation_date") == [TASKS]
+    assert TASKS in shuffles(profile, "area_code, indicator")
