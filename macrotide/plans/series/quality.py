@@ -9,7 +9,7 @@ from macrotide.functions.text import parse_date
 from macrotide.indicators import DEBT, INTEREST_PAYMENTS, SERIES
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.ordering import before, with_nearby, with_position
-from macrotide.operators.partitions import HEAVY, spread
+from macrotide.operators.partitions import HEAVY, spread, task_count
 from macrotide.operators.rows import with_computed
 from macrotide.plans.series.readings import (
     FETCH_ORDER,
@@ -87,15 +87,19 @@ def revisions(observations: DataFrame) -> DataFrame:
     parsed strictly and put in order.
     """
     figure = [*SERIES, "obs_date"]
-    spreads = observations.groupBy(*figure).agg(varies(F.col("obs_value").try_cast("double")).alias("varies"))
+    by_figure = spread(observations, figure, HEAVY).groupBy(*figure)
+    spreads = by_figure.agg(varies(F.col("obs_value").try_cast("double")).alias("varies"))
     candidates = materialize(spreads.where("varies").select(*figure))
-    fetched = materialize(join_lookup(observations, candidates, figure, "left_semi").distinct())
+    revised = join_lookup(observations, candidates, figure, "left_semi", task_count(observations))
+    fetched = materialize(spread(revised, [*figure, "fetch_id"]).distinct())
+    tasks = task_count(fetched)
     history = typed_observations(fetched).where(F.col("value").isNotNull())
     compared = with_nearby(
-        with_position(history, [*READING_KEY, *FETCH_ORDER]),
+        with_position(history, [*READING_KEY, *FETCH_ORDER], tasks),
         READING_KEY,
         reach=1,
         columns=lambda versions: {"changed": F.col("value") != F.lag("value").over(versions)},
+        tasks=tasks,
     )
     initial, final = F.min_by("value", "position"), F.max_by("value", "position")
     figures = compared.groupBy(*READING_KEY).agg(

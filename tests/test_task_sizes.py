@@ -10,6 +10,7 @@ from macrotide import schemas
 from macrotide.catalog import all_queries
 from macrotide.operators import joins, partitions
 from macrotide.operators.rows import small_table
+from macrotide.plans.series.quality import revisions
 from macrotide.plans.warehouse import landing
 from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_store, publish_views, published
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
@@ -198,3 +199,9 @@ def test_only_a_profiles_totals_per_series_are_left_to_the_sessions_tasks(spark,
     profile = all_queries()["series_quality_profile"](spark, awkward_dir)
     assert shuffles(profile, ".*fetch_id.*") == shuffles(profile, ".*observation_date") == [TASKS]
     assert TASKS in shuffles(profile, "area_code, indicator")
+
+
+def test_revisions_are_joined_and_compared_in_sized_tasks(spark, large_files, tiny_limits):
+    revised = revisions(observations(spark, *(("cpi", "2020-01-01", value) for value in "1123344")))
+    assert shuffles(revised, "_block.*") == [TASKS]
+    assert rows_of(revised, "versions", "changes", "revision") == [(7, 3, 3)]
