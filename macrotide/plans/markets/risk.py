@@ -24,7 +24,7 @@ def drawdowns(readings: DataFrame) -> DataFrame:
     earlier = before(by_date())
     # A reading belongs to the last record before it, so a recovery closes the fall that it ends.
     tracked = (
-        _prices(readings)
+        spread(_prices(readings), SERIES)
         .withColumn("peak_value", F.max(value).over(earlier))
         .withColumn("under_water", F.coalesce(value < F.col("peak_value"), F.lit(False)))
         .withColumn("peak_date", F.max(F.when(~F.col("under_water"), day)).over(earlier))
@@ -87,7 +87,7 @@ def market_turns(readings: DataFrame, fall: float = 0.8, rise: float = 1.2) -> D
     it. Each turn depends on the one before, so a series (at most one price a day) is walked as one array.
     """
     history = F.sort_array(F.collect_list(F.struct("observation_date", "value")))
-    series = _prices(readings).repartition(*SERIES).groupBy(*SERIES).agg(history.alias("history"))
+    series = spread(_prices(readings), SERIES).groupBy(*SERIES).agg(history.alias("history"))
     turns = F.posexplode(turning_points("history", fall, rise)).alias("index", "turn")
     index = F.col("index")
     return series.select(*SERIES, turns).select(
@@ -102,7 +102,7 @@ def return_tails(readings: DataFrame, events: DataFrame) -> DataFrame:
     """Approximate quantiles of daily and monthly returns over all areas, in crisis years and in calm ones."""
     series, day = by_date(), F.col("observation_date")
     days_apart = F.datediff(day, F.lag(day).over(series))
-    returns = _prices(readings).select(
+    returns = spread(_prices(readings), SERIES).select(
         "indicator",
         day,
         F.when(days_apart <= 7, "daily").when(days_apart.between(28, 31), "monthly").alias("horizon"),

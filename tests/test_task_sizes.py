@@ -205,3 +205,8 @@ def test_revisions_are_joined_and_compared_in_sized_tasks(spark, large_files, ti
     revised = revisions(observations(spark, *(("cpi", "2020-01-01", value) for value in "1123344")))
     assert shuffles(revised, "_block.*") == [TASKS]
     assert rows_of(revised, "versions", "changes", "revision") == [(7, 3, 3)]
+
+
+def test_falls_and_turns_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("asset_drawdowns") == [TASKS, TASKS]
+    assert area_shuffles("bull_bear_turns") == [TASKS, TASKS]
