@@ -210,3 +210,8 @@ def test_revisions_are_joined_and_compared_in_sized_tasks(spark, large_files, ti
 def test_falls_and_turns_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("asset_drawdowns") == [TASKS, TASKS]
     assert area_shuffles("bull_bear_turns") == [TASKS, TASKS]
+
+
+def test_values_as_of_each_month_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("series_point_in_time") == [TASKS, TASKS]
+    assert area_shuffles("series_asof_levels") == [TASKS, TASKS]
