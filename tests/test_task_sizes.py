@@ -215,3 +215,7 @@ def test_falls_and_turns_get_more_tasks_for_more_input(area_shuffles):
 def test_values_as_of_each_month_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("series_point_in_time") == [TASKS, TASKS]
     assert area_shuffles("series_asof_levels") == [TASKS, TASKS]
+
+
+def test_the_daily_run_loads_the_store_in_one_sized_shuffle(first_write):
+    assert shuffles(first_write("daily_refresh", "live_series")) == [TASKS]
