@@ -219,3 +219,7 @@ def test_values_as_of_each_month_get_more_tasks_for_more_input(area_shuffles):
 
 def test_the_daily_run_loads_the_store_in_one_sized_shuffle(first_write):
     assert shuffles(first_write("daily_refresh", "live_series")) == [TASKS]
+
+
+def test_current_readings_get_more_tasks_for_more_input(area_shuffles):
+    assert area_shuffles("series_current_readings") == [TASKS]
