@@ -44,9 +44,12 @@ STEM_BYTES = range(4, 17)
 TELLING_RATE = 0.95
 STEM_SHARES = 16
 
-WINDOWS_AT_ONCE = 2**16
-CACHED_WINDOWS = 2**19
+# The unmatched bytes of a short window are stored as they are. Beside them stand its two blanks, 12 bytes of headers
+# and at least 3 that describe the matches.
 SHORT_BYTES = 48
+LEAST_FRAME_BYTES = 17
+
+WINDOWS_AT_ONCE = 2**16
 FOLDS = 4
 RIDGE = 0.1
 
@@ -99,8 +102,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.7)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        meters = enumerate(_remembering_meters(shared.value.dictionaries), 1)
-        parts = [_features(_windows(texts, words), meter) for words, meter in meters]
+        words, meters = _words(texts), enumerate(_shared_meters(shared.value.dictionaries), 1)
+        parts = [_features(_joined(words, window_words), meter) for window_words, meter in meters]
         features = np.column_stack([np.ones(len(texts)), *parts])
         scores = _sigmoid((features * shared.value.weights).sum(axis=1))
         return scores, (scores >= min_score).astype(np.int32)
@@ -123,10 +126,18 @@ def _cross_fitted(texts: pa.Array, toxic: np.ndarray, window_words: int) -> Iter
 
 
 def _windows(texts: pa.Array, window_words: int) -> Words:
-    """The window that starts at each lower-cased word. ASCII punctuation separates words, as blanks do."""
+    """The window that starts at each word."""
+    return _joined(_words(texts), window_words)
+
+
+def _words(texts: pa.Array) -> Words:
+    """The lower-cased words. ASCII punctuation separates them, as blanks do."""
     _, offsets, data = pc.utf8_lower(texts.cast(pa.string())).buffers()
     plain = pa.py_buffer(data.to_pybytes().translate(PUNCTUATION_AS_BLANKS))
-    words = Words.of(pa.StringArray.from_buffers(len(texts), offsets, plain))
+    return Words.of(pa.StringArray.from_buffers(len(texts), offsets, plain))
+
+
+def _joined(words: Words, window_words: int) -> Words:
     if window_words == 1:
         return words
     ends, joined = np.cumsum(words.counts), [pa.array([], pa.string())]
@@ -150,54 +161,62 @@ def _features(windows: Words, meter: Meter) -> np.ndarray:
     return np.column_stack([np.log1p(hits), np.tanh(percent)])
 
 
-def _margin_meter(dictionaries: Dictionaries, cached_windows: int = 0) -> Meter:
-    """Gives the margin of each window.
+def _margin_meter(dictionaries: Dictionaries) -> Meter:
+    """Gives the margin of each window, or zero where that is known to stay below all ``MARGINS``.
 
-    A short window without a match in the toxic dictionary or in itself saves nothing, and is not compressed.
+    A short window without a match in the toxic dictionary or in itself saves nothing, and is not compressed. Nor is
+    the toxic dictionary tried where the bytes that it cannot match already outweigh the ordinary result.
     """
     toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
     is_toxic_match = np.zeros(2**MATCH_BITS, bool)
     is_toxic_match[_match_hashes(dictionaries.toxic + DICTIONARY_END)] = True
 
-    def margin(window: bytes) -> int:
-        framed = b" %b %b" % (window, PADDING)
-        return len(ordinary.compress(framed)) - len(toxic.compress(framed))
-
-    remembered = functools.lru_cache(cached_windows)(margin)
-
     def margins(windows: pa.Array) -> np.ndarray:
         found = np.zeros(len(windows), np.int32)
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
             some = windows[start : start + WINDOWS_AT_ONCE].cast(pa.binary())
-            chosen = _hold_match(some, is_toxic_match) | (pc.binary_length(some).to_numpy() > SHORT_BYTES)
-            found[start + np.flatnonzero(chosen)] = [
-                remembered(window) if len(window) <= SHORT_BYTES else margin(window)
-                for window in some.filter(chosen).to_numpy(zero_copy_only=False)
-            ]
+            lengths = pc.binary_length(some).to_numpy()
+            matched, is_long = _matched_bytes(some, is_toxic_match), lengths > SHORT_BYTES
+            chosen = np.flatnonzero((matched > 0) | is_long)
+            framed = pc.binary_join_element_wise(b" ", some.take(chosen), b" " + PADDING, b"")
+            framed = framed.to_numpy(zero_copy_only=False)
+            sizes = _compressed_sizes(ordinary, framed)
+            least_toxic = np.where(is_long, 0, LEAST_FRAME_BYTES + lengths - matched)[chosen]
+            close = sizes - least_toxic >= min(MARGINS)
+            found[start + chosen[close]] = sizes[close] - _compressed_sizes(toxic, framed[close])
         return found
 
     return margins
 
 
 @functools.lru_cache(maxsize=1)
-def _remembering_meters(dictionaries: tuple[Dictionaries, ...]) -> list[Meter]:
-    return [_margin_meter(pair, CACHED_WINDOWS) for pair in dictionaries]
+def _shared_meters(dictionaries: tuple[Dictionaries, ...]) -> list[Meter]:
+    return [_margin_meter(pair) for pair in dictionaries]
+
 
+def _compressed_sizes(compressor: zstandard.ZstdCompressor, contents: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, map(compressor.compress, contents)), np.int32, len(contents))
 
-def _hold_match(windows: pa.Array, is_match: np.ndarray) -> np.ndarray:
-    """Which windows, framed as for compression, hold ``MIN_MATCH`` bytes whose hash is marked, or that come twice."""
+
+def _matched_bytes(windows: pa.Array, is_match: np.ndarray) -> np.ndarray:
+    """How many bytes of each window, framed as for compression, can at most be part of a match.
+
+    They are those within ``MIN_MATCH`` bytes whose hash is marked, or all if any such run comes twice.
+    """
     framed = pc.binary_join_element_wise(b" ", windows, b" " + PADDING[: MIN_MATCH - 1], b"")
     lengths = pc.binary_length(framed).to_numpy()
     ends = np.cumsum(lengths)
     within = np.ones(ends[-1], bool)
     within[ends[:, None] - np.arange(1, MIN_MATCH)] = False
-    hashes = _match_hashes(framed.buffers()[2].to_pybytes()[: ends[-1]])[within[: 1 - MIN_MATCH]]
-    owners = np.repeat(np.arange(len(windows)), lengths - (MIN_MATCH - 1))
-    keys = np.sort(owners << MATCH_BITS | hashes)
-    held = np.zeros(len(windows), bool)
-    held[owners[is_match[hashes]]] = True
-    held[keys[1:][keys[1:] == keys[:-1]] >> MATCH_BITS] = True
-    return held
+    hashes, within = _match_hashes(framed.buffers()[2].to_pybytes()[: ends[-1]]), within[: 1 - MIN_MATCH]
+    starts, covered = is_match.take(hashes) & within, np.zeros(ends[-1], bool)
+    for offset in range(MIN_MATCH):
+        covered[offset : offset + len(starts)] |= starts
+    matched = np.add.reduceat(covered, ends - lengths, dtype=np.int32)
+    keys = np.sort(np.repeat(np.arange(len(windows)) << MATCH_BITS, lengths - (MIN_MATCH - 1)) | hashes[within])
+    repeating = keys[1:][keys[1:] == keys[:-1]] >> MATCH_BITS
+    matched[repeating] = lengths[repeating]
+    return matched
 
 
 def _match_hashes(content: bytes) -> np.ndarray:

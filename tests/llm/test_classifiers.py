@@ -1,6 +1,7 @@
 """Language and toxicity models: held-out accuracy, bounded samples and odd rows."""
 
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,19 @@ def test_windows_that_are_not_compressed_would_reach_no_margin(monkeypatch):
     assert np.array_equal(toxicity._margin_meter(pair)(windows).clip(below), margins.clip(below))
 
 
+def test_the_toxic_dictionary_is_tried_only_where_it_can_reach_a_margin(monkeypatch):
+    pair = toxicity.Dictionaries(" ".join([*INSULTS, prose(3, 4)]).encode(), prose(1, 20_000).encode())
+    toxic, ordinary = toxicity._compressor(pair.toxic), toxicity._compressor(pair.ordinary)
+    windows = toxicity._windows(pa.array([prose(1, 20_000), insulting(2), "".join(INSULTS * 3)]), 2).distinct
+    framed = [f" {window} ".encode() + toxicity.PADDING for window in windows.to_pylist()]
+    margins = np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in framed])
+    watched = {pair.toxic: mock.Mock(wraps=toxic), pair.ordinary: mock.Mock(wraps=ordinary)}
+    monkeypatch.setattr(toxicity, "_compressor", watched.get)
+    below = min(toxicity.MARGINS) - 1
+    assert np.array_equal(toxicity._margin_meter(pair)(windows).clip(below), margins.clip(below))
+    assert 0 < watched[pair.toxic].compress.call_count < watched[pair.ordinary].compress.call_count / 2
+
+
 @pytest.mark.parametrize("rows", [[], [("only ordinary text", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     judged = with_toxicity(documents(spark, [insulting(1), None]), fit_toxicity_model(labelled(spark, rows)))
