@@ -20,7 +20,7 @@ from macrotide.storage.keyed import NewestTable, by_hash
 from macrotide.storage.table import Table
 from macrotide.streaming import runtime
 from macrotide.streaming.series import readings_job
-from tests.support import Stopped, months, observations, rows_of, write_folder
+from tests.support import Stopped, moment, months, observations, rows_of, write_folder
 
 TASKS = 12
 
@@ -223,3 +223,12 @@ def test_the_daily_run_loads_the_store_in_one_sized_shuffle(first_write):
 
 def test_current_readings_get_more_tasks_for_more_input(area_shuffles):
     assert area_shuffles("series_current_readings") == [TASKS]
+
+
+@pytest.mark.parametrize(("name", "measures"), [("time_yoy_pct", 5), ("period_end_levels", 4)])
+def test_measures_of_few_readings_get_tasks_for_the_months_that_they_fill(spark, tmp_path, name, measures):
+    readings = [(1, f"area {number}", "cpi", "1801-01-01", "1", moment("2025-01-01")) for number in range(100)]
+    days = [(f"{year}-{month:02d}-01",) for year in range(1801, 2001) for month in range(1, 13)]
+    folder = write_folder(tmp_path, series_observations=readings, calendar_days=days)
+    filling = shuffles(all_queries()[name](spark, folder), "area_code")[0]
+    assert len(readings) * len(days) * measures / filling < 150_000
