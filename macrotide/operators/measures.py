@@ -6,7 +6,7 @@ Measures travel in long form, ``(*keys, grain, period, value)``, so one plan ser
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import date_literal
@@ -34,11 +34,17 @@ def per_date_sums(rows: DataFrame, measures: Sequence[str], keys: Sequence[str],
 
 
 def period_end(values: DataFrame, keys: Sequence[str], day: str, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """The last non-blank ``value`` of each period and its ``last_date``, for levels that do not add over time."""
-    periods = with_periods(values.where(F.col("value").isNotNull()), day, grains)
-    return periods.groupBy(*keys, "grain", "period").agg(
-        F.max(day).alias("last_date"), F.max_by("value", day).alias("value")
-    )
+    """The last non-blank ``value`` of each period and its ``last_date``, for levels that do not add over time.
+
+    A value ends each period that the next value of its year lies outside of. So one sort serves all grains, and no
+    task holds a group for every period.
+    """
+    following = F.lead(F.struct(day)).over(Window.partitionBy(*keys, F.year(day)).orderBy(day))
+    ordered = values.where(F.col("value").isNotNull()).withColumn("_next", following)
+    is_last = F.col("_next").isNull() | (F.col("_next")[day] >= F.add_months("period", _months_of("grain")))
+    ends = with_periods(ordered, day, grains).where(is_last)
+    dated_value = F.when(F.col(day).isNotNull(), F.col("value"))
+    return ends.select(*keys, "grain", "period", F.col(day).alias("last_date"), dated_value.alias("value"))
 
 
 def period_aggregates(
@@ -113,6 +119,10 @@ def time_calculations(values: DataFrame, keys: Sequence[str], last_day: Column)
     return labelled.where(F.col("value").isNotNull())
 
 
+def _months_of(grain: str) -> Column:
+    return F.coalesce(*(F.when(F.col(grain) == name, months) for name, months in GRAIN_MONTHS.items()))
+
+
 def _long_form(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     values = {name: F.col(name).cast("double") for name in measures}
     return rows.select(*keys, stacked("measure", "value", values)).where(F.col("value").isNotNull())

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from macrotide import schemas
 from macrotide.catalog import all_queries
 from macrotide.operators import joins, partitions
+from macrotide.operators.measures import period_end
 from macrotide.operators.rows import small_table
 from macrotide.plans.series.quality import revisions
 from macrotide.plans.warehouse import landing
@@ -232,3 +234,13 @@ def test_measures_of_few_readings_get_tasks_for_the_months_that_they_fill(spark,
     folder = write_folder(tmp_path, series_observations=readings, calendar_days=days)
     filling = shuffles(all_queries()[name](spark, folder), "area_code")[0]
     assert len(readings) * len(days) * measures / filling < 150_000
+
+
+def test_period_ends_are_found_without_holding_a_group_per_period(spark):
+    days = [date(2020, 1, 1), date(2020, 1, 31), date(2020, 3, 1), date(2020, 4, 1), date(2021, 4, 1), None, None]
+    rows = [(day, float(number)) for number, day in enumerate(days)] + [(days[3], 3.0), (date(2020, 5, 1), None)]
+    ends = period_end(small_table(spark, rows, "day date, value double"), [], "day")
+    assert "Aggregate" not in ends._jdf.queryExecution().executedPlan().toString()
+    for grain, numbers in {"month": [1, 2, 3, 4], "quarter": [2, 3, 4], "year": [3, 4]}.items():
+        found = rows_of(ends.where(ends.grain == grain), "last_date", "value")
+        assert found == [(None, None), *((days[number], number) for number in numbers)]
