@@ -16,7 +16,9 @@ from macrotide.plans.series.quality import revisions
 from macrotide.plans.warehouse import landing
 from macrotide.plans.warehouse.publishing import PANEL_ROW_BYTES, publish_store, publish_views, published
 from macrotide.plans.warehouse.staging import MONTH_SPINE, SERIES_OBSERVATIONS, STAGING
-from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions
+from macrotide.plans.warehouse.store import LIVE_SERIES, fetched_versions, response_versions
+from macrotide.sources.drops import FileDrop
+from macrotide.sources.responses import parse_responses
 from macrotide.sources.tables import SourceTables
 from macrotide.storage.keyed import NewestTable, by_hash
 from macrotide.storage.table import Table
@@ -244,3 +246,22 @@ def test_period_ends_are_found_without_holding_a_group_per_period(spark):
     for grain, numbers in {"month": [1, 2, 3, 4], "quarter": [2, 3, 4], "year": [3, 4]}.items():
         found = rows_of(ends.where(ends.grain == grain), "last_date", "value")
         assert found == [(None, None), *((days[number], number) for number in numbers)]
+
+
+def test_dropped_responses_are_read_and_reduced_in_sized_tasks(spark, warehouse, tmp_path, large_files):
+    for path, text in {
+        "manifest/list.json": '{"kind": "responses", "file": "1.json", "id": 1, "http_status": 200}',
+        "responses/1.json": '{"observations": [{"date": "2020-01-01", "value": "7"}]}',
+    }.items():
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).write_text(text)
+    responses = FileDrop(spark, tmp_path).api_responses()
+    new = landing._not_yet_in(warehouse.table(landing.LANDED_OBSERVATIONS), responses, landing.RESPONSE_KEY)
+    versions = response_versions(parse_responses(new))
+    assert shuffles(versions, "file") == [TASKS, TASKS]
+    assert shuffles(versions, "response_id") == shuffles(versions, "area_code.*") == [TASKS]
+    assert rows_of(versions, "value") == [(7,)]
+
+
+def test_static_copies_are_parsed_in_sized_tasks(first_write):
+    assert shuffles(first_write("static_series_load", "/static_series")) == [TASKS]
