@@ -96,9 +96,12 @@ class StreamJob:
         through an ``Inbox``; to stream a folder where it lies, ``start`` the job on ``watch`` instead.
         """
         inbox = Inbox(warehouse.spark, f"{warehouse.location}/inbox/{self.result.name}", schemas.DELIVERED[self.source])
-        pieces = inbox.take_new_files(tables[self.source], batches)
-        stream = self.watch(warehouse.spark, inbox.current_glob(), _files_per_batch(pieces, batches))
-        self.start(warehouse, stream).awaitTermination()
+        files = _files_per_batch(inbox.take_new_files(tables[self.source], batches), batches)
+        stream = self.watch(warehouse.spark, inbox.current_glob(), files)
+        # Spark would pack a batch's files into one task per core, by their compressed size, and so undo their cutting.
+        tasks = max(files, warehouse.spark.sparkContext.defaultParallelism)
+        with session_settings(warehouse.spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            self.start(warehouse, stream).awaitTermination()
         return warehouse.read(self.result)
 
 

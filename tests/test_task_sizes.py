@@ -265,3 +265,12 @@ def test_dropped_responses_are_read_and_reduced_in_sized_tasks(spark, warehouse,
 
 def test_static_copies_are_parsed_in_sized_tasks(first_write):
     assert shuffles(first_write("static_series_load", "/static_series")) == [TASKS]
+
+
+def test_a_batch_of_more_files_than_cores_gives_each_file_its_own_task(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TEXT_BYTES_PER_FILE", 2000)
+    rows, tasks = [{"response_id": number, "body": "x" * 1000} for number in range(6 * TASKS)], []
+    job = replace(readings_job(), apply=lambda _, batch, label: tasks.append(batch.rdd.getNumPartitions()))
+    job.backfill(warehouse, SourceTables(spark, write_folder(tmp_path / "given", api_responses=rows)))
+    assert tasks == [TASKS] * 3
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
